@@ -5,10 +5,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.plans import dashboard, estimates, files, forecasts, history, ingest, maps, models, store, trends
+from wardcast.plans import (
+    dashboard,
+    estimates,
+    file_checks,
+    files,
+    forecasts,
+    history,
+    ingest,
+    maps,
+    models,
+    store,
+    tiling,
+    trends,
+    viewports,
+)
 from wardcast.streaming import fitting, landing, monitoring, publishing
 
-_BATCH = (ingest, files, store, history, trends, forecasts, models, estimates, dashboard, maps)
+_LOADING = (ingest, files, file_checks, store)
+_ANALYSIS = (history, trends, forecasts, models, estimates)
+_DASHBOARD = (dashboard, maps, viewports, tiling)
 _STREAMING = (publishing, landing, fitting, monitoring)
 
 
@@ -16,7 +32,7 @@ def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function that takes ``(spark, data_dir)`` and returns a DataFrame."""
     return {
         name: member
-        for module in (*_BATCH, *_STREAMING)
+        for module in (*_STREAMING, *_LOADING, *_ANALYSIS, *_DASHBOARD)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_dataset_job(member)
     }

@@ -1,5 +1 @@
-"""Row-level formulas.
-
-Each function takes Spark SQL expressions as text and returns one, for use in ``selectExpr`` or
-``functions.expr``. All of them run inside the JVM and ignore the session time zone.
-"""
+"""Row-level formulas from Columns to Columns. All run inside the JVM and ignore the session time zone."""

@@ -6,32 +6,41 @@ split with patterns instead. Every repetition is possessive: matching takes line
 stack, however long the text.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _WELL_QUOTED = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z))*+\z'
 _LINE = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _FIELD = rf"({_QUOTED}|[^,]*+),"
 
 
-def without_byte_order_mark(text: str) -> str:
-    return rf"if(startswith({text}, '\uFEFF'), substr({text}, 2), {text})"
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def lines(text: str) -> str:
+def lines(text: Column) -> Column:
     """The text's non-empty lines, or null if it breaks the quoting rules anywhere."""
-    return f"if({text} RLIKE r'{_WELL_QUOTED}', regexp_extract_all({text}, r'{_LINE}', 0), NULL)"
+    return F.when(text.rlike(_WELL_QUOTED), F.regexp_extract_all(text, F.lit(_LINE), 0))
 
 
-def raw_fields(line: str) -> str:
+def raw_fields(line: Column) -> Column:
     """The fields of a well-quoted line, still in their quotes."""
-    return f"""if(contains({line}, '"'),
-        regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1), split({line}, ',', -1))"""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """The text that a raw field stands for."""
-    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def fields(line: str) -> str:
+def fields(line: Column) -> Column:
     """The unquoted fields of a well-quoted line."""
-    return f"transform({raw_fields(line)}, field -> {unquote('field')})"
+    return F.transform(raw_fields(line), unquote)
+
+
+def value(field: Column) -> Column:
+    """The text that a raw field stands for, or null if that is empty."""
+    return F.when(~field.isin("", '""'), unquote(field))

@@ -1,73 +1,88 @@
 """Calendar arithmetic in UTC, and the names of daily files."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardcast.functions.integers import floor_div
+
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
+# The weekly run takes place on Saturday at 12:00 UTC. 1970-01-03, day 2, was a Saturday.
+_RUN_HOUR = 12
 _FIRST_SATURDAY = 2
 
 
-def day_number(day: str) -> str:
+def day_number(day: Column | str) -> Column:
     """Days since 1970-01-01."""
-    return f"bigint(unix_date({day}))"
+    return F.unix_date(day).cast("long")
 
 
-def midnight_seconds(day: str) -> str:
+def midnight_seconds(day: Column | str) -> Column:
     """Epoch seconds of the day's UTC midnight, as a 64-bit number that survives 2038."""
-    return f"({day_number(day)} * {SECONDS_PER_DAY})"
-
-
-def floor_div(number: str, divisor: int) -> str:
-    """Integer division that rounds down for negative numbers too."""
-    return f"((({number}) - pmod({number}, {divisor})) div {divisor})"
+    return day_number(day) * SECONDS_PER_DAY
 
 
-def utc_day(instant: str) -> str:
+def utc_day(instant: Column | str) -> Column:
     """The UTC day of a timestamp."""
-    return f"date_from_unix_date(int({floor_div(f'unix_micros({instant})', MICROS_PER_DAY)}))"
+    return _day_of_micros(F.unix_micros(instant))
 
 
-def hour_start(instant: str) -> str:
+def hour_start(instant: Column | str) -> Column:
     """The start of a timestamp's UTC hour."""
-    return f"timestamp_micros({floor_div(f'unix_micros({instant})', MICROS_PER_HOUR)} * {MICROS_PER_HOUR})"
+    return F.timestamp_micros(floor_div(F.unix_micros(instant), MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
-def week_start(day: str) -> str:
+def week_start(day: Column | str) -> Column:
     """The Saturday on or before the day; production weeks run from Saturday to Friday."""
-    return f"date_sub({day}, pmod(unix_date({day}) - {_FIRST_SATURDAY}, 7))"
+    return F.date_sub(day, F.pmod(F.unix_date(day) - _FIRST_SATURDAY, F.lit(7)))
 
 
-def last_run_date(instant: str) -> str:
-    """The day of the latest weekly run, Saturday 12:00 UTC, at or before the timestamp."""
-    return week_start(utc_day(f"timestamp_micros(unix_micros({instant}) - {12 * MICROS_PER_HOUR})"))
+def last_run_date(instant: Column | str) -> Column:
+    """The day of the latest weekly run at or before the timestamp."""
+    return week_start(_day_of_micros(F.unix_micros(instant) - _RUN_HOUR * MICROS_PER_HOUR))
 
 
-def next_run_date(instant: str) -> str:
+def next_run_date(instant: Column | str) -> Column:
     """The day of the first weekly run at or after the timestamp."""
-    return f"date_add({last_run_date(f'timestamp_micros(unix_micros({instant}) - 1)')}, 7)"
+    just_before = F.timestamp_micros(F.unix_micros(instant) - 1)
+    return F.date_add(last_run_date(just_before), 7)
 
 
-def real_day(iso_text: str) -> str:
+def calendar(first: Column, last: Column, step: int = 1) -> Column:
+    """Every ``step``-th day from ``first`` up to ``last``, as a list."""
+    numbers = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step))
+    return F.transform(numbers, lambda number: F.date_from_unix_date(number))
+
+
+def real_day(iso_text: Column) -> Column:
     """The day written as year-month-day, or null if there is no such day. There is no year 0."""
-    return f"try_cast(replace({iso_text}, '0000-', '?') AS date)"
+    return F.replace(iso_text, F.lit("0000-"), F.lit("?")).try_cast("date")
 
 
-def file_day(name: str) -> str:
-    """The day in a name of exactly ``regions-yyyyMMdd.csv``, else null."""
-    iso_text = f"concat_ws('-', substr({name}, 9, 4), substr({name}, 13, 2), substr({name}, 15, 2))"
-    return rf"if({name} RLIKE r'\Aregions-[0-9]{{8}}\.csv\z', {real_day(iso_text)}, NULL)"
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether the named column holds one of the days, as a filter that reaches the scan.
 
+    ``Column.isin`` would make several calls into the JVM for each day of a long calendar.
+    """
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
-def file_name(day: str) -> str:
-    """The name under which a feed publishes the day's file."""
-    return f"concat('regions-', replace(string({day}), '-', ''), '.csv')"
+
+def file_day(name: Column) -> Column:
+    """The day in a name of exactly ``regions-yyyyMMdd.csv``, else null."""
+    pattern = r"\Aregions-([0-9]{4})([0-9]{2})([0-9]{2})\.csv\z"
+    return F.when(name.rlike(pattern), real_day(F.regexp_replace(name, pattern, "$1-$2-$3")))
 
 
-def day_literal(day: date) -> str:
-    return f"DATE'{day.isoformat()}'"
+def file_name(day: Column) -> Column:
+    """The name under which a feed publishes the day's file."""
+    return F.concat(F.lit("regions-"), F.replace(day.cast("string"), F.lit("-")), F.lit(".csv"))
 
 
 def catch_up_range(as_of: date) -> tuple[date, date]:
@@ -78,3 +93,7 @@ def catch_up_range(as_of: date) -> tuple[date, date]:
 def trailing_week(as_of: date) -> tuple[date, date]:
     """First and last of the seven days before ``as_of``."""
     return as_of - timedelta(days=7), as_of - timedelta(days=1)
+
+
+def _day_of_micros(micros: Column) -> Column:
+    return F.date_from_unix_date(floor_div(micros, MICROS_PER_DAY).cast("int"))

@@ -4,14 +4,15 @@ A text is first reduced to the two or three words that name the day, which are t
 their form. The time of day and the zone are dropped: the day counts as written.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardcast.functions.conditions import first_match
 from wardcast.functions.days import real_day
 
-_MONTHS = (
-    "january february march april may june july august september october november december"
-).split()
-_MONTH_NUMBERS = {"sept": 9} | {
-    spelling: number for number, name in enumerate(_MONTHS, 1) for spelling in (name, name[:3])
-}
+_MONTHS = "january february march april may june july august september october november december".split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH_NAME = f"^({'|'.join([*_MONTHS, *_SHORT_MONTHS, 'sept'])})$"
 
 _HALF_DAY = r"\s*[ap]\.?m\b\.?"
 _ZONE = r"(?:\s*(?:z|utc|gmt|[a-z]{1,2}[sd]t|[cew]et)\b)?(?:\s*[+-][0-9]{1,2}(?::?[0-9]{2})?\b)?"
@@ -24,37 +25,53 @@ _TIME = (
 _WEEKDAY = r"\b(?:(?:mon|fri|sun)(?:day)?|tue(?:s|sday)?|wed(?:nesday)?|thu(?:rs?|rsday)?|sat(?:urday)?)\b"
 _FILLER = r"(?<=[0-9])(?:st|nd|rd|th)\b|\b(?:at|of|on|the)\b"
 
+# The sequences of ``word_kinds`` that can be read in each order of year, month and day.
+_ORDERS = {
+    "ymd": "Y[Mn][Dn]",
+    "dmy": "[Dn]M[YDn]|Dn[YDn]",
+    "mdy": "[Mn][Dn][YDn]",
+    "md": "M[Dn]",
+    "dm": "[Dn]M",
+}
 
-def date_words(text: str) -> str:
+
+def date_words(text: Column) -> Column:
     """The numbers and words left once time, zone, weekday and filler words are taken out."""
-    bare = f"regexp_replace(lower({text}), r'{_TIME}|{_WEEKDAY}|{_FILLER}', ' ')"
-    spaced = rf"regexp_replace({bare}, r'\b([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})\b', '$1 $2 $3')"
-    return rf"regexp_extract_all({spaced}, r'[0-9]+|[^0-9\s,./\x27-]+', 0)"
+    bare = F.regexp_replace(F.lower(text), f"{_TIME}|{_WEEKDAY}|{_FILLER}", " ")
+    spaced = F.regexp_replace(bare, r"\b([0-9]{4})([0-9]{2})([0-9]{2})\b", "$1 $2 $3")
+    return F.regexp_extract_all(spaced, F.lit(r"[0-9]+|[^0-9\s,./'-]+"), 0)
+
 
+def word_kinds(words: Column) -> Column:
+    """A letter per word: M is a month name, Y can only be a year, D cannot be a month, n can be any."""
 
-def word_order(words: str) -> str:
+    def kind(word: Column) -> Column:
+        number = word.try_cast("int")
+        kinds = {
+            "M": word.rlike(_MONTH_NAME),
+            "?": ~word.rlike("^([0-9]{1,2}|[0-9]{4})$"),
+            "Y": (F.length(word) == 4) | (number > 31),
+            "D": number > 12,
+        }
+        return first_match(kinds).otherwise("n")
+
+    return F.array_join(F.transform(words, kind), "")
+
+
+def word_order(kinds: Column) -> Column:
     """Which word is the year, month and day, such as ``dmy``; null if they cannot name a day.
 
     Two small numbers are read month first, unless the first is above 12.
     """
-    kind = f"""CASE WHEN {_month_number("word")} IS NOT NULL THEN 'M'
-                    WHEN word NOT RLIKE '^([0-9]{{1,2}}|[0-9]{{4}})$' THEN '?'
-                    WHEN length(word) = 4 OR int(word) > 31 THEN 'Y'
-                    WHEN int(word) > 12 THEN 'D' ELSE 'n' END"""
-    # M is a month name, Y can only be a year, D is a day or short year, n could be anything.
-    orders = {"Y[Mn][Dn]": "ymd", "[Dn]M[YDn]|Dn[YDn]": "dmy", "[Mn][Dn][YDn]": "mdy", "M[Dn]": "md", "[Dn]M": "dm"}
-    cases = " ".join(f"WHEN kinds RLIKE '^({pattern})$' THEN '{order}'" for pattern, order in orders.items())
-    return f"transform(array(array_join(transform({words}, word -> {kind}), '')), kinds -> CASE {cases} END)[0]"
+    return first_match({order: kinds.rlike(f"^({pattern})$") for order, pattern in _ORDERS.items()})
 
 
-def day_from_words(words: str, order: str, this_year: str) -> str:
+def day_from_words(words: Column, order: Column, this_year: Column) -> Column:
     """The day. A missing year is ``this_year``; a two-digit year is the one nearest to it."""
-    year, month, day = (f"get({words}, instr({order}, '{part}') - 1)" for part in "ymd")
-    full_year = f"""CASE WHEN {year} IS NULL THEN string({this_year}) WHEN length({year}) = 4 THEN {year}
-                         ELSE string({this_year} - 50 + pmod(int({year}) - {this_year} + 50, 100)) END"""
-    return real_day(f"concat({full_year}, '-', coalesce(string({_month_number(month)}), {month}), '-', {day})")
-
-
-def _month_number(word: str) -> str:
-    pairs = ", ".join(f"'{spelling}', {number}" for spelling, number in _MONTH_NUMBERS.items())
-    return f"try_element_at(map({pairs}), {word})"
+    year, month, day = (F.get(words, F.instr(order, part) - 1) for part in "ymd")
+    earliest = this_year - 50
+    nearest_year = F.coalesce(earliest + F.pmod(year.try_cast("int") - earliest, F.lit(100)), this_year)
+    full_year = F.when(F.length(year) == 4, year).otherwise(nearest_year.cast("string"))
+    named_month = F.array_position(F.lit(_SHORT_MONTHS), F.substring(month, 1, 3))
+    month_number = F.when(named_month > 0, named_month.cast("string")).otherwise(month)
+    return real_day(F.concat(full_year, F.lit("-"), month_number, F.lit("-"), day))

@@ -5,6 +5,12 @@
 and ``max_lat``. Borders belong to shapes and boxes, so touching counts as meeting.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardcast.functions.conditions import first_match
 from wardcast.functions.strict_json import parse_object
 
 BOX_SIDES = ("min_lon", "min_lat", "max_lon", "max_lat")
@@ -12,98 +18,105 @@ BOX_SIDES = ("min_lon", "min_lat", "max_lon", "max_lat")
 _POLYGON = "array<array<array<double>>>"
 
 
-def geometry_type(geojson: str) -> str:
-    return f"get_json_object({geojson}, '$.type')"
+def parse_polygons(geojson: Column, kind: Column) -> Column:
+    """The polygons of a GeoJSON geometry of type ``Polygon`` or ``MultiPolygon``; else null."""
+    single = parse_object(geojson, f"coordinates {_POLYGON}").coordinates
+    several = parse_object(geojson, f"coordinates array<{_POLYGON}>").coordinates
+    return F.when(kind == "Polygon", F.array(single)).when(kind == "MultiPolygon", several)
 
 
-def parse_polygons(geojson: str, kind: str) -> str:
-    """The polygons of a GeoJSON Polygon or MultiPolygon; null for any other text."""
-    single = f"{parse_object(geojson, f'coordinates {_POLYGON}')}.coordinates"
-    several = f"{parse_object(geojson, f'coordinates array<{_POLYGON}>')}.coordinates"
-    return f"CASE {kind} WHEN 'Polygon' THEN array({single}) WHEN 'MultiPolygon' THEN {several} END"
+def polygon_fault(polygons: Column, box_around: Column) -> Column:
+    """Why the polygons are not valid: ``structure``, ``open_ring`` or ``out_of_range``; else null."""
 
+    def is_position(position: Column) -> Column:
+        return (F.array_size(position) == 2) & F.get(position, 0).isNotNull() & F.get(position, 1).isNotNull()
 
-def polygon_fault(polygons: str) -> str:
-    """Why the polygons are not valid: ``structure``, ``open_ring`` or ``out_of_range``; else null."""
-    position = "size(p) = 2 AND get(p, 0) IS NOT NULL AND get(p, 1) IS NOT NULL"
-    polygon = f"size(polygon) > 0 AND forall(polygon, ring -> size(ring) >= 4 AND forall(ring, p -> {position}))"
-    return f"""CASE
-        WHEN (size({polygons}) > 0 AND forall({polygons}, polygon -> {polygon})) IS NOT TRUE THEN 'structure'
-        WHEN exists(flatten({polygons}), ring -> ring[0] != element_at(ring, -1)) THEN 'open_ring'
-        WHEN exists({positions(polygons)}, p -> abs(p[0]) > 180 OR abs(p[1]) > 90) THEN 'out_of_range' END"""
+    def is_ring(ring: Column) -> Column:
+        return (F.array_size(ring) >= 4) & F.forall(ring, is_position)
 
+    def is_polygon(polygon: Column) -> Column:
+        return (F.array_size(polygon) > 0) & F.forall(polygon, is_ring)
 
-def positions(polygons: str) -> str:
-    return f"flatten(flatten({polygons}))"
+    well_nested = (F.array_size(polygons) > 0) & F.forall(polygons, is_polygon)
+    return first_match(
+        {
+            "structure": ~well_nested.eqNullSafe(True),
+            "open_ring": F.exists(F.flatten(polygons), lambda ring: ring[0] != F.element_at(ring, -1)),
+            "out_of_range": ~box_within(box_around, box(-180, -90, 180, 90)),
+        }
+    )
 
 
-def box(min_lon: str, min_lat: str, max_lon: str, max_lat: str) -> str:
-    sides = zip(BOX_SIDES, (min_lon, min_lat, max_lon, max_lat))
-    return f"struct({', '.join(f'double({value}) AS {name}' for name, value in sides)})"
+def positions(polygons: Column) -> Column:
+    return F.flatten(F.flatten(polygons))
 
 
-def envelope(polygons: str) -> str:
-    """The smallest box around the polygons."""
-    lons, lats = (f"transform({positions(polygons)}, p -> get(p, {axis}))" for axis in (0, 1))
-    return box(f"array_min({lons})", f"array_min({lats})", f"array_max({lons})", f"array_max({lats})")
+def coordinates(polygons: Column, axis: int) -> Column:
+    """The longitudes (axis 0) or latitudes (axis 1) of all positions."""
+    return F.transform(positions(polygons), lambda position: F.get(position, axis))
 
 
-def is_proper_box(a: str) -> str:
-    """Whether no side is null or NaN and no minimum exceeds its maximum."""
-    return " AND ".join(f"{a}.min_{axis} <= {a}.max_{axis} AND NOT isnan({a}.max_{axis})" for axis in ("lon", "lat"))
+def each_ring(polygons: Column, change: Callable[[Column], Column]) -> Column:
+    """The polygons with ``change`` applied to every ring."""
+    return F.transform(polygons, lambda polygon: F.transform(polygon, lambda ring: change(ring)))
 
 
-def boxes_meet(a: str, b: str) -> str:
-    return " AND ".join(
-        f"{a}.min_{axis} <= {b}.max_{axis} AND {b}.min_{axis} <= {a}.max_{axis}" for axis in ("lon", "lat")
-    )
+def each_edge(ring: Column, result: Callable[[Column, Column], Column]) -> Column:
+    """A list with ``result`` of the start and end of every edge of the ring."""
+    n_edges = F.greatest(F.array_size(ring) - 1, F.lit(0))
+    return F.zip_with(F.slice(ring, 1, n_edges), F.slice(ring, 2, n_edges), result)
 
 
-def box_within(inner: str, outer: str) -> str:
-    return " AND ".join(
-        f"{outer}.min_{axis} <= {inner}.min_{axis} AND {inner}.max_{axis} <= {outer}.max_{axis}"
-        for axis in ("lon", "lat")
-    )
+def box(*sides: Column | float) -> Column:
+    """The box with these west, south, east and north sides."""
+    return F.struct(*(F.lit(side).cast("double").alias(name) for name, side in zip(BOX_SIDES, sides, strict=True)))
+
+
+def envelope(lons: Column, lats: Column) -> Column:
+    """The smallest box around the coordinates."""
+    return box(F.array_min(lons), F.array_min(lats), F.array_max(lons), F.array_max(lats))
+
+
+def is_proper_box(area: Column) -> Column:
+    """Whether no side is null or NaN and no minimum exceeds its maximum. Spark sorts NaN last."""
+    ordered = (area.min_lon <= area.max_lon) & (area.min_lat <= area.max_lat)
+    return ordered & ~F.isnan(area.max_lon) & ~F.isnan(area.max_lat)
+
 
+def boxes_meet(a: Column, b: Column) -> Column:
+    return (a.min_lon <= b.max_lon) & (b.min_lon <= a.max_lon) & (a.min_lat <= b.max_lat) & (b.min_lat <= a.max_lat)
 
-def each_ring(polygons: str, result: str) -> str:
-    """The polygons with every ring replaced by ``result``, which refers to it as ``ring``."""
-    return f"transform({polygons}, polygon -> transform(polygon, ring -> {result}))"
 
+def box_within(inner: Column, outer: Column) -> Column:
+    across = (outer.min_lon <= inner.min_lon) & (inner.max_lon <= outer.max_lon)
+    return across & (outer.min_lat <= inner.min_lat) & (inner.max_lat <= outer.max_lat)
 
-def each_edge(ring: str, result: str) -> str:
-    """A list with ``result`` for every edge of the ring, which it refers to as ``a`` and ``b``."""
-    n_edges = f"greatest(size({ring}) - 1, 0)"
-    return f"zip_with(slice({ring}, 1, {n_edges}), slice({ring}, 2, {n_edges}), (a, b) -> {result})"
 
+def edge_spans(start: Column, end: Column, axis: int, low: Column, high: Column) -> Column:
+    """Whether an edge has a point from ``low`` to ``high`` on the axis."""
+    return (F.least(start[axis], end[axis]) <= high) & (F.greatest(start[axis], end[axis]) >= low)
 
-def edges(polygons: str) -> str:
-    """The polygons with their rings as lists of edges, as ``shape_meets_box`` takes them."""
-    return each_ring(polygons, each_edge("ring", "struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2)"))
 
+def edge_meets_box(start: Column, end: Column, area: Column) -> Column:
+    """Whether they share a point: their extents overlap, and the corners are not all on one side."""
+    lons, lats = (area.min_lon, area.max_lon), (area.min_lat, area.max_lat)
+    sides = [_side_of_edge(start, end, lon, lat) for lon in lons for lat in lats]
+    overlap = edge_spans(start, end, 0, *lons) & edge_spans(start, end, 1, *lats)
+    return overlap & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
 
-def shape_meets_box(shape_edges: str, area: str) -> str:
-    """Whether the shape and the box share a point.
 
-    Either an edge meets the box, or the box lies wholly on one side of every ring, and then any one
-    of its corners tells whether it is inside an outline and outside that outline's holes.
-    """
-    corners = [(f"{area}.{lon}", f"{area}.{lat}") for lon in ("min_lon", "max_lon") for lat in ("min_lat", "max_lat")]
-    sides = ", ".join(_side_of_edge(*corner) for corner in corners)
-    edge_meets = f"""least(e.x1, e.x2) <= {area}.max_lon AND greatest(e.x1, e.x2) >= {area}.min_lon
-                 AND least(e.y1, e.y2) <= {area}.max_lat AND greatest(e.y1, e.y2) >= {area}.min_lat
-                 AND least({sides}) <= 0 AND greatest({sides}) >= 0"""
-    in_outline, in_hole = (_ring_encloses(ring, *corners[0]) for ring in ("polygon[0]", "hole"))
-    return f"""exists({shape_edges}, polygon -> exists(polygon, ring -> exists(ring, e -> {edge_meets}))
-        OR {in_outline} AND NOT exists(slice(polygon, 2, size(polygon)), hole -> {in_hole}))"""
+def edge_crosses_ray(start: Column, end: Column, lon: Column, lat: Column) -> Column:
+    """Whether a ray going east from the point crosses the edge; inside a ring, an odd number do."""
+    straddles = (start[1] > lat) != (end[1] > lat)
+    return straddles & ((_side_of_edge(start, end, lon, lat) > 0) == (end[1] > start[1]))
 
 
-def _side_of_edge(x: str, y: str) -> str:
-    """Positive if the point is left of edge ``e``, negative if right, 0 if in line with it."""
-    return f"((e.x1 - {x}) * (e.y2 - {y}) - (e.y1 - {y}) * (e.x2 - {x}))"
+def part_on_earth(area: Column) -> Column:
+    """A box without what lies beyond the valid longitudes and latitudes, such as an infinite side."""
+    west, south = F.greatest(area.min_lon, F.lit(-180)), F.greatest(area.min_lat, F.lit(-90))
+    return box(west, south, F.least(area.max_lon, F.lit(180)), F.least(area.max_lat, F.lit(90)))
 
 
-def _ring_encloses(ring: str, x: str, y: str) -> str:
-    """Whether a ray going east from the point crosses the ring an odd number of times."""
-    crosses = f"(e.y1 > {y}) != (e.y2 > {y}) AND ({_side_of_edge(x, y)} > 0) = (e.y2 > e.y1)"
-    return f"size(filter({ring}, e -> {crosses})) % 2 = 1"
+def _side_of_edge(start: Column, end: Column, lon: Column, lat: Column) -> Column:
+    """Positive if the point is left of the edge, negative if right, 0 if in line with it."""
+    return (start[0] - lon) * (end[1] - lat) - (start[1] - lat) * (end[0] - lon)

@@ -1,104 +1,144 @@
 """Exact least-squares lines through integer points.
 
-A *line* is a struct of whole numbers: ``n`` points whose coordinates add up to ``sum_x`` and
-``sum_y``, and the slope as the fraction ``rise / run`` with ``run`` above 0. Points on a single
-day give a flat line through their mean. Optionally a line has ``scatter``, which is ``n`` times
-the sum of the squared deviations of y.
-
 Trend values are rounded down, so the smallest floating-point error would turn an exact 88 into
-87. Nothing here is therefore divided before the last step.
+87. A line is therefore kept as whole-number sums, and nothing is divided before the last step.
+The sums can be added up by an aggregation, a window or a fold over a list alike.
 """
 
-from collections.abc import Callable
-
-
-def line_from_sums(n: str, x: str, y: str, xx: str, xy: str, yy: str | None = None) -> str:
-    """The line of ``n`` points, given the sums of their coordinates and products."""
-    scatter = f", 'scatter', {n} * {yy} - {wide(y)} * {y}" if yy else ""
-    return f"""named_struct('n', {n}, 'sum_x', {x}, 'sum_y', {y},
-        'rise', {n} * {xy} - {x} * {y}, 'run', greatest({n} * {xx} - {x} * {x}, 1){scatter})"""
-
-
-def point_terms(x: str, y: str, with_scatter: bool = False) -> dict[str, str]:
-    """What one point adds to each argument of ``line_from_sums``; a null y adds nothing."""
-    terms = {"n": "1L", "x": x, "y": y, "xx": f"{x} * {x}", "xy": f"{x} * {y}"}
-    if with_scatter:
-        terms["yy"] = f"{wide(y)} * {y}"
-    return {name: f"if({y} IS NULL, 0L, {term})" for name, term in terms.items()}
-
-
-def fit_line(x: str, y: str, with_scatter: bool = False, total: Callable[[str], str] = "sum({})".format) -> str:
-    """The line through a group's points. ``total`` adds up one term; by default it aggregates."""
-    return line_from_sums(**{name: total(term) for name, term in point_terms(x, y, with_scatter).items()})
-
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
-def line_of_list(items: str, x: str, y: str, result: str) -> str:
-    """Fit a line to a list. ``x`` and ``y`` refer to an ``item``, and ``result`` to the ``line``."""
-    terms = point_terms(x, y)
-    nothing = ", ".join(f"0L AS {name}" for name in terms)
-    added = ", ".join(f"sums.{name} + {term} AS {name}" for name, term in terms.items())
-    line = line_from_sums(**{name: f"sums.{name}" for name in terms})
-    return f"""aggregate({items}, struct({nothing}), (sums, item) -> struct({added}),
-                         sums -> transform(array({line}), line -> {result})[0])"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from wardcast.functions.integers import Widen, quotient, without_overflow
 
-def predict(line: str, x: str) -> str:
-    """The line's value at x, clamped at 0 and rounded down; null without points."""
-    fast, safe = _scaled_value(line, x)
-    scale = f"({line}.n * {line}.run)"
-    return f"if({line}.n > 0, greatest(0L, coalesce({fast} div {scale}, {safe} div {scale})), NULL)"
+_HALF_WORD = 32
 
 
-def level(line: str, x: str) -> str:
-    """The line's value at x, neither clamped nor rounded; null without points."""
-    fast, safe = _scaled_value(line, x)
-    return f"if({line}.n > 0, coalesce(double({fast}), double({safe})) / double({line}.n * {line}.run), NULL)"
+def point_terms(x: Column, y: Column, with_scatter: bool = False) -> dict[str, Column]:
+    """What one point adds to each of a line's sums; a null y adds nothing.
 
-
-def slope(line: str) -> str:
-    """The change per unit of x; null without points."""
-    return f"if({line}.n > 0, double({line}.rise) / double({line}.run), NULL)"
-
-
-def slope_order(line: str) -> list[str]:
-    """Sort keys that order positive slopes as exact fractions.
-
-    They are the whole part and the first 104 binary places, by long division in steps of 13 bits.
-    Two different fractions with a ``run`` below 2**50 differ within those places.
+    ``with_scatter`` also gives the square of y, which error measures need. It is split into two
+    halves, so that their sums fit in 64 bits.
     """
-    keys, rest = [f"{line}.rise div {line}.run"], f"{line}.rise % {line}.run"
-    for _ in range(2):
-        places = "0"
-        for _ in range(4):
-            places = f"({places}) * 8192 + ({rest}) * 8192 div {line}.run"
-            rest = f"({rest}) * 8192 % {line}.run"
-        keys.append(places)
-    return keys
-
-
-def scaled_residuals(line: str) -> str:
-    """The sum of squared residuals times ``n * run``, which is whole. Needs ``scatter``."""
-    return f"({line}.scatter * {line}.run - {wide(f'{line}.rise')} * {line}.rise)"
+    is_point = F.isnotnull(y)
+    x, y = F.when(is_point, x).otherwise(0), F.coalesce(y, F.lit(0))
+    terms = {"n": is_point.cast("long"), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    if with_scatter:
+        square = y * y
+        terms |= {"yy_high": F.shiftright(square, _HALF_WORD), "yy_low": square.bitwiseAND(2**_HALF_WORD - 1)}
+    return terms
 
 
-def slope_error(line: str) -> str:
-    """The standard error of the slope; null below three points. Needs ``scatter``."""
-    return f"if({line}.n > 2, sqrt(double({scaled_residuals(line)}) / ({line}.n - 2)) / {line}.run, NULL)"
+def line_sums(sums: Mapping[str, Column]) -> Column:
+    """The named sums as the struct that ``Line`` reads."""
+    return F.named_struct(*(part for name, total in sums.items() for part in (F.lit(name), total)))
 
 
-def r_squared(line: str) -> str:
-    """The squared correlation of x and y; null if y does not vary. Needs ``scatter``."""
-    return f"if({line}.scatter > 0, {slope(line)} * double({line}.rise) / double({line}.scatter), NULL)"
+def fit_line(x: Column, y: Column, with_scatter: bool = False, total: Callable[[Column], Column] = F.sum) -> Column:
+    """An aggregate: the sums of the line through a group's points."""
+    return line_sums({name: total(term) for name, term in point_terms(x, y, with_scatter).items()})
 
 
-def wide(number: str) -> str:
-    """A whole number with room for 38 digits."""
-    return f"cast({number} AS decimal(38, 0))"
+class Line:
+    """Formulas on a struct of sums. The slope is the fraction ``rise / run``, with ``run`` above 0.
 
+    Points that all have the same x give a flat line through their mean. Without points every value
+    is null.
+    """
 
-def _scaled_value(line: str, x: str) -> tuple[str, str]:
-    """The value at x times ``n * run``: in 64 bits, null on overflow, and in slower decimals."""
-    offset = f"({line}.n * ({x}) - {line}.sum_x)"
-    fast = f"try_add(try_multiply({line}.sum_y, {line}.run), try_multiply({line}.rise, {offset}))"
-    safe = f"({wide(f'{line}.sum_y')} * {line}.run + {wide(f'{line}.rise')} * {offset})"
-    return fast, safe
+    def __init__(self, sums: Column | str):
+        self._sums = F.col(sums) if isinstance(sums, str) else sums
+        self.n, self._sum_x, self._sum_y = self._sums["n"], self._sums["x"], self._sums["y"]
+
+    @cached_property
+    def rise(self) -> Column:
+        return self.n * self._sums["xy"] - self._sum_x * self._sum_y
+
+    @cached_property
+    def run(self) -> Column:
+        return F.greatest(self.n * self._sums["xx"] - self._sum_x * self._sum_x, F.lit(1))
+
+    def slope(self) -> Column:
+        """The change per unit of x."""
+        return F.when(self.n > 0, self.rise.cast("double") / self.run)
+
+    def predict(self, x: Column) -> Column:
+        """The value at x, clamped at 0 and rounded down."""
+        return self._value_at(x, lambda scaled, scale: F.greatest(quotient(scaled, scale), F.lit(0)))
+
+    def level(self, x: Column) -> Column:
+        """The value at x, neither clamped nor rounded."""
+        return self._value_at(x, lambda scaled, scale: scaled.cast("double") / scale)
+
+    def slope_order(self) -> list[Column]:
+        """Sort keys that order positive slopes as exact fractions.
+
+        They are the whole part and the first 104 binary places, by long division in steps of 13 bits.
+        Two different fractions with a ``run`` below 2**50 differ within those places.
+        """
+        keys, rest = [quotient(self.rise, self.run)], self.rise
+        for _ in range(2):
+            places = F.lit(0).cast("long")
+            for _ in range(4):
+                rest = F.shiftleft(rest % self.run, 13)
+                places = F.shiftleft(places, 13) + quotient(rest, self.run)
+            keys.append(places)
+        return keys
+
+    def slope_error(self) -> Column:
+        """The standard error of the slope; null below three points. Needs the scatter."""
+        residuals = without_overflow(self._residual_bound(), lambda widen: self._residuals(widen).cast("double"))
+        return F.when(self.n > 2, F.sqrt(residuals / (self.n - 2)) / self.run)
+
+    def r_squared(self) -> Column:
+        """The squared correlation of x and y; null if y does not vary. Needs the scatter."""
+        scatter = without_overflow(self._residual_bound(), lambda widen: self._scatter(widen).cast("double"))
+        return F.when(scatter > 0, self.slope() * self.rise / scatter)
+
+    def exceeds_spreads(self, distance: Column, spreads: int) -> Column:
+        """Whether a distance is more than that many standard deviations of the residuals, exactly.
+
+        Needs the scatter and at least three points.
+        """
+        # The residuals of 32-bit numbers deviate by less than 2**32, so the cap changes no answer.
+        distance = F.least(distance, F.lit(spreads * 2**32))
+        scale = (self.n - 2) * self.n * self.run
+        return without_overflow(
+            F.pow(distance, 2) * scale + self._residual_bound() * spreads**2,
+            lambda widen: widen(distance) * distance * scale > self._residuals(widen) * spreads**2,
+        )
+
+    def _value_at(self, x: Column, divide: Callable[[Column, Column], Column]) -> Column:
+        offset, scale = self.n * x - self._sum_x, self.n * self.run
+        magnitude = F.abs(self._sum_y.cast("double") * self.run) + F.abs(self.rise.cast("double") * offset)
+        value = without_overflow(
+            magnitude, lambda widen: divide(widen(self._sum_y) * self.run + widen(self.rise) * offset, scale)
+        )
+        return F.when(self.n > 0, value)
+
+    def _scatter(self, widen: Widen) -> Column:
+        """``n`` times the sum of the squared deviations of y from its mean."""
+        squares = widen(self._sums["yy_high"]) * 2**_HALF_WORD + self._sums["yy_low"]
+        return self.n * squares - widen(self._sum_y) * self._sum_y
+
+    def _residuals(self, widen: Widen) -> Column:
+        """``n * run`` times the sum of the squared residuals, which is a whole number."""
+        return self._scatter(widen) * self.run - widen(self.rise) * self.rise
+
+    def _residual_bound(self) -> Column:
+        return (self._sums["yy_high"] + 1) * 2.0**_HALF_WORD * self.n * self.run
+
+
+def fit_list(
+    items: Column, point: Callable[[Column], tuple[Column, Column]], result: Callable[[Line], Column]
+) -> Column:
+    """``result`` of the line through a list, where ``point`` gives an item's x and y."""
+    zero = F.lit(0).cast("long")
+
+    def add(sums: Column, item: Column) -> Column:
+        return line_sums({name: sums[name] + term for name, term in point_terms(*point(item)).items()})
+
+    nothing = line_sums(dict.fromkeys(point_terms(zero, zero), zero))
+    return F.aggregate(items, nothing, add, lambda sums: result(Line(sums)))

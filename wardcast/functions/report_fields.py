@@ -1,5 +1,8 @@
 """Typing of the raw fields of a report line. Each conversion gives null for unreadable text."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from wardcast.functions.days import real_day
 
 # Accepted spellings of a day; a time may follow after a T or a space.
@@ -7,26 +10,26 @@ _YEAR_FIRST = r"\A[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}(?:[T ]|\z)"
 _MONTH_FIRST = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}(?:[T ]|\z)"
 
 
-def report_day(field: str) -> str:
+def report_day(field: Column) -> Column:
     """The day as written, whatever time or zone follows."""
-    text = f"trim({field})"
-    return real_day(
-        f"""CASE WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN replace(substr({text}, 1, 10), '/', '-')
-                 WHEN {text} RLIKE r'{_MONTH_FIRST}'
-                 THEN concat(substr({text}, 7, 4), '-', replace(substr({text}, 1, 5), '/', '-')) END"""
-    )
+    text = F.trim(field)
+    year_moved = F.concat_ws("/", F.substring(text, 7, 4), F.substring(text, 1, 5))
+    day = F.when(text.rlike(_YEAR_FIRST), F.substring(text, 1, 10)).when(text.rlike(_MONTH_FIRST), year_moved)
+    return real_day(F.replace(day, F.lit("/"), F.lit("-")))
 
 
-def region_code(field: str) -> str:
+def region_code(field: Column) -> Column:
     """A number of up to nine digits, written with at least two: 7 and 007 give 07, 100 stays."""
-    number = f"int({field})"
-    return rf"if({field} RLIKE r'\A *[0-9]{{1,9}} *\z', concat(if({number} < 10, '0', ''), string({number})), NULL)"
+    number = field.cast("int")
+    padded = F.concat(F.when(number < 10, "0").otherwise(""), number.cast("string"))
+    return F.when(field.rlike(r"\A *[0-9]{1,9} *\z"), padded)
 
 
-def patient_count(field: str) -> str:
+def patient_count(field: Column) -> Column:
     """An optional minus and up to nine digits."""
-    return rf"if({field} RLIKE r'\A *-?[0-9]{{1,9}} *\z', bigint({field}), NULL)"
+    return F.when(field.rlike(r"\A *-?[0-9]{1,9} *\z"), field.cast("long"))
 
 
-def is_blank(field: str) -> str:
-    return f"(coalesce(trim({field}), '') = '')"
+def is_filled(field: Column) -> Column:
+    """Whether the field holds more than spaces; null if it is null."""
+    return F.trim(field) != ""

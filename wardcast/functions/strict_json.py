@@ -1,22 +1,37 @@
 """JSON reading that refuses what ``from_json`` lets through."""
 
-_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                  'columnNameOfCorruptRecord', 'fault')"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "fault",
+}
+_END_MARK = "end of text"
 
-def parse_object(text: str, fields: str) -> str:
+
+def parse_object(text: Column, fields: str) -> Column:
     """The declared fields of a text that is exactly one JSON object, else null.
 
     ``from_json`` stops after the first value and ignores whatever follows. The text is therefore
-    parsed as the first element of a list whose second and last element must be an end mark.
+    parsed as the first element of a list whose second and last element must be an end mark. The
+    mark holds the text's hash, so a text cannot bring a mark of its own.
     """
-    wrapped = f"""concat('{{"items":[', {text}, ',{{"end of text":true}}]}}')"""
-    schema = f"items array<struct<{fields}, `end of text` boolean>>, fault string"
-    whole = "doc.fault IS NULL AND size(doc.items) = 2 AND get(doc.items, 1).`end of text`"
-    parsed = f"from_json({wrapped}, '{schema}', {_OPTIONS})"
-    return f"transform(array({parsed}), doc -> if({whole}, doc.items[0], NULL))[0]"
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(wrapped, f"items array<struct<{fields}, `{_END_MARK}` bigint>>, fault string", _OPTIONS)
+
+    def first_if_whole(document: Column) -> Column:
+        items = document["items"]
+        is_whole = document["fault"].isNull() & (F.get(items, 1)[_END_MARK] == mark)
+        return F.when(is_whole, items[0])
+
+    # Passing the document as an argument makes Spark parse it once, however often it is mentioned.
+    return F.transform(F.array(parsed), first_if_whole)[0]
 
 
-def string_value(variant: str) -> str:
+def string_value(variant: Column) -> Column:
     """The content of a JSON string; null for a value of any other type."""
-    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

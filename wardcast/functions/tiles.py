@@ -1,53 +1,78 @@
 """Web Mercator tiles, and rings in tile coordinates, where x grows eastward and y southward."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from wardcast.functions.geometry import each_edge
 
 
-def world_x(lon: str) -> str:
+def world_x(lon: Column) -> Column:
     """How far east of longitude -180 a position lies, from 0 to 1."""
-    return f"(({lon} + 180) / 360)"
+    return (lon + 180) / 360
 
 
-def world_y(lat: str) -> str:
+def world_y(lat: Column) -> Column:
     """How far south of the map's top edge a position lies, from 0 to 1; the poles lie on the edges."""
-    projected = f"(1 - asinh(tan(radians(greatest(-89, least(89, {lat}))))) / pi()) / 2"
-    return f"greatest(0, least(1, {projected}))"
+    projected = (1 - F.asinh(F.tan(F.radians(_clamp(lat, -89, 89)))) / math.pi) / 2
+    return _clamp(projected, 0, 1)
+
 
+def tiles_per_side(zoom: Column) -> Column:
+    return F.pow(2.0, zoom)
 
-def tile_number(world: str, zoom: str) -> str:
-    n_tiles = f"shiftleft(1, {zoom})"
-    return f"int(least(floor({world} * {n_tiles}), {n_tiles} - 1))"
 
+def tile_number(world: Column, zoom: Column) -> Column:
+    n_tiles = tiles_per_side(zoom)
+    return F.least(F.floor(world * n_tiles), n_tiles - 1).cast("int")
 
-def doubled_area(ring: str) -> str:
+
+def doubled_area(ring: Column) -> Column:
     """Twice the ring's area; positive if it runs clockwise on the screen."""
-    origin_x, origin_y = f"{ring}[0][0]", f"{ring}[0][1]"
-    cross = f"double(a[0] - {origin_x}) * (b[1] - {origin_y}) - double(b[0] - {origin_x}) * (a[1] - {origin_y})"
-    return f"aggregate({each_edge(ring, cross)}, 0D, (total, part) -> total + part)"
+    trapezoids = each_edge(ring, lambda a, b: (a[0] - b[0]) * (a[1] + b[1]))
+    return F.aggregate(trapezoids, F.lit(0.0), lambda total, part: total + part)
 
 
-def without_repeats(ring: str) -> str:
+def without_repeats(ring: Column) -> Column:
     """The ring without positions that equal the one before."""
-    return f"filter({ring}, (p, i) -> i = 0 OR p != {ring}[i - 1])"
+    return F.filter(ring, lambda position, index: (index == 0) | (position != ring[index - 1]))
 
 
-def without_straight_corners(ring: str) -> str:
+def without_straight_corners(ring: Column) -> Column:
     """The ring without positions that lie in line with both neighbours. Needs a ring without repeats."""
-    before, after = f"{ring}[if(i = 0, size({ring}) - 2, i - 1)]", f"{ring}[i + 1]"
-    turns = f"(p[0] - {before}[0]) * ({after}[1] - p[1]) != (p[1] - {before}[1]) * ({after}[0] - p[0])"
-    return _closed(f"filter({ring}, (p, i) -> i < size({ring}) - 1 AND {turns})")
+    last = F.array_size(ring) - 1
+
+    def is_corner(at: Column, index: Column) -> Column:
+        before, after = ring[F.pmod(index - 1, last)], ring[index + 1]
+        turns = (at[0] - before[0]) * (after[1] - at[1]) != (at[1] - before[1]) * (after[0] - at[0])
+        return (index < last) & turns
+
+    return _closed(F.filter(ring, is_corner))
 
 
-def clip(ring: str, axis: int, comparison: str, limit: int) -> str:
+def clip(ring: Column, axis: int, limit: Column, keep_below: bool) -> Column:
     """The part of the ring on one side of an axis-parallel line (Sutherland and Hodgman, 1974)."""
-    a_inside, b_inside = (f"({end}[{axis}] {comparison} {limit})" for end in "ab")
-    share = f"({limit} - a[{axis}]) / (b[{axis}] - a[{axis}])"
-    crossing = [f"double({limit})", f"a[{1 - axis}] + (b[{1 - axis}] - a[{1 - axis}]) * {share}"]
-    point = f"array({crossing[axis]}, {crossing[1 - axis]})"
-    kept = f"""CASE WHEN {a_inside} AND {b_inside} THEN array(b) WHEN {b_inside} THEN array({point}, b)
-                    WHEN {a_inside} THEN array({point}) ELSE array() END"""
-    return _closed(f"flatten({each_edge(ring, kept)})")
+
+    def is_inside(position: Column) -> Column:
+        return position[axis] <= limit if keep_below else position[axis] >= limit
+
+    def kept_of_edge(a: Column, b: Column) -> Column:
+        along = a[1 - axis] + (b[1 - axis] - a[1 - axis]) * ((limit - a[axis]) / (b[axis] - a[axis]))
+        crossing = F.array(along, limit) if axis else F.array(limit, along)
+        return (
+            F.when(is_inside(a) & is_inside(b), F.array(b))
+            .when(is_inside(b), F.array(crossing, b))
+            .when(is_inside(a), F.array(crossing))
+            .otherwise(F.array())
+        )
+
+    return _closed(F.flatten(each_edge(ring, kept_of_edge)))
+
+
+def _closed(path: Column) -> Column:
+    return F.transform(F.array(path), lambda points: F.concat(points, F.slice(points, 1, 1)))[0]
 
 
-def _closed(path: str) -> str:
-    return f"transform(array({path}), path -> concat(path, slice(path, 1, 1)))[0]"
+def _clamp(number: Column, low: float, high: float) -> Column:
+    return F.greatest(F.lit(low), F.least(F.lit(high), number))

@@ -1,11 +1,16 @@
-"""What the filters of a saved dashboard view let through, as SQL over the view's columns."""
+"""What the filters of a dashboard view let through. The view's columns must be in scope."""
 
-SHOWS_ALL_REGIONS = "(region_filter IS NULL OR size(region_filter) = 0)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def shows_region(region: str) -> str:
-    return f"({SHOWS_ALL_REGIONS} OR array_contains(region_filter, {region}) IS TRUE)"
+def shows_all_regions() -> Column:
+    return F.coalesce(F.array_size("region_filter"), F.lit(0)) == 0
 
 
-def shows_day(day: str) -> str:
-    return f"(({day} >= date_from) IS NOT FALSE AND ({day} <= date_to) IS NOT FALSE)"
+def shows_region(region: Column) -> Column:
+    return shows_all_regions() | F.array_contains("region_filter", region).eqNullSafe(True)
+
+
+def shows_day(day: Column) -> Column:
+    return day.between(F.coalesce("date_from", day), F.coalesce("date_to", day))

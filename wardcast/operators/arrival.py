@@ -8,28 +8,28 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wardcast.functions.least_squares import line_from_sums
 from wardcast.operators import arrival_search
 from wardcast.operators.rolling import LOOKBACK, read_trend_lines
-from wardcast.operators.shaping import derive
 from wardcast.operators.skew import self_contained_blocks
 from wardcast.schema import METRICS, PREDICTIONS
 
 # The search travels with its tasks, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(arrival_search)
 
-_BEFORE_EVERYTHING = f"{-(2**63)}L"
+# One above the smallest number, so that "arrived before this" can still be written as "less 1".
+_BEFORE_EVERYTHING = -(2**63) + 1
 
 
 def with_context(rows: DataFrame, arrival: str, earlier: DataFrame | None) -> DataFrame:
     """``rows`` with their ``arrival``, preceded by ``earlier`` rows that are marked ``is_context``."""
-    arriving = derive(rows, arrival=arrival, is_context="false")
+    arriving = rows.withColumns({"arrival": F.col(arrival), "is_context": F.lit(False)})
     if earlier is None:
         return arriving
-    context = derive(earlier, arrival=_BEFORE_EVERYTHING, is_context="true")
+    context = earlier.withColumns({"arrival": F.lit(_BEFORE_EVERYTHING), "is_context": F.lit(True)})
     return arriving.unionByName(context, allowMissingColumns=True)
 
 
@@ -57,21 +57,18 @@ def fit_after_each_message(
     highest ``rank``. ``n_days`` counts them and it is read at the newest, ``latest_date``.
     """
     blocks = self_contained_blocks(with_context(rows, arrival, earlier), "arrival", rank, depth=1)
-    following = f"lead(arrival) OVER (PARTITION BY region, block ORDER BY arrival, {', '.join(rank)})"
-    only_last_asks = derive(blocks, is_context=f"is_context OR {following} <=> arrival")
+    following = F.lead("arrival").over(Window.partitionBy("region", "block").orderBy("arrival", *rank))
+    only_last_asks = blocks.withColumn("is_context", F.col("is_context") | F.equal_null(following, "arrival"))
     ordered = only_last_asks.sortWithinPartitions("region", "block", "arrival", *rank)
-    lines = derive(
-        _with_lines(ordered, rank, lookback + 1, whole_days=True),
-        latest_date="date_from_unix_date(int(newest_day))",
-        n_days="int(n_picked)",
+    lines = _with_lines(ordered, rank, lookback + 1, whole_days=True).withColumns(
+        {"latest_date": F.date_from_unix_date(F.col("newest_day").cast("int")), "n_days": F.col("n_picked").cast("int")}
     )
     return read_trend_lines(lines, "latest_date").select(arrival, "region", "latest_date", "n_days", *PREDICTIONS)
 
 
 def _with_lines(ordered: DataFrame, rank: Sequence[str], depth: int, whole_days: bool) -> DataFrame:
-    sums = {metric: {name: f"_{metric}_{name}" for name in arrival_search.SUM_NAMES} for metric in METRICS}
-    added = ["n_picked", "newest_day", *(column for names in sums.values() for column in names.values())]
-    schema = StructType([*ordered.schema, *(StructField(name, LongType(), False) for name in added)])
+    sums = StructType([StructField(name, LongType()) for name in arrival_search.SUM_NAMES])
+    added = {"n_picked": LongType(), "newest_day": LongType(), **{f"{metric}_line": sums for metric in METRICS}}
+    schema = StructType([*ordered.schema, *(StructField(name, kind) for name, kind in added.items())])
     search = partial(arrival_search.add_sums, rank=rank, metrics=METRICS, depth=depth, whole_days=whole_days)
-    lines = {f"{metric}_line": line_from_sums(**names) for metric, names in sums.items()}
-    return derive(ordered.mapInArrow(search, schema), **lines)
+    return ordered.mapInArrow(search, schema)

@@ -97,8 +97,8 @@ def add_sums(
         for metric in metrics:
             is_point = found & rows[metric].is_valid().to_numpy(zero_copy_only=False)[picked]
             px, py = x * is_point, rows[metric].fill_null(0).to_numpy().astype(np.int64)[picked] * is_point
-            for name, term in zip(SUM_NAMES, (is_point, px, py, px * px, px * py)):
-                columns[f"_{metric}_{name}"] = term.sum(axis=0)
+            sums = [term.sum(axis=0) for term in (is_point, px, py, px * px, px * py)]
+            columns[f"{metric}_line"] = pa.StructArray.from_arrays(sums, SUM_NAMES)
 
         answered = rows.take(order.row[asking])
         yield pa.record_batch([*answered.columns, *columns.values()], names=[*answered.schema.names, *columns])

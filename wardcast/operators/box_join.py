@@ -6,11 +6,11 @@ of their two levels: there the larger is the cell's *owner* and the smaller only
 boxes that happen to share a large cell are never paired with each other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardcast.functions.geometry import boxes_meet
-from wardcast.operators.shaping import derive
-from wardcast.operators.skew import salt_hot_keys
+from wardcast.functions.geometry import box, boxes_meet, part_on_earth
+from wardcast.operators.skew import salted_join
 
 # Cells of about 40 metres; points and anything smaller belong here.
 _FINEST_LEVEL = 10
@@ -18,51 +18,53 @@ _CELL = ("level", "left_owns", "cell_x", "cell_y")
 
 
 def join_overlapping(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
-    """Each pair of rows whose boxes meet, once.
+    """Each pair of rows whose boxes meet on the earth, once, with the boxes cut down to the earth.
 
     The two sides must have no column name in common and start with a column that identifies their
     rows. Both are read three times.
     """
-    left_cells = _cells(left, left_box, _levels(right, right_box), is_left=True)
-    right_cells = _cells(right, right_box, _levels(left, left_box), is_left=False)
-    left_cells, right_cells, key = salt_hot_keys(left_cells, right_cells, _CELL, left.columns[0])
-    right_cells, left_cells, key = salt_hot_keys(right_cells, left_cells, key, right.columns[0])
+    left, right = _with_own_level(left, left_box), _with_own_level(right, right_box)
+    left_cells = _cells(left, F.col(left_box), _levels(right), is_left=True)
+    right_cells = _cells(right, F.col(right_box), _levels(left), is_left=False)
 
     # A pair may share several cells; it counts in the one with the overlap's south-west corner.
-    corner_x, corner_y = (_cell(f"greatest({left_box}.{side}, {right_box}.{side})") for side in ("min_lon", "min_lat"))
-    return (
-        left_cells.join(right_cells, key)
-        .where(f"{boxes_meet(left_box, right_box)} AND cell_x = {corner_x} AND cell_y = {corner_y}")
-        .select(*left.columns, *right.columns)
+    a, b = F.col(left_box), F.col(right_box)
+    corner_x, corner_y = _cell(F.greatest(a.min_lon, b.min_lon)), _cell(F.greatest(a.min_lat, b.min_lat))
+    counts_here = boxes_meet(a, b) & (F.col("cell_x") == corner_x) & (F.col("cell_y") == corner_y)
+    pairs = salted_join(
+        left_cells, right_cells, _CELL, left_id=left.columns[0], right_id=right.columns[0], condition=counts_here
     )
+    return pairs.drop(*_CELL)
 
 
-def _levels(rows: DataFrame, box: str) -> list[int]:
-    return rows.selectExpr(f"collect_set({_own_level(box)})").first()[0]
+def _with_own_level(rows: DataFrame, column: str) -> DataFrame:
+    area = F.col(column)
+    size = F.greatest(area.max_lon - area.min_lon, area.max_lat - area.min_lat, F.lit(1e-9))
+    level = F.least(F.floor(F.log(4.0, 720 / size)), F.lit(_FINEST_LEVEL)).cast("int")
+    on_earth = rows.where(boxes_meet(area, box(-180, -90, 180, 90))).withColumn(column, part_on_earth(area))
+    return on_earth.withColumn("own_level", level)
 
 
-def _cells(rows: DataFrame, box: str, other_levels: list[int], is_left: bool) -> DataFrame:
-    """A row for each cell that the box owns or visits. Between equal levels, the left side owns."""
-    others = f"cast(array({', '.join(map(str, other_levels))}) AS array<int>)"
-    visited = f"filter({others}, level -> level {'<' if is_left else '<='} own_level)"
-    roles = f"""array_append(transform({visited}, level -> named_struct('level', level, 'left_owns', {not is_left})),
-                             named_struct('level', own_level, 'left_owns', {is_left}))"""
-    cells = derive(rows, own_level=_own_level(box)).selectExpr(*rows.columns, f"inline({roles})")
-    for column, axis in (("cell_x", "lon"), ("cell_y", "lat")):
-        first, last = _cell(f"{box}.min_{axis}"), _cell(f"{box}.max_{axis}")
-        cells = derive(cells, **{column: f"explode(sequence({first}, {last}))"})
-    return cells
+def _levels(rows: DataFrame) -> list[int]:
+    return rows.select(F.collect_set("own_level")).first()[0]
 
 
-def _own_level(box: str) -> str:
-    width, height = (f"{_on_grid(f'{box}.max_{axis}')} - {_on_grid(f'{box}.min_{axis}')}" for axis in ("lon", "lat"))
-    return f"int(least({_FINEST_LEVEL}, floor(log(4, 720 / greatest({width}, {height}, 1e-9)))))"
+def _cells(rows: DataFrame, area: Column, other_levels: list[int], is_left: bool) -> DataFrame:
+    """A row for each cell that the box owns or visits. Between equal levels, the left side owns."""
 
+    def role(level: Column, owns: bool) -> Column:
+        return F.struct(level.alias("level"), F.lit(owns == is_left).alias("left_owns"))
 
-def _cell(degrees: str) -> str:
-    return f"floor({_on_grid(degrees)} / 360 * shiftleft(1, 2 * level))"
+    own = F.col("own_level")
+    visited = F.filter(F.lit(other_levels).cast("array<int>"), lambda level: level < own if is_left else level <= own)
+    roles = F.array_append(F.transform(visited, lambda level: role(level, owns=False)), role(own, owns=True))
+    return (
+        rows.select("*", F.inline(roles))
+        .withColumn("cell_x", F.explode(F.sequence(_cell(area.min_lon), _cell(area.max_lon))))
+        .withColumn("cell_y", F.explode(F.sequence(_cell(area.min_lat), _cell(area.max_lat))))
+        .drop("own_level")
+    )
 
 
-def _on_grid(degrees: str) -> str:
-    """Boxes may reach past the edge of the world, even to infinity; the edge cells take that part."""
-    return f"greatest(-180, least(180, {degrees}))"
+def _cell(degrees: Column) -> Column:
+    return F.floor(degrees / 360 * F.pow(4.0, "level"))

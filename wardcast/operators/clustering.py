@@ -1,12 +1,13 @@
 """K-means with a checked outcome."""
 
+import operator
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.shaping import aggregate, derive
-
 _MISPLACED_SHARE = 0.005
 _MAX_PASSES = 100
 
@@ -19,11 +20,11 @@ def cluster(points: DataFrame, column: str, k: int) -> tuple[DataFrame, Centres]
     There are ``k`` clusters, fewer only if there are fewer distinct points. ``points`` are read
     many times, so pass them materialized.
     """
-    k = points.select(column).distinct().limit(k).count()
-    if k == 0:
-        return derive(points, cluster_no="0", distance="0D"), []
-    if k == 1:
-        return settle(points, column, [points.first()[column]], k)
+    distinct = [point for (point,) in points.select(column).distinct().take(k + 1)]
+    if not distinct:
+        return points.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)}), []
+    if len(distinct) <= k or k == 1:
+        return settle(points, column, sorted(distinct)[:k], min(k, len(distinct)))
     model = KMeans(k=k, seed=0, tol=1e-3).fit(points.select(array_to_vector(F.col(column)).alias("features")))
     return settle(points, column, [centre.tolist() for centre in model.clusterCenters()], k)
 
@@ -33,27 +34,30 @@ def settle(points: DataFrame, column: str, centres: Centres, k: int) -> tuple[Da
 
     MLlib stops on how far the centres move, which promises neither.
     """
-    mean = f"array({', '.join(f'avg({column}[{index}])' for index in range(len(centres[0])))})"
+    point = F.col(column)
+    mean = F.array(*(F.avg(point[index]) for index in range(len(centres[0]))))
     for _ in range(_MAX_PASSES):
-        assigned = derive(points, cluster_no=_nearest(column, centres))
-        means = [row.mean for row in sorted(aggregate(assigned, ["cluster_no"], mean=mean).collect())]
-        distances = _distances(column, means)
+        to_centres = _distances(point, centres)
+        nearest = F.array_position(to_centres, F.array_min(to_centres)).cast("int") - 1
+        assigned = points.withColumn("cluster_no", nearest)
+        means = [centre for _, centre in sorted(assigned.groupBy("cluster_no").agg(mean).collect())]
+        to_means = _distances(point, means)
         if len(means) < k:
-            farthest = points.orderBy(F.expr(f"array_min({distances})").desc()).first()
+            farthest = points.orderBy(F.array_min(to_means).desc()).first()
             centres = [*means, farthest[column]]
             continue
-        measured = derive(assigned, distance=f"{distances}[cluster_no]")
-        if measured.selectExpr(f"avg(int(array_min({distances}) < distance))").first()[0] <= _MISPLACED_SHARE:
+        measured = assigned.withColumn("distance", F.get(to_means, "cluster_no"))
+        (misplaced,) = measured.select(F.avg((F.array_min(to_means) < F.col("distance")).cast("int"))).first()
+        if misplaced <= _MISPLACED_SHARE:
             return measured, means
         centres = means
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
-def _distances(column: str, centres: Centres) -> str:
-    table = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    squares = f"zip_with({column}, centre, (a, b) -> (a - b) * (a - b))"
-    return f"transform(array({table}), centre -> sqrt(aggregate({squares}, 0D, (total, part) -> total + part)))"
+def _distances(point: Column, centres: Centres) -> Column:
+    """The Euclidean distance from the point to each centre."""
 
+    def distance(centre: list[float]) -> Column:
+        return F.sqrt(reduce(operator.add, (F.pow(point[index] - value, 2) for index, value in enumerate(centre))))
 
-def _nearest(column: str, centres: Centres) -> str:
-    return f"array_min(transform({_distances(column, centres)}, (far, no) -> named_struct('far', far, 'no', no))).no"
+    return F.array(*map(distance, centres))

@@ -1,35 +1,66 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardcast.operators.shaping import aggregate
 from wardcast.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected links ``(a, b)`` with a ``component`` label.
+    """Each ``node`` of the undirected links between texts ``a`` and ``b``, with a ``component`` label.
 
-    In every pass each node moves into the neighbour, or itself, with the smallest hash. The graph
-    shrinks by a constant share whatever its shape, so even a long chain takes a logarithmic number
-    of passes. Each pass is written to shared storage. A node linked only to itself is left out.
+    In every pass each node moves into the node with the smallest hash among those it is known to be
+    connected with. The graph shrinks by a constant share whatever its shape, so even a long chain
+    takes a logarithmic number of passes. Each pass is written to shared storage, which also lets
+    adaptive execution split the join partition of a hub. A node linked only to itself is left out.
     """
     moves = []
     links = _distinct_links(links)
-    nodes = links.selectExpr("a AS node", "a AS component").limit(0)
+    nodes = links.toDF("node", "component").limit(0)
     while not links.isEmpty():
-        candidates = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        move = materialize(aggregate(candidates, ["node"], target=f"min_by(neighbour, xxhash64({len(moves)}, neighbour))"))
+        move = materialize(_moves(links, seed=len(moves)))
         for end in ("a", "b"):
-            links = links.withColumnRenamed(end, "node").join(move.withColumnRenamed("target", end), "node").drop("node")
+            moved = move.withColumnRenamed("target", end)
+            links = links.withColumnRenamed(end, "node").join(moved, "node").drop("node")
         links = _distinct_links(links)
         moves.append(move)
 
     # A name can stand for different groups in different passes, so labels include the pass.
     for number, move in reversed(list(enumerate(moves))):
         labelled = move.join(nodes.withColumnRenamed("node", "target"), "target", "left")
-        nodes = labelled.selectExpr("node", f"coalesce(string(component), concat('{number}/', target)) AS component")
+        label = F.coalesce("component", F.concat(F.lit(f"{number}/"), "target"))
+        nodes = materialize(labelled.select("node", label.alias("component")))
     return nodes
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+
+
+def _moves(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``target``. Following the links within each Arrow batch saves passes."""
+
+    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            hashes = np.empty(len(names.dictionary), dtype=np.int64)
+            hashes[names.indices] = np.concatenate([batch["a_hash"], batch["b_hash"]])
+            by_hash = np.argsort(hashes)
+            ends = np.argsort(by_hash)[names.indices].reshape(2, -1)
+
+            root = np.arange(len(by_hash))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            nodes = names.dictionary.take(by_hash)
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    roots = hashed.mapInArrow(lowest_in_reach, "node string, root string")
+    return roots.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("target"))

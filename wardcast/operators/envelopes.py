@@ -2,16 +2,20 @@
 
 The ``*_texts`` functions all give the same columns, which ``reports.read_lines`` takes:
 ``origin``, ``origin_id`` and ``part_no`` say where a text came from, ``text`` is the text, and
-``raw`` holds the input's bytes where no text could be taken from it.
+``raw`` holds the input's bytes where no text could be taken from it. The columns in ``keep`` are
+carried along.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.conditions import first_match
 from wardcast.functions.strict_json import parse_object, string_value
-from wardcast.operators.shaping import derive, derive_once
+from wardcast.operators.shaping import evaluate_once
+
+Kept = Sequence[Column | str]
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -20,76 +24,84 @@ def decode_records(records: DataFrame) -> DataFrame:
     The status is ``ok`` or says why there is no message: ``empty``, ``bad_utf8``, ``bad_json`` or
     ``no_message``.
     """
-    envelope = parse_object("try_validate_utf8(string(record_value))", "message variant, uuid variant")
-    opened = derive_once(
-        derive(records, envelope=envelope),
-        message=string_value("envelope.message"),
-        uuid=string_value("envelope.uuid"),
-        is_object="envelope IS NOT NULL",
+    as_text, n_bytes = F.col("record_value").cast("string"), F.length("record_value").cast("long")
+    envelope = F.col("envelope")
+    opened = evaluate_once(
+        records.withColumn("envelope", parse_object(F.try_validate_utf8(as_text), "message variant, uuid variant")),
+        message=string_value(envelope.message),
+        uuid=string_value(envelope.uuid),
+        is_object=envelope.isNotNull(),
     )
-    status = """CASE WHEN message IS NOT NULL THEN 'ok'
-                     WHEN is_object THEN 'no_message'
-                     WHEN coalesce(length(record_value), 0) = 0 THEN 'empty'
-                     WHEN is_valid_utf8(string(record_value)) THEN 'bad_json'
-                     ELSE 'bad_utf8' END"""
-    return derive(opened, status=status, value_bytes="bigint(length(record_value))").drop("is_object")
+    statuses = {
+        "ok": F.isnotnull("message"),
+        "no_message": F.col("is_object"),
+        "empty": F.coalesce(n_bytes, F.lit(0)) == 0,
+        "bad_utf8": ~F.is_valid_utf8(as_text),
+    }
+    judged = opened.withColumns({"status": first_match(statuses).otherwise("bad_json"), "value_bytes": n_bytes})
+    return judged.drop("envelope", "is_object")
 
 
-def topic_texts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def topic_texts(records: DataFrame, keep: Kept = ()) -> DataFrame:
     """The message of each topic record."""
-    return decode_records(records).selectExpr(
-        *_position("topic", "record_offset"),
-        "message AS text",
-        "if(message IS NULL, record_value, NULL) AS raw",
-        *keep,
-    )
+    decoded = decode_records(records).withColumnRenamed("message", "text")
+    return _as_texts(decoded, "topic", "record_offset", F.col("record_value"), keep)
 
 
-def event_texts(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def event_texts(events: DataFrame, keep: Kept = ()) -> DataFrame:
     """The message of each log event; all other fields of the event are dropped."""
-    parsed = derive(events, event=parse_object("payload", "message variant"))
-    return derive_once(parsed, text=string_value("event.message")).selectExpr(
-        *_position("event", "event_seq"), "text", "if(text IS NULL, binary(payload), NULL) AS raw", *keep
-    )
+    parsed = events.withColumn("message", parse_object(F.col("payload"), "message variant").message)
+    opened = evaluate_once(parsed, text=string_value(F.col("message")))
+    return _as_texts(opened, "event", "event_seq", F.col("payload"), keep)
 
 
-def poll_texts(polls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def poll_texts(polls: DataFrame, keep: Kept = ()) -> DataFrame:
     """The elements of each weekly answer, numbered from 1; an unreadable answer gives part 0."""
-    parsed = derive(polls, elements=f"{parse_object('body', 'message array<variant>')}.message")
-    answers = derive_once(parsed, elements="elements", unreadable="if(elements IS NULL, body, NULL)")
-    elements = answers.where("elements IS NULL OR size(elements) > 0").selectExpr(
-        "*", "posexplode_outer(elements) AS (index, element)"
-    )
-    return derive(elements, text=string_value("element")).selectExpr(
-        *_position("poll", "poll_id", "coalesce(index + 1, 0)"),
-        "text",
-        "if(text IS NULL, binary(coalesce(to_json(element), unreadable)), NULL) AS raw",
-        *keep,
+    answers = evaluate_once(polls, elements=parse_object(F.col("body"), "message array<variant>").message)
+    elements = (
+        answers.where(~F.array_size("elements").eqNullSafe(0))
+        .withColumn("unreadable", F.when(F.isnull("elements"), F.col("body")))
+        .select("*", F.posexplode_outer("elements").alias("index", "element"))
+        .withColumn("text", string_value(F.col("element")))
     )
+    source = F.coalesce(F.to_json("element"), "unreadable")
+    return _as_texts(elements, "poll", "poll_id", source, keep, part_no=F.coalesce(F.col("index") + 1, F.lit(0)))
 
 
-def file_texts(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def file_texts(files: DataFrame, keep: Kept = ()) -> DataFrame:
     """The body of each fetched file."""
-    return files.selectExpr(*_position("file", "fetch_id"), "body AS text", "binary(NULL) AS raw", *keep)
+    return _as_texts(files.withColumnRenamed("body", "text"), "file", "fetch_id", F.lit(None), keep)
 
 
 def seal(texts: DataFrame, producer: str, max_bytes: int) -> DataFrame:
     """Wrap each text as ``{"message": ..., "uuid": ...}`` in ``record_value``, keyed by the uuid.
 
-    ``reason`` is ``malformed`` without a text, ``oversize`` above ``max_bytes``, else null. The
-    uuid is a hash of the producer and the text's position: no two texts share one, yet a task that
-    runs again seals the same records.
+    ``reason`` is ``malformed`` without a text and ``oversize`` above ``max_bytes``; there is then
+    no value. The uuid is a hash of the producer and the text's position: no two texts share one,
+    yet a task that runs again seals the same records.
     """
     digest = F.sha2(F.concat_ws("/", F.lit(producer), "origin", "origin_id", "part_no"), 256)
     identifier = F.regexp_replace(digest, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")
-    sealed = derive_once(
-        texts.withColumn("record_key", identifier),
-        record_value="to_json(named_struct('message', text, 'uuid', record_key))",
+    envelope = F.to_json(F.struct(F.col("text").alias("message"), "uuid"))
+    reason = first_match({"malformed": F.isnull("text"), "oversize": F.octet_length("envelope") > max_bytes})
+    sealed = evaluate_once(texts.withColumn("uuid", identifier), envelope=envelope).withColumn("reason", reason)
+    return sealed.withColumns(
+        {
+            "record_key": F.col("uuid").cast("binary"),
+            "record_value": F.when(F.isnull("reason"), F.col("envelope").cast("binary")),
+            "raw": F.when(F.col("reason") == "oversize", F.col("text").cast("binary")).otherwise(F.col("raw")),
+        }
+    ).drop("text", "uuid", "envelope")
+
+
+def _as_texts(
+    rows: DataFrame, origin: str, identifier: str, source: Column, keep: Kept, part_no: Column | int = 0
+) -> DataFrame:
+    return rows.select(
+        F.lit(origin).alias("origin"),
+        F.col(identifier).alias("origin_id"),
+        F.lit(part_no).alias("part_no"),
+        "text",
+        F.when(F.isnull("text"), source.cast("binary")).alias("raw"),
+        *keep,
     )
-    reason = f"""CASE WHEN text IS NULL THEN 'malformed'
-                      WHEN octet_length(record_value) > {max_bytes} THEN 'oversize' END"""
-    return derive(derive(sealed, reason=reason), raw="if(reason = 'oversize', binary(text), raw)").drop("text")
-
-
-def _position(origin: str, identifier: str, part: str = "0") -> tuple[str, str, str]:
-    return f"'{origin}' AS origin", f"{identifier} AS origin_id", f"{part} AS part_no"

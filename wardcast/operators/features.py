@@ -1,28 +1,39 @@
 """Map features: judging their geometry and choosing one for each region code."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardcast.functions import geometry
-from wardcast.operators.shaping import derive, derive_once, latest, spread
-
-LABELS = ("iso_3166_2", "label_en", "label_it")
+from wardcast.functions.conditions import first_match
+from wardcast.operators.shaping import evaluate_once, latest, spread
+from wardcast.schema import LABELS
 
 
 def check_features(uploads: DataFrame) -> DataFrame:
-    """Add each upload's ``geometry_type`` and ``polygons``, and a ``reason`` if it cannot be drawn."""
-    typed = derive(spread(uploads), geometry_type=geometry.geometry_type("geometry_json"))
-    parsed = derive(typed, polygons=geometry.parse_polygons("geometry_json", "geometry_type"))
-    reason = f"""CASE WHEN istat_id IS NULL THEN 'no_code'
-                      WHEN geometry_type IS NULL THEN 'no_geometry'
-                      WHEN geometry_type NOT IN ('Polygon', 'MultiPolygon') THEN 'not_a_polygon'
-                      ELSE {geometry.polygon_fault("polygons")} END"""
-    return derive_once(parsed, polygons="polygons", reason=reason)
+    """Add each upload's ``geometry_type``, ``polygons`` and ``envelope``, and a ``reason`` if it is invalid."""
+    text, kind, polygons, envelope = map(F.col, ("geometry_json", "geometry_type", "polygons", "envelope"))
+    parsed = (
+        spread(uploads)
+        .withColumn("geometry_type", F.get_json_object(text, "$.type"))
+        .withColumn("polygons", geometry.parse_polygons(text, kind))
+        .withColumns({"lons": geometry.coordinates(polygons, 0), "lats": geometry.coordinates(polygons, 1)})
+        .withColumn("envelope", geometry.envelope(F.col("lons"), F.col("lats")))
+        .drop("lons", "lats")
+    )
+    faults = {
+        "no_code": F.isnull("istat_id"),
+        "no_geometry": kind.isNull(),
+        "not_a_polygon": ~kind.isin("Polygon", "MultiPolygon"),
+    }
+    reason = first_match(faults).otherwise(geometry.polygon_fault(polygons, envelope))
+    return evaluate_once(parsed, polygons=polygons, envelope=envelope, reason=reason)
 
 
 def choose_features(checked: DataFrame) -> DataFrame:
-    """The valid upload loaded last for each code, with its ``envelope``."""
-    valid = checked.where("reason IS NULL").select("istat_id", "feature_id", *LABELS, "geometry_type", "polygons")
-    return latest(derive(valid, envelope=geometry.envelope("polygons")), ["istat_id"], ["feature_id"])
+    """The valid upload loaded last for each code."""
+    valid = checked.where(F.isnull("reason"))
+    columns = ("istat_id", "feature_id", *LABELS, "geometry_type", "polygons", "envelope")
+    return latest(valid.select(*columns), ["istat_id"], ["feature_id"])
 
 
 def current_features(uploads: DataFrame) -> DataFrame:

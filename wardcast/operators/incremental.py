@@ -1,14 +1,17 @@
-"""Fitting new reports against a store without refitting or shuffling all of it."""
+"""Fitting new reports against a store without refitting or shuffling all of it.
 
-from pyspark.sql import DataFrame
+New reports are read several times, so pass them materialized.
+"""
 
-from wardcast.functions.days import day_literal
-from wardcast.operators.arrival import fit_on_arrival
-from wardcast.operators.rolling import LOOKBACK, with_predictions
-from wardcast.operators.shaping import aggregate, derive
-from wardcast.operators.skew import broadcast_if_few
-from wardcast.schema import FACT_KEY, FITTED_COLUMNS, METRICS, POSITION, PREDICTIONS, PROVENANCE
-from wardcast.sources.scratch import materialize
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardcast.operators.rolling import LOOKBACK, by_day, with_predictions
+from wardcast.operators.shaping import evaluate_once
+from wardcast.operators.skew import join_regions
+from wardcast.schema import FACT_KEY, FIGURES, FITTED_COLUMNS, METRICS, POSITION, PREDICTIONS, PROVENANCE
 
 
 def nearby_history(stored: DataFrame, arriving: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
@@ -18,29 +21,36 @@ def nearby_history(stored: DataFrame, arriving: DataFrame, lookback: int = LOOKB
     the ``lookback`` latest before that. Most regions find those in the last few weeks, which a date
     filter cuts out of the scan. Older days are searched only for the regions that do not.
     """
-    n_rows, first_day = arriving.selectExpr("count(*)", "min(report_date)").first()
-    if not n_rows or stored.isEmpty():
-        return derive(stored.limit(0), first_day="report_date")
-
-    regions = aggregate(arriving, ["region"], first_day="min(report_date)")
-    is_recent = f"report_date >= date_sub({day_literal(first_day)}, {2 * lookback})"
-    recent = stored.where(is_recent).join(broadcast_if_few(regions, n_rows), "region")
-    old = stored.where(f"NOT {is_recent}")
-    if old.isEmpty():
+    regions = arriving.groupBy("region").agg(F.min("report_date").alias("first_day"))
+    day, recent_from = F.col("report_date"), F.date_sub("first_day", 2 * lookback)
+    bounds = (F.unix_date(bound(recent_from)) for bound in (F.min, F.max))
+    n_regions, earliest, latest = regions.select(F.count("*"), *bounds).first()
+
+    # The literal bounds say nothing new, but they reach the scan.
+    may_be_recent = stored.where(day >= F.date_from_unix_date(F.lit(earliest)))
+    may_be_old = stored.where(day < F.date_from_unix_date(F.lit(latest)))
+    recent = join_regions(may_be_recent, regions, n_regions, "origin_id").where(day >= recent_from)
+    if may_be_old.isEmpty():
         return recent
-    found = aggregate(recent.where("report_date < first_day"), ["region"], n_found="count(*)")
-    short = regions.join(found.where(f"n_found >= {lookback}"), "region", "left_anti")
-    return recent.unionByName(old.join(broadcast_if_few(short, n_rows), "region"))
+    satisfied = recent.where(day < F.col("first_day")).groupBy("region").count().where(F.col("count") >= lookback)
+    short = regions.join(satisfied, "region", "left_anti")
+    return recent.unionByName(join_regions(may_be_old, short, n_regions, "origin_id").where(day < recent_from))
 
 
-def fit_against_log(stored: DataFrame, reports: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
-    """Give new report lines their trend values on arrival at an append-only store."""
+def reachable_history(log: DataFrame, arriving: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """The rows of an append-only store that can be among the history of an arriving row.
+
+    These are a few per region and day. A higher ``line_no`` means stored later within the day.
+    """
     # All days before a region's first new day form one group: only its latest rows can be picked.
-    recency = """row_number() OVER (PARTITION BY region, greatest(report_date, date_sub(first_day, 1))
-                 ORDER BY report_date DESC, load DESC, origin_id DESC, part_no DESC, line_no DESC)"""
-    reachable = derive(nearby_history(stored, reports, lookback), recency=recency).where(f"recency <= {lookback}")
-    earlier = materialize(reachable.selectExpr(*FACT_KEY, *METRICS, "-recency AS line_no"))
-    return fit_on_arrival(reports, "origin_id", ["arrival", "line_no"], earlier, lookback)
+    group = F.greatest("report_date", F.date_sub("first_day", 1))
+    newest_first = Window.partitionBy("region", group).orderBy(*map(F.desc, ("report_date", "load", *POSITION)))
+    return (
+        nearby_history(log, arriving, lookback)
+        .withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") <= lookback)
+        .select(*FACT_KEY, *METRICS, F.negative("recency").alias("line_no"))
+    )
 
 
 def refit_changes(stored: DataFrame, updates: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
@@ -50,33 +60,37 @@ def refit_changes(stored: DataFrame, updates: DataFrame, lookback: int = LOOKBAC
     a later position of the same origin. ``change`` is ``inserted``, ``corrected`` (name or counts),
     ``refitted`` (trend values only) or ``confirmed`` (the same figures from a newer report).
     """
-    values = ", ".join(("epoch_seconds", "region_name", *METRICS, *PROVENANCE))
-    old = nearby_history(stored, updates, lookback).selectExpr(
-        *FACT_KEY, f"struct({values}) AS old", f"array({', '.join(PREDICTIONS)}) AS old_trend"
-    )
-    new = updates.selectExpr(*FACT_KEY, f"struct({values}) AS new")
+    report, trend = F.struct("epoch_seconds", *FIGURES, *PROVENANCE), F.array(*PREDICTIONS)
+    before = nearby_history(stored, updates, lookback).select(*FACT_KEY, report.alias("old"), trend.alias("old_trend"))
     # One shuffle by region serves the pairing and every window after it.
-    both = old.unionByName(new, allowMissingColumns=True).repartition("region")
-    paired = aggregate(both, FACT_KEY, **{name: f"first({name}, true)" for name in ("old", "old_trend", "new")})
-
-    is_newer = f"old IS NULL OR old.origin != new.origin OR {_tuple('new', POSITION)} > {_tuple('old', POSITION)}"
-    around = f"max(replaced) OVER (PARTITION BY region ORDER BY report_date ROWS BETWEEN {lookback} PRECEDING AND"
-    marked = derive(
-        derive(paired, replaced=f"new IS NOT NULL AND ({is_newer})"),
-        affected=f"{around} CURRENT ROW)",
-        needed=f"{around} {lookback} FOLLOWING)",
-        kept="if(replaced, new, old)",
+    paired = (
+        before.unionByName(updates.select(*FACT_KEY, report.alias("new")), allowMissingColumns=True)
+        .repartition("region")
+        .groupBy(*FACT_KEY)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("old", "old_trend", "new")))
+    )
+
+    old, new, kept, replaced = map(F.col, ("old", "new", "kept", "replaced"))
+    is_newer = old.isNull() | (old.origin != new.origin) | (_fields(new, POSITION) > _fields(old, POSITION))
+    marked = paired.withColumn("replaced", new.isNotNull() & is_newer).withColumns(
+        {
+            "affected": F.max(replaced).over(by_day().rowsBetween(-lookback, 0)),
+            "needed": F.max(replaced).over(by_day().rowsBetween(-lookback, lookback)),
+            "kept": F.when(replaced, new).otherwise(old),
+        }
     )
-    refitted = with_predictions(marked.where("needed").select("*", "kept.*")).where("affected")
+    refitted = with_predictions(marked.where("needed").select("*", "kept.*"), lookback).where("affected")
 
-    figures = ("region_name", *METRICS)
-    change = f"""CASE WHEN old IS NULL THEN 'inserted'
-                      WHEN {_tuple("kept", figures)} != {_tuple("old", figures)} THEN 'corrected'
-                      WHEN array({", ".join(PREDICTIONS)}) != old_trend THEN 'refitted'
-                      WHEN replaced THEN 'confirmed' END"""
-    return refitted.selectExpr(*FITTED_COLUMNS, *PROVENANCE, f"{change} AS change").where("change IS NOT NULL")
+    changes = {
+        "inserted": old.isNull(),
+        "corrected": _fields(kept, FIGURES) != _fields(old, FIGURES),
+        "refitted": trend != F.col("old_trend"),
+        "confirmed": replaced,
+    }
+    judged = evaluate_once(refitted, change=first_match(changes))
+    return judged.where(F.isnotnull("change")).select(*FITTED_COLUMNS, *PROVENANCE, "change")
 
 
-def _tuple(row: str, fields: tuple[str, ...]) -> str:
+def _fields(row: Column, names: Sequence[str]) -> Column:
     """Some fields of a struct, to be compared in order and with null equal to null."""
-    return f"struct({', '.join(f'{row}.{name}' for name in fields)})"
+    return F.struct(*(row[name].alias(name) for name in names))

@@ -1,10 +1,11 @@
-"""One multiple regression for each of many small groups."""
+"""One regression for each of many small groups."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from wardcast.operators.shaping import aggregate, derive
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def regress_per_group(cases: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
@@ -14,34 +15,65 @@ def regress_per_group(cases: DataFrame, key: str, features: Sequence[str], label
     one shuffle, so a group must be of bounded size. This stays accurate on the nearly collinear
     counts that defeat the normal equations. A feature that adds nothing gets weight 0.
     """
-    group = f"OVER (PARTITION BY {key})"
-    columns = [*features, label]
-    rows = derive(
-        cases,
-        **{f"mean_{name}": f"avg({name}) {group}" for name in columns},
-        **{f"noise_{name}": f"1e-9 + 1e-22 * sum(double({name}) * {name}) {group}" for name in features},
+    rows = _orthogonalise(cases, key, features, label)
+    weights = {name: F.col(f"weight_{name}") for name in features}
+    for index, pivot in reversed(list(enumerate(features))):
+        explained = sum(F.col(f"{pivot}_in_{name}") * weights[name] for name in features[index + 1 :])
+        rows = rows.withColumn(f"weight_{pivot}", F.col(f"{pivot}_in_{label}") - explained)
+    at_means = sum(weight * F.col(f"mean_{name}") for name, weight in weights.items())
+    rows = rows.withColumn("intercept", F.col(f"mean_{label}") - at_means)
+
+    estimate = F.col("intercept") + sum(weight * F.col(name) for name, weight in weights.items())
+    return rows.groupBy(key).agg(
+        F.count("*").alias("n_cases"),
+        F.first("intercept").alias("intercept"),
+        *(F.first(weight).alias(f"weight_{name}") for name, weight in weights.items()),
+        F.sqrt(F.avg(F.pow(estimate - F.col(label), 2))).alias("rmse"),
     )
-    rows = derive(rows, **{f"rest_{name}": f"{name} - mean_{name}" for name in columns})
+
+
+def least_deviation_line(xs: Column, ys: Column) -> Column:
+    """The ``level`` at x = 0, ``slope`` and ``abs_error`` of the line with the least absolute error.
+
+    ``xs`` and ``ys`` are short lists of at least two points with distinct x. One of the best lines
+    passes through a point, and the best slope through a given point is the weighted median of the
+    slopes to the others, so trying each point as the pivot is exact.
+    """
+
+    @F.pandas_udf("level double, slope double, abs_error double")
+    def fit(x_lists: pd.Series, y_lists: pd.Series) -> pd.DataFrame:
+        # One row per series; shorter series are padded with NaN, which sorts last.
+        x, y = (pd.DataFrame(lists.tolist()).to_numpy(float) for lists in (x_lists, y_lists))
+        series, best = np.arange(len(x)), np.full((len(x), 3), np.inf)
+        for pivot_x, pivot_y in zip(x.T, y.T):
+            dx, dy = x - pivot_x[:, None], y - pivot_y[:, None]
+            slopes = dy / np.where(dx == 0, np.nan, dx)
+            order = np.argsort(slopes, axis=1)
+            weight_so_far = np.nancumsum(np.take_along_axis(abs(dx), order, axis=1), axis=1)
+            slope = slopes[series, order[series, np.argmax(2 * weight_so_far >= weight_so_far[:, -1:], axis=1)]]
+            error = np.nansum(abs(dy - slope[:, None] * dx), axis=1)
+            better = ~np.isnan(slope) & (error < best[:, 2])
+            best[better] = np.column_stack([pivot_y - slope * pivot_x, slope, error])[better]
+        return pd.DataFrame(best, columns=["level", "slope", "abs_error"])
+
+    return fit(xs, ys)
+
+
+def _orthogonalise(cases: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
+    """Add ``mean_<column>``, and ``<a>_in_<b>``: how much of what is new in feature a column b holds."""
+    group, columns = Window.partitionBy(key), [*features, label]
+    rests = {name: F.col(f"rest_{name}") for name in columns}
+    means = {f"mean_{name}": F.avg(name).over(group) for name in columns}
+    rounding_noise = {f"noise_{name}": 1e-9 + 1e-22 * F.sum(F.pow(name, 2)).over(group) for name in features}
+    rows = cases.withColumns(means | rounding_noise)
+    rows = rows.withColumns({f"rest_{name}": F.col(name) - F.col(f"mean_{name}") for name in columns})
     for index, pivot in enumerate(features):
-        later, norm = columns[index + 1 :], f"sum(rest_{pivot} * rest_{pivot}) {group}"
+        later, norm = columns[index + 1 :], F.sum(rests[pivot] * rests[pivot]).over(group)
+        adds_something = norm > F.col(f"noise_{pivot}")
         shares = {
-            f"{pivot}_in_{name}": f"if({norm} > noise_{pivot}, sum(rest_{pivot} * rest_{name}) {group} / {norm}, 0)"
+            f"{pivot}_in_{name}": F.when(adds_something, F.sum(rests[pivot] * rests[name]).over(group) / norm).otherwise(0)
             for name in later
         }
-        rests = {f"rest_{name}": f"rest_{name} - {pivot}_in_{name} * rest_{pivot}" for name in later}
-        rows = derive(derive(rows, **shares), **rests)
-
-    for index, pivot in reversed(list(enumerate(features))):
-        explained = "".join(f" - {pivot}_in_{name} * weight_{name}" for name in features[index + 1 :])
-        rows = derive(rows, **{f"weight_{pivot}": f"{pivot}_in_{label}{explained}"})
-    rows = derive(rows, intercept=f"mean_{label}" + "".join(f" - weight_{name} * mean_{name}" for name in features))
-
-    estimate = "intercept" + "".join(f" + weight_{name} * {name}" for name in features)
-    return aggregate(
-        rows,
-        [key],
-        n_cases="count(*)",
-        intercept="first(intercept)",
-        **{f"weight_{name}": f"first(weight_{name})" for name in features},
-        rmse=f"sqrt(avg(pow({estimate} - {label}, 2)))",
-    )
+        left_over = {f"rest_{name}": rests[name] - F.col(f"{pivot}_in_{name}") * rests[pivot] for name in later}
+        rows = rows.withColumns(shares).withColumns(left_over)
+    return rows

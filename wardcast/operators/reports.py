@@ -1,17 +1,21 @@
 """From report texts, landed lines and stored history to typed report rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardcast.functions import csv_text
+from wardcast.functions.conditions import all_of, any_of, first_match
 from wardcast.functions.days import midnight_seconds
-from wardcast.functions.report_fields import is_blank, patient_count, region_code, report_day
-from wardcast.operators.shaping import derive, derive_once, latest
+from wardcast.functions.report_fields import is_filled, patient_count, region_code, report_day
+from wardcast.operators.shaping import evaluate_once, latest, with_long_counts
 from wardcast.schema import (
     CODE_FIELD,
     COUNT_FIELDS,
     DATE_FIELD,
     FACT_KEY,
-    METRICS,
+    FIGURES,
     NAME_FIELD,
     POSITION,
     PROVENANCE,
@@ -19,24 +23,17 @@ from wardcast.schema import (
     REPORT_FIELDS,
 )
 
-# Aggregates over the output of ``read_lines``.
-LINE_COUNTERS = {
-    "n_records": "count_if(line_no = 0)",
-    "n_rejected_records": "count_if(line_no = 0 AND reason IS NOT NULL)",
-    "n_valid_lines": "count_if(line_no > 0 AND reason IS NULL)",
-    "n_invalid_lines": "count_if(line_no > 0 AND reason IS NOT NULL)",
-}
-
 
 def with_layout(texts: DataFrame) -> DataFrame:
     """Add the ``lines`` and ``header`` of each ``text``, and whether it is ``usable``.
 
     A text is usable if its quoting is intact and its header has all six report fields.
     """
-    split = derive(texts, lines=csv_text.lines(csv_text.without_byte_order_mark("text")))
-    headed = derive(split, header=csv_text.fields("get(lines, 0)"))
-    has_fields = " AND ".join(f"array_contains(header, '{name}')" for name in REPORT_FIELDS)
-    return derive_once(headed, lines="lines", header="header", usable=f"coalesce({has_fields}, false)")
+    lines, header = F.col("lines"), F.col("header")
+    split = texts.withColumn("lines", csv_text.lines(csv_text.without_byte_order_mark(F.col("text"))))
+    headed = split.withColumn("header", csv_text.fields(F.get(lines, 0)))
+    has_fields = all_of(F.array_contains(header, name) for name in REPORT_FIELDS)
+    return evaluate_once(headed, lines=lines, header=header, usable=has_fields.eqNullSafe(True))
 
 
 def split_lines(texts: DataFrame) -> DataFrame:
@@ -45,46 +42,46 @@ def split_lines(texts: DataFrame) -> DataFrame:
     Data lines count from 1 in ``line_no``. Line 0 stands for the text itself: it is the header of
     a usable text, or else the whole text. ``ragged`` marks a line that is not as wide as its header.
     """
-    kept = [name for name in texts.columns if name != "text"]
-    indexes = ", ".join(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in REPORT_FIELDS)
-    located = derive(
-        with_layout(texts), index=f"struct({indexes})", width="size(header)", header_line="get(lines, 0)"
+    indexes = {f"{name}_index": F.array_position("header", name).cast("int") - 1 for name in REPORT_FIELDS}
+    located = with_layout(texts).withColumns(
+        {**indexes, "width": F.array_size("header"), "header_line": F.get("lines", 0)}
     )
-    lines = located.selectExpr("*", "posexplode(if(usable, lines, array(text))) AS (line_no, line)")
-    cut = derive(lines, fields=f"if(line_no > 0, {csv_text.raw_fields('line')}, NULL)")
-    picked = derive(cut, **{name: f"get(fields, index.{name})" for name in REPORT_FIELDS})
-    return picked.selectExpr(
-        *kept,
-        "line_no",
-        "usable",
-        "header_line",
-        "line",
-        "size(fields) != width AS ragged",
-        *(f"""if({name} IN ('', '""'), NULL, {csv_text.unquote(name)}) AS {name}""" for name in REPORT_FIELDS),
+    each_line = F.posexplode(F.when(F.col("usable"), F.col("lines")).otherwise(F.array("text")))
+    return (
+        located.select("*", each_line.alias("line_no", "line"))
+        .withColumn("fields", F.when(F.col("line_no") > 0, csv_text.raw_fields(F.col("line"))))
+        .withColumns({name: F.get("fields", f"{name}_index") for name in REPORT_FIELDS})
+        .withColumns({name: csv_text.value(F.col(name)) for name in REPORT_FIELDS})
+        .withColumn("ragged", F.array_size("fields") != F.col("width"))
+        .drop("text", "lines", "header", "width", "fields", *indexes)
     )
 
 
-def with_typed_fields(lines: DataFrame, reason: str = "field_fault") -> DataFrame:
+def with_typed_fields(lines: DataFrame, earlier_checks: Mapping[str | None, Column] | None = None) -> DataFrame:
     """Add the typed report columns, and a ``reason`` where the line fails; they are then null.
 
-    ``field_fault`` is the first failed check out of ``date``, ``code``, ``name`` and ``count``.
-    The ``reason`` SQL can put checks of its own before it.
+    The reason is the first failed check out of ``earlier_checks``, ``date``, ``code``, ``name`` and
+    ``count``.
     """
-    typed = derive(
-        lines,
-        report_date=report_day(DATE_FIELD),
-        region=region_code(CODE_FIELD),
-        region_name=f"nullif({NAME_FIELD}, '')",
-        **{metric: patient_count(field) for field, metric in COUNT_FIELDS.items()},
+    typed = lines.withColumns(
+        {
+            "report_date": report_day(F.col(DATE_FIELD)),
+            "region": region_code(F.col(CODE_FIELD)),
+            "region_name": F.nullif(NAME_FIELD, F.lit("")),
+            **{metric: patient_count(F.col(field)) for field, metric in COUNT_FIELDS.items()},
+        }
     )
-    bad_count = " OR ".join(f"{metric} IS NULL AND NOT {is_blank(field)}" for field, metric in COUNT_FIELDS.items())
-    field_fault = f"""CASE WHEN report_date IS NULL THEN 'date' WHEN region IS NULL THEN 'code'
-                           WHEN region_name IS NULL THEN 'name' WHEN {bad_count} THEN 'count' END"""
-    checked = derive(typed, epoch_seconds=midnight_seconds("report_date"), field_fault=field_fault)
-    return derive_once(
-        derive(checked, reason=reason).drop("field_fault"),
-        reason="reason",
-        **{name: f"if(reason IS NULL, {name}, NULL)" for name in REPORT_COLUMNS},
+    faults = {
+        **(earlier_checks or {}),
+        "date": F.isnull("report_date"),
+        "code": F.isnull("region"),
+        "name": F.isnull("region_name"),
+        "count": any_of(F.isnull(metric) & is_filled(F.col(field)) for field, metric in COUNT_FIELDS.items()),
+    }
+    checked = typed.withColumns({"epoch_seconds": midnight_seconds("report_date"), "reason": first_match(faults)})
+    is_valid = F.isnull("reason")
+    return evaluate_once(
+        checked, reason=F.col("reason"), **{name: F.when(is_valid, F.col(name)) for name in REPORT_COLUMNS}
     )
 
 
@@ -95,37 +92,45 @@ def read_lines(texts: DataFrame) -> DataFrame:
     is unusable, else null. A data line fails for ``fields`` or for a field fault. ``raw`` is what
     to send again: the input, the text, or the line under its header.
     """
-    reason = """CASE WHEN line IS NULL THEN 'envelope' WHEN NOT usable THEN 'text'
-                     WHEN line_no = 0 THEN NULL WHEN ragged THEN 'fields' ELSE field_fault END"""
-    raw = r"""CASE WHEN reason = 'envelope' THEN raw WHEN reason = 'text' THEN binary(line)
-                   WHEN reason IS NOT NULL THEN binary(concat(header_line, '\n', line)) END"""
-    judged = derive(with_typed_fields(split_lines(texts), reason), raw=raw)
+    is_whole_text = F.col("line_no") == 0
+    checks = {"envelope": F.isnull("line"), "text": ~F.col("usable"), None: is_whole_text, "fields": F.col("ragged")}
+    failed_text = F.when(is_whole_text, F.col("line")).otherwise(F.concat_ws("\n", "header_line", "line"))
+    raw = F.when(F.isnotnull("reason"), F.coalesce("raw", failed_text.cast("binary")))
+    judged = with_typed_fields(split_lines(texts), checks).withColumn("raw", raw)
     return judged.drop("usable", "header_line", "line", "ragged", *REPORT_FIELDS)
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The report rows among the output of ``read_lines``."""
-    return lines.where("line_no > 0 AND reason IS NULL").drop("reason", "raw")
+    return lines.where((F.col("line_no") > 0) & F.isnull("reason")).drop("reason", "raw")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The quarantine rows among the output of ``read_lines``."""
-    return lines.where("reason IS NOT NULL").select(*PROVENANCE, "reason", "raw")
+    return lines.where(F.isnotnull("reason")).select(*PROVENANCE, "reason", "raw")
+
+
+def line_counters() -> list[Column]:
+    """Aggregates over the output of ``read_lines``."""
+    is_text, failed = F.col("line_no") == 0, F.isnotnull("reason")
+    return [
+        F.count_if(is_text).alias("n_records"),
+        F.count_if(is_text & failed).alias("n_rejected_records"),
+        F.count_if(~is_text & ~failed).alias("n_valid_lines"),
+        F.count_if(~is_text & failed).alias("n_invalid_lines"),
+    ]
 
 
 def as_reports(rows: DataFrame, origin: str, identifier: str) -> DataFrame:
     """Typed rows with an id of their own, in the shape of ``valid_lines``."""
-    return rows.selectExpr(
-        "report_date",
-        f"{midnight_seconds('report_date')} AS epoch_seconds",
-        "region",
-        "region_name",
-        *(f"bigint({metric}) AS {metric}" for metric in METRICS),
-        f"'{origin}' AS origin",
-        f"{identifier} AS origin_id",
-        "0 AS part_no",
-        "0 AS line_no",
-    )
+    added = {
+        "epoch_seconds": midnight_seconds("report_date"),
+        "origin": F.lit(origin),
+        "origin_id": F.col(identifier),
+        "part_no": F.lit(0),
+        "line_no": F.lit(0),
+    }
+    return with_long_counts(rows).withColumns(added).select(*REPORT_COLUMNS, *PROVENANCE)
 
 
 def current_facts(history: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ def current_facts(history: DataFrame) -> DataFrame:
     However often a region was sent, it then has at most one row per calendar day. That bound is
     what makes a window over a region's rows safe.
     """
-    stored = history.select(*FACT_KEY, "row_id", "region_name", *METRICS)
+    stored = history.select(*FACT_KEY, "row_id", *FIGURES)
     return as_reports(latest(stored, FACT_KEY, ["row_id"]), "history", "row_id")
 
 

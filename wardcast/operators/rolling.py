@@ -1,75 +1,83 @@
-"""The rolling trend over facts that have one row per series and day."""
+"""The rolling trend over facts that have one row per series and day.
+
+A series is then no longer than the calendar, however large the table, so it fits in one window.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from wardcast.functions.days import day_number
-from wardcast.functions.least_squares import fit_line, line_from_sums, point_terms, predict
-from wardcast.operators.shaping import aggregate, derive
+from wardcast.functions.least_squares import Line, fit_line, line_sums, point_terms
+from wardcast.operators.shaping import last_of
 from wardcast.schema import METRICS
 
 # A trend runs through a row and this many rows before it. Rows, not days: gaps stretch the span.
 LOOKBACK = 14
 
-DAY = day_number("report_date")
+
+def by_day(series: str = "region") -> WindowSpec:
+    """Each series in day order."""
+    return Window.partitionBy(series).orderBy("report_date")
 
 
 def with_trend_lines(
     facts: DataFrame,
     metrics: Sequence[str] = METRICS,
     *,
-    series: Sequence[str] = ("region",),
+    series: str = "region",
     lookback: int = LOOKBACK,
     include_row: bool = True,
     with_scatter: bool = False,
 ) -> DataFrame:
     """Add ``<metric>_line``, the line through each row and the ``lookback`` rows before it.
 
-    A null count keeps its place among those rows but gives no point. Each sum is the difference of
-    two running sums, because Spark adds up a sliding frame anew for every row.
+    A null count keeps its place among those rows but gives no point. Spark would add up a sliding
+    frame anew for every row, so each sum is instead a running sum of the point that enters the frame
+    less the one that leaves it.
     """
-    up_to = f"OVER (PARTITION BY {', '.join(series)} ORDER BY report_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    last = "CURRENT ROW" if include_row else "1 PRECEDING"
-    sums, lines = {}, {}
+    order = by_day(series)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = {}
+    for name in ("report_date", *metrics):
+        ends[f"entering_{name}"] = F.col(name) if include_row else F.lag(name).over(order)
+        ends[f"leaving_{name}"] = F.lag(name, lookback + 1).over(order)
+
+    entering_day, leaving_day = day_number("entering_report_date"), day_number("leaving_report_date")
+    lines = {}
     for metric in metrics:
-        terms = point_terms(DAY, metric, with_scatter)
-        for name, term in terms.items():
-            too_old = f"coalesce(sum({term}) {up_to} {lookback + 1} PRECEDING), 0)"
-            sums[f"_{metric}_{name}"] = f"sum({term}) {up_to} {last}) - {too_old}"
-        lines[f"{metric}_line"] = line_from_sums(**{name: f"_{metric}_{name}" for name in terms})
-    return derive(derive(facts, **sums), **lines).drop(*sums)
+        entering = point_terms(entering_day, F.col(f"entering_{metric}"), with_scatter)
+        leaving = point_terms(leaving_day, F.col(f"leaving_{metric}"), with_scatter)
+        sums = {name: F.sum(entering[name] - leaving[name]).over(so_far) for name in entering}
+        lines[f"{metric}_line"] = line_sums(sums)
+    return facts.withColumns(ends).withColumns(lines).drop(*ends)
 
 
-def read_trend_lines(rows: DataFrame, day: str = "report_date") -> DataFrame:
+def read_trend_lines(rows: DataFrame, day: Column | str = "report_date") -> DataFrame:
     """Replace each ``<metric>_line`` with ``predicted_<metric>``, its value on ``day``."""
-    values = {f"predicted_{metric}": predict(f"{metric}_line", day_number(day)) for metric in METRICS}
-    return derive(rows, **values).drop(*(f"{metric}_line" for metric in METRICS))
+    x = day_number(day)
+    values = {f"predicted_{metric}": Line(f"{metric}_line").predict(x) for metric in METRICS}
+    return rows.withColumns(values).drop(*(f"{metric}_line" for metric in METRICS))
 
 
 def with_predictions(facts: DataFrame, lookback: int = LOOKBACK, horizon: int = 0) -> DataFrame:
     """Add each row's three trend values, read ``horizon`` days after its own day."""
-    return read_trend_lines(with_trend_lines(facts, lookback=lookback), f"date_add(report_date, {horizon})")
+    return read_trend_lines(with_trend_lines(facts, lookback=lookback), F.date_add("report_date", horizon))
 
 
-def count_on_day(metric: str, days_later: int) -> str:
-    """SQL for the region's count exactly that many days after the row, or before it if negative."""
-    edge = f"{abs(days_later)} {'PRECEDING' if days_later < 0 else 'FOLLOWING'}"
-    return f"max({metric}) OVER (PARTITION BY region ORDER BY report_date RANGE BETWEEN {edge} AND {edge})"
+def count_on_day(metric: str, days_later: int) -> Column:
+    """The region's count exactly that many days after the row, or before it if negative."""
+    return F.max(metric).over(by_day().rangeBetween(days_later, days_later))
 
 
 def newest_rows(facts: DataFrame, count: int = LOOKBACK + 1) -> DataFrame:
     """Each region's ``count`` latest rows, numbered from 1 in ``recency``."""
-    ranked = derive(facts, recency="row_number() OVER (PARTITION BY region ORDER BY report_date DESC)")
-    return ranked.where(f"recency <= {count}")
+    newest_first = Window.partitionBy("region").orderBy(F.desc("report_date"))
+    return facts.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
 
 
 def newest_trend_lines(facts: DataFrame) -> DataFrame:
     """One row per region: its latest day, the counts of that day and its ``<metric>_line`` there."""
-    return aggregate(
-        newest_rows(facts),
-        ["region"],
-        report_date="max(report_date)",
-        **{metric: f"max_by({metric}, report_date)" for metric in METRICS},
-        **{f"{metric}_line": fit_line(DAY, metric) for metric in METRICS},
-    )
+    lines = [fit_line(day_number("report_date"), F.col(metric)).alias(f"{metric}_line") for metric in METRICS]
+    return newest_rows(facts).groupBy("region").agg(*last_of(["report_date", *METRICS], "report_date"), *lines)

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.operators.shaping import aggregate, derive
 from wardcast.operators.skew import split_hot_keys
 
 
@@ -19,62 +18,73 @@ def value_runs(rows: DataFrame, key: Sequence[str], order: str, value: str) -> D
     blocks = split_hot_keys(rows, key, order)
     runs = _runs_within_blocks(blocks.rows, key, order, value)
     if blocks.any_split:
-        seams = _seams(_runs_within_blocks(blocks.rows.where("last_block > 0"), key, order, value), key, order, value)
-        runs = derive(
-            runs.join(F.broadcast(seams), [*key, "block"], "left").where("run_no > 1 OR continues IS NOT TRUE"),
-            run_no="run_no + coalesce(renumber_by, 0)",
-            n_rows="n_rows + if(next_start IS NULL, coalesce(rows_beyond, 0), 0)",
-            next_start="coalesce(next_start, start_beyond)",
+        split_runs = _runs_within_blocks(blocks.rows.where(F.col("last_block") > 0), key, order, value)
+        # One row per block of a split key, which makes a few per shuffle partition.
+        seams = F.broadcast(_seams(split_runs, key, order, value))
+        rows_beyond = F.when(F.isnull("next_start"), F.col("rows_beyond"))
+        runs = (
+            runs.join(seams, [*key, "block"], "left")
+            .where((F.col("run_no") > 1) | ~F.col("continues").eqNullSafe(True))
+            .withColumns(
+                {
+                    "run_no": F.col("run_no") + F.zeroifnull("renumber_by"),
+                    "n_rows": F.col("n_rows") + F.zeroifnull(rows_beyond),
+                    "next_start": F.coalesce("next_start", "start_beyond"),
+                }
+            )
         )
     return runs.select(*rows.columns, "run_no", "n_rows", "next_start")
 
 
 def _runs_within_blocks(rows: DataFrame, key: Sequence[str], order: str, value: str) -> DataFrame:
-    block = f"PARTITION BY {', '.join(key)}, block ORDER BY {order}"
-    numbered = derive(
-        rows,
-        place=f"row_number() OVER ({block})",
-        block_rows=f"count(*) OVER ({block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-        repeats=f"lag({value}) OVER ({block}) <=> {value}",
+    in_block = Window.partitionBy(*key, "block").orderBy(order)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.col("place")
+    numbered = rows.withColumns(
+        {
+            "place": F.row_number().over(in_block),
+            "past_end": F.count("*").over(whole_block) + 1,
+            "repeats": F.equal_null(F.lag(value).over(in_block), value),
+        }
     )
-    return derive(
-        numbered.where("place = 1 OR NOT repeats"),
-        run_no=f"bigint(row_number() OVER ({block}))",
-        n_rows=f"coalesce(lead(place) OVER ({block}), block_rows + 1) - place",
-        next_start=f"lead({order}) OVER ({block})",
+    return numbered.where((place == 1) | ~F.col("repeats")).withColumns(
+        {
+            "run_no": F.row_number().over(in_block).cast("long"),
+            "n_rows": F.coalesce(F.lead(place).over(in_block), "past_end") - place,
+            "next_start": F.lead(order).over(in_block),
+        }
     )
 
 
 def _seams(runs: DataFrame, key: Sequence[str], order: str, value: str) -> DataFrame:
     """Per block: whether its first run ``continues`` an earlier one, and how its last run goes on."""
-    ends = aggregate(
-        runs,
-        [*key, "block"],
-        head=f"min_by(struct({value} AS value, {order} AS start, n_rows, next_start), run_no)",
-        tail=f"max_by({value}, run_no)",
-        n_runs="count(*)",
-        n_rows="sum(n_rows)",
+    ends = runs.groupBy(*key, "block").agg(
+        F.min_by(F.struct(value, order, "n_rows", "next_start"), "run_no").alias("head"),
+        F.max_by(value, "run_no").alias("tail"),
+        F.count("*").alias("n_runs"),
+        F.sum("n_rows").alias("n_rows"),
     )
-    along = f"PARTITION BY {', '.join(key)} ORDER BY block"
-    linked = derive(
-        ends,
-        continues=f"row_number() OVER ({along}) > 1 AND lag(tail) OVER ({along}) <=> head.value",
-        rows_so_far=f"sum(n_rows) OVER ({along})",
+    along = Window.partitionBy(*key).orderBy("block")
+    head, continues, n_runs, rows_so_far = map(F.col, ("head", "continues", "n_runs", "rows_so_far"))
+    linked = ends.withColumns(
+        {
+            "continues": (F.row_number().over(along) > 1) & F.lag("tail").over(along).eqNullSafe(head[value]),
+            "rows_so_far": F.sum("n_rows").over(along),
+        }
     )
-    first_new_run = """CASE WHEN NOT continues THEN struct(head.start AS start, rows_so_far - n_rows AS after)
-        WHEN n_runs > 1 THEN struct(head.next_start AS start, rows_so_far - n_rows + head.n_rows AS after) END"""
-    later = f"OVER ({along} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    stitched = derive(
-        linked,
-        renumber_by=f"sum(n_runs - int(continues)) OVER ({along}) - n_runs",
-        following=f"last({first_new_run}, true) {later}",
-        all_rows=f"max(rows_so_far) {later}",
-    )
-    return stitched.selectExpr(
+
+    # The first run that starts in a block: where it starts, and how many rows of the key come before it.
+    rows_before = rows_so_far - F.col("n_rows")
+    first_run = F.struct(head[order].alias("start"), rows_before.alias("after"))
+    second_run = F.struct(head.next_start.alias("start"), (rows_before + head.n_rows).alias("after"))
+    first_new_run = F.when(~continues, first_run).when(n_runs > 1, second_run)
+    later_blocks = along.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    following = F.last(first_new_run, ignorenulls=True).over(later_blocks)
+    return linked.select(
         *key,
         "block",
         "continues",
-        "renumber_by",
-        "following.start AS start_beyond",
-        "coalesce(following.after, all_rows) - rows_so_far AS rows_beyond",
+        (F.sum(n_runs - continues.cast("int")).over(along) - n_runs).alias("renumber_by"),
+        following.start.alias("start_beyond"),
+        (F.coalesce(following.after, F.max(rows_so_far).over(later_blocks)) - rows_so_far).alias("rows_beyond"),
     )

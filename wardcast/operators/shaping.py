@@ -1,32 +1,21 @@
 """Small general steps: keep the latest row, unpivot the metrics, and steer evaluation."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.schema import METRICS
 
 
-def aggregate(rows: DataFrame, key: Sequence[str], **columns: str) -> DataFrame:
-    """Group by ``key`` and compute the named SQL aggregates."""
-    return rows.groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
+def sums_of(names: Iterable[str]) -> list[Column]:
+    """Aggregates that sum each column under its own name."""
+    return [F.sum(name).alias(name) for name in names]
 
 
-def derive(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add or replace the named columns, each given as SQL."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-
-
-def derive_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add costly columns that later steps filter on.
-
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
-    would parse a text again for every mention. It does not push a filter into a generator.
-    """
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.selectExpr(*kept, f"inline(array(named_struct({fields})))")
+def last_of(names: Iterable[str], order: str) -> list[Column]:
+    """Aggregates that take each column from the row with the highest ``order``, null or not."""
+    return [F.max_by(name, order).alias(name) for name in names]
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,16 +26,39 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     values = [name for name in rows.columns if name not in key]
     if len(order) == 1:
         # One aggregate per column lets Catalyst drop the unused ones.
-        return aggregate(rows, key, **{name: f"max_by({name}, {order[0]})" for name in values})
-    last = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
-    return aggregate(rows, key, last=last).select(*key, "last.*")
+        return rows.groupBy(*key).agg(*last_of(values, order[0]))
+    last = F.max_by(F.struct(*values), F.struct(*order))
+    return rows.groupBy(*key).agg(last.alias("last")).select(*key, "last.*")
 
 
 def by_metric(rows: DataFrame, keep: Sequence[str], **columns: str) -> DataFrame:
-    """One row per input row and metric. ``{m}`` in a column's SQL stands for the metric's name."""
-    fields = "".join(f", '{name}', {sql}" for name, sql in columns.items())
-    structs = (f"named_struct('metric', '{metric}'{fields.replace('{m}', metric)})" for metric in METRICS)
-    return rows.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
+    """Unpivot to one row per ``metric``. Each new column takes the old one that its pattern names.
+
+    ``by_metric(rows, ["region"], trend="predicted_{metric}")`` gives region, metric and trend.
+    """
+    per_metric = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            *(F.col(pattern.format(metric=metric)).alias(name) for name, pattern in columns.items()),
+        )
+        for metric in METRICS
+    ]
+    return rows.select(*keep, F.inline(F.array(*per_metric)))
+
+
+def with_long_counts(rows: DataFrame) -> DataFrame:
+    """The rows with their three counts as 64-bit numbers."""
+    return rows.withColumns({metric: F.col(metric).cast("long") for metric in METRICS})
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly columns that later steps filter on.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
+    would parse a text again for every mention. It does not push a filter into a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
 def spread(rows: DataFrame) -> DataFrame:

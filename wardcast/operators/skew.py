@@ -1,23 +1,24 @@
 """Keeping a hot key from landing in one task.
 
-``spark.wardcast.hotKeyRows`` is the number of rows below which a key is never split. It changes how
-work is divided, never a result.
+``spark.wardcast.hotKeyRows`` is the number of rows below which a key is never split, and
+``spark.wardcast.broadcastRows`` the most region codes that are broadcast. Both change how work is
+divided, never a result.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.operators.shaping import aggregate, derive, derive_once
+from wardcast.operators.shaping import evaluate_once
 
 HOT_KEY_ROWS = "spark.wardcast.hotKeyRows"
+BROADCAST_ROWS = "spark.wardcast.broadcastRows"
 
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 32
 _MAX_SALTED_KEYS = 10_000
-_MAX_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -31,30 +32,38 @@ class Blocks:
 def split_hot_keys(rows: DataFrame, key: Sequence[str], order: str) -> Blocks:
     """Cut each key with more than its share of rows into blocks, which are ranges of ``order``.
 
-    The cuts come from a sample, like those of a range partitioner. There are about four for each
-    shuffle partition at most, whatever the size of the data, so they can be broadcast. Rows with
-    equal ``order`` share a block.
+    The cuts come from a sample, like those of a range partitioner. The sample and the cuts grow with
+    the number of shuffle partitions but not with the data, so the cuts can be broadcast. Every row
+    is kept, and rows with equal ``order`` share a block.
     """
     spark = rows.sparkSession
-    whole = Blocks(derive(rows, block="0", last_block="0"), any_split=False)
+    whole = Blocks(rows.withColumns({"block": F.lit(0), "last_block": F.lit(0)}), any_split=False)
     n_rows = rows.count()
-    block_rows = max(_hot_key_rows(spark), n_rows // (_BLOCKS_PER_PARTITION * _shuffle_partitions(spark)))
+    block_rows = max(_hot_key_rows(spark), n_rows // (_BLOCKS_PER_PARTITION * shuffle_width(spark)))
     if n_rows < 2 * block_rows:
         return whole
 
     per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = rows.select(*key, order).sample(per_block / block_rows, seed=0)
-    hot = aggregate(sample, key, seen=f"sort_array(collect_list({order}))").where(f"size(seen) >= {2 * per_block}")
-    every_nth = f"filter(seen, (value, index) -> index > 0 AND index % {per_block} = 0)"
-    cuts = hot.selectExpr(*key, f"array_distinct({every_nth}) AS cuts").toArrow()
+    every_nth = F.filter("seen", lambda _, index: (index > 0) & (index % per_block == 0))
+    cuts = (
+        rows.select(*key, order)
+        .sample(per_block / block_rows, seed=0)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(order)).alias("seen"))
+        .where(F.array_size("seen") >= 2 * per_block)
+        .select(*key, F.array_distinct(every_nth).alias("cuts"))
+        .toArrow()
+    )
     if not cuts.num_rows:
         return whole
 
     # Binary search for the number of cuts at or below the row, one projection per bit.
-    located = derive(rows.join(F.broadcast(spark.createDataFrame(cuts)), list(key), "left"), block="0")
+    block = F.col("block")
+    located = rows.join(F.broadcast(spark.createDataFrame(cuts)), list(key), "left").withColumn("block", F.lit(0))
     for bit in reversed(range(max(map(len, cuts["cuts"])).bit_length())):
-        located = derive(located, block=f"block + if(get(cuts, block + {2**bit - 1}) <= {order}, {2**bit}, 0)")
-    numbered = derive_once(located, block="block", last_block="coalesce(array_size(cuts), 0)")
+        is_past = F.get("cuts", block + (2**bit - 1)) <= F.col(order)
+        located = located.withColumn("block", block + F.when(is_past, 2**bit).otherwise(0))
+    numbered = evaluate_once(located, block=block, last_block=F.coalesce(F.array_size("cuts"), F.lit(0)))
     return Blocks(numbered.drop("cuts"), any_split=True)
 
 
@@ -68,55 +77,91 @@ def self_contained_blocks(rows: DataFrame, order: str, rank: Sequence[str], dept
     if not blocks.any_split:
         return blocks.rows.drop("last_block")
 
-    best_first = ", ".join(f"{name} DESC" for name in rank)
-    leaders = derive(
-        blocks.rows.where("block < last_block"),
-        place=f"row_number() OVER (PARTITION BY region, report_date, block ORDER BY {best_first})",
-    ).where(f"place <= {depth}")
+    block, last_block = F.col("block"), F.col("last_block")
+    best_first = Window.orderBy(*map(F.desc, rank))
+    leaders = (
+        blocks.rows.where(block < last_block)
+        .withColumn("place", F.row_number().over(best_first.partitionBy("region", "report_date", "block")))
+        .where(F.col("place") <= depth)
+    )
     # A row is not needed after the block by which ``depth`` better rows of its day have arrived.
-    better = f"""OVER (PARTITION BY region, report_date ORDER BY {best_first}
-                       ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"""
-    needed = derive(leaders, until=f"if(count(*) {better} = {depth}, max(block) {better}, last_block)")
-    copies = derive(needed.where("until > block"), block="explode(sequence(block + 1, until))", is_context="true")
+    better = best_first.partitionBy("region", "report_date").rowsBetween(-depth, -1)
+    until = F.when(F.count("*").over(better) == depth, F.max(block).over(better)).otherwise(last_block)
+    copies = (
+        leaders.withColumn("until", until)
+        .where(F.col("until") > block)
+        .withColumns({"block": F.explode(F.sequence(block + 1, "until")), "is_context": F.lit(True)})
+    )
     return blocks.rows.unionByName(copies.drop("place", "until")).drop("last_block")
 
 
-def salt_hot_keys(
-    many: DataFrame, other: DataFrame, key: Sequence[str], spread_by: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Prepare a join so that keys that are hot in ``many`` are spread over several tasks.
-
-    Their rows are salted by a hash of ``spread_by`` and their partners copied to every salt. Gives
-    both sides and the key to join on. The broadcast list holds a fixed number of the hottest keys;
-    any others join unsalted. ``many`` is read once here.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    *,
+    left_id: str,
+    right_id: str | None = None,
+    condition: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join in which the keys with the most pairs are spread over several tasks.
+
+    Such a key's left rows are salted by a hash of ``left_id`` and its right rows copied to every
+    salt. In an inner join with a ``right_id`` it is the key's larger side that is salted. The
+    broadcast list holds a fixed number of the hottest keys; all others join as they are. The keys of
+    both sides are read once more to make that list.
     """
-    spark = many.sparkSession
-    salts = f"int(least(ceil(count(*) / {_hot_key_rows(spark)}), {_shuffle_partitions(spark)}))"
-    ranked = aggregate(many, key, salts=salts).where("salts > 1").orderBy(F.desc("salts"))
-    listed = ranked.limit(_MAX_SALTED_KEYS).toArrow()
-    if not listed.num_rows:
-        return many, other, list(key)
-
-    hot, salt = F.broadcast(spark.createDataFrame(listed)), f"salt_{len(key)}"
-    many = derive(many.join(hot, list(key), "left"), **{salt: f"pmod(hash({spread_by}), coalesce(salts, 1))"})
-    other = derive(other.join(hot, list(key), "left"), **{salt: "explode(sequence(0, coalesce(salts, 1) - 1))"})
-    return many.drop("salts"), other.drop("salts"), [*key, salt]
+    spark, join_key = left.sparkSession, list(key)
+    listed = _salts_per_key(left, right, key, may_salt_right=bool(right_id) and how == "inner").toArrow()
+    if listed.num_rows:
+        hot = F.broadcast(spark.createDataFrame(listed))
+        left = _with_salt(left.join(hot, join_key, "left"), F.col("salts_left"), left_id)
+        right = _with_salt(right.join(hot, join_key, "left"), ~F.col("salts_left"), right_id or key[0])
+        join_key.append("salt")
+
+    renamed = {name: f"right_{name}" for name in join_key}
+    matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    if condition is not None:
+        matches.append(condition)
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop("salt", *renamed.values())
+
+
+def join_regions(rows: DataFrame, regions: DataFrame, n_regions: int, row_id: str) -> DataFrame:
+    """Join rows to at most ``n_regions`` narrow rows, one per region: by broadcast if they are few."""
+    if n_regions <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, "1000000")):
+        return rows.join(F.broadcast(regions), "region")
+    return salted_join(rows, regions, ["region"], left_id=row_id)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle can spread its work."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def salted_join(many: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join on a key that may be hot in ``many``."""
-    many, other, salted_key = salt_hot_keys(many, other, [key], spread_by)
-    return many.join(other, salted_key, how).drop(*salted_key[1:])
+def _salts_per_key(left: DataFrame, right: DataFrame, key: Sequence[str], may_salt_right: bool) -> DataFrame:
+    spark = left.sparkSession
+    sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    n_pairs = F.greatest(n_left, F.lit(1.0)) * F.greatest(n_right, F.lit(1.0))
+    salts_left = n_left >= n_right if may_salt_right else F.lit(True)
+    n_salted = F.when(salts_left, n_left).otherwise(n_right)
+    n_salts = F.least(F.ceil(n_pairs / _hot_key_rows(spark)), n_salted, F.lit(shuffle_width(spark)))
+    return (
+        sides.groupBy(*key)
+        .agg(n_salts.cast("int").alias("n_salts"), salts_left.alias("salts_left"), n_pairs.alias("n_pairs"))
+        .where(F.col("n_salts") > 1)
+        .orderBy(F.desc("n_pairs"))
+        .drop("n_pairs")
+        .limit(_MAX_SALTED_KEYS)
+    )
 
 
-def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their known upper bound is small; else leave a shuffle join."""
-    return F.broadcast(rows) if at_most <= _MAX_BROADCAST_ROWS else rows
+def _with_salt(rows: DataFrame, is_salted: Column, row_id: str) -> DataFrame:
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    own, every = F.array(F.pmod(F.hash(row_id), n_salts)), F.sequence(F.lit(0), n_salts - 1)
+    return rows.withColumn("salt", F.explode(F.when(is_salted, own).otherwise(every))).drop("n_salts", "salts_left")
 
 
 def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,12 +1,14 @@
 """Cutting region shapes into the pieces that a tiled map draws."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardcast.functions import tiles
-from wardcast.functions.geometry import each_ring, envelope
-from wardcast.operators.shaping import derive, derive_once
+from wardcast.functions.geometry import coordinates, each_ring
+from wardcast.operators.shaping import evaluate_once
+from wardcast.operators.skew import shuffle_width
 
 # Units along the side of a tile, and units per screen pixel when a tile is drawn 512 pixels wide.
 TILE_EXTENT = 4096
@@ -17,15 +19,20 @@ def cut_into_tiles(features: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """One row per feature and tile that its shape covers part of.
 
     ``polygons`` becomes that part in whole tile units, outlines clockwise and holes the other way,
-    as the vector tile format asks.
+    as the vector tile format asks. A shape is cut into columns of tiles first and those are shared
+    out again, so a very large shape is not cut by one task.
     """
-    zoomed = derive(features, zoom=f"explode(array({', '.join(map(str, zooms))}))")
-    pieces = derive(_simplify(zoomed), bounds=envelope("polygons"))
-    for column, axis in (("tile_x", "lon"), ("tile_y", "lat")):
-        first, last = f"floor(bounds.min_{axis} / {TILE_EXTENT})", f"ceil(bounds.max_{axis} / {TILE_EXTENT}) - 1"
-        pieces = derive(pieces, **{column: f"explode(sequence(int({first}), int({last})))"})
-    # A large shape covers many tiles at high zoom, so its clipping is shared out.
-    return _clip(pieces.drop("bounds").hint("rebalance"))
+    # These steps cost much per byte, so the number of tasks is not left to the size of the data.
+    n_tasks = shuffle_width(features.sparkSession)
+    zoomed = features.repartition(n_tasks, "istat_id").withColumn("zoom", F.explode(F.lit(list(zooms))))
+    strips = _cut(_simplify(zoomed), "tile_x", axis=0).repartition(n_tasks, "istat_id", "zoom", "tile_x")
+    pieces = _tidy(_change_rings(_cut(strips, "tile_y", axis=1), _within_tile))
+
+    def oriented(ring: Column, ring_no: Column) -> Column:
+        return F.when((tiles.doubled_area(ring) > 0) == (ring_no == 0), ring).otherwise(F.reverse(ring))
+
+    drawn = pieces.where(F.array_size("polygons") > 0)
+    return drawn.withColumn("polygons", F.transform("polygons", lambda polygon: F.transform(polygon, oriented)))
 
 
 def _simplify(features: DataFrame) -> DataFrame:
@@ -34,31 +41,69 @@ def _simplify(features: DataFrame) -> DataFrame:
     Neighbours snap their shared positions alike, so no gaps open between them. A shape that would
     vanish becomes one pixel.
     """
-    pixels = f"shiftleft({TILE_EXTENT // PIXEL}L, zoom)"
-    x, y = (f"floor({world} * {pixels} + 0.5) * {PIXEL}D" for world in (tiles.world_x("p[0]"), tiles.world_y("p[1]")))
-    snapped = derive(features, polygons=each_ring("polygons", f"transform(ring, p -> array({x}, {y}))"))
-    tidy = _tidy(derive(snapped, dot=f"transform(polygons[0][0][0], at -> least(at, ({pixels} - 1) * {PIXEL}))"))
+    n_pixels, dot, polygons = F.col("n_pixels"), F.col("dot"), F.col("polygons")
+
+    def snap(position: Column) -> Column:
+        on_map = tiles.world_x(position[0]), tiles.world_y(position[1])
+        return F.array(*(F.floor(share * n_pixels + 0.5) * float(PIXEL) for share in on_map))
+
+    sized = features.withColumn("n_pixels", tiles.tiles_per_side(F.col("zoom")) * (TILE_EXTENT // PIXEL))
+    snapped = _change_rings(sized, lambda ring: F.transform(ring, snap))
+    first_position = F.transform(polygons[0][0][0], lambda at: F.least(at, (n_pixels - 1) * PIXEL))
     corners = ((0, 0), (PIXEL, 0), (PIXEL, PIXEL), (0, PIXEL), (0, 0))
-    square = ", ".join(f"array(dot[0] + {right}, dot[1] + {down})" for right, down in corners)
-    return derive(tidy, polygons=f"if(size(polygons) > 0, polygons, array(array(array({square}))))").drop("dot")
+    square = F.array(*(F.array(dot[0] + right, dot[1] + down) for right, down in corners))
+    return (
+        _tidy(snapped.withColumn("dot", first_position))
+        .withColumn("polygons", F.when(F.array_size(polygons) > 0, polygons).otherwise(F.array(F.array(square))))
+        .drop("n_pixels", "dot")
+    )
+
+
+def _cut(shapes: DataFrame, tile_column: str, axis: int) -> DataFrame:
+    """One row per shape and tile number along the axis, with the shape clipped to that band."""
+    first, last, tile = F.col("first"), F.col("last"), F.col(tile_column)
+    bands = (
+        shapes.withColumn("along", coordinates(F.col("polygons"), axis))
+        .withColumn("first", F.floor(F.array_min("along") / TILE_EXTENT).cast("int"))
+        .withColumn("last", F.greatest(first, F.ceil(F.array_max("along") / TILE_EXTENT).cast("int") - 1))
+        .withColumn(tile_column, F.explode(F.sequence(first, last)))
+    )
+    start = tile * float(TILE_EXTENT)
+
+    def from_start(ring: Column) -> Column:
+        return F.when(tile > first, tiles.clip(ring, axis, start, keep_below=False)).otherwise(ring)
+
+    def up_to_end(ring: Column) -> Column:
+        return F.when(tile < last, tiles.clip(ring, axis, start + TILE_EXTENT, keep_below=True)).otherwise(ring)
 
+    return _change_rings(bands, from_start, up_to_end).drop("along", "first", "last")
 
-def _clip(pieces: DataFrame) -> DataFrame:
-    steps = [f"transform(ring, p -> array(p[0] - tile_x * {TILE_EXTENT}D, p[1] - tile_y * {TILE_EXTENT}D))"]
-    steps += [tiles.clip("ring", axis, *side) for axis in (0, 1) for side in ((">=", 0), ("<=", TILE_EXTENT))]
-    steps += ["transform(ring, p -> array(int(round(p[0])), int(round(p[1]))))"]
-    for step in steps:
-        pieces = derive(pieces, polygons=each_ring("polygons", step))
-    turned = f"if(({tiles.doubled_area('ring')} > 0) = (ring_no = 0), ring, reverse(ring))"
-    oriented = f"transform(polygons, polygon -> transform(polygon, (ring, ring_no) -> {turned}))"
-    return derive(_tidy(pieces).where("size(polygons) > 0"), polygons=oriented)
+
+def _within_tile(ring: Column) -> Column:
+    """The ring in whole units from its tile's corner."""
+
+    def moved(position: Column) -> Column:
+        offsets = (position[axis] - F.col(tile) * float(TILE_EXTENT) for axis, tile in enumerate(("tile_x", "tile_y")))
+        return F.array(*(F.floor(offset + 0.5).cast("int") for offset in offsets))
+
+    return F.transform(ring, moved)
 
 
 def _tidy(shapes: DataFrame) -> DataFrame:
     """Drop needless positions, then polygons that their holes fill up, then holes without area."""
-    for step in (tiles.without_repeats, tiles.without_straight_corners, tiles.without_repeats):
-        shapes = derive(shapes, polygons=each_ring("polygons", step("ring")))
-    signed = f"transform(polygon, (ring, ring_no) -> abs({tiles.doubled_area('ring')}) * if(ring_no = 0, 1, -1))"
-    solid = f"filter(polygons, polygon -> aggregate({signed}, 0D, (net, area) -> net + area) > 0)"
-    rings = f"filter(polygon, ring -> {tiles.doubled_area('ring')} != 0)"
-    return derive_once(shapes, polygons=f"transform({solid}, polygon -> {rings})")
+
+    def with_area(polygon: Column) -> Column:
+        return F.transform(polygon, lambda ring: F.struct(ring.alias("ring"), F.abs(tiles.doubled_area(ring)).alias("area")))
+
+    def is_solid(rings: Column) -> Column:
+        return 2 * rings[0].area > F.aggregate(rings.area, F.lit(0.0), lambda total, area: total + area)
+
+    bare = _change_rings(shapes, tiles.without_repeats, tiles.without_straight_corners, tiles.without_repeats)
+    solid = F.filter(F.transform("polygons", with_area), is_solid)
+    return evaluate_once(bare, polygons=F.transform(solid, lambda rings: F.filter(rings, lambda r: r.area > 0).ring))
+
+
+def _change_rings(shapes: DataFrame, *changes: Callable[[Column], Column]) -> DataFrame:
+    for change in changes:
+        shapes = shapes.withColumn("polygons", each_ring(F.col("polygons"), change))
+    return shapes

@@ -1,13 +1,13 @@
 """The numbers behind the dashboard's line chart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.days import last_run_date, next_run_date
-from wardcast.functions.views import SHOWS_ALL_REGIONS, shows_day
+from wardcast.functions.days import calendar, last_run_date, next_run_date
+from wardcast.functions.views import shows_all_regions, shows_day
 from wardcast.operators.reports import current_facts
 from wardcast.operators.rolling import with_predictions
-from wardcast.operators.shaping import aggregate, by_metric, derive, latest, spread
+from wardcast.operators.shaping import by_metric, latest, sums_of
 from wardcast.operators.skew import salted_join
 from wardcast.plans.datasets import facts_in, history_in
 from wardcast.plans.store import rebuilt_store
@@ -16,13 +16,12 @@ from wardcast.schema import FACT_KEY, METRICS, PREDICTIONS
 from wardcast.sources.inputs import read_input
 from wardcast.sources.scratch import materialize
 
-_COUNT_SUMS = {name: f"sum({name})" for name in METRICS}
-_CHART_SUMS = {name: f"sum({name})" for name in (*METRICS, *PREDICTIONS)}
+CHART_SERIES = (*METRICS, *PREDICTIONS)
 
 
-def daily_sums(fitted: DataFrame, where: str = "true") -> DataFrame:
-    """Per day with rows, the totals of the counts and trend values that meet a SQL condition."""
-    return aggregate(fitted.where(where), ["report_date"], **_CHART_SUMS)
+def daily_sums(fitted: DataFrame, where: Column | str = "true") -> DataFrame:
+    """Per day with rows, the totals of the counts and trend values of the rows that meet a condition."""
+    return fitted.where(where).groupBy("report_date").agg(*sums_of(CHART_SERIES))
 
 
 def dashboard_daily_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +37,28 @@ def dashboard_live_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def sums_per_view(views: DataFrame, fitted: DataFrame) -> DataFrame:
     """The line chart of each view under its own filters. ``fitted`` is read more than once.
 
-    Views of all regions share one set of daily totals. The others join the facts of the regions that
-    they list, with a region that many of them list spread over several tasks.
+    Views of all regions look up their days in one shared set of daily totals. The others join the
+    facts of the regions that they list, with a region that many of them list spread over tasks.
     """
     # One row per calendar day, so small enough to broadcast.
     totals = materialize(daily_sums(fitted))
-    days = spread(views.where(SHOWS_ALL_REGIONS)).withColumn("days", totals.select(F.collect_list("report_date")).scalar())
-    days = derive(days, report_date="explode(days)").where(shows_day("report_date"))
-    unfiltered = days.join(F.broadcast(totals), "report_date").select("view_id", "report_date", *_CHART_SUMS)
+    span = totals.select(F.struct(F.min("report_date").alias("first"), F.max("report_date").alias("last"))).scalar()
+    first, last = F.greatest("date_from", span["first"]), F.least("date_to", span["last"])
+    of_all_regions = (
+        views.where(shows_all_regions())
+        .select("view_id", F.when(first <= last, calendar(first, last)).alias("days"))
+        .select("view_id", F.explode("days").alias("report_date"))
+        .join(F.broadcast(totals), "report_date")
+    )
 
-    listed = views.selectExpr("view_id", "date_from", "date_to", "explode(array_distinct(region_filter)) AS region")
-    shown = salted_join(listed.where("region IS NOT NULL"), fitted, "region", "view_id").where(shows_day("report_date"))
-    return unfiltered.unionByName(aggregate(shown, ["view_id", "report_date"], **_CHART_SUMS))
+    listed = views.select("view_id", "date_from", "date_to", F.explode(F.array_distinct("region_filter")).alias("region"))
+    shown = salted_join(listed, fitted, ["region"], left_id="view_id", condition=shows_day(F.col("report_date")))
+    return shown.groupBy("view_id", "report_date").agg(*sums_of(CHART_SERIES)).unionByName(of_all_regions)
 
 
 def dashboard_filtered_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart as each dashboard view showed it."""
-    fitted = materialize(with_predictions(facts_in(spark, data_dir)).select(*FACT_KEY, *_CHART_SUMS))
+    fitted = materialize(with_predictions(facts_in(spark, data_dir)).select(*FACT_KEY, *CHART_SERIES))
     return sums_per_view(read_input(spark, data_dir, "dashboard_views"), fitted)
 
 
@@ -64,17 +68,23 @@ def weekly_vintages(history: DataFrame) -> DataFrame:
     Each row is current for a span of runs. Rows are summed per span first, so only those sums are
     repeated for every run.
     """
-    last_run = history.selectExpr(last_run_date("max(stored_at)")).scalar()
-    stored = history.selectExpr(*FACT_KEY, f"{next_run_date('stored_at')} AS first_run", "row_id", *METRICS)
-    per_run = latest(stored, [*FACT_KEY, "first_run"], ["row_id"]).withColumn("last_run", last_run)
-
-    along = "OVER (PARTITION BY region, report_date ORDER BY first_run)"
-    current = derive(per_run.where("first_run <= last_run"), highest=f"max(row_id) {along}").where("row_id = highest")
-    spans = derive(current, last_run=f"coalesce(date_sub(lead(first_run) {along}, 7), last_run)")
-    sums = aggregate(spans, ["report_date", "first_run", "last_run"], n_regions="count(*)", **_COUNT_SUMS)
-    runs = "transform(sequence(0, datediff(last_run, first_run), 7), days -> date_add(first_run, days))"
-    return aggregate(
-        derive(sums, run_date=f"explode({runs})"), ["run_date", "report_date"], n_regions="sum(n_regions)", **_COUNT_SUMS
+    first_run, last_run = F.col("first_run"), F.col("last_run")
+    run_by_run = Window.partitionBy(*FACT_KEY).orderBy(first_run)
+    stored = history.select(*FACT_KEY, next_run_date("stored_at").alias("first_run"), "row_id", *METRICS)
+    spans = (
+        latest(stored, [*FACT_KEY, "first_run"], ["row_id"])
+        .withColumn("last_run", history.select(last_run_date(F.max("stored_at"))).scalar())
+        .where(first_run <= last_run)
+        .withColumn("highest_so_far", F.max("row_id").over(run_by_run))
+        .where(F.col("row_id") == F.col("highest_so_far"))
+        .withColumn("last_run", F.coalesce(F.date_sub(F.lead(first_run).over(run_by_run), 7), last_run))
+    )
+    return (
+        spans.groupBy("report_date", first_run, last_run)
+        .agg(F.count("*").alias("n_regions"), *sums_of(METRICS))
+        .withColumn("run_date", F.explode(calendar(first_run, last_run, step=7)))
+        .groupBy("run_date", "report_date")
+        .agg(*sums_of(["n_regions", *METRICS]))
     )
 
 
@@ -85,23 +95,21 @@ def dashboard_weekly_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_inflation(history: DataFrame) -> DataFrame:
     """Per day and metric, the sum over all stored rows beside the sum over the current ones."""
-    reports = aggregate(
-        history,
-        FACT_KEY,
-        n_rows="count(*)",
-        **{f"stored_{metric}": f"sum({metric})" for metric in METRICS},
-        **{f"clean_{metric}": f"max_by({metric}, row_id)" for metric in METRICS},
+    reports = history.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("n_rows"),
+        *(F.sum(metric).alias(f"stored_{metric}") for metric in METRICS),
+        *(F.max_by(metric, "row_id").alias(f"clean_{metric}") for metric in METRICS),
     )
-    sums = {name: f"sum({name})" for name in reports.columns if name not in FACT_KEY}
-    return by_metric(
-        aggregate(reports, ["report_date"], n_regions="count(*)", **sums),
+    days = reports.groupBy("report_date").agg(F.count("*").alias("n_regions"), *sums_of(reports.drop(*FACT_KEY).columns))
+    sums = by_metric(
+        days,
         ["report_date"],
         n_rows="n_rows",
         n_regions="n_regions",
-        stored_sum="stored_{m}",
-        clean_sum="clean_{m}",
-        excess="coalesce(stored_{m}, 0) - coalesce(clean_{m}, 0)",
+        stored_sum="stored_{metric}",
+        clean_sum="clean_{metric}",
     )
+    return sums.withColumn("excess", F.zeroifnull("stored_sum") - F.zeroifnull("clean_sum"))
 
 
 def dashboard_duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +123,28 @@ def carried_sums(history: DataFrame, max_age: int = 14) -> DataFrame:
     Counts are summed by their day and the number of days that they stand for, and only those sums
     are spread over the calendar.
     """
-    next_known = "lead(if({m} IS NULL, NULL, report_date)) IGNORE NULLS OVER (PARTITION BY region ORDER BY report_date)"
-    facts = derive(current_facts(history), **{f"{metric}_next": next_known.format(m=metric) for metric in METRICS})
-    known = by_metric(facts, ["report_date"], value="{m}", lasts=f"least(datediff({{m}}_next, report_date) - 1, {max_age})")
-    spans = aggregate(known, ["report_date", "metric", "lasts"], total="sum(value)", n_regions="count(value)")
-    standing = derive(derive(spans, age="explode(sequence(0, lasts))"), report_date="date_add(report_date, age)")
-    sums = aggregate(
-        standing,
-        ["report_date", "metric"],
-        total="sum(total)",
-        n_reported="sum(if(age = 0, n_regions, 0))",
-        n_carried="sum(if(age > 0, n_regions, 0))",
+
+    def days_standing(metric: str) -> Column:
+        later = Window.partitionBy("region").orderBy(F.desc("report_date")).rowsBetween(Window.unboundedPreceding, -1)
+        next_known = F.min(F.when(F.isnotnull(metric), F.col("report_date"))).over(later)
+        return F.least(F.datediff(next_known, "report_date") - 1, F.lit(max_age))
+
+    facts = current_facts(history).withColumns({f"{metric}_stands": days_standing(metric) for metric in METRICS})
+    age, n_regions = F.col("age"), F.col("n_regions")
+    sums = (
+        by_metric(facts, ["report_date"], value="{metric}", stands="{metric}_stands")
+        .groupBy("report_date", "metric", "stands")
+        .agg(F.sum("value").alias("total"), F.count("value").alias("n_regions"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "stands")))
+        .groupBy(F.date_add("report_date", age).alias("report_date"), "metric")
+        .agg(
+            F.sum("total").alias("total"),
+            F.sum(F.when(age == 0, n_regions)).alias("n_reported"),
+            F.sum(F.when(age > 0, n_regions)).alias("n_carried"),
+        )
     )
-    calendar = history.selectExpr("explode(sequence(min(report_date), max(report_date))) AS report_date")
-    filled = by_metric(calendar, ["report_date"]).join(sums, ["report_date", "metric"], "left")
+    days = history.select(F.explode(calendar(F.min("report_date"), F.max("report_date"))).alias("report_date"))
+    filled = by_metric(days, ["report_date"]).join(sums, ["report_date", "metric"], "left")
     return filled.fillna(0, ["n_reported", "n_carried"])
 
 

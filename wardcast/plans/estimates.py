@@ -1,20 +1,20 @@
 """Cheap estimates from mergeable sketches, for monitoring."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardcast.functions.days import MICROS_PER_SECOND, floor_div, midnight_seconds, week_start
+from wardcast.functions.days import midnight_seconds, week_start
 from wardcast.operators.rolling import with_predictions
-from wardcast.operators.shaping import aggregate, derive
+from wardcast.operators.shaping import by_metric
 from wardcast.plans.datasets import facts_in, history_in
-from wardcast.plans.trends import long_series
-from wardcast.schema import FACT_KEY
+from wardcast.schema import FACT_KEY, METRICS
 
 # A theta sketch of 2**14 entries is exact up to that size and within 0.8% (one sigma) beyond it.
 _SKETCH_BITS = 14
 
-# The rank of each estimate is off by at most 1 / 2000 of the values.
-_QUANTILES = "percentile_approx(value, array(0.5, 0.9, 0.99), 2000)"
-_QUANTILE_COLUMNS = {name: f"{_QUANTILES}[{index}]" for index, name in enumerate(("p50", "p90", "p99"))}
+# The rank of each quantile is off by at most one in this many of the values.
+_QUANTILE_ACCURACY = 2000
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def reporting_regions(history: DataFrame) -> DataFrame:
@@ -22,17 +22,19 @@ def reporting_regions(history: DataFrame) -> DataFrame:
 
     The history is read once; a fortnight is the union of its days' sketches.
     """
-    days = aggregate(
-        history, ["report_date"], n_rows="count(*)", sketch=f"theta_sketch_agg(xxhash64(region), {_SKETCH_BITS})"
+    is_own_day = F.col("age") == 0
+    return (
+        history.groupBy("report_date")
+        .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg(F.xxhash64("region"), _SKETCH_BITS).alias("sketch"))
+        .withColumn("age", F.explode(F.lit(list(range(14)))))
+        .groupBy(F.date_add("report_date", "age").alias("report_date"))
+        .agg(
+            F.max(F.when(is_own_day, F.col("n_rows"))).alias("n_rows"),
+            F.max(F.when(is_own_day, F.theta_sketch_estimate("sketch"))).alias("regions_day"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("regions_14d"),
+        )
+        .where(F.isnotnull("n_rows"))
     )
-    fortnights = derive(derive(days, age="explode(sequence(0, 13))"), report_date="date_add(report_date, age)")
-    return aggregate(
-        fortnights,
-        ["report_date"],
-        n_rows="max(n_rows) FILTER (WHERE age = 0)",
-        regions_day=f"theta_sketch_estimate(theta_union_agg(sketch, {_SKETCH_BITS}) FILTER (WHERE age = 0))",
-        regions_14d=f"theta_sketch_estimate(theta_union_agg(sketch, {_SKETCH_BITS}))",
-    ).where("n_rows IS NOT NULL")
 
 
 def approx_reporting_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +44,11 @@ def approx_reporting_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_error_quantiles(fitted: DataFrame) -> DataFrame:
     """Per metric, quantiles of the distance between a count and its trend value."""
-    errors = derive(long_series(fitted), value="abs(residual)").where("actual IS NOT NULL")
-    return aggregate(errors, ["metric"], n_values="count(*)", **_QUANTILE_COLUMNS)
+    errors = fitted.select(*(F.abs(F.col(metric) - F.col(f"predicted_{metric}")).alias(metric) for metric in METRICS))
+    summaries = errors.select(
+        *(F.struct(F.count(metric).alias("n_values"), *_quantiles(metric)).alias(metric) for metric in METRICS)
+    )
+    return by_metric(summaries, [], summary="{metric}").select("metric", "summary.*").where(F.col("n_values") > 0)
 
 
 def approx_fit_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +58,20 @@ def approx_fit_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_quantiles(history: DataFrame) -> DataFrame:
     """Per week, quantiles of the seconds from a day's midnight to a region's first report for it."""
-    stored = floor_div("unix_micros(min(stored_at))", MICROS_PER_SECOND)
-    delays = aggregate(history, FACT_KEY, value=f"{stored} - {midnight_seconds('report_date')}")
-    weeks = derive(delays, week_start=week_start("report_date"))
-    return aggregate(weeks, ["week_start"], n_values="count(*)", max_seconds="max(value)", **_QUANTILE_COLUMNS)
+    delay = F.unix_seconds(F.min("stored_at")) - midnight_seconds("report_date")
+    return (
+        history.groupBy(*FACT_KEY)
+        .agg(delay.alias("delay"))
+        .groupBy(week_start("report_date").alias("week_start"))
+        .agg(F.count("*").alias("n_values"), F.max("delay").alias("max_seconds"), *_quantiles("delay"))
+    )
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long first reports take to reach the store, to choose how long to wait for late data."""
     return arrival_delay_quantiles(history_in(spark, data_dir))
+
+
+def _quantiles(column: str) -> list[Column]:
+    estimates = F.percentile_approx(column, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return [estimates[index].alias(name) for index, name in enumerate(_QUANTILES)]

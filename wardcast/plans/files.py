@@ -1,49 +1,55 @@
-"""Jobs over the log of attempts to fetch each feed's daily file."""
+"""Jobs over the log of attempts to fetch each feed's daily file: weekly answers and catching up."""
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions import csv_text
-from wardcast.functions.days import catch_up_range, day_literal, file_day, file_name, trailing_week, week_start
+from wardcast.functions.days import calendar, catch_up_range, file_day, file_name, trailing_week, week_start
 from wardcast.operators.envelopes import file_texts
-from wardcast.operators.reports import current_facts, last_reports, read_lines, rejected_lines, valid_lines, with_layout
+from wardcast.operators.reports import last_reports, read_lines, rejected_lines, valid_lines
 from wardcast.operators.rolling import with_predictions
-from wardcast.operators.shaping import aggregate, derive, derive_once, latest, spread
-from wardcast.plans.datasets import history_in
-from wardcast.schema import FACT_KEY, FITTED_COLUMNS, METRICS, PROVENANCE, REPORT_FIELDS
+from wardcast.operators.shaping import evaluate_once, latest
+from wardcast.schema import FACT_KEY, FITTED_COLUMNS, PROVENANCE
 from wardcast.sources import stores
 from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import materialize, scratch_folder
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import AppendLog, JsonLines, Table
 
 log = logging.getLogger(__name__)
 
-FETCHED = "(http_status <=> 200 AND body IS NOT NULL)"
 DEFAULT_AS_OF = date(2024, 1, 24)
+FILE_KEY = ["feed", "file_date"]
+
+
+def was_fetched() -> Column:
+    """Whether an attempt brought back a body."""
+    return F.col("http_status").eqNullSafe(200) & F.isnotnull("body")
 
 
 def dated_files(files: DataFrame) -> DataFrame:
     """The attempts whose file name holds a real day, which is added as ``file_date``."""
-    return derive(files, file_date=file_day("file_name")).where("file_date IS NOT NULL")
+    return files.withColumn("file_date", file_day(F.col("file_name"))).where(F.isnotnull("file_date"))
 
 
 def files_between(files: DataFrame, first: date, last: date) -> DataFrame:
     """The attempts for a range of days. Names sort as their days do, so the scan can skip the rest."""
-    bounds = f"file_name BETWEEN {file_name(day_literal(first))} AND {file_name(day_literal(last))}"
-    return dated_files(files.where(bounds))
+    return dated_files(files.where(F.col("file_name").between(file_name(F.lit(first)), file_name(F.lit(last)))))
 
 
-def _bundle_days(dated: DataFrame, run_date: str) -> DataFrame:
+def bundle_days(dated: DataFrame, run_date: Column) -> DataFrame:
     """Per feed and run: the last fetched body of each of its seven days, and the days without one."""
-    days = aggregate(dated, ["feed", "file_date"], body=f"max_by(body, if({FETCHED}, fetch_id, NULL))")
-    found = "sort_array(collect_list(struct(file_date, body)) FILTER (WHERE body IS NOT NULL))"
-    weeks = aggregate(derive(days, run_date=run_date), ["feed", "run_date"], found=found)
-    week = "transform(sequence(-7, -1), offset -> date_add(run_date, offset))"
-    return weeks.selectExpr(
-        "feed", "run_date", "found.body AS messages", f"array_except({week}, found.file_date) AS skipped_days"
+    newest_body = F.max_by("body", F.when(was_fetched(), F.col("fetch_id")))
+    found = F.sort_array(F.collect_list(F.when(F.isnotnull("body"), F.struct("file_date", "body"))))
+    week = F.array(*(F.date_sub("run_date", days) for days in range(7, 0, -1)))
+    return (
+        dated.groupBy(FILE_KEY)
+        .agg(newest_body.alias("body"))
+        .groupBy("feed", run_date.alias("run_date"))
+        .agg(found.alias("found"))
+        .withColumns({"messages": F.col("found.body"), "skipped_days": F.array_except(week, "found.file_date")})
+        .drop("found")
     )
 
 
@@ -53,65 +59,52 @@ def write_weekly_answers(files: DataFrame, answers: JsonLines) -> DataFrame:
     A document has the bodies in its ``message`` list, beside ``feed``, ``run_date`` and
     ``skipped_days``, so it can be handed to the jobs that take weekly polls.
     """
-    weeks = _bundle_days(dated_files(files), f"date_add({week_start('file_date')}, 7)")
-    weeks = weeks.withColumnRenamed("messages", "message")
-    answers.create().replace(weeks.selectExpr("to_json(struct(*)) AS document"))
-    written = answers.read().select(F.from_json("document", weeks.schema).alias("answer"))
-    return derive_once(written, answer="answer").select("answer.*").withColumnRenamed("message", "messages")
+    next_saturday = F.date_add(week_start("file_date"), 7)
+    weeks = bundle_days(dated_files(files), next_saturday).withColumnRenamed("messages", "message")
+    answers.create().replace(weeks.select(F.to_json(F.struct("*")).alias("document")))
+    written = evaluate_once(answers.read(), answer=F.from_json("document", weeks.schema))
+    return written.select("answer.*").withColumnRenamed("message", "messages")
 
 
 def assemble_weekly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's Saturday answer: the files of the past seven days, and the days it had to skip."""
-    answers = JsonLines(spark, scratch_folder(spark, "weekly-answers"))
+    answers = JsonLines(spark, Scratch(spark, "weekly").path("answers"))
     return write_weekly_answers(read_input(spark, data_dir, "daily_files"), answers)
 
 
 def trailing_week_answers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """What each feed would answer if polled on ``as_of``, whatever weekday that is."""
     files = files_between(read_input(spark, data_dir, "daily_files"), *trailing_week(as_of))
-    return _bundle_days(files, day_literal(as_of))
-
-
-def _catch_up_lines(files: DataFrame, as_of: date) -> DataFrame:
-    fetched = files_between(files, *catch_up_range(as_of)).where(FETCHED)
-    newest = latest(fetched.select("feed", "file_date", "fetch_id", "body"), ["feed", "file_date"], ["fetch_id"])
-    return read_lines(file_texts(newest, keep=["feed", "file_date"]))
+    return bundle_days(files, F.lit(as_of))
 
 
-def _skipped_days(files: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
-    first, last = map(day_literal, catch_up_range(as_of))
-    expected = derive(files.select("feed").distinct(), file_date=f"explode(sequence({first}, {last}))")
-    found = lines.where("line_no = 0").selectExpr("feed", "file_date", "origin_id AS fetch_id", "reason")
-    skipped = expected.join(found, ["feed", "file_date"], "left").where("fetch_id IS NULL OR reason IS NOT NULL")
-    return derive(skipped, reason="if(fetch_id IS NULL, 'not_fetched', 'unusable')", file_name=file_name("file_date"))
+def skipped_days_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, "feed string, file_date date, fetch_id bigint, reason string, file_name string")
 
 
 def backfill(files: DataFrame, as_of: date, store: Table, quarantine: AppendLog, skipped: Table) -> None:
     """Load and fit the days that a catch-up run on ``as_of`` covers, replacing those days.
 
-    A line that a file carries for a day outside the range replaces only its own row. Days without a
-    usable file are written to ``skipped`` and do not stop the run.
+    The trend starts afresh with the range. A line that a file carries for a day outside the range
+    replaces only its own row. Days without a usable file go to ``skipped`` and do not stop the run.
     """
     first, last = catch_up_range(as_of)
     store.create()
-    lines = materialize(_catch_up_lines(files, as_of))
-    quarantine.create().append_missing(rejected_lines(lines), PROVENANCE)
-    skipped.create().replace(_skipped_days(files, lines, as_of))
-    fitted = materialize(with_predictions(last_reports(valid_lines(lines))))
-    store.upsert(fitted, FACT_KEY, superseded=f"report_date BETWEEN {day_literal(first)} AND {day_literal(last)}")
+    with Scratch(files.sparkSession, "catch-up") as scratch:
+        lines = scratch.materialize(_catch_up_lines(files, as_of))
+        quarantine.create().append_missing(rejected_lines(lines), PROVENANCE)
+        skipped.create().replace(_skipped_days(files, lines, as_of))
+        fitted = with_predictions(last_reports(valid_lines(lines)))
+        store.upsert(fitted, FACT_KEY, superseded=F.col("report_date").between(first, last))
     log.info("loaded %s to %s and skipped %d daily files", first, last, skipped.read().count())
 
 
-def skipped_days_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "feed string, file_date date, fetch_id bigint, reason string, file_name string")
-
-
 def backfill_daily_files(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The fitted facts that a catch-up run on ``as_of`` stores."""
-    folder = scratch_folder(spark, "backfill")
-    store = stores.fitted_table(spark, f"{folder}/store")
-    quarantine = stores.text_quarantine(spark, f"{folder}/quarantine")
-    skipped = skipped_days_table(spark, f"{folder}/skipped")
+    scratch = Scratch(spark, "backfill")
+    store = stores.fitted_table(spark, scratch.path("store"))
+    quarantine = stores.text_quarantine(spark, scratch.path("quarantine"))
+    skipped = skipped_days_table(spark, scratch.path("skipped"))
     backfill(read_input(spark, data_dir, "daily_files"), as_of, store, quarantine, skipped)
     return store.read().select(*FITTED_COLUMNS)
 
@@ -125,25 +118,18 @@ def backfill_skipped_days(spark: SparkSession, data_dir: str, as_of: date = DEFA
 def missing_files(files: DataFrame) -> DataFrame:
     """Each feed's days without a successful fetch, between the first and last day of any feed."""
     dated = dated_files(files)
-    attempts = aggregate(
-        dated,
-        ["feed", "file_date"],
-        n_attempts="count(*)",
-        last_status="max_by(http_status, fetch_id)",
-        fetched=f"bool_or({FETCHED})",
+    attempts = dated.groupBy(FILE_KEY).agg(
+        F.count("*").alias("n_attempts"),
+        F.max_by("http_status", "fetch_id").alias("last_status"),
+        F.bool_or(was_fetched()).alias("fetched"),
     )
-    calendar = dated.selectExpr("sequence(min(file_date), max(file_date))").scalar()
-    expected = derive(files.select("feed").distinct().withColumn("days", calendar), file_date="explode(days)")
+    days = dated.select(calendar(F.min("file_date"), F.max("file_date"))).scalar()
     return (
-        expected.join(attempts, ["feed", "file_date"], "left")
-        .where("fetched IS NOT TRUE")
-        .selectExpr(
-            "feed",
-            "file_date",
-            f"{file_name('file_date')} AS file_name",
-            "coalesce(n_attempts, 0) AS n_attempts",
-            "last_status",
-        )
+        _expected_files(files, days)
+        .join(attempts, FILE_KEY, "left")
+        .fillna({"n_attempts": 0, "fetched": False})
+        .where(~F.col("fetched"))
+        .drop("fetched")
     )
 
 
@@ -152,75 +138,21 @@ def missing_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_files(read_input(spark, data_dir, "daily_files"))
 
 
-def _usable_files(files: DataFrame) -> DataFrame:
-    return with_layout(spread(files.where(FETCHED)).withColumnRenamed("body", "text")).where("usable")
-
-
-def header_layouts(files: DataFrame) -> DataFrame:
-    """Each header that a feed has used, with the span of fetches and the volume under it."""
-    layouts = aggregate(
-        _usable_files(files),
-        ["feed", "header"],
-        first_fetch_id="min(fetch_id)",
-        last_fetch_id="max(fetch_id)",
-        n_files="count(*)",
-        n_lines="sum(size(lines) - 1)",
-    )
-    extra = F.filter("header", lambda name: ~name.isin(*REPORT_FIELDS)).alias("extra_columns")
-    return layouts.select("feed", "first_fetch_id", "last_fetch_id", "header", extra, "n_files", "n_lines")
-
-
-def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which CSV layouts each feed has used, and what they add to the six needed columns."""
-    return header_layouts(read_input(spark, data_dir, "daily_files"))
-
-
-def column_types(files: DataFrame) -> DataFrame:
-    """The narrowest of ``empty``, ``integer``, ``decimal`` and ``text`` that holds each file's columns."""
-    lines = _usable_files(files).selectExpr("fetch_id", "size(header) AS width", "posexplode(lines) AS (line_no, line)")
-    whole = derive_once(lines, fields=csv_text.raw_fields("line")).where("size(fields) = width")
-    cells = derive(whole.selectExpr("*", "posexplode(fields) AS (index, field)"), content=csv_text.unquote("field"))
-    cells = derive(cells, column_no="index + 1", value="if(line_no > 0, trim(content), NULL)")
-    breadth = r"""CASE WHEN value IS NULL OR value = '' THEN 0 WHEN value RLIKE r'\A-?[0-9]++\z' THEN 1
-                       WHEN value RLIKE r'\A-?[0-9]++\.[0-9]++\z' THEN 2 ELSE 3 END"""
-    return aggregate(
-        cells,
-        ["fetch_id", "column_no"],
-        column_name="max(content) FILTER (WHERE line_no = 0)",
-        inferred_type=f"array('empty', 'integer', 'decimal', 'text')[max({breadth})]",
-        n_values="count_if(value != '')",
-        n_empty="count_if(value = '')",
-    )
-
+def _catch_up_lines(files: DataFrame, as_of: date) -> DataFrame:
+    fetched = files_between(files, *catch_up_range(as_of)).where(was_fetched())
+    newest = latest(fetched.select(*FILE_KEY, "fetch_id", "body"), FILE_KEY, ["fetch_id"])
+    return read_lines(file_texts(newest, keep=FILE_KEY))
 
-def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's column types as its values show them, to find counts that stop being integers."""
-    return column_types(read_input(spark, data_dir, "daily_files"))
 
+def _expected_files(files: DataFrame, days: Column) -> DataFrame:
+    """One row per feed and day of the list, with the name that its file should have."""
+    feeds = files.select("feed").distinct().withColumn("days", days)
+    return feeds.select("feed", F.explode("days").alias("file_date")).withColumn("file_name", file_name(F.col("file_date")))
 
-def reconcile(files: DataFrame, history: DataFrame) -> DataFrame:
-    """The regions and days on which files and store disagree, among the days that both cover."""
-    counts = f"struct({', '.join(METRICS)})"
-    reports = last_reports(valid_lines(read_lines(file_texts(spread(files.where(FETCHED))))))
-    filed = materialize(reports.selectExpr(*FACT_KEY, f"{counts} AS file"))
-    # A list of days is bounded by the calendar; as literals they prune the scan of the store.
-    days = filed.select("report_date").distinct().intersect(history.select("report_date").distinct())
-    shared = F.col("report_date").isin([day for (day,) in days.collect()])
-    stored = current_facts(history.where(shared)).selectExpr(*FACT_KEY, f"{counts} AS stored")
-    finding = """CASE WHEN stored IS NULL THEN 'missing_in_store' WHEN file IS NULL THEN 'missing_in_files'
-                      ELSE 'different' END"""
-    return (
-        filed.where(shared)
-        .join(stored, list(FACT_KEY), "full")
-        .where("NOT file <=> stored")
-        .selectExpr(
-            *FACT_KEY,
-            f"{finding} AS finding",
-            *(f"{side}.{metric} AS {side}_{metric}" for side in ("file", "stored") for metric in METRICS),
-        )
-    )
 
-
-def reconcile_files_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports that were lost, have no file behind them, or were stored with other figures."""
-    return reconcile(read_input(spark, data_dir, "daily_files"), history_in(spark, data_dir))
+def _skipped_days(files: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+    expected = _expected_files(files, calendar(*map(F.lit, catch_up_range(as_of))))
+    found = lines.where(F.col("line_no") == 0).select(*FILE_KEY, F.col("origin_id").alias("fetch_id"), "reason")
+    reason = F.when(F.isnull("fetch_id"), "not_fetched").when(F.isnotnull("reason"), "unusable")
+    days = expected.join(found, FILE_KEY, "left").select(*FILE_KEY, "fetch_id", reason.alias("reason"), "file_name")
+    return days.where(F.isnotnull("reason"))

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.days import day_number
-from wardcast.functions.least_squares import line_of_list, predict
+from wardcast.functions.least_squares import Line, fit_list
 from wardcast.operators.reports import current_facts
 from wardcast.operators.rolling import (
-    DAY,
     LOOKBACK,
     count_on_day,
     newest_rows,
@@ -18,17 +17,17 @@ from wardcast.operators.rolling import (
     with_predictions,
     with_trend_lines,
 )
-from wardcast.operators.shaping import aggregate, by_metric, derive
+from wardcast.operators.shaping import by_metric, with_long_counts
 from wardcast.plans.datasets import facts_in, history_in
 from wardcast.schema import FACT_KEY, METRICS, PREDICTIONS, PREDICTIONS_DDL
-from wardcast.sources.scratch import scratch_folder
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import Table
 
 
 def forecast_ahead(facts: DataFrame, horizon: int) -> DataFrame:
     """From each row, the counts that its trend expects ``horizon`` days later."""
-    forecast = with_predictions(facts, horizon=horizon)
-    return forecast.selectExpr(*FACT_KEY, f"date_add(report_date, {horizon}) AS target_date", *PREDICTIONS)
+    target_date = F.date_add("report_date", horizon).alias("target_date")
+    return with_predictions(facts, horizon=horizon).select(*FACT_KEY, target_date, *PREDICTIONS)
 
 
 def trend_forecast_h7(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,38 +41,44 @@ def outlook_table(spark: SparkSession, path: str) -> Table:
 
 def publish_outlook(history: DataFrame, outlook: Table, days: int = 14) -> None:
     """Replace the outlook with each region's newest trend, read on the days after the newest of all."""
-    lines = newest_trend_lines(current_facts(history)).withColumn("as_of", history.select(F.max("report_date")).scalar())
-    ahead = derive(lines, horizon=f"explode(sequence(1, {days}))")
-    ahead = derive(ahead, target_date="date_add(as_of, horizon)", last_date="report_date")
+    ahead = (
+        newest_trend_lines(current_facts(history))
+        .withColumnRenamed("report_date", "last_date")
+        .withColumn("as_of", history.select(F.max("report_date")).scalar())
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .withColumn("target_date", F.date_add("as_of", "horizon"))
+    )
     outlook.create().replace(read_trend_lines(ahead, "target_date"))
 
 
 def forecast_next_14_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's outlook for the two weeks after the newest stored day."""
-    outlook = outlook_table(spark, scratch_folder(spark, "outlook"))
+    outlook = outlook_table(spark, Scratch(spark, "outlook").path("outlook"))
     publish_outlook(history_in(spark, data_dir), outlook)
     return outlook.read()
 
 
 def backtest(facts: DataFrame, horizons: Sequence[int] = (0, 1, 7, 14)) -> DataFrame:
     """Per region, metric and horizon: the trend's mean error, beside that of repeating the count."""
-    outcomes = {f"{m}_after_{days}": count_on_day(m, days) for m in METRICS for days in horizons}
-    series = by_metric(
-        with_trend_lines(derive(facts, **outcomes)),
-        FACT_KEY,
-        known="{m}",
-        line="{m}_line",
-        **{f"after_{days}": f"{{m}}_after_{days}" for days in horizons},
-    )
-    pairs = ", ".join(f"struct({days} AS horizon, after_{days} AS actual)" for days in horizons)
-    cases = series.selectExpr("*", f"inline(array({pairs}))").where("known IS NOT NULL AND actual IS NOT NULL")
-    return aggregate(
-        derive(cases, error=f"{predict('line', f'{DAY} + horizon')} - actual"),
-        ["region", "metric", "horizon"],
-        n_cases="count(*)",
-        mae="avg(abs(error))",
-        bias="avg(error)",
-        naive_mae="avg(abs(known - actual))",
+
+    def outcomes(metric: str) -> Column:
+        pairs = ((F.lit(days).alias("horizon"), count_on_day(metric, days).alias("actual")) for days in horizons)
+        return F.array(*(F.struct(*pair) for pair in pairs))
+
+    rows = with_trend_lines(facts.withColumns({f"{metric}_outcomes": outcomes(metric) for metric in METRICS}))
+    forecast, actual = Line("line").predict(day_number("report_date") + F.col("horizon")), F.col("actual")
+    return (
+        by_metric(rows, FACT_KEY, known="{metric}", line="{metric}_line", outcomes="{metric}_outcomes")
+        .select("*", F.inline("outcomes"))
+        .where(F.isnotnull("known") & actual.isNotNull())
+        .withColumn("error", forecast - actual)
+        .groupBy("region", "metric", "horizon")
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.avg("error").alias("bias"),
+            F.avg(F.abs(F.col("known") - actual)).alias("naive_mae"),
+        )
     )
 
 
@@ -85,22 +90,30 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_lookbacks(facts: DataFrame, candidates: Sequence[int] = (3, 7, 28), horizon: int = 7) -> DataFrame:
     """Per region and metric, which of ``candidates`` and the default has the least total error.
 
-    Ties go to the shorter lookback.
+    Ties go to the shorter lookback. All lookbacks share one shuffle and one sort.
     """
     lookbacks = sorted({*candidates, LOOKBACK})
-    rows = derive(facts, **{f"{m}_outcome": f"if({m} IS NULL, NULL, {count_on_day(m, horizon)})" for m in METRICS})
+    outcomes = {f"{metric}_outcome": F.when(F.isnotnull(metric), count_on_day(metric, horizon)) for metric in METRICS}
+    errors = {metric: F.abs(F.col(f"predicted_{metric}") - F.col(f"{metric}_outcome")) for metric in METRICS}
+    rows = facts.withColumns(outcomes)
     for size in lookbacks:
-        errors = {f"{m}_error_{size}": f"abs(predicted_{m} - {m}_outcome)" for m in METRICS}
-        rows = derive(with_predictions(rows, size, horizon), **errors)
-    errors = by_metric(rows, ["region"], **{f"error_{size}": f"{{m}}_error_{size}" for size in lookbacks})
-    totals = ", ".join(f"struct(sum(error_{size}) AS best_error, {size} AS best_lookback)" for size in lookbacks)
-    return aggregate(
-        errors,
-        ["region", "metric"],
-        n_cases=f"count(error_{LOOKBACK})",
-        best=f"array_min(array({totals}))",
-        default_error=f"sum(error_{LOOKBACK})",
-    ).where("n_cases > 0").select("region", "metric", "n_cases", "best.best_lookback", "best.best_error", "default_error")
+        rows = with_predictions(rows, size, horizon)
+        rows = rows.withColumns({f"{metric}_error_{size}": error for metric, error in errors.items()})
+
+    def choice(metric: str) -> Column:
+        totals = {size: F.sum(f"{metric}_error_{size}") for size in lookbacks}
+        ranked = (F.struct(total.alias("error"), F.lit(size).alias("lookback")) for size, total in totals.items())
+        best = F.array_min(F.array(*ranked))
+        return F.struct(
+            F.count(f"{metric}_outcome").alias("n_cases"),
+            best.lookback.alias("best_lookback"),
+            best.error.alias("best_error"),
+            totals[LOOKBACK].alias("default_error"),
+        )
+
+    regions = rows.groupBy("region").agg(*(choice(metric).alias(metric) for metric in METRICS))
+    choices = by_metric(regions, ["region"], choice="{metric}").select("region", "metric", "choice.*")
+    return choices.where(F.col("n_cases") > 0)
 
 
 def lookback_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,29 +122,32 @@ def lookback_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_forward(facts: DataFrame, steps: int = 7) -> DataFrame:
-    """Extend each region a day at a time, treating every forecast as if it had been reported."""
-    counts = ", ".join(f"bigint({metric}) AS {metric}" for metric in METRICS)
-    newest = aggregate(newest_rows(facts), ["region"], reported=f"sort_array(collect_list(struct(report_date, {counts})), false)")
-
-    # Days are listed newest first, and each step puts one more in front.
-    target = "date_add(days[0].report_date, 1)"
-    forecasts = ", ".join(
-        line_of_list(
-            f"slice(days, 1, {LOOKBACK + 1})",
-            day_number("item.report_date"),
-            f"item.{metric}",
-            result=predict("line", day_number(target)),
-        )
-        + f" AS {metric}"
-        for metric in METRICS
-    )
-    step = f"(days, step) -> array_prepend(days, struct({target} AS report_date, {forecasts}))"
-    extended = f"reverse(slice(aggregate(sequence(1, {steps}), reported, {step}), 1, {steps}))"
-    return newest.selectExpr("region", f"posexplode({extended}) AS (index, forecast)").selectExpr(
-        "region",
-        "index + 1 AS step_no",
-        "forecast.report_date AS target_date",
-        *(f"forecast.{metric} AS predicted_{metric}" for metric in METRICS),
+    """Extend each region a day at a time, treating every forecast as if it had been reported.
+
+    A region's newest rows become one short list, newest first, and each step puts a day in front.
+    """
+
+    def with_next_day(days: Column, _step: Column) -> Column:
+        target = F.date_add(days[0].report_date, 1)
+
+        def forecast(metric: str) -> Column:
+            return fit_list(
+                F.slice(days, 1, LOOKBACK + 1),
+                point=lambda day: (day_number(day.report_date), day[metric]),
+                result=lambda line: line.predict(day_number(target)),
+            ).alias(metric)
+
+        return F.concat(F.array(F.struct(target.alias("report_date"), *map(forecast, METRICS))), days)
+
+    reported = F.sort_array(F.collect_list(F.struct("report_date", *METRICS)), asc=False)
+    extended = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), "reported", with_next_day)
+    return (
+        newest_rows(with_long_counts(facts))
+        .groupBy("region")
+        .agg(reported.alias("reported"))
+        .select("region", F.posexplode(F.slice(extended, 1, steps)).alias("index", "forecast"))
+        .select("region", steps - F.col("index"), "forecast.*")
+        .toDF("region", "step_no", "target_date", *PREDICTIONS)
     )
 
 

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardcast.functions.conditions import any_of
 from wardcast.functions.days import midnight_seconds, week_start
 from wardcast.operators.reports import current_facts, with_typed_fields
-from wardcast.operators.rolling import LOOKBACK, newest_rows
+from wardcast.operators.rolling import LOOKBACK, by_day, newest_rows
 from wardcast.operators.runs import value_runs
-from wardcast.operators.shaping import aggregate, by_metric, derive
+from wardcast.operators.shaping import by_metric, sums_of, with_long_counts
 from wardcast.plans.datasets import facts_in, history_in
 from wardcast.schema import FACT_KEY, METRICS, REPORT_COLUMNS
 from wardcast.sources.inputs import check_input_schema, input_path, read_input
@@ -31,47 +32,63 @@ def history_point_lookup(
 def days_before_each(requests: DataFrame, facts: DataFrame, count: int = LOOKBACK) -> DataFrame:
     """For each distinct region and day requested, the latest facts before that day, as lists.
 
-    Both sides have at most a calendar of rows per region by the time they are joined.
+    This as-of join is a union and a window. Requests and facts are lined up newest first, and only
+    the facts that closely follow a request are kept. Both have at most a calendar of rows per region.
     """
-    columns = {"history_dates": "report_date", **{f"history_{metric}": metric for metric in METRICS}}
-    newest_first = f"sort_array(collect_list(struct({', '.join(columns.values())})), false)"
-    joined = requests.select(*FACT_KEY).distinct().join(aggregate(facts, ["region"], days=newest_first), "region", "left")
-    found = f"coalesce(slice(filter(days, stored -> stored.report_date < report_date), 1, {count}), array())"
-    return derive(joined, found=found).selectExpr(
-        *FACT_KEY, "size(found) AS n_history", *(f"found.{field} AS {name}" for name, field in columns.items())
+    stored = facts.select(*FACT_KEY, F.struct("report_date", *METRICS).alias("fact"))
+    asked = requests.select(*FACT_KEY).distinct().withColumn("request", F.col("report_date"))
+    newest_first = Window.partitionBy("region").orderBy(F.desc("report_date"), F.asc_nulls_first("request"))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    regions = (
+        stored.unionByName(asked, allowMissingColumns=True)
+        .withColumn("place", F.count("fact").over(so_far))
+        .withColumn("asked_at", F.max(F.when(F.isnotnull("request"), F.col("place"))).over(so_far))
+        .where(F.col("place") <= F.col("asked_at") + count)
+        .groupBy("region")
+        .agg(F.sort_array(F.collect_list("fact"), asc=False).alias("facts"), F.collect_list("request").alias("days"))
+    )
+    found = F.slice(F.filter("facts", lambda fact: fact.report_date < F.col("report_date")), 1, count)
+    lists = {"history_dates": "report_date", **{f"history_{metric}": metric for metric in METRICS}}
+    return (
+        regions.withColumn("report_date", F.explode("days"))
+        .withColumn("found", found)
+        .select(
+            *FACT_KEY,
+            F.array_size("found").alias("n_history"),
+            *(F.col("found")[field].alias(name) for name, field in lists.items()),
+        )
     )
 
 
 def history_asof_top14(spark: SparkSession, data_dir: str) -> DataFrame:
     """For all landed lines at once, the 14 stored days before their own."""
-    lines = with_typed_fields(read_input(spark, data_dir, "report_lines")).where("reason IS NULL")
+    lines = with_typed_fields(read_input(spark, data_dir, "report_lines")).where(F.isnull("reason"))
     return days_before_each(lines, facts_in(spark, data_dir))
 
 
 def audit(history: DataFrame) -> DataFrame:
     """Per region, the number of rows, days and names, and of each kind of fault."""
+
+    def varies(metric: str) -> Column:
+        return (F.min(metric) != F.max(metric)) | F.count(metric).between(1, F.count("*") - 1)
+
     faults = {
-        "n_null": " OR ".join(f"{metric} IS NULL" for metric in METRICS),
-        "n_negative": " OR ".join(f"{metric} < 0" for metric in METRICS),
-        "n_bad_epoch": f"epoch_seconds != {midnight_seconds('report_date')}",
+        "n_null": any_of(F.isnull(metric) for metric in METRICS),
+        "n_negative": F.least(*METRICS) < 0,
+        "n_bad_epoch": F.col("epoch_seconds") != midnight_seconds("report_date"),
     }
-    varies = "min({m}) != max({m}) OR count({m}) NOT IN (0, count(*))"
-    days = aggregate(
-        history,
-        FACT_KEY,
-        n_rows="count(*)",
-        conflict=" OR ".join(varies.format(m=metric) for metric in METRICS),
-        **{name: f"count_if({fault})" for name, fault in faults.items()},
+    days = history.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("n_rows"),
+        any_of(map(varies, METRICS)).alias("has_conflict"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
-    regions = aggregate(
-        days,
-        ["region"],
-        n_rows="sum(n_rows)",
-        n_days="count(*)",
-        **{name: f"sum({name})" for name in faults},
-        n_conflict_days="count_if(conflict)",
+    regions = days.groupBy("region").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_days"),
+        *sums_of(faults),
+        F.count_if("has_conflict").alias("n_conflict_days"),
     )
-    return regions.join(aggregate(history, ["region"], n_names="count(DISTINCT region_name)"), "region")
+    return regions.join(history.groupBy("region").agg(F.count_distinct("region_name").alias("n_names")), "region")
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +99,14 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revisions(history: DataFrame) -> DataFrame:
     """The successive figures of each region and day. A redelivery starts no new version."""
-    counts = f"struct({', '.join(f'bigint({metric}) AS {metric}' for metric in METRICS)})"
-    runs = value_runs(history.selectExpr(*FACT_KEY, "row_id", f"{counts} AS counts"), FACT_KEY, "row_id", "counts")
-    return runs.selectExpr(
-        *FACT_KEY, "int(run_no) AS version_no", "counts.*", "row_id AS from_row_id", "next_start AS to_row_id", "n_rows"
+    stored = with_long_counts(history).select(*FACT_KEY, "row_id", F.struct(*METRICS).alias("counts"))
+    return value_runs(stored, FACT_KEY, "row_id", "counts").select(
+        *FACT_KEY,
+        F.col("run_no").cast("int").alias("version_no"),
+        "counts.*",
+        F.col("row_id").alias("from_row_id"),
+        F.col("next_start").alias("to_row_id"),
+        "n_rows",
     )
 
 
@@ -96,11 +117,16 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(history: DataFrame) -> DataFrame:
     """The stretches without a report between a region's first day and the newest day of all."""
-    days = history.select(*FACT_KEY).distinct().withColumn("as_of", history.select(F.max("report_date")).scalar())
-    spans = derive(days, resumed="lead(report_date) OVER (PARTITION BY region ORDER BY report_date)")
-    gaps = derive(spans, gap_start="date_add(report_date, 1)", gap_end="coalesce(date_sub(resumed, 1), as_of)")
-    return gaps.where("gap_start <= gap_end").selectExpr(
-        "region", "gap_start", "gap_end", "datediff(gap_end, report_date) AS n_days", "resumed IS NULL AS ongoing"
+    newest_day = history.select(F.max("report_date")).scalar()
+    return (
+        history.select(*FACT_KEY)
+        .distinct()
+        .withColumn("resumed", F.lead("report_date").over(by_day()))
+        .withColumn("gap_start", F.date_add("report_date", 1))
+        .withColumn("gap_end", F.coalesce(F.date_sub("resumed", 1), newest_day))
+        .withColumns({"n_days": F.datediff("gap_end", "report_date"), "ongoing": F.isnull("resumed")})
+        .where(F.col("n_days") > 0)
+        .drop("report_date", "resumed")
     )
 
 
@@ -111,19 +137,22 @@ def region_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_summary(facts: DataFrame) -> DataFrame:
     """Per region, week and metric: mean, peak and last count, and the change from the week before."""
-    summary = """struct(int(count({m})) AS n_days, avg({m}) AS mean_count, max({m}) AS peak,
-                        max_by({m}, if({m} IS NULL, NULL, report_date)) AS last_count)"""
-    weeks = aggregate(
-        derive(facts, week_start=week_start("report_date")),
-        ["region", "week_start"],
-        **{f"{metric}_week": summary.format(m=metric) for metric in METRICS},
-    )
-    week_before = "OVER (PARTITION BY region ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
-    compared = derive(weeks, **{f"{m}_before": f"max({m}_week.last_count) {week_before}" for m in METRICS})
+    week_by_week = Window.partitionBy("region", "metric").orderBy("week_start")
+    follows_on = F.datediff("week_start", F.lag("week_start").over(week_by_week)) == 7
+    change = F.when(follows_on, F.col("last_count") - F.lag("last_count").over(week_by_week))
+    # One shuffle by region serves both the aggregation and the window.
+    days = facts.repartition("region").withColumn("week_start", week_start("report_date"))
     return (
-        by_metric(compared, ["region", "week_start"], summary="{m}_week", before="{m}_before")
-        .where("summary.n_days > 0")
-        .selectExpr("region", "week_start", "metric", "summary.*", "summary.last_count - before AS weekly_change")
+        by_metric(days, [*FACT_KEY, "week_start"], value="{metric}")
+        .where(F.isnotnull("value"))
+        .groupBy("region", "week_start", "metric")
+        .agg(
+            F.count("*").cast("int").alias("n_days"),
+            F.avg("value").alias("mean_count"),
+            F.max("value").alias("peak"),
+            F.max_by("value", "report_date").alias("last_count"),
+        )
+        .withColumn("weekly_change", change)
     )
 
 

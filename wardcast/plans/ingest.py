@@ -1,17 +1,19 @@
 """The stages of ingest as batch jobs, for inspecting a topic or a delivery of lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardcast.functions.conditions import first_match
 from wardcast.functions.days import utc_day
-from wardcast.functions.freeform_dates import date_words, day_from_words, word_order
-from wardcast.functions.report_fields import is_blank, report_day
+from wardcast.functions.freeform_dates import date_words, day_from_words, word_kinds, word_order
+from wardcast.functions.report_fields import is_filled, report_day
 from wardcast.operators.envelopes import decode_records, topic_texts
 from wardcast.operators.reports import as_reports, read_lines, rejected_lines, split_lines, with_typed_fields
-from wardcast.operators.shaping import derive, spread
+from wardcast.operators.shaping import spread
 from wardcast.schema import DATE_FIELD, PROVENANCE, REPORT_COLUMNS, REPORT_FIELDS
 from wardcast.sources import stores
 from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import materialize, scratch_folder
+from wardcast.sources.scratch import Scratch, materialize
 from wardcast.sources.tables import AppendLog
 
 
@@ -23,8 +25,9 @@ def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six report fields of every data line on the topic, still as text."""
-    lines = split_lines(topic_texts(spread(read_input(spark, data_dir, "topic_records"))))
-    return lines.where("line_no > 0").selectExpr("origin_id AS record_offset", "line_no", *REPORT_FIELDS, "ragged")
+    records = spread(read_input(spark, data_dir, "topic_records"))
+    lines = split_lines(topic_texts(records, keep=["record_offset"]))
+    return lines.where(F.col("line_no") > 0).select("record_offset", "line_no", *REPORT_FIELDS, "ragged")
 
 
 def quarantine_records(records: DataFrame, quarantine: AppendLog) -> None:
@@ -35,19 +38,19 @@ def quarantine_records(records: DataFrame, quarantine: AppendLog) -> None:
 
 def quarantine_topic_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record and line that cannot become a fact, with its reason."""
-    quarantine = stores.text_quarantine(spark, scratch_folder(spark, "quarantine"))
+    quarantine = stores.text_quarantine(spark, Scratch(spark, "quarantine").path("quarantine"))
     quarantine_records(read_input(spark, data_dir, "topic_records"), quarantine)
-    return quarantine.read().selectExpr("origin_id AS record_offset", "line_no", "reason")
+    return quarantine.read().select(F.col("origin_id").alias("record_offset"), "line_no", "reason")
 
 
 def accept_lines(lines: DataFrame, quarantine: AppendLog) -> DataFrame:
     """Quarantine the landed lines that fail, and give the others as reports, once per ``line_id``."""
-    typed = with_typed_fields(lines)
+    failed = F.isnotnull("reason")
     # Only a failed line needs its raw fields, so valid ones shed them before the shuffle.
-    raw = {name: f"if(reason IS NULL, NULL, {name})" for name in lines.columns if name != "line_id"}
-    judged = materialize(derive(typed, **raw).distinct())
-    quarantine.create().append_missing(judged.where("reason IS NOT NULL"), ["line_id"])
-    return as_reports(judged.where("reason IS NULL"), "new", "line_id")
+    raw_fields = {name: F.when(failed, F.col(name)) for name in lines.columns if name != "line_id"}
+    judged = materialize(with_typed_fields(lines).withColumns(raw_fields).distinct())
+    quarantine.create().append_missing(judged.where(failed), ["line_id"])
+    return as_reports(judged.where(~failed), "new", "line_id")
 
 
 def normalize_lines(lines: DataFrame, store: AppendLog, quarantine: AppendLog) -> None:
@@ -57,10 +60,11 @@ def normalize_lines(lines: DataFrame, store: AppendLog, quarantine: AppendLog) -
 
 def normalize_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed line as a typed row, or the first check that it fails."""
-    folder = scratch_folder(spark, "normalize")
-    store, quarantine = stores.report_log(spark, f"{folder}/store"), stores.line_quarantine(spark, f"{folder}/failed")
+    scratch = Scratch(spark, "normalize")
+    store = stores.report_log(spark, scratch.path("store"))
+    quarantine = stores.line_quarantine(spark, scratch.path("quarantine"))
     normalize_lines(read_input(spark, data_dir, "report_lines"), store, quarantine)
-    valid = store.read().selectExpr("origin_id AS line_id", *REPORT_COLUMNS)
+    valid = store.read().select(F.col("origin_id").alias("line_id"), *REPORT_COLUMNS)
     return quarantine.read().select("line_id", "reason").unionByName(valid, allowMissingColumns=True)
 
 
@@ -71,14 +75,23 @@ def recover_days(lines: DataFrame) -> DataFrame:
     free-form reader does, and else ``empty`` or ``unreadable``. A missing or two-digit year is
     completed from the year in which the line was received.
     """
-    dates = lines.selectExpr("line_id", DATE_FIELD, f"year({utc_day('received_at')}) AS this_year").distinct()
-    dates = derive(dates, standard=report_day(DATE_FIELD))
-    dates = derive(dates, words=f"if(standard IS NULL, {date_words(DATE_FIELD)}, NULL)")
-    dates = derive(dates, roles=word_order("words"))
-    dates = derive(dates, report_date=f"coalesce(standard, {day_from_words('words', 'roles', 'this_year')})")
-    reading = f"""CASE WHEN standard IS NOT NULL THEN 'standard' WHEN report_date IS NOT NULL THEN 'recovered'
-                       WHEN {is_blank(DATE_FIELD)} THEN 'empty' ELSE 'unreadable' END"""
-    return dates.selectExpr("line_id", DATE_FIELD, "report_date", f"{reading} AS reading")
+    text = F.col(DATE_FIELD)
+    recovered = day_from_words(F.col("words"), F.col("order"), F.col("this_year"))
+    readings = {
+        "standard": F.isnotnull("standard"),
+        "recovered": F.isnotnull("report_date"),
+        "unreadable": is_filled(text),
+    }
+    return (
+        lines.select("line_id", text, F.year(utc_day("received_at")).alias("this_year"))
+        .distinct()
+        .withColumn("standard", report_day(text))
+        .withColumn("words", F.when(F.isnull("standard"), date_words(text)))
+        .withColumn("kinds", word_kinds(F.col("words")))
+        .withColumn("order", word_order(F.col("kinds")))
+        .withColumn("report_date", F.coalesce("standard", recovered))
+        .select("line_id", text, "report_date", first_match(readings).otherwise("empty").alias("reading"))
+    )
 
 
 def parse_freeform_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,34 +3,30 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardcast.functions import geometry, tiles
-from wardcast.functions.views import shows_day, shows_region
-from wardcast.operators.box_join import join_overlapping
+from wardcast.functions import geometry
+from wardcast.functions.conditions import first_match
+from wardcast.functions.least_squares import Line
 from wardcast.operators.components import connected_components
-from wardcast.operators.features import LABELS, check_features, choose_features
+from wardcast.operators.features import check_features, choose_features
 from wardcast.operators.rolling import newest_trend_lines, read_trend_lines
-from wardcast.operators.shaping import aggregate, derive, derive_once
 from wardcast.operators.skew import salted_join
-from wardcast.operators.vector_tiles import TILE_EXTENT, cut_into_tiles
 from wardcast.plans.datasets import facts_in, features_in, history_in
-from wardcast.schema import FACT_KEY, INPUT_SCHEMAS, METRICS, PREDICTIONS
+from wardcast.schema import INPUT_SCHEMAS, LABELS_DDL, METRICS, PREDICTIONS
 from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import materialize, scratch_folder
+from wardcast.sources.scratch import Scratch, materialize
 from wardcast.sources.tables import AppendLog, Table
 
 # The extent that the map opens with: west, south, east and north, in degrees.
 SAVED_EXTENT = (-22.5, 21.94305, 45.0, 55.77657)
 TOOLTIP = ("istat_id", "label_it")
-ZOOMS = (4, 7, 10)
-
-_TILE_DDL = "zoom int, tile_x int, tile_y int"
 
 
 def feature_table(spark: SparkSession, path: str) -> Table:
-    ddl = f"""istat_id string, feature_id bigint, {", ".join(f"{label} string" for label in LABELS)},
+    ddl = f"""istat_id string, feature_id bigint, {LABELS_DDL},
               geometry_type string, polygons array<array<array<array<double>>>>, n_polygons int, n_positions int,
-              {", ".join(f"{side} double" for side in geometry.BOX_SIDES)}"""
+              min_lon double, min_lat double, max_lon double, max_lat double"""
     return Table(spark, path, ddl)
 
 
@@ -41,35 +37,43 @@ def feature_quarantine(spark: SparkSession, path: str) -> AppendLog:
 def load_features(uploads: DataFrame, store: Table, quarantine: AppendLog) -> None:
     """Upsert each code's last valid upload, unless a later one is stored; set aside invalid uploads."""
     store.create()
-    checked = materialize(derive(check_features(uploads), geometry_json="if(reason IS NULL, NULL, geometry_json)"))
-    quarantine.create().append_missing(checked.where("reason IS NOT NULL"), ["feature_id"])
-    stored = store.read().selectExpr("istat_id", "feature_id AS stored_id")
-    newer = choose_features(checked).join(stored, "istat_id", "left").where("(feature_id > stored_id) IS NOT FALSE")
-    measured = derive(newer, n_polygons="size(polygons)", n_positions=f"size({geometry.positions('polygons')})")
-    store.upsert(materialize(measured.select("*", "envelope.*")), ["istat_id"])
+    failed, polygons = F.isnotnull("reason"), F.col("polygons")
+    sizes = {"n_polygons": F.array_size(polygons), "n_positions": F.array_size(geometry.positions(polygons))}
+    with Scratch(uploads.sparkSession, "uploads") as scratch:
+        text_if_failed = F.when(failed, F.col("geometry_json"))
+        checked = scratch.materialize(check_features(uploads).withColumn("geometry_json", text_if_failed))
+        quarantine.create().append_missing(checked.where(failed), ["feature_id"])
+        newer = (
+            choose_features(checked)
+            .join(store.read().select("istat_id", F.col("feature_id").alias("stored_id")), "istat_id", "left")
+            .where(F.isnull("stored_id") | (F.col("feature_id") > F.col("stored_id")))
+        )
+        store.upsert(newer.withColumns(sizes).select("*", "envelope.*"), ["istat_id"])
 
 
 def stored_features(store: Table) -> DataFrame:
     """The feature table in the shape that the map jobs take."""
-    return derive(store.open().read(), envelope=geometry.box(*geometry.BOX_SIDES))
+    return store.open().read().withColumn("envelope", F.struct(*geometry.BOX_SIDES))
 
 
 def load_region_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid map features in one shape, with their attributes and envelopes."""
-    folder = scratch_folder(spark, "features")
-    store, quarantine = feature_table(spark, f"{folder}/store"), feature_quarantine(spark, f"{folder}/quarantine")
+    scratch = Scratch(spark, "features")
+    store = feature_table(spark, scratch.path("store"))
+    quarantine = feature_quarantine(spark, scratch.path("quarantine"))
     load_features(read_input(spark, data_dir, "region_features"), store, quarantine)
     return store.read()
 
 
-def _rows_per_code(stored: DataFrame) -> DataFrame:
-    return aggregate(stored, ["region"], n_rows="count(*)").withColumnRenamed("region", "istat_id")
+def rows_per_code(stored: DataFrame) -> DataFrame:
+    """The number of stored rows of each region, keyed like the features."""
+    return stored.groupBy(F.col("region").alias("istat_id")).agg(F.count("*").alias("n_rows"))
 
 
 def region_map(features: DataFrame, stored: DataFrame, extent: Sequence[float] = SAVED_EXTENT) -> DataFrame:
     """The features whose envelope meets the extent, each with its number of stored rows."""
-    visible = features.where(geometry.boxes_meet("envelope", geometry.box(*(f"{side!r}D" for side in extent))))
-    return visible.select(*TOOLTIP).join(_rows_per_code(stored), "istat_id", "left").fillna(0, ["n_rows"])
+    visible = features.where(geometry.boxes_meet(F.col("envelope"), geometry.box(*extent)))
+    return visible.select(*TOOLTIP).join(rows_per_code(stored), "istat_id", "left").fillna({"n_rows": 0})
 
 
 def dashboard_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +94,21 @@ def map_latest_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_codes(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     """Codes with stored rows but no drawable feature, and codes with features but no rows."""
-    checked = check_features(uploads.where("istat_id IS NOT NULL"))
-    drawn = aggregate(checked, ["istat_id"], n_features="count(*)", drawable="bool_or(reason IS NULL)")
-    finding = """CASE WHEN n_features = 0 THEN 'no_feature' WHEN n_rows = 0 THEN 'no_rows'
-                      WHEN NOT drawable THEN 'no_valid_geometry' END"""
-    codes = _rows_per_code(stored).join(drawn, "istat_id", "full").fillna(0, ["n_rows", "n_features"])
-    return codes.selectExpr("istat_id AS code", f"{finding} AS finding", "n_rows", "n_features").dropna(subset="finding")
+    uploaded = (
+        check_features(uploads.where(F.isnotnull("istat_id")))
+        .groupBy("istat_id")
+        .agg(F.count("*").alias("n_features"), F.bool_or(F.isnull("reason")).alias("drawable"))
+    )
+    finding = first_match(
+        {"no_feature": F.isnull("n_features"), "no_rows": F.isnull("n_rows"), "no_valid_geometry": ~F.col("drawable")}
+    )
+    return (
+        rows_per_code(stored)
+        .join(uploaded, "istat_id", "full")
+        .select(F.col("istat_id").alias("code"), finding.alias("finding"), "n_rows", "n_features")
+        .where(F.isnotnull("finding"))
+        .fillna(0)
+    )
 
 
 def unmatched_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,117 +116,37 @@ def unmatched_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_codes(read_input(spark, data_dir, "region_features"), history_in(spark, data_dir))
 
 
-def _features_in_view(views: DataFrame, features: DataFrame) -> DataFrame:
-    return join_overlapping(views.where(geometry.is_proper_box("map_buffer")), "map_buffer", features, "envelope")
-
-
-def counts_per_view(views: DataFrame, features: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each view, the features in its extent with the number of stored rows that pass its filters."""
-    visible = _features_in_view(views, materialize(features.select(*TOOLTIP, "envelope")))
-    pairs = materialize(
-        visible.selectExpr("view_id", *TOOLTIP, "date_from", "date_to", f"{shows_region('istat_id')} AS is_shown")
-    )
-    # A region's rows shrink to one list of daily counts, so the join gives one row per pair.
-    daily = aggregate(stored, FACT_KEY, n_rows="count(*)").withColumnRenamed("region", "istat_id")
-    calendars = aggregate(daily, ["istat_id"], days="collect_list(struct(report_date, n_rows))")
-    passing = f"aggregate(days, 0L, (total, day) -> total + if({shows_day('day.report_date')}, day.n_rows, 0))"
-    return salted_join(pairs, calendars, "istat_id", "view_id", "left").selectExpr(
-        "view_id", *TOOLTIP, f"if(is_shown AND days IS NOT NULL, {passing}, 0) AS n_rows"
-    )
-
-
-def viewport_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map as each dashboard view showed it."""
-    views = read_input(spark, data_dir, "dashboard_views")
-    return counts_per_view(views, features_in(spark, data_dir), history_in(spark, data_dir))
-
-
-def shapes_per_view(views: DataFrame, features: DataFrame) -> DataFrame:
-    """For each view, the features whose shape shares a point with its extent.
+def border_links(outlines: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all regions whose ``positions`` have one in common.
 
-    Envelopes settle the features that are wholly visible. Only the others are joined to their edges.
+    The regions at a position are each linked to the first of them, not to one another, so the number
+    of links stays below the number of positions. ``outlines`` are read twice.
     """
-    shapes = materialize(features.selectExpr("istat_id", "envelope", f"{geometry.edges('polygons')} AS edges"))
-    near = _features_in_view(views.select("view_id", "map_buffer"), shapes.drop("edges"))
-    near = materialize(derive(near, fully_visible=geometry.box_within("envelope", "map_buffer")).drop("envelope"))
-    crossing = salted_join(near.where("NOT fully_visible"), shapes, "istat_id", "view_id")
-    hits = derive_once(crossing, meets=geometry.shape_meets_box("edges", "map_buffer")).where("meets")
-    columns = ("view_id", "istat_id", "fully_visible")
-    return near.where("fully_visible").select(*columns).unionByName(hits.select(*columns))
-
-
-def viewport_shape_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions whose actual shape, not just their envelope, each view shows."""
-    return shapes_per_view(read_input(spark, data_dir, "dashboard_views"), features_in(spark, data_dir))
-
-
-def tile_index_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, f"{_TILE_DDL}, istat_ids array<string>, n_rows bigint", "zoom")
-
-
-def build_tile_index(features: DataFrame, stored: DataFrame, index: Table, zooms: Sequence[int] = ZOOMS) -> None:
-    """Store, for each tile, the features whose envelope covers it and their number of stored rows."""
-    counted = features.select("istat_id", "envelope").join(_rows_per_code(stored), "istat_id", "left")
-    west, east = (tiles.tile_number(tiles.world_x(f"envelope.{side}"), "zoom") for side in ("min_lon", "max_lon"))
-    north, south = (tiles.tile_number(tiles.world_y(f"envelope.{side}"), "zoom") for side in ("max_lat", "min_lat"))
-    covered = derive(counted, zoom=f"explode(array({', '.join(map(str, zooms))}))")
-    covered = derive(covered, tile_x=f"explode(sequence({west}, {east}))")
-    covered = derive(covered, tile_y=f"explode(sequence({north}, {south}))")
-    listed = aggregate(
-        covered,
-        ["zoom", "tile_x", "tile_y"],
-        istat_ids="sort_array(collect_list(istat_id))",
-        n_rows="coalesce(sum(n_rows), 0)",
+    position = F.col("position")
+    corners = outlines.select("region", F.explode("positions").alias("position")).select(
+        F.col("region").alias("b"), position[0].alias("lon"), position[1].alias("lat")
     )
-    index.create().replace(listed)
-
-
-def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions and row total of each map tile."""
-    index = tile_index_table(spark, scratch_folder(spark, "tile-index"))
-    build_tile_index(features_in(spark, data_dir), history_in(spark, data_dir), index)
-    return index.read()
-
-
-def vector_tile_table(spark: SparkSession, path: str) -> Table:
-    ddl = f"""{_TILE_DDL}, istat_id string, label_it string, extent int,
-              polygons array<array<array<array<int>>>>, n_positions int"""
-    return Table(spark, path, ddl, "zoom")
-
-
-def build_vector_tiles(features: DataFrame, layer: Table, zooms: Sequence[int] = ZOOMS) -> None:
-    """Store each feature's clipped and simplified shape for every tile that it covers part of."""
-    pieces = cut_into_tiles(features.select(*TOOLTIP, "polygons"), zooms)
-    layer.create().replace(derive(pieces, extent=str(TILE_EXTENT), n_positions=f"size({geometry.positions('polygons')})"))
-
-
-def map_vector_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tiled map layer, ready to be encoded and served."""
-    layer = vector_tile_table(spark, scratch_folder(spark, "vector-tiles"))
-    build_vector_tiles(features_in(spark, data_dir), layer)
-    return layer.read()
+    shared = (
+        corners.groupBy("lon", "lat")
+        .agg(F.min("b").alias("a"), F.max("b").alias("last"))
+        .where(F.col("a") != F.col("last"))
+    )
+    # With a shuffle right below each side, adaptive execution can split a position that many share.
+    return corners.join(materialize(shared), ["lon", "lat"]).select("a", "b")
 
 
 def rising_areas(features: DataFrame, facts: DataFrame) -> DataFrame:
-    """The regions with a rising hospital trend, grouped into areas that hang together on the map.
-
-    Regions that share a position are each linked to the first of them, not to one another, so the
-    number of links stays below the number of positions.
-    """
-    rising = newest_trend_lines(facts).where("hospitalized_line.rise > 0").select("region")
-    outlines = features.selectExpr("istat_id AS region", f"{geometry.positions('polygons')} AS positions")
+    """The regions with a rising hospital trend, grouped into areas that hang together on the map."""
+    rising = newest_trend_lines(facts).where(Line("hospitalized_line").rise > 0).select("region")
+    outlines = features.select(F.col("istat_id").alias("region"), geometry.positions(F.col("polygons")).alias("positions"))
     members = materialize(outlines.join(rising, "region"))
 
-    corners = members.selectExpr("region", "inline(transform(positions, p -> struct(p[0] AS lon, p[1] AS lat)))")
-    shared = aggregate(corners, ["lon", "lat"], a="min(region)", last="max(region)").where("a != last")
-    links = corners.join(shared.hint("rebalance"), ["lon", "lat"]).selectExpr("a", "region AS b")
-
-    components = connected_components(links).withColumnRenamed("node", "region")
-    labelled = materialize(components)
-    areas = aggregate(labelled, ["component"], cluster_id="min(region)", cluster_size="count(*)")
-    linked = salted_join(labelled, areas, "component", "region")
-    return members.join(linked, "region", "left").selectExpr(
-        "region", "coalesce(cluster_id, region) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+    linked = connected_components(border_links(members)).withColumnRenamed("node", "region")
+    areas = linked.groupBy("component").agg(F.min("region").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return (
+        members.join(salted_join(linked, areas, ["component"], left_id="region"), "region", "left")
+        .select("region", F.coalesce("cluster_id", "region").alias("cluster_id"), "cluster_size")
+        .fillna({"cluster_size": 1})
     )
 
 

@@ -1,17 +1,8 @@
 """The results of the map jobs in DuckDB SQL."""
 
-from wardcast.plans.dashboard_sql import PASSES_VIEW
 from wardcast.plans.shared_sql import COUNTS, FEATURES, KEPT, NEWEST_LINES, RISE, TRENDS, fitted
 
-_ROW_COUNTS = "row_counts AS (SELECT region AS istat_id, count(*) AS n FROM stats_history GROUP BY ALL)"
-_IN_VIEW = f"""{FEATURES},
-extents AS (
-    SELECT *, map_buffer.min_lon AS west, map_buffer.min_lat AS south, map_buffer.max_lon AS east, map_buffer.max_lat AS north
-    FROM dashboard_views WHERE west <= east AND south <= north AND NOT isnan(east) AND NOT isnan(north)),
-in_view AS (
-    SELECT extents.*, istat_id, label_it,
-           west <= min_lon AND max_lon <= east AND south <= min_lat AND max_lat <= north AS fully_visible
-    FROM extents JOIN features ON min_lon <= east AND west <= max_lon AND min_lat <= north AND south <= max_lat)"""
+ROW_COUNTS = "row_counts AS (SELECT region AS istat_id, count(*) AS n FROM stats_history GROUP BY ALL)"
 
 LOAD_REGION_FEATURES = f"""
 WITH {FEATURES}
@@ -20,7 +11,7 @@ SELECT istat_id, feature_id, iso_3166_2, label_en, label_it, geometry_type, poly
 FROM features"""
 
 DASHBOARD_REGION_MAP = f"""
-WITH {FEATURES}, {_ROW_COUNTS}
+WITH {FEATURES}, {ROW_COUNTS}
 SELECT istat_id, label_it, coalesce(n, 0) AS n_rows FROM features LEFT JOIN row_counts USING (istat_id)
 WHERE min_lon <= 45 AND max_lon >= -22.5 AND min_lat <= 55.77657::DOUBLE AND max_lat >= 21.94305::DOUBLE"""
 
@@ -30,7 +21,7 @@ SELECT istat_id, label_it, report_date, {COUNTS}, {TRENDS} FROM features JOIN {f
 QUALIFY report_date = max(report_date) OVER (PARTITION BY region)"""
 
 UNMATCHED_REGIONS = f"""
-WITH {FEATURES}, {_ROW_COUNTS},
+WITH {FEATURES}, {ROW_COUNTS},
 upload_counts AS (SELECT istat_id, count(*) AS n_uploads FROM region_features WHERE istat_id IS NOT NULL GROUP BY ALL)
 SELECT * FROM (
     SELECT istat_id AS code,
@@ -40,54 +31,6 @@ SELECT * FROM (
     FROM row_counts FULL JOIN upload_counts USING (istat_id))
 WHERE finding IS NOT NULL"""
 
-VIEWPORT_REGION_COUNTS = f"""
-WITH {_IN_VIEW}
-SELECT view_id, istat_id, label_it, count(row_id) FILTER ({PASSES_VIEW}) AS n_rows
-FROM in_view LEFT JOIN stats_history ON istat_id = region GROUP BY ALL"""
-
-
-def _edge_span(start: str, end: str, low: str, high: str) -> tuple[str, str]:
-    """Where an edge, running from 0 to 1, enters and leaves the band between two parallel sides."""
-    crossings = f"({low} - {start}) / ({end} - {start}), ({high} - {start}) / ({end} - {start})"
-    enters = f"CASE WHEN {start} != {end} THEN least({crossings}) WHEN {start} BETWEEN {low} AND {high} THEN 0 ELSE 2 END"
-    return enters, f"CASE WHEN {start} != {end} THEN greatest({crossings}) ELSE 1 END"
-
-
-_ENTERS, _LEAVES = zip(_edge_span("a[1]", "b[1]", "west", "east"), _edge_span("a[2]", "b[2]", "south", "north"))
-
-VIEWPORT_SHAPE_HITS = f"""
-WITH {_IN_VIEW},
-parts AS (SELECT istat_id, unnest(polygons) AS polygon, generate_subscripts(polygons, 1) AS polygon_no FROM features),
-rings AS (SELECT istat_id, polygon_no, unnest(polygon) AS ring, generate_subscripts(polygon, 1) AS ring_no FROM parts),
-edges AS (SELECT istat_id, polygon_no, ring_no, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings),
-ring_tests AS (
-    SELECT view_id, istat_id, fully_visible, polygon_no, ring_no,
-           bool_or(greatest(0, {", ".join(_ENTERS)}) <= least(1, {", ".join(_LEAVES)})) AS touches,
-           count(*) FILTER ((a[2] > north) != (b[2] > north)
-                            AND a[1] + (north - a[2]) / (b[2] - a[2]) * (b[1] - a[1]) < east) % 2 = 1 AS encloses
-    FROM in_view JOIN edges USING (istat_id) GROUP BY ALL)
-SELECT DISTINCT view_id, istat_id, fully_visible FROM ring_tests GROUP BY view_id, istat_id, fully_visible, polygon_no
-HAVING bool_or(touches) OR bool_and(encloses = (ring_no = 1))"""
-
-
-def _tile(world: str) -> str:
-    return f"least(greatest(floor({world} * pow(2, zoom)), 0), pow(2, zoom) - 1)::INT"
-
-
-def _row(lat: str) -> str:
-    return _tile(f"(0.5 - ln(tan(pi() / 4 + radians(least(greatest({lat}, -89), 89)) / 2)) / (2 * pi()))")
-
-
-MAP_TILE_INDEX = f"""
-WITH {FEATURES}, {_ROW_COUNTS},
-zoomed AS (SELECT istat_id, min_lon, min_lat, max_lon, max_lat, unnest([4, 7, 10]) AS zoom FROM features),
-strips AS (
-    SELECT *, unnest(generate_series({_tile("(min_lon + 180) / 360")}, {_tile("(max_lon + 180) / 360")}))::INT AS tile_x
-    FROM zoomed),
-covered AS (SELECT *, unnest(generate_series({_row("max_lat")}, {_row("min_lat")}))::INT AS tile_y FROM strips)
-SELECT zoom, tile_x, tile_y, list(istat_id ORDER BY istat_id) AS istat_ids, coalesce(sum(n), 0)::BIGINT AS n_rows
-FROM covered LEFT JOIN row_counts USING (istat_id) GROUP BY ALL"""
-
 RISING_REGION_CLUSTERS = f"""
 WITH RECURSIVE {FEATURES}, {KEPT}, {NEWEST_LINES},
 corners AS (

@@ -1,34 +1,36 @@
 """Learned models beyond the rolling trend. ``facts`` has one row per region and day."""
 
 import logging
-from datetime import date
+import math
+from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions.days import day_literal
+from wardcast.functions.conditions import all_of
 from wardcast.operators.clustering import cluster
 from wardcast.operators.regression import regress_per_group
 from wardcast.operators.rolling import count_on_day
-from wardcast.operators.shaping import aggregate, by_metric, derive
+from wardcast.operators.shaping import by_metric, sums_of
 from wardcast.plans.datasets import facts_in
-from wardcast.schema import METRICS
-from wardcast.sources.scratch import materialize, scratch_folder
+from wardcast.schema import FACT_KEY, METRICS
+from wardcast.sources.scratch import Scratch, materialize
 from wardcast.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 # The pooled model forecasts a day from the counts this many days earlier.
 POOLED_LAGS = (7, 8, 14, 21)
+_LAG_COLUMNS = tuple(f"lag_{days}" for days in POOLED_LAGS)
 
 
 def lagged_cases(facts: DataFrame) -> DataFrame:
     """Each ``actual`` count with its ``lag_<days>`` counts, where all exist and none is negative."""
-    lagged = derive(facts, **{f"{m}_lag_{days}": count_on_day(m, -days) for m in METRICS for days in POOLED_LAGS})
-    lags = {f"lag_{days}": f"{{m}}_lag_{days}" for days in POOLED_LAGS}
-    cases = by_metric(lagged, ["region", "report_date AS target_date"], actual="{m}", **lags)
-    return cases.where(" AND ".join(f"{name} >= 0" for name in ("actual", *lags)))
+    lags = {f"{metric}_lag_{days}": count_on_day(metric, -days) for metric in METRICS for days in POOLED_LAGS}
+    sources = {"actual": "{metric}", **{name: "{metric}_" + name for name in _LAG_COLUMNS}}
+    cases = by_metric(facts.withColumns(lags), FACT_KEY, **sources).withColumnRenamed("report_date", "target_date")
+    return cases.where(all_of(F.col(name) >= 0 for name in sources))
 
 
 def pooled_model_table(spark: SparkSession, path: str) -> Table:
@@ -45,19 +47,16 @@ def train_pooled(facts: DataFrame, before: date, models: Table) -> None:
     On that scale large and small regions weigh alike. One aggregation gives the means and
     covariances of all three metrics, which leaves three systems of four equations.
     """
-    inputs = [f"log_{days}" for days in POOLED_LAGS]
-    logs = derive(
-        lagged_cases(facts.where(f"report_date < {day_literal(before)}")),
-        label="log1p(actual)",
-        **{f"log_{days}": f"log1p(lag_{days})" for days in POOLED_LAGS},
-    )
-    rows = (f"array({', '.join(f'covar_pop({a}, {b})' for b in (*inputs, 'label'))})" for a in inputs)
-    moments = aggregate(
-        logs,
-        ["metric"],
-        n_cases="count(*)",
-        means=f"array({', '.join(f'avg({name})' for name in (*inputs, 'label'))})",
-        covariances=f"array({', '.join(rows)})",
+    columns = (*_LAG_COLUMNS, "actual")
+    cases = lagged_cases(facts.where(F.col("report_date") < before))
+    moments = (
+        cases.withColumns({name: F.log1p(name) for name in columns})
+        .groupBy("metric")
+        .agg(
+            F.count("*"),
+            F.array(*map(F.avg, columns)),
+            F.array(*(F.array(*(F.covar_pop(lag, other) for other in columns)) for lag in _LAG_COLUMNS)),
+        )
     )
     fitted = []
     for metric, n_cases, means, covariances in moments.collect():
@@ -72,34 +71,32 @@ def score_pooled(facts: DataFrame, since: date, models: Table, errors: Table) ->
 
     The errors are mean squares on the log scale, beside those of repeating the last known count.
     """
-    first_day = day_literal(since)
-    recent = facts.where(f"report_date >= date_sub({first_day}, {max(POOLED_LAGS)})")
-    # The model table has one row per metric.
-    cases = lagged_cases(recent).where(f"target_date >= {first_day}").join(F.broadcast(models.open().read()), "metric")
-    estimate = "intercept" + "".join(f" + weights[{i}] * log1p(lag_{days})" for i, days in enumerate(POOLED_LAGS))
-    forecast = f"expm1(greatest(0, least({estimate}, ln({2**63 - 1}))))"
+
+    def log_mse(guess: str) -> Column:
+        return F.avg(F.pow(F.log1p(guess) - F.log1p("actual"), 2))
+
+    estimate = F.col("intercept") + sum(F.get("weights", i) * F.log1p(lag) for i, lag in enumerate(_LAG_COLUMNS))
+    forecast = F.expm1(F.greatest(F.lit(0.0), F.least(estimate, F.lit(math.log(2**63)))))
     scored = materialize(
-        cases.selectExpr("region", "target_date", "metric", "actual", f"{forecast} AS forecast", f"lag_{min(POOLED_LAGS)} AS naive")
-    )
-    summary = aggregate(
-        scored,
-        ["metric"],
-        n_cases="count(*)",
-        log_mse="avg(pow(log1p(forecast) - log1p(actual), 2))",
-        naive_log_mse="avg(pow(log1p(naive) - log1p(actual), 2))",
+        lagged_cases(facts.where(F.col("report_date") >= since - timedelta(max(POOLED_LAGS))))
+        .where(F.col("target_date") >= since)
+        # The model table has one row per metric.
+        .join(F.broadcast(models.open().read()), "metric")
+        .select("region", "target_date", "metric", "actual", forecast.alias("forecast"), _LAG_COLUMNS[0])
     )
-    errors.create().replace(summary)
+    summary = scored.groupBy("metric").agg(F.count("*"), log_mse("forecast"), log_mse(_LAG_COLUMNS[0]))
+    errors.create().replace(summary.toDF(*errors.columns))
     for row in errors.read().collect():
-        log.info("%s: error %.5f on %d cases, %.5f for the last count", row.metric, row.log_mse, row.n_cases, row.naive_log_mse)
-    return scored.drop("naive")
+        log.info("%s: %d cases, error %.5f against %.5f for repeating the last count", *row)
+    return scored.drop(_LAG_COLUMNS[0])
 
 
 def pooled_forecast_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 12, 1)) -> DataFrame:
     """Week-ahead forecasts for the days from ``cutoff`` on, by models trained on the days before."""
-    folder, facts = scratch_folder(spark, "pooled-model"), facts_in(spark, data_dir)
-    models = pooled_model_table(spark, f"{folder}/models")
+    scratch, facts = Scratch(spark, "pooled-model"), facts_in(spark, data_dir)
+    models = pooled_model_table(spark, scratch.path("models"))
     train_pooled(facts, cutoff, models)
-    return score_pooled(facts, cutoff, models, pooled_error_table(spark, f"{folder}/errors"))
+    return score_pooled(facts, cutoff, models, pooled_error_table(spark, scratch.path("errors")))
 
 
 def lead_model_table(spark: SparkSession, path: str) -> Table:
@@ -109,13 +106,14 @@ def lead_model_table(spark: SparkSession, path: str) -> Table:
 
 def train_lead_models(facts: DataFrame, models: Table, lead_days: int = 7, min_cases: int = 30) -> None:
     """Per region, regress intensive care ``lead_days`` later on the day's three counts."""
-    cases = derive(facts, label=count_on_day("intensive_care", lead_days)).dropna(subset=[*METRICS, "label"])
-    models.create().replace(regress_per_group(cases, "region", METRICS, "label").where(f"n_cases >= {min_cases}"))
+    cases = facts.withColumn("label", count_on_day("intensive_care", lead_days)).dropna(subset=[*METRICS, "label"])
+    fitted = regress_per_group(cases, "region", METRICS, "label")
+    models.create().replace(fitted.where(F.col("n_cases") >= min_cases))
 
 
 def intensive_care_lead_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How today's counts foretell each region's intensive care a week later."""
-    models = lead_model_table(spark, scratch_folder(spark, "lead-models"))
+    models = lead_model_table(spark, Scratch(spark, "lead-model").path("models"))
     train_lead_models(facts_in(spark, data_dir), models)
     return models.read()
 
@@ -126,29 +124,23 @@ def centre_table(spark: SparkSession, path: str) -> Table:
 
 def cluster_curves(facts: DataFrame, centres: Table, k: int = 4) -> DataFrame:
     """Group regions by their profile: each month's mean hospital count over the region's own mean."""
-    monthly = aggregate(
-        derive(facts, month="trunc(report_date, 'month')"),
-        ["region", "month"],
-        total="sum(hospitalized)",
-        n_days="count(hospitalized)",
-    )
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("total", "n_days"))))
     regions = materialize(
-        aggregate(
-            monthly,
-            ["region"],
-            by_month="map_from_entries(collect_list(struct(month, struct(total, n_days))))",
-            all_total="sum(total)",
-            all_days="sum(n_days)",
-        )
-    )
-    months = sorted(month for (month,) in regions.selectExpr("explode(map_keys(by_month))").distinct().collect())
-    # With a single division, curves that differ only in size get the very same profile.
-    ratio = "coalesce(double(by_month[month].total) * all_days / nullif(double(by_month[month].n_days) * all_total, 0), 1)"
-    profiles = regions.where("all_total > 0").selectExpr(
-        "region",
-        "all_total / all_days AS mean_hospitalized",
-        f"transform(cast(array({', '.join(map(day_literal, months))}) AS array<date>), month -> {ratio}) AS profile",
+        facts.groupBy("region", F.trunc("report_date", "month").alias("month"))
+        .agg(F.sum("hospitalized").cast("double").alias("total"), F.count("hospitalized").alias("n_days"))
+        .groupBy("region")
+        .agg(by_month.alias("by_month"), *sums_of(["total", "n_days"]))
     )
+    (months,) = regions.select(F.explode("by_month")).select(F.sort_array(F.collect_set("key"))).first()
+    total, n_days = F.col("total"), F.col("n_days")
+
+    def share_of_mean(month: date) -> Column:
+        sums = F.try_element_at("by_month", F.lit(month))
+        # With a single division, curves that differ only in size get the very same profile.
+        return F.coalesce(F.try_divide(sums.total * n_days, sums.n_days * total), F.lit(1.0))
+
+    profile = F.array(*map(share_of_mean, months)).cast("array<double>").alias("profile")
+    profiles = regions.where(total > 0).select("region", (total / n_days).alias("mean_hospitalized"), profile)
     clustered, means = cluster(materialize(profiles), "profile", k)
     centres.create().replace(centres.literal_rows([(number, months, mean) for number, mean in enumerate(means)]))
     return clustered.drop("profile")
@@ -156,4 +148,5 @@ def cluster_curves(facts: DataFrame, centres: Table, k: int = 4) -> DataFrame:
 
 def curve_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions whose hospital curves rise and fall alike, whatever their size."""
-    return cluster_curves(facts_in(spark, data_dir), centre_table(spark, scratch_folder(spark, "centres")))
+    centres = centre_table(spark, Scratch(spark, "curve-shapes").path("centres"))
+    return cluster_curves(facts_in(spark, data_dir), centres)

@@ -1,33 +1,20 @@
 """Jobs that build and maintain the fact tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.operators.incremental import refit_changes
 from wardcast.operators.reports import as_reports, current_facts, last_reports
 from wardcast.operators.rolling import with_predictions
-from wardcast.operators.shaping import aggregate, derive
+from wardcast.operators.shaping import last_of
 from wardcast.plans.datasets import facts_in, history_in
 from wardcast.plans.ingest import accept_lines, normalize_lines
-from wardcast.schema import COUNTS_DDL, FACT_KEY, FITTED_COLUMNS, METRICS, PREDICTIONS, REPORT_COLUMNS
-from wardcast.sources import stores
+from wardcast.schema import COUNTS_DDL, FACT_KEY, FIGURES, FITTED_COLUMNS, METRICS, PREDICTIONS, REPORT_COLUMNS
+from wardcast.sources import search_index, stores
 from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import materialize, scratch_folder
+from wardcast.sources.scratch import Scratch, materialize
 from wardcast.sources.tables import AppendLog, JsonLines, Table
 
-# The search index's fields and their types.
-INDEX_MAPPING = {
-    "date": "date",
-    "timestamp": "integer",
-    "region": "keyword",
-    "region_name": "keyword",
-    **dict.fromkeys((*METRICS, *PREDICTIONS), "integer"),
-}
-_FITS_INDEX_TYPE = {
-    "date": "year({}) BETWEEN 1 AND 9999",
-    "integer": f"{{}} BETWEEN {-(2**31)} AND {2**31 - 1}",
-    "keyword": "true",
-}
-
 
 def rebuild(history: DataFrame, store: Table) -> None:
     """Fit the current report of every region and day, and make the result the store's content."""
@@ -36,7 +23,7 @@ def rebuild(history: DataFrame, store: Table) -> None:
 
 def rebuilt_store(spark: SparkSession, data_dir: str) -> Table:
     """A new fitted table holding a data folder's history."""
-    store = stores.fitted_table(spark, scratch_folder(spark, "fitted"))
+    store = stores.fitted_table(spark, Scratch(spark, "rebuild").path("store"))
     rebuild(history_in(spark, data_dir), store)
     return store
 
@@ -48,14 +35,15 @@ def trend_fit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_history(history: DataFrame, store: AppendLog) -> None:
     """Append the history rows that an append-only store lacks, as they are and without trend values."""
-    reports = derive(as_reports(history, "history", "row_id"), **dict.fromkeys(PREDICTIONS, "bigint(NULL)"))
+    reports = as_reports(history, "history", "row_id").withColumns(dict.fromkeys(PREDICTIONS, F.lit(None)))
     store.create().append_missing(reports, ["origin", "origin_id"])
 
 
 def append_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history and the newly landed lines in one typed table, repeats kept."""
-    folder = scratch_folder(spark, "append")
-    store, quarantine = stores.report_log(spark, f"{folder}/store"), stores.line_quarantine(spark, f"{folder}/failed")
+    scratch = Scratch(spark, "append")
+    store = stores.report_log(spark, scratch.path("store"))
+    quarantine = stores.line_quarantine(spark, scratch.path("quarantine"))
     import_history(history_in(spark, data_dir), store)
     normalize_lines(read_input(spark, data_dir, "report_lines"), store, quarantine)
     return store.read().select("origin", "origin_id", *REPORT_COLUMNS)
@@ -68,38 +56,43 @@ def merge_lines(lines: DataFrame, store: Table, quarantine: AppendLog) -> DataFr
     """
     store.create()
     reports = accept_lines(lines, quarantine)
-    figures = f"struct(region_name, {', '.join(METRICS)})"
-    stored = store.partitions_of(reports).selectExpr(*FACT_KEY, f"{figures} AS stored")
-    differing = last_reports(reports).join(stored, list(FACT_KEY), "left").where(f"NOT stored <=> {figures}")
-    changes = materialize(derive(differing, change="if(stored IS NULL, 'inserted', 'updated')").drop("stored"))
+    stored = store.partitions_of(reports).select(*FACT_KEY, F.struct(*FIGURES).alias("stored"))
+    changes = materialize(
+        last_reports(reports)
+        .join(stored, list(FACT_KEY), "left")
+        .where(~F.equal_null("stored", F.struct(*FIGURES)))
+        .withColumn("change", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
+        .drop("stored")
+    )
     store.upsert(changes, FACT_KEY)
     return changes
 
 
 def merge_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current facts after merging the landed lines, each with what the merge did to it."""
-    folder = scratch_folder(spark, "merge")
-    store, quarantine = stores.report_table(spark, f"{folder}/store"), stores.line_quarantine(spark, f"{folder}/failed")
+    scratch = Scratch(spark, "merge")
+    store = stores.report_table(spark, scratch.path("store"))
+    quarantine = stores.line_quarantine(spark, scratch.path("quarantine"))
     store.create().replace(facts_in(spark, data_dir))
     changes = merge_lines(read_input(spark, data_dir, "report_lines"), store, quarantine)
     merged = store.read().join(changes.select(*FACT_KEY, "change"), list(FACT_KEY), "left")
-    return merged.selectExpr(*REPORT_COLUMNS, "coalesce(change, 'unchanged') AS change")
+    return merged.select(*REPORT_COLUMNS, "change").fillna({"change": "unchanged"})
 
 
 def repair(lines: DataFrame, store: Table, quarantine: AppendLog) -> DataFrame:
     """Take late and corrected lines into a fitted table; gives the rows that are new or differ."""
     store.create()
     updates = materialize(last_reports(accept_lines(lines, quarantine)))
-    changes = materialize(refit_changes(store.read(), updates).where("change != 'confirmed'"))
+    changes = materialize(refit_changes(store.read(), updates))
     store.upsert(changes, FACT_KEY)
-    return changes
+    return changes.where(F.col("change") != "confirmed")
 
 
 def late_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landed lines insert or correct, and those whose trend values they move."""
-    quarantine = stores.line_quarantine(spark, scratch_folder(spark, "quarantine"))
+    quarantine = stores.line_quarantine(spark, Scratch(spark, "repair").path("quarantine"))
     changes = repair(read_input(spark, data_dir, "report_lines"), rebuilt_store(spark, data_dir), quarantine)
-    return changes.select(*FACT_KEY, "change", "region_name", *METRICS, *PREDICTIONS)
+    return changes.select(*FACT_KEY, "change", *FIGURES, *PREDICTIONS)
 
 
 def compacted_table(spark: SparkSession, path: str) -> Table:
@@ -110,29 +103,23 @@ def compacted_table(spark: SparkSession, path: str) -> Table:
 
 def compact(history: DataFrame, store: Table) -> None:
     """Store the last row of each region and day, with a tally of the rows that it stands for."""
-    variants = aggregate(
-        history,
-        [*FACT_KEY, *METRICS],
-        region_name="max_by(region_name, row_id)",
-        last_row_id="max(row_id)",
-        first_row_id="min(row_id)",
-        n_rows="count(*)",
+    variants = history.groupBy(*FACT_KEY, *METRICS).agg(
+        *last_of(["row_id", "region_name"], "row_id"),
+        F.min("row_id").alias("first_row_id"),
+        F.count("*").alias("n_rows"),
     )
-    compacted = aggregate(
-        variants,
-        FACT_KEY,
-        row_id="max(last_row_id)",
-        **{name: f"max_by({name}, last_row_id)" for name in ("region_name", *METRICS)},
-        n_rows="sum(n_rows)",
-        n_variants="count(*)",
-        first_row_id="min(first_row_id)",
+    compacted = variants.groupBy(*FACT_KEY).agg(
+        *last_of(["row_id", *FIGURES], "row_id"),
+        F.min("first_row_id").alias("first_row_id"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_variants"),
     )
     store.create().replace(compacted)
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without redelivered and superseded rows."""
-    store = compacted_table(spark, scratch_folder(spark, "compacted"))
+    store = compacted_table(spark, Scratch(spark, "compact").path("store"))
     compact(history_in(spark, data_dir), store)
     return store.read()
 
@@ -141,27 +128,28 @@ def rejected_documents_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "region string, report_date date, reason string")
 
 
+def check_against_index(fitted: DataFrame, rejected: Table) -> DataFrame:
+    """Set aside the rows that the search index would refuse; gives all rows with their ``reason``."""
+    checked = materialize(search_index.with_index_fields(fitted))
+    rejected.create().replace(checked.where(F.isnotnull("reason")))
+    return checked
+
+
 def export_documents(fitted: DataFrame, documents: JsonLines, rejected: Table) -> DataFrame:
     """Write the fitted facts that satisfy the index mapping as JSON lines, and set aside the rest.
 
     Gives every row with either its ``document`` or a ``reason`` that names the offending field.
     """
-    checks = " ".join(
-        f"WHEN `{field}` IS NULL THEN '{field} is missing' "
-        f"WHEN NOT {_FITS_INDEX_TYPE[kind].format(f'`{field}`')} THEN '{field} is out of range'"
-        for field, kind in INDEX_MAPPING.items()
-    )
-    checked = derive(derive(fitted, date="report_date", timestamp="epoch_seconds"), reason=f"CASE {checks} END")
-    document = f"if(reason IS NULL, to_json(struct({', '.join(f'`{field}`' for field in INDEX_MAPPING)})), NULL)"
-    outcomes = materialize(checked.selectExpr(*FACT_KEY, "reason", f"{document} AS document"))
-    documents.create().replace(outcomes.where("reason IS NULL"))
-    rejected.create().replace(outcomes.where("reason IS NOT NULL"))
+    outcomes = check_against_index(fitted, rejected).withColumn("document", search_index.document())
+    documents.create().replace(outcomes.where(F.isnull("reason")))
     return outcomes
 
 
 def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted fact as a document for the search index, unless the index would refuse it."""
-    folder = scratch_folder(spark, "export")
-    documents, rejected = JsonLines(spark, f"{folder}/documents"), rejected_documents_table(spark, f"{folder}/rejected")
-    outcomes = export_documents(with_predictions(facts_in(spark, data_dir)), documents, rejected)
-    return outcomes.selectExpr(*FACT_KEY, "if(reason IS NULL, 'exported', 'rejected') AS outcome", "document")
+    scratch = Scratch(spark, "export")
+    documents = JsonLines(spark, scratch.path("documents"))
+    rejected = rejected_documents_table(spark, scratch.path("rejected"))
+    fitted = with_predictions(facts_in(spark, data_dir)).select(*FITTED_COLUMNS)
+    outcome = F.when(F.isnull("reason"), "exported").otherwise("rejected")
+    return export_documents(fitted, documents, rejected).select(*FACT_KEY, outcome.alias("outcome"), "document")

@@ -1,20 +1,24 @@
 """Trend lines and what they show. ``facts`` always has one row per region and day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from wardcast.functions import least_squares as fit
+from wardcast.functions.conditions import first_match
 from wardcast.functions.days import day_number
+from wardcast.functions.integers import wide
+from wardcast.functions.least_squares import Line, fit_line
 from wardcast.operators.arrival import fit_on_arrival
-from wardcast.operators.rolling import DAY, newest_rows, with_predictions, with_trend_lines
-from wardcast.operators.shaping import aggregate, by_metric, derive, derive_once, latest
+from wardcast.operators.regression import least_deviation_line
+from wardcast.operators.rolling import by_day, newest_rows, with_predictions, with_trend_lines
+from wardcast.operators.shaping import by_metric, evaluate_once, latest, with_long_counts
 from wardcast.plans.datasets import facts_in, history_in
-from wardcast.schema import FACT_KEY, METRICS, PREDICTIONS
+from wardcast.schema import FACT_KEY, METRICS
 
 
 def live_trends(history: DataFrame) -> DataFrame:
     """Every stored row with the trend values that the live job gave it when it arrived."""
-    fitted = fit_on_arrival(history.select("row_id", "message_seq", *FACT_KEY, *METRICS), "message_seq", ["row_id"])
-    return fitted.selectExpr("row_id", *FACT_KEY, *(f"bigint({m}) AS {m}" for m in METRICS), *PREDICTIONS)
+    rows = history.select("row_id", "message_seq", *FACT_KEY, *METRICS)
+    return with_long_counts(fit_on_arrival(rows, "message_seq", ["row_id"])).drop("message_seq")
 
 
 def arrival_order_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,16 +28,19 @@ def arrival_order_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_drift(history: DataFrame) -> DataFrame:
     """Per region and metric, how far the current rows' live trend values are from a clean rebuild."""
-    live = latest(live_trends(history), FACT_KEY, ["row_id"])
-    both = with_predictions(live.withColumnsRenamed({f"predicted_{m}": f"live_{m}" for m in METRICS}))
-    drifts = by_metric(both, ["region"], drift="if({m} IS NULL, NULL, abs(live_{m} - predicted_{m}))")
-    return aggregate(
-        drifts,
-        ["region", "metric"],
-        n_rows="count(drift)",
-        n_different="count_if(drift > 0)",
-        total_drift="coalesce(sum(drift), 0)",
-        max_drift="coalesce(max(drift), 0)",
+    live = live_trends(history).withColumnsRenamed({f"predicted_{metric}": f"live_{metric}" for metric in METRICS})
+    both = with_predictions(latest(live, FACT_KEY, ["row_id"]))
+    drift = F.when(F.isnotnull("actual"), F.abs(F.col("live") - F.col("clean")))
+    return (
+        by_metric(both, ["region"], actual="{metric}", live="live_{metric}", clean="predicted_{metric}")
+        .groupBy("region", "metric")
+        .agg(
+            F.count(drift).alias("n_rows"),
+            F.count_if(drift > 0).alias("n_different"),
+            F.sum(drift).alias("total_drift"),
+            F.max(drift).alias("max_drift"),
+        )
+        .fillna(0)
     )
 
 
@@ -44,7 +51,8 @@ def arrival_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_series(fitted: DataFrame) -> DataFrame:
     """Fitted facts with one row per metric: ``actual``, ``predicted`` and ``residual``."""
-    return derive(by_metric(fitted, FACT_KEY, actual="{m}", predicted="predicted_{m}"), residual="actual - predicted")
+    series = by_metric(fitted, FACT_KEY, actual="{metric}", predicted="predicted_{metric}")
+    return series.withColumn("residual", F.col("actual") - F.col("predicted"))
 
 
 def metric_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,24 +62,24 @@ def metric_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_history_lines(facts: DataFrame) -> DataFrame:
     """Per region and metric, the line through all its counts; ``intercept`` is its first value."""
-    dated = "if(actual IS NULL, NULL, report_date)"
-    series = aggregate(
-        by_metric(facts, FACT_KEY, actual="{m}"),
-        ["region", "metric"],
-        first_date=f"min({dated})",
-        last_date=f"max({dated})",
-        # With no limit on the number of points, the products of the sums need more than 64 bits.
-        line=fit.fit_line(DAY, "actual", with_scatter=True, total=lambda term: fit.wide(f"sum({term})")),
-    )
-    return series.selectExpr(
-        "region",
-        "metric",
-        "bigint(line.n) AS n_points",
-        "first_date",
-        "last_date",
-        f"{fit.slope('line')} AS slope",
-        f"{fit.level('line', day_number('first_date'))} AS intercept",
-        f"{fit.r_squared('line')} AS r2",
+    counted_day = F.when(F.isnotnull("actual"), F.col("report_date"))
+    # With no limit on the number of points, the products of the sums need more than 64 bits.
+    sums = fit_line(day_number("report_date"), F.col("actual"), with_scatter=True, total=lambda term: wide(F.sum(term)))
+    line = Line("line")
+    return (
+        by_metric(facts, FACT_KEY, actual="{metric}")
+        .groupBy("region", "metric")
+        .agg(F.min(counted_day).alias("first_date"), F.max(counted_day).alias("last_date"), sums.alias("line"))
+        .select(
+            "region",
+            "metric",
+            line.n.cast("long").alias("n_points"),
+            "first_date",
+            "last_date",
+            line.slope().alias("slope"),
+            line.level(day_number("first_date")).alias("intercept"),
+            line.r_squared().alias("r2"),
+        )
     )
 
 
@@ -82,13 +90,14 @@ def fit_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coefficients(facts: DataFrame) -> DataFrame:
     """The line behind each trend value: its slope, unrounded level and the slope's standard error."""
-    return by_metric(with_trend_lines(facts, with_scatter=True), FACT_KEY, line="{m}_line").selectExpr(
+    line = Line("line")
+    return by_metric(with_trend_lines(facts, with_scatter=True), FACT_KEY, line="{metric}_line").select(
         *FACT_KEY,
         "metric",
-        "int(line.n) AS n_points",
-        f"{fit.slope('line')} AS slope",
-        f"{fit.level('line', DAY)} AS level",
-        f"{fit.slope_error('line')} AS slope_error",
+        line.n.cast("int").alias("n_points"),
+        line.slope().alias("slope"),
+        line.level(day_number("report_date")).alias("level"),
+        line.slope_error().alias("slope_error"),
     )
 
 
@@ -98,21 +107,23 @@ def rolling_trend_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_trend(facts: DataFrame) -> DataFrame:
-    """The rolling trend of the daily totals, read on the day and a week later."""
-    daily = aggregate(
-        facts,
-        ["report_date"],
-        **{f"{metric}_regions": f"count({metric})" for metric in METRICS},
-        **{f"{metric}_total": f"sum({metric})" for metric in METRICS},
+    """The rolling trend of the daily totals, read on the day and a week later.
+
+    Only the totals, one row per day and metric, pass through the window.
+    """
+    daily = facts.groupBy("report_date").agg(
+        *(F.count(metric).alias(f"{metric}_regions") for metric in METRICS),
+        *(wide(F.sum(metric)).alias(f"{metric}_total") for metric in METRICS),
     )
-    totals = by_metric(daily, ["report_date"], n_regions="{m}_regions", total=fit.wide("{m}_total"))
-    return with_trend_lines(totals, ["total"], series=["metric"]).selectExpr(
+    totals = by_metric(daily, ["report_date"], n_regions="{metric}_regions", total="{metric}_total")
+    line, day = Line("total_line"), day_number("report_date")
+    return with_trend_lines(totals, ["total"], series="metric").select(
         "report_date",
         "metric",
         "n_regions",
-        "bigint(total) AS total",
-        f"{fit.predict('total_line', DAY)} AS predicted",
-        f"{fit.predict('total_line', f'{DAY} + 7')} AS forecast_7",
+        F.col("total").cast("long"),
+        line.predict(day).alias("predicted"),
+        line.predict(day + 7).alias("forecast_7"),
     )
 
 
@@ -124,17 +135,17 @@ def overall_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def outliers(facts: DataFrame, spreads: int = 4, min_points: int = 7) -> DataFrame:
     """Counts more than ``spreads`` residual spreads away from the trend of the rows before them.
 
-    A spread counts as at least 1. The comparison is made on squares of whole numbers, so it is exact.
+    A spread counts as at least 1, so a perfectly straight history does not flag every small step.
     """
     lines = with_trend_lines(facts, include_row=False, with_scatter=True)
-    tested = by_metric(lines, FACT_KEY, actual="{m}", line="{m}_line").where(f"line.n >= {min_points}")
-    expected = derive_once(tested, expected=fit.predict("line", DAY))
-    miss = "(actual - expected)"
-    scaled_miss = f"try_multiply({fit.wide(miss)} * {miss}, (line.n - 2) * line.n * line.run)"
-    # A product that overflows 38 digits is null, and larger than anything it is compared with.
-    too_far = f"({scaled_miss} > {spreads**2} * {fit.scaled_residuals('line')}) IS NOT FALSE"
-    return expected.where(f"abs({miss}) > {spreads} AND {too_far}").selectExpr(
-        *FACT_KEY, "metric", "actual", "expected", "int(line.n) AS n_points", f"if({miss} > 0, 'high', 'low') AS direction"
+    line, actual, expected = Line("line"), F.col("actual"), F.col("expected")
+    tested = by_metric(lines, FACT_KEY, actual="{metric}", line="{metric}_line").where(line.n >= min_points)
+    miss = F.abs(actual - expected)
+    return (
+        evaluate_once(tested, expected=line.predict(day_number("report_date")))
+        .where((miss > spreads) & line.exceeds_spreads(miss, spreads))
+        .withColumns({"n_points": line.n.cast("int"), "direction": F.when(actual > expected, "high").otherwise("low")})
+        .drop("line")
     )
 
 
@@ -145,17 +156,27 @@ def trend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phases(facts: DataFrame) -> DataFrame:
     """Each series cut into the longest runs of rows on which its trend rises, falls or is flat."""
-    along = "OVER (PARTITION BY region ORDER BY report_date)"
-    signs = derive(with_trend_lines(facts), **{f"{m}_sign": f"int(signum({m}_line.rise))" for m in METRICS})
-    turns = derive(signs, **{f"{m}_turns": f"NOT lag({m}_sign) {along} <=> {m}_sign" for m in METRICS})
-    starts = derive(turns, **{f"{m}_start": f"max(if({m}_turns, report_date, NULL)) {along}" for m in METRICS})
-    return aggregate(
-        by_metric(starts, FACT_KEY, actual="{m}", sign="{m}_sign", start_date="{m}_start"),
-        ["region", "metric", "start_date"],
-        end_date="max(report_date)",
-        direction="array('falling', 'flat', 'rising')[max(sign) + 1]",
-        n_rows="count(*)",
-        peak="max(actual)",
+
+    def turning_day(metric: str) -> Column:
+        sign = F.col(f"{metric}_sign")
+        return F.when(~sign.eqNullSafe(F.lag(sign).over(by_day())), F.col("report_date"))
+
+    rows = (
+        with_trend_lines(facts)
+        .withColumns({f"{metric}_sign": F.signum(Line(f"{metric}_line").rise) for metric in METRICS})
+        .withColumns({f"{metric}_turn": turning_day(metric) for metric in METRICS})
+        .withColumns({f"{metric}_start": F.max(f"{metric}_turn").over(by_day()) for metric in METRICS})
+    )
+    direction = first_match({"rising": F.max("sign") > 0, "falling": F.max("sign") < 0}).otherwise("flat")
+    return (
+        by_metric(rows, FACT_KEY, actual="{metric}", sign="{metric}_sign", start_date="{metric}_start")
+        .groupBy("region", "metric", "start_date")
+        .agg(
+            F.max("report_date").alias("end_date"),
+            direction.alias("direction"),
+            F.count("*").alias("n_rows"),
+            F.max("actual").alias("peak"),
+        )
     )
 
 
@@ -169,16 +190,15 @@ def steepest_rises(facts: DataFrame, places: int = 10) -> DataFrame:
 
     Spark keeps only each task's best ``places`` rows of a day before it shuffles them.
     """
-    rising = by_metric(with_trend_lines(facts), FACT_KEY, actual="{m}", line="{m}_line").where("line.rise > 0")
-    steepest_first = ", ".join(f"{key} DESC" for key in fit.slope_order("line"))
-    return rising.selectExpr(
-        "report_date",
-        "metric",
-        f"row_number() OVER (PARTITION BY report_date, metric ORDER BY {steepest_first}, region) AS place",
-        "region",
-        f"{fit.slope('line')} AS slope",
-        "actual",
-    ).where(f"place <= {places}")
+    line = Line("line")
+    steepest_first = Window.partitionBy("report_date", "metric").orderBy(*map(F.desc, line.slope_order()), "region")
+    return (
+        by_metric(with_trend_lines(facts), FACT_KEY, actual="{metric}", line="{metric}_line")
+        .where(line.rise > 0)
+        .withColumns({"place": F.row_number().over(steepest_first), "slope": line.slope()})
+        .where(F.col("place") <= places)
+        .select("report_date", "metric", "place", "region", "slope", "actual")
+    )
 
 
 def fastest_rising_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,32 +207,17 @@ def fastest_rising_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def least_deviation_lines(facts: DataFrame) -> DataFrame:
-    """Per region and metric, the line with the least absolute error over its newest rows.
-
-    One of the best lines passes through a point, and the best slope through a given point is the
-    weighted median of the slopes to the others. Trying each of the at most 15 points is exact.
-    """
-    newest = aggregate(
-        newest_rows(facts),
-        ["region"],
-        last_date="max(report_date)",
-        days=f"sort_array(collect_list(struct(report_date, {', '.join(METRICS)})))",
-    )
-    points = """transform(filter(days, day -> day.{m} IS NOT NULL),
-                          day -> struct(double(datediff(day.report_date, last_date)) AS x, double(day.{m}) AS y))"""
-    series = by_metric(newest, ["region", "last_date"], points=points).where("size(points) >= 2")
-
-    ways = """sort_array(transform(filter(points, p -> p.x != pivot.x),
-                 p -> struct((p.y - pivot.y) / (p.x - pivot.x) AS slope, abs(p.x - pivot.x) AS weight)))"""
-    half_weight = "aggregate(points, 0D, (total, p) -> total + abs(p.x - pivot.x)) / 2"
-    line = """struct(
-        aggregate(points, 0D, (total, p) -> total + abs(p.y - pivot.y - median.slope * (p.x - pivot.x))) AS abs_error,
-        pivot.y - median.slope * pivot.x AS level, median.slope AS slope)"""
-    best_through_pivot = f"""aggregate({ways}, struct({half_weight} AS to_pass, 0D AS slope),
-        (so_far, way) -> if(so_far.to_pass > 0, struct(so_far.to_pass - way.weight AS to_pass, way.slope AS slope), so_far),
-        median -> {line})"""
-    return derive(series, best=f"array_min(transform(points, pivot -> {best_through_pivot}))").selectExpr(
-        "region", "metric", "last_date", "size(points) AS n_points", "best.level", "best.slope", "best.abs_error"
+    """Per region and metric, the line with the least absolute error over its 15 newest rows."""
+    newest = newest_rows(facts).withColumn("last_date", F.max("report_date").over(Window.partitionBy("region")))
+    point = F.struct(F.datediff("report_date", "last_date").alias("x"), F.col("actual").alias("y"))
+    return (
+        by_metric(newest, [*FACT_KEY, "last_date"], actual="{metric}")
+        .where(F.isnotnull("actual"))
+        .groupBy("region", "metric", "last_date")
+        .agg(F.count("*").cast("int").alias("n_points"), F.sort_array(F.collect_list(point)).alias("points"))
+        .where(F.col("n_points") >= 2)
+        .withColumn("best", least_deviation_line(F.col("points.x"), F.col("points.y")))
+        .select("region", "metric", "last_date", "n_points", "best.*")
     )
 
 

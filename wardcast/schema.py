@@ -15,6 +15,8 @@ COUNT_FIELDS = {
 REPORT_FIELDS = (DATE_FIELD, CODE_FIELD, NAME_FIELD, *COUNT_FIELDS)
 
 FACT_KEY = ("region", "report_date")
+# What a report says about its region and day. A report with other figures is a correction.
+FIGURES = ("region_name", *METRICS)
 REPORT_COLUMNS = ("report_date", "epoch_seconds", "region", "region_name", *METRICS)
 FITTED_COLUMNS = (*REPORT_COLUMNS, *PREDICTIONS)
 
@@ -23,8 +25,12 @@ FITTED_COLUMNS = (*REPORT_COLUMNS, *PREDICTIONS)
 POSITION = ("origin_id", "part_no", "line_no")
 PROVENANCE = ("origin", *POSITION)
 
+# The attributes of a map feature, beside its code.
+LABELS = ("iso_3166_2", "label_en", "label_it")
+
 COUNTS_DDL = ", ".join(f"{name} bigint" for name in METRICS)
 PREDICTIONS_DDL = ", ".join(f"{name} bigint" for name in PREDICTIONS)
+LABELS_DDL = ", ".join(f"{name} string" for name in LABELS)
 PROVENANCE_DDL = "origin string, origin_id bigint, part_no int, line_no int"
 REPORT_DDL = f"report_date date, epoch_seconds bigint, region string, region_name string, {COUNTS_DDL}"
 
@@ -44,10 +50,7 @@ INPUT_SCHEMAS = {
     ),
     "weekly_polls": "poll_id bigint, feed string, polled_at timestamp, body string",
     "shipper_events": "event_seq bigint, received_at timestamp, payload string",
-    "region_features": (
-        "feature_id bigint, istat_id string, iso_3166_2 string, label_en string, label_it string, "
-        "geometry_json string"
-    ),
+    "region_features": f"feature_id bigint, istat_id string, {LABELS_DDL}, geometry_json string",
     "dashboard_views": (
         "view_id bigint, opened_at timestamp, "
         "map_buffer struct<min_lon: double, min_lat: double, max_lon: double, max_lat: double>, "

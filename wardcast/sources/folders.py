@@ -25,6 +25,10 @@ class Folder:
     def make(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or holds only entries that Spark's readers ignore."""
+        return not self.count("[!_.]*")
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
         return len(self._matches(pattern))
@@ -70,6 +74,7 @@ class Draft(Folder):
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def discard_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

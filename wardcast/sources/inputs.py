@@ -1,19 +1,34 @@
 """Input tables, read under their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wardcast.schema import INPUT_SCHEMAS, SchemaMismatch
+from wardcast.sources import raw_files
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the named table."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def read_rows(spark: SparkSession, path: str, name: str, raw: bool = False) -> DataFrame:
+    """The file or folder at ``path``, read as the named kind of input.
 
+    It holds Parquet rows or, if ``raw``, the plain files that ``raw_files`` describes.
+    """
+    return _load(spark.read, path, name, raw)
 
-def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, read as the named kind of input."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+def watch_folder(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None, raw: bool = False
+) -> DataFrame:
+    """Like ``read_rows``, but a stream of the files that land under ``path``, oldest first."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _load(reader, path, name, raw)
+
+
+def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table, as one file or a folder of files."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,12 +36,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_rows(spark, input_path(data_dir, name), name)
 
 
-def watch_folder(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land under ``path``, oldest first."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table of a data folder as a stream."""
+    # A file stream takes a folder or a pattern, and the table may be one file; braces make a pattern.
+    return watch_folder(spark, input_path(data_dir, f"{{{name}}}"), name)
 
 
 def check_input_schema(spark: SparkSession, path: str, name: str) -> None:
@@ -40,3 +53,10 @@ def check_input_schema(spark: SparkSession, path: str, name: str) -> None:
     ]
     if problems:
         raise SchemaMismatch(f"{path} is not a {name} table: {'; '.join(problems)}")
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, name: str, raw: bool) -> DataFrame:
+    if not raw:
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(path)
+    files = reader.format("binaryFile").schema(raw_files.FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
+    return raw_files.READERS[name](files)

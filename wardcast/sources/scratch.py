@@ -1,29 +1,49 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.sources.folders import Draft, Folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach. It is removed when the application ends."""
-    folder = Draft(Folder(spark, _shared_root(spark)), f"wardcast-{purpose}")
-    folder.make()
-    folder.discard_on_exit()
-    return folder.path
+class Scratch:
+    """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
+    It is removed when the application ends, or sooner at the end of a ``with`` block.
+    """
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage and read them back.
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = Draft(Folder(spark, _shared_root(spark)), f"wardcast-{purpose}")
+        self._folder.make()
+        self._folder.discard_on_exit()
+        self._numbers = count()
 
-    The result is computed once, has a short plan and a known size, and outlives any executor.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._folder.discard()
+
+    def path(self, name: str) -> str:
+        return f"{self._folder.path}/{name}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write rows and read them back.
+
+        The result is computed once, has a short plan and a known size, and outlives any executor.
+        """
+        path = self.path(f"rows-{next(self._numbers)}")
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``Scratch.materialize`` for rows that may be needed until the application ends."""
+    return Scratch(rows.sparkSession, "rows").materialize(rows)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardcast.schema import SchemaMismatch
 from wardcast.sources.folders import Draft, Folder
@@ -25,7 +25,7 @@ _APPLIED = "_APPLIED"
 
 
 class _DeclaredTable:
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partition_by: str | None):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, partition_by: str | None = None):
         self.spark = spark
         self.schema = StructType.fromDDL(ddl)
         self.columns = self.schema.fieldNames()
@@ -35,7 +35,7 @@ class _DeclaredTable:
 
     def create(self) -> Self:
         """Create the table if it is absent, else open it as it is."""
-        if not (self._root / _DECLARATION).exists() and not self._root.count("[!_.]*"):
+        if not (self._root / _DECLARATION).exists() and self._root.is_empty():
             self._root.write_text(_DECLARATION, json.dumps(self._declaration(), indent=2))
         self.open()
         self._data.make()
@@ -50,6 +50,10 @@ class _DeclaredTable:
             raise SchemaMismatch(f"{self._root.path} holds {json.loads(stored)}, expected {self._declaration()}")
         return self
 
+    def is_new(self) -> bool:
+        """Whether no data file has been written yet. This runs no Spark job."""
+        return self._data.is_empty()
+
     def literal_rows(self, rows: Sequence[tuple]) -> DataFrame:
         """A few local rows, such as model weights, as a DataFrame with this table's columns."""
         records = [dict(zip(self.columns, row, strict=True)) for row in rows]
@@ -60,15 +64,18 @@ class _DeclaredTable:
         return {"columns": types, "partition_by": self.partition_by}
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(self.schema)
+        """The table's columns, in its types. ``DataFrame.to`` alone would fill a missing one with nulls."""
+        if missing := set(self.columns) - set(rows.columns):
+            raise SchemaMismatch(f"the rows for {self._root.path} lack {sorted(missing)}")
+        return rows.to(self.schema)
+
+    def _read_files(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class Table(_DeclaredTable):
     """A table that is replaced or upserted, whole or a partition at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partition_by: str | None = None):
-        super().__init__(spark, path, ddl, partition_by)
-
     def create(self) -> Self:
         """Create or open the table for writing, and finish any upsert that was interrupted."""
         super().create()
@@ -79,46 +86,45 @@ class Table(_DeclaredTable):
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._data.path).select(*self.columns)
+        return self._read_files(self._data.path).to(self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._overwrite(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the others alone."""
-        self._overwrite(rows, "dynamic")
-
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall in."""
         if not self.partition_by:
             return self.read()
-        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(touched))
+        partition = F.col(self.partition_by).cast("string")
+        (touched,) = rows.select(F.collect_set(partition)).first()
+        return self.read().where(partition.isin(touched))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], superseded: str = "false") -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], superseded: Column | None = None) -> None:
         """Insert or replace ``rows`` by key, rewriting only the partitions that they fall in.
 
-        Stored rows of those partitions that meet the SQL condition ``superseded`` go as well.
-        ``rows`` are read more than once, so pass them cached or materialized.
+        Stored rows of those partitions that meet the condition ``superseded`` go as well.
 
-        The new content is staged first: if the job dies while partitions are being swapped, the
-        next ``create`` completes the swap from the staged copy.
+        The new content is staged first, so ``rows`` may be computed from the table itself. If the
+        job dies while partitions are being swapped, the next ``create`` completes the swap.
         """
-        stored = self.partitions_of(rows)
-        if stored.isEmpty():
-            if not rows.isEmpty():
-                self.replace_partitions(rows)
+        if self.is_new():
+            self.replace(rows)
             return
-        kept = stored.where(f"NOT ({superseded})").join(rows.select(*key), list(key), "left_anti")
         staged = Draft(self._root, "_upsert")
-        self._typed(rows).unionByName(kept).write.parquet(f"{staged.path}/rows")
-        staged.write_text(_READY, "")
-        self._apply(staged)
+        self._typed(rows).write.parquet(f"{staged.path}/new")
+        new = self._read_files(f"{staged.path}/new")
+        if not new.isEmpty():
+            stored = self.partitions_of(new)
+            if superseded is not None:
+                stored = stored.where(~superseded)
+            stored.join(new, list(key), "left_anti").write.parquet(f"{staged.path}/kept")
+            staged.write_text(_READY, "")
+            self._apply(staged)
         staged.discard()
 
     def _apply(self, staged: Folder) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows"))
+        self._overwrite(self._read_files(f"{staged.path}/new", f"{staged.path}/kept"), "dynamic")
         staged.write_text(_APPLIED, "")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -135,7 +141,7 @@ class JsonLines(_DeclaredTable):
     """A folder of text files with one JSON document per line."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "document string", None)
+        super().__init__(spark, path, "document string")
 
     def read(self) -> DataFrame:
         return self.spark.read.text(self._data.path, lineSep="\n").toDF(*self.columns)
@@ -155,17 +161,13 @@ class AppendLog(_DeclaredTable):
         super().__init__(spark, path, ddl, "load")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(StructType(self.schema.fields[:]).add("load", "string")).parquet(
-            self._data.path
-        )
+        with_load = StructType([*self.schema, StructField("load", StringType())])
+        rows = self.spark.read.schema(with_load).parquet(self._data.path)
+        return rows.withColumn("load", F.substring_index("load", "_", 1).cast("int"))
 
     def last_load(self) -> DataFrame:
         """The rows of the newest load."""
-        n_loads = self._data.count("load=*")
-        if not n_loads:
-            return self.read().drop("load")
-        (name,) = self._data.names(f"load={n_loads - 1:09d}_*")
-        return self.spark.read.schema(self.schema).parquet(f"{self._data.path}/{name}")
+        return self.read().where(F.col("load") == self._n_loads() - 1)
 
     def holds(self, token: str) -> bool:
         """Whether a load was already appended under ``token``."""
@@ -177,21 +179,24 @@ class AppendLog(_DeclaredTable):
             return
         draft = Draft(self._root / "_drafts", "load")
         self._typed(rows).write.parquet(draft.path)
-        if self.spark.read.schema(self.schema).parquet(draft.path).isEmpty():
+        if self._read_files(draft.path).isEmpty():
             draft.discard()
         else:
-            draft.publish_as(self._data / f"load={self._data.count('load=*'):09d}_{token}")
+            draft.publish_as(self._data / f"load={self._n_loads():09d}_{token}")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append those ``rows`` whose key is not stored yet. Keys must be unique and not null.
 
         Stored rows are looked up only within the range of the new keys, so Parquet statistics
-        skip older loads when ids grow over time.
+        skip older loads when ids grow over time. ``rows`` are read twice for that.
         """
-        if self._data.count("load=*"):
+        if not self.is_new():
             ranges = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in key)).first()
-            stored = self.read().select(*key)
+            stored = self.read()
             for name, (low, high) in zip(key, ranges):
                 stored = stored.where(F.col(name).between(low, high))
             rows = rows.join(stored, list(key), "left_anti")
         self.append(rows, uuid.uuid4().hex)
+
+    def _n_loads(self) -> int:
+        return self._data.count("load=*")

@@ -80,12 +80,14 @@ class KafkaTopic:
 
     def as_records(self, messages: DataFrame) -> DataFrame:
         """Rename the connector's columns, interleaving the partitions' offsets into one sequence."""
-        return messages.selectExpr(
-            f"""if(partition < {self.partitions}, offset * {self.partitions} + partition,
-                   raise_error('the topic has more partitions than its address says')) AS record_offset""",
-            "key AS record_key",
-            "value AS record_value",
-            "timestamp AS produced_at",
+        partition = F.col("partition")
+        offset = F.when(partition < self.partitions, F.col("offset") * self.partitions + partition)
+        too_many = F.raise_error("the topic has more partitions than its address says")
+        return messages.select(
+            offset.otherwise(too_many).alias("record_offset"),
+            F.col("key").alias("record_key"),
+            F.col("value").alias("record_value"),
+            F.col("timestamp").alias("produced_at"),
         )
 
     def publish(self, records: DataFrame, token: str) -> None:
@@ -94,7 +96,7 @@ class KafkaTopic:
             "kafka.max.request.size": MAX_RECORD_BYTES + _REQUEST_OVERHEAD_BYTES,
             "topic": self.name,
         }
-        pairs = records.selectExpr("record_key AS key", "record_value AS value")
+        pairs = records.select("record_key", "record_value").toDF("key", "value")
         pairs.write.format("kafka").options(**options).save()
 
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function takes a streaming DataFrame and its locations and returns the running
-query. Beside it stands a function of ``(spark, data_dir)`` that replays an archived table through
-the job, with restarts, and returns what the job stored.
+query. Beside it stands a function of ``(spark, data_dir)`` that streams a data folder's table through
+the job and returns what the job stored. Its ``runs`` argument, the number of times that the job is
+started from its checkpoint on the way, never changes the result.
 """

@@ -6,24 +6,29 @@ and state that is saved beside the previous batch's instead of over it.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.sources.folders import Folder
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. ``token`` is the same on a retry, and unique across batches and checkpoints."""
+    """One micro-batch.
+
+    ``token`` is the same on a retry, and unique across batches and checkpoints. ``scratch`` holds
+    intermediate results and is removed when the batch ends.
+    """
 
     rows: DataFrame
     number: int
     token: str
+    scratch: Scratch
     state_folder: str
 
     def previous_state(self, ddl: str) -> DataFrame:
@@ -59,7 +64,8 @@ def start_batches(
     writer = folder.read_text("writer")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, number, f"{writer}-{number}", f"{folder.path}/state"))
+        with Scratch(rows.sparkSession, "batch") as scratch:
+            handle(Batch(rows, number, f"{writer}-{number}", scratch, f"{folder.path}/state"))
 
     return (
         stream.writeStream.foreachBatch(on_batch)
@@ -68,13 +74,3 @@ def start_batches(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for several uses. A lost executor's share is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

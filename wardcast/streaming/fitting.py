@@ -1,24 +1,27 @@
 """Streams that fit the rolling trend as reports arrive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.operators.arrival import fit_after_each_message
+from wardcast.operators.arrival import fit_after_each_message, fit_on_arrival
 from wardcast.operators.envelopes import poll_texts, topic_texts
-from wardcast.operators.incremental import fit_against_log, refit_changes
+from wardcast.operators.incremental import reachable_history, refit_changes
 from wardcast.operators.reports import last_reports
-from wardcast.operators.rolling import newest_rows
+from wardcast.operators.rolling import newest_rows, with_predictions
 from wardcast.operators.shaping import latest
 from wardcast.plans.dashboard import daily_sums
 from wardcast.plans.datasets import history_in
 from wardcast.plans.store import import_history
 from wardcast.schema import COUNTS_DDL, FACT_KEY, FITTED_COLUMNS, METRICS, PREDICTIONS_DDL
 from wardcast.sources import stores
-from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import scratch_folder
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import AppendLog, Table
 from wardcast.sources.topics import FolderTopic, Topic
-from wardcast.streaming.batches import Batch, cached, start_batches
+from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.intake import Reporter, log_report, start_intake
 from wardcast.streaming.publishing import start_event_publisher
 from wardcast.streaming.replay import replay
@@ -41,35 +44,26 @@ def start_trend_append(
     """
     store.create()
 
-    def append(reports: DataFrame, token: str) -> None:
-        if not store.holds(token):
-            store.append(fit_against_log(store.read(), reports), token)
+    def append(reports: DataFrame, batch: Batch) -> None:
+        if store.holds(batch.token):
+            return
+        earlier = None if store.is_new() else batch.scratch.materialize(reachable_history(store.read(), reports))
+        store.append(fit_on_arrival(reports, "origin_id", ["arrival", "line_no"], earlier), batch.token)
 
     return start_intake(records, topic_texts, append, quarantine, checkpoint, every, report)
 
 
-def _replay_topic_into(store: AppendLog, data_dir: str) -> DataFrame:
-    spark = store.spark
-    folder = scratch_folder(spark, "trend-append")
-    quarantine = stores.text_quarantine(spark, f"{folder}/quarantine")
-    replay(
-        read_input(spark, data_dir, "topic_records"),
-        "record_offset",
-        lambda records: start_trend_append(records, store, quarantine, f"{folder}/checkpoint"),
-    )
-    return store.read().where("origin = 'topic'").selectExpr("origin_id AS record_offset", "line_no", *FITTED_COLUMNS)
-
-
-def stream_trend_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trend_append(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The rows that the main job appends to an empty store."""
-    return _replay_topic_into(stores.fitted_log(spark, scratch_folder(spark, "store")), data_dir)
+    store = stores.fitted_log(spark, Scratch(spark, "trend-append").path("store"))
+    return _appended_from_topic(store, data_dir, runs)
 
 
-def resume_trend_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_trend_append(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The rows that the main job appends to a store that already holds the history."""
-    store = stores.fitted_log(spark, scratch_folder(spark, "store"))
+    store = stores.fitted_log(spark, Scratch(spark, "trend-append").path("store"))
     import_history(history_in(spark, data_dir), store)
-    return _replay_topic_into(store, data_dir)
+    return _appended_from_topic(store, data_dir, runs)
 
 
 def start_events_to_store(
@@ -90,22 +84,16 @@ def start_events_to_store(
     return [publisher, fitter]
 
 
-def events_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_to_dashboard(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The line chart after the log events have passed through the topic and the main job."""
-    folder = scratch_folder(spark, "events")
-    topic, store = FolderTopic(spark, f"{folder}/topic"), stores.fitted_log(spark, f"{folder}/store")
-    replay(
-        read_input(spark, data_dir, "shipper_events"),
-        "event_seq",
-        lambda events: start_events_to_store(events, topic, store, folder)[-1],
-    )
-    return daily_sums(store.read())
+    scratch = Scratch(spark, "events")
+    topic, store = FolderTopic(spark, scratch.path("topic")), stores.fitted_log(spark, scratch.path("store"))
 
+    def start(events: DataFrame) -> StreamingQuery:
+        return start_events_to_store(events, topic, store, scratch.path("work"))[-1]
 
-def upsert_and_refit(store: Table, reports: DataFrame) -> None:
-    """Take reports into a fitted table, refitting the rows after each late or corrected one."""
-    with cached(last_reports(reports)) as updates, cached(refit_changes(store.read(), updates)) as changes:
-        store.upsert(changes, FACT_KEY)
+    replay(spark, data_dir, "shipper_events", "event_seq", runs, start)
+    return daily_sums(store.read())
 
 
 def start_event_time_fit(
@@ -117,10 +105,15 @@ def start_event_time_fit(
     report: Reporter = log_report,
 ) -> StreamingQuery:
     """Keep a fitted table equal to a full rebuild of the topic, in whatever order records come."""
-    store.create()
-    return start_intake(
-        records, topic_texts, lambda reports, _: upsert_and_refit(store, reports), quarantine, checkpoint, every, report
-    )
+    upsert = partial(_upsert_and_refit, store.create())
+    return start_intake(records, topic_texts, upsert, quarantine, checkpoint, every, report)
+
+
+def stream_event_time_fit(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+    """The fitted table once the whole topic, with its late and corrected reports, is in."""
+    store = stores.fitted_table(spark, Scratch(spark, "event-time").path("store"))
+    replay(spark, data_dir, "topic_records", "record_offset", runs, _writing_to(store, start_event_time_fit))
+    return store.read().select(*FITTED_COLUMNS)
 
 
 def start_weekly_run(
@@ -132,28 +125,15 @@ def start_weekly_run(
     report: Reporter = log_report,
 ) -> StreamingQuery:
     """Bring a fitted table up to date with the weekly answers that came since the last run."""
-    store.create()
-    return start_intake(
-        polls, poll_texts, lambda reports, _: upsert_and_refit(store, reports), quarantine, checkpoint, every, report
-    )
-
-
-def _replay_into_fitted_table(archive: DataFrame, order: str, start) -> DataFrame:
-    spark = archive.sparkSession
-    folder = scratch_folder(spark, "event-time")
-    store, quarantine = stores.fitted_table(spark, f"{folder}/store"), stores.text_quarantine(spark, f"{folder}/quarantine")
-    replay(archive, order, lambda stream: start(stream, store, quarantine, f"{folder}/checkpoint"))
-    return store.read().select(*FITTED_COLUMNS)
-
-
-def stream_event_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted table once the whole topic, with its late and corrected reports, is in."""
-    return _replay_into_fitted_table(read_input(spark, data_dir, "topic_records"), "record_offset", start_event_time_fit)
+    upsert = partial(_upsert_and_refit, store.create())
+    return start_intake(polls, poll_texts, upsert, quarantine, checkpoint, every, report)
 
 
-def weekly_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_incremental_run(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """The fitted table after the weekly answers have been taken over several runs."""
-    return _replay_into_fitted_table(read_input(spark, data_dir, "weekly_polls"), "poll_id", start_weekly_run)
+    store = stores.fitted_table(spark, Scratch(spark, "weekly").path("store"))
+    replay(spark, data_dir, "weekly_polls", "poll_id", runs, _writing_to(store, start_weekly_run))
+    return store.read().select(*FITTED_COLUMNS)
 
 
 def current_trend_log(spark: SparkSession, path: str) -> AppendLog:
@@ -170,17 +150,38 @@ def start_stateful_fit(rows: DataFrame, trends: AppendLog, checkpoint: str, ever
 
     def handle(batch: Batch) -> None:
         remembered = batch.previous_state(_NEWEST_DAYS_DDL)
-        with cached(batch.rows.select("message_seq", *FACT_KEY, "row_id", *METRICS)) as arrived:
-            trends.append(fit_after_each_message(arrived, "message_seq", ["row_id"], remembered), batch.token)
-            known = latest(remembered.unionByName(arrived.drop("message_seq")), FACT_KEY, ["row_id"])
-            batch.save_state(newest_rows(known), _NEWEST_DAYS_DDL)
+        trends.append(fit_after_each_message(batch.rows, "message_seq", ["row_id"], remembered), batch.token)
+        known = latest(remembered.unionByName(batch.rows.drop("message_seq")), FACT_KEY, ["row_id"])
+        batch.save_state(newest_rows(known), _NEWEST_DAYS_DDL)
 
-    return start_batches(rows, handle, checkpoint, every)
+    return start_batches(rows.select("message_seq", *FACT_KEY, "row_id", *METRICS), handle, checkpoint, every)
 
 
-def stream_stateful_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stateful_fit(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Each region's trend after every message of the history, without a lookup in any store."""
-    folder = scratch_folder(spark, "stateful-fit")
-    trends = current_trend_log(spark, f"{folder}/trends")
-    replay(history_in(spark, data_dir), "message_seq", lambda rows: start_stateful_fit(rows, trends, f"{folder}/checkpoint"))
+    scratch = Scratch(spark, "stateful-fit")
+    trends = current_trend_log(spark, scratch.path("trends"))
+    start = partial(start_stateful_fit, trends=trends, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, "stats_history", "message_seq", runs, start)
     return trends.read().drop("load")
+
+
+def _appended_from_topic(store: AppendLog, data_dir: str, runs: int) -> DataFrame:
+    replay(store.spark, data_dir, "topic_records", "record_offset", runs, _writing_to(store, start_trend_append))
+    appended = store.read().where(F.col("origin") == "topic")
+    return appended.select(F.col("origin_id").alias("record_offset"), "line_no", *FITTED_COLUMNS)
+
+
+def _upsert_and_refit(store: Table, reports: DataFrame, batch: Batch) -> None:
+    if store.is_new():
+        store.replace(with_predictions(last_reports(reports)))
+    else:
+        updates = batch.scratch.materialize(last_reports(reports))
+        store.upsert(refit_changes(store.read(), updates), FACT_KEY)
+
+
+def _writing_to(store: AppendLog | Table, start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
+    """A job's ``start`` function with its store filled in, and a new quarantine and checkpoint."""
+    scratch = Scratch(store.spark, "intake")
+    quarantine = stores.text_quarantine(store.spark, scratch.path("quarantine"))
+    return partial(start, store=store, quarantine=quarantine, checkpoint=scratch.path("checkpoint"))

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.operators.reports import LINE_COUNTERS, read_lines, rejected_lines, valid_lines
-from wardcast.operators.shaping import aggregate, spread
+from wardcast.operators.reports import line_counters, read_lines, rejected_lines, valid_lines
+from wardcast.operators.shaping import spread
 from wardcast.sources.tables import AppendLog
-from wardcast.streaming.batches import Batch, cached, start_batches
+from wardcast.streaming.batches import Batch, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -36,22 +36,22 @@ def log_report(report: BatchReport) -> None:
 def start_intake(
     stream: DataFrame,
     texts_of: Callable[[DataFrame], DataFrame],
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[DataFrame, Batch], None],
     quarantine: AppendLog,
     checkpoint: str,
     every: str | None,
     report: Reporter,
 ) -> StreamingQuery:
-    """Parse each batch once and call ``store`` with its valid lines and token, if it has any."""
+    """Parse each batch once and call ``store`` with its valid lines, if it has any."""
     quarantine.create()
 
     def handle(batch: Batch) -> None:
-        with cached(read_lines(texts_of(spread(batch.rows)))) as lines:
-            counts = BatchReport(batch.number, **aggregate(lines, [], **LINE_COUNTERS).first().asDict())
-            if counts.n_rejected_records or counts.n_invalid_lines:
-                quarantine.append(rejected_lines(lines), batch.token)
-            if counts.n_valid_lines:
-                store(valid_lines(lines), batch.token)
+        lines = batch.scratch.materialize(read_lines(texts_of(spread(batch.rows))))
+        counts = BatchReport(batch.number, **lines.agg(*line_counters()).first().asDict())
+        if counts.n_rejected_records or counts.n_invalid_lines:
+            quarantine.append(rejected_lines(lines), batch.token)
+        if counts.n_valid_lines:
+            store(valid_lines(lines), batch)
         report(counts)
 
     return start_batches(stream, handle, checkpoint, every)

@@ -1,21 +1,21 @@
 """Streams that type newly landed files and lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.operators.envelopes import file_texts
-from wardcast.operators.features import LABELS
 from wardcast.operators.reports import with_typed_fields
-from wardcast.operators.shaping import derive
 from wardcast.operators.skew import salted_join
 from wardcast.plans.datasets import features_in
-from wardcast.plans.files import FETCHED, dated_files
-from wardcast.schema import REPORT_DDL
+from wardcast.plans.files import dated_files, was_fetched
+from wardcast.schema import LABELS, LABELS_DDL, REPORT_DDL
 from wardcast.sources import stores
-from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import materialize, scratch_folder
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import AppendLog
-from wardcast.streaming.batches import Batch, cached, start_batches
+from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.intake import Reporter, log_report, start_intake
 from wardcast.streaming.replay import replay
 
@@ -34,34 +34,28 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Append the valid lines of each fetched daily file. Stray names and failed fetches are skipped."""
     store.create()
-    return start_intake(
-        dated_files(files).where(FETCHED),
-        lambda fetched: file_texts(fetched, keep=["fetch_id", "feed", "file_date"]),
-        store.append,
-        quarantine,
-        checkpoint,
-        every,
-        report,
-    )
-
-
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+
+    def append(reports: DataFrame, batch: Batch) -> None:
+        store.append(reports, batch.token)
+
+    texts_of = partial(file_texts, keep=["fetch_id", "feed", "file_date"])
+    fetched = dated_files(files).where(was_fetched())
+    return start_intake(fetched, texts_of, append, quarantine, checkpoint, every, report)
+
+
+def stream_file_ingest(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The typed rows of every daily file, each file taken exactly once."""
-    folder = scratch_folder(spark, "file-ingest")
-    store, quarantine = file_row_log(spark, f"{folder}/store"), stores.text_quarantine(spark, f"{folder}/quarantine")
-    replay(
-        read_input(spark, data_dir, "daily_files"),
-        "fetch_id",
-        lambda files: start_file_ingest(files, store, quarantine, f"{folder}/checkpoint"),
-    )
+    scratch = Scratch(spark, "file-ingest")
+    store = file_row_log(spark, scratch.path("store"))
+    quarantine = stores.text_quarantine(spark, scratch.path("quarantine"))
+    start = partial(start_file_ingest, store=store, quarantine=quarantine, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, "daily_files", "fetch_id", runs, start)
     return store.read().drop("load")
 
 
 def labelled_line_log(spark: SparkSession, path: str) -> AppendLog:
-    labels = ", ".join(f"{label} string" for label in LABELS)
-    return AppendLog(
-        spark, path, f"line_id bigint, region string, report_date date, region_name string, has_feature boolean, {labels}"
-    )
+    ddl = f"line_id bigint, region string, report_date date, region_name string, has_feature boolean, {LABELS_DDL}"
+    return AppendLog(spark, path, ddl)
 
 
 def start_labelling(
@@ -69,28 +63,26 @@ def start_labelling(
 ) -> StreamingQuery:
     """Append each valid line once, with the labels of its region's feature if the map has one.
 
-    ``features`` has one row per code and is read by every batch.
+    ``features`` has one row per code and is read by every batch. The join is made batch by batch
+    because a stream-static join could not spread a hot region over tasks.
     """
     store.create()
-    labels = features.selectExpr("istat_id AS region", "true AS has_feature", *LABELS)
-    valid = with_typed_fields(lines).where("reason IS NULL").select("line_id", "region", "report_date", "region_name")
+    labels = features.select(F.col("istat_id").alias("region"), F.lit(True).alias("has_feature"), *LABELS)
+    valid = with_typed_fields(lines).where(F.isnull("reason")).select("line_id", "region", "report_date", "region_name")
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows.distinct()) as distinct:
-            labelled = salted_join(distinct, labels, "region", "line_id", "left")
-            store.append_missing(derive(labelled, has_feature="has_feature IS NOT NULL"), ["line_id"])
+        distinct = batch.scratch.materialize(batch.rows.distinct())
+        labelled = salted_join(distinct, labels, ["region"], left_id="line_id", how="left")
+        store.append_missing(labelled.fillna({"has_feature": False}), ["line_id"])
 
     return start_batches(valid, handle, checkpoint, every)
 
 
-def stream_label_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_reports(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The valid landed lines with their map attributes."""
-    folder = scratch_folder(spark, "labelling")
-    features = materialize(features_in(spark, data_dir).select("istat_id", *LABELS))
-    store = labelled_line_log(spark, f"{folder}/store")
-    replay(
-        read_input(spark, data_dir, "report_lines"),
-        "line_id",
-        lambda lines: start_labelling(lines, features, store, f"{folder}/checkpoint"),
-    )
+    scratch = Scratch(spark, "labelling")
+    features = scratch.materialize(features_in(spark, data_dir).select("istat_id", *LABELS))
+    store = labelled_line_log(spark, scratch.path("store"))
+    start = partial(start_labelling, features=features, store=store, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, "report_lines", "line_id", runs, start)
     return store.read().drop("load")

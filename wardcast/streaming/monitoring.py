@@ -3,36 +3,27 @@
 None of them sets a watermark, because a report counts however late it comes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.functions.days import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, hour_start, utc_day
+from wardcast.functions.conditions import first_match
+from wardcast.functions.days import MICROS_PER_HOUR, MICROS_PER_SECOND, hour_start, is_among, utc_day
+from wardcast.functions.integers import floor_div
 from wardcast.operators.arrival import with_context
 from wardcast.operators.envelopes import topic_texts
-from wardcast.operators.reports import LINE_COUNTERS, read_lines
-from wardcast.operators.shaping import aggregate, derive, latest
+from wardcast.operators.reports import line_counters, read_lines
+from wardcast.operators.shaping import last_of, sums_of
 from wardcast.operators.skew import self_contained_blocks
-from wardcast.plans.datasets import history_in
 from wardcast.schema import COUNTS_DDL, FACT_KEY, METRICS
-from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import scratch_folder
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import AppendLog, Table
-from wardcast.streaming.batches import Batch, cached, start_batches
+from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.replay import replay
 
 
-def _digest_log(spark: SparkSession, checkpoint: str) -> AppendLog:
-    """What a job remembers of past batches: the last row of each region and day in every batch."""
-    ddl = f"region string, report_date date, row_id bigint, n_rows bigint, {COUNTS_DDL}"
-    return AppendLog(spark, f"{checkpoint}/digests", ddl).create()
-
-
-def _digest(rows: DataFrame, n_rows: str = "count(*)") -> DataFrame:
-    last = {metric: f"max_by({metric}, row_id)" for metric in METRICS}
-    return aggregate(rows, FACT_KEY, **last, row_id="max(row_id)", n_rows=n_rows)
-
-
 def daily_total_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"report_date date, n_regions bigint, n_rows bigint, {COUNTS_DDL}")
 
@@ -43,22 +34,21 @@ def start_daily_totals(rows: DataFrame, totals: Table, checkpoint: str, every: s
     digests = _digest_log(rows.sparkSession, checkpoint)
 
     def handle(batch: Batch) -> None:
-        with cached(_digest(batch.rows)) as digest:
-            digests.append(digest.sortWithinPartitions("report_date"), batch.token)
-            (days,) = digest.selectExpr("collect_set(report_date)").first()
-        current = _digest(digests.read().where(F.col("report_date").isin(days)), n_rows="sum(n_rows)")
-        sums = {name: f"sum({name})" for name in ("n_rows", *METRICS)}
-        with cached(aggregate(current, ["report_date"], n_regions="count(*)", **sums)) as touched:
-            totals.upsert(touched, ["report_date"])
+        digests.append(_digest(batch.rows).sortWithinPartitions("report_date"), batch.token)
+        (days,) = batch.rows.select(F.collect_set("report_date")).first()
+        current = _digest(digests.read().where(is_among("report_date", days)))
+        touched = current.groupBy("report_date").agg(F.count("*").alias("n_regions"), *sums_of(["n_rows", *METRICS]))
+        totals.upsert(touched, ["report_date"])
 
-    return start_batches(rows.select(*FACT_KEY, "row_id", *METRICS), handle, checkpoint, every)
+    return start_batches(_single_rows(rows).drop("message_seq"), handle, checkpoint, every)
 
 
-def stream_dashboard_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dashboard_sums(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The line chart's actual totals, with corrections replacing earlier figures."""
-    folder = scratch_folder(spark, "daily-totals")
-    totals = daily_total_table(spark, f"{folder}/totals")
-    replay(history_in(spark, data_dir), "row_id", lambda rows: start_daily_totals(rows, totals, f"{folder}/checkpoint"))
+    scratch = Scratch(spark, "daily-totals")
+    totals = daily_total_table(spark, scratch.path("totals"))
+    start = partial(start_daily_totals, totals=totals, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, "stats_history", "row_id", runs, start)
     return totals.read()
 
 
@@ -68,52 +58,52 @@ def late_rows(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     A ``gap_fill`` is its day's first report, a ``repeat`` has the counts last stored for that day,
     and a ``correction`` has others. Rows of one message do not see each other.
     """
-    blocks = self_contained_blocks(with_context(rows, "message_seq", earlier), "arrival", ["row_id"], depth=1)
-    # Dense ranks keep the frames clear of overflow at the extreme arrival of context rows.
-    ranked = derive(blocks, turn="dense_rank() OVER (PARTITION BY region, block ORDER BY arrival)")
-    before = "ORDER BY turn RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    counts = f"struct({', '.join(METRICS)})"
-    compared = derive(
-        derive(ranked, newest_date=f"max(report_date) OVER (PARTITION BY region, block {before})"),
-        stored=f"max_by({counts}, row_id) OVER (PARTITION BY region, block, report_date {before})",
-    )
-    return compared.where("NOT is_context AND report_date < newest_date").selectExpr(
-        "row_id",
-        *FACT_KEY,
-        "newest_date",
-        "datediff(newest_date, report_date) AS days_behind",
-        f"CASE WHEN stored IS NULL THEN 'gap_fill' WHEN stored = {counts} THEN 'repeat' ELSE 'correction' END AS kind",
+    arrived_before = Window.orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    counts = F.struct(*METRICS)
+    newest_date = F.max("report_date").over(arrived_before.partitionBy("region", "block"))
+    stored = F.max_by(counts, "row_id").over(arrived_before.partitionBy("region", "block", "report_date"))
+    kind = first_match({"gap_fill": F.isnull("stored"), "repeat": F.col("stored") == counts}).otherwise("correction")
+    return (
+        self_contained_blocks(with_context(rows, "message_seq", earlier), "arrival", ["row_id"], depth=1)
+        .withColumn("newest_date", newest_date)
+        .withColumn("stored", stored)
+        .withColumn("days_behind", F.datediff("newest_date", "report_date"))
+        .where(~F.col("is_context") & (F.col("days_behind") > 0))
+        .select("row_id", *FACT_KEY, "newest_date", "days_behind", kind.alias("kind"))
     )
 
 
 def late_notice_log(spark: SparkSession, path: str) -> AppendLog:
-    return AppendLog(
-        spark, path, "row_id bigint, region string, report_date date, newest_date date, days_behind int, kind string"
-    )
+    ddl = "row_id bigint, region string, report_date date, newest_date date, days_behind int, kind string"
+    return AppendLog(spark, path, ddl)
 
 
-def start_late_notices(rows: DataFrame, notices: AppendLog, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_late_notices(
+    rows: DataFrame, notices: AppendLog, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append a notice for every late row. Messages must arrive whole and in order."""
     notices.create()
     digests = _digest_log(rows.sparkSession, checkpoint)
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as arrived:
+        earlier = None
+        if not digests.is_new():
             # Days before the batch's first can neither make a row late nor be compared with one.
-            (first_day,) = arrived.select(F.min("report_date")).first()
-            earlier = digests.read().where(F.col("report_date") >= first_day).select(*FACT_KEY, "row_id", *METRICS)
-            # In this order, a retried batch never takes its own digest for earlier rows.
-            notices.append(late_rows(arrived, earlier), batch.token)
-            digests.append(_digest(arrived).sortWithinPartitions("report_date"), batch.token)
+            (first_day,) = batch.rows.select(F.min("report_date")).first()
+            earlier = digests.read().where(F.col("report_date") >= first_day)
+        # In this order, a retried batch never takes its own digest for earlier rows.
+        notices.append(late_rows(batch.rows, earlier), batch.token)
+        digests.append(_digest(batch.rows).sortWithinPartitions("report_date"), batch.token)
 
-    return start_batches(rows.select("message_seq", *FACT_KEY, "row_id", *METRICS), handle, checkpoint, every)
+    return start_batches(_single_rows(rows), handle, checkpoint, every)
 
 
-def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_rows(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """A notice for each row after which stored trend values may be stale."""
-    folder = scratch_folder(spark, "late-rows")
-    notices = late_notice_log(spark, f"{folder}/notices")
-    replay(history_in(spark, data_dir), "message_seq", lambda rows: start_late_notices(rows, notices, f"{folder}/checkpoint"))
+    scratch = Scratch(spark, "late-rows")
+    notices = late_notice_log(spark, scratch.path("notices"))
+    start = partial(start_late_notices, notices=notices, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, "stats_history", "message_seq", runs, start)
     return notices.read().drop("load")
 
 
@@ -132,36 +122,30 @@ def start_silence_alerts(
     """
     alerts.create()
     patience = hours * MICROS_PER_HOUR
-    ddl = "region string, last_seen bigint, next_seen bigint"
+    state_ddl = "region string, last_seen bigint, next_seen bigint"
 
     def handle(batch: Batch) -> None:
-        # No silence fits inside a period of that length, so its first and last sign are enough.
-        periods = derive(batch.rows, period=floor_div("seen", patience))
-        spans = aggregate(periods, ["region", "period"], first_seen="min(seen)", last_seen="max(seen)").drop("period")
-        carried = batch.previous_state(ddl).where("next_seen IS NULL")
-        spans = spans.unionByName(carried.selectExpr("region", "last_seen AS first_seen", "last_seen"))
-        pauses = derive(spans, next_seen="lead(first_seen) OVER (PARTITION BY region ORDER BY first_seen, last_seen)")
-        pauses = batch.save_state(pauses.where(f"next_seen IS NULL OR next_seen - last_seen > {patience}"), ddl)
-
-        (now,) = pauses.select(F.max("last_seen")).first()
-        measured = pauses.withColumn("length", F.coalesce("next_seen", F.lit(now)) - F.col("last_seen"))
-        silences = measured.where(f"length > {patience}").selectExpr(
+        still_open = batch.previous_state(state_ddl).where(F.isnull("next_seen"))
+        signs = batch.rows.union(still_open.select("region", "last_seen"))
+        pauses = batch.save_state(_pauses(signs, patience), state_ddl)
+        length = F.coalesce("next_seen", pauses.select(F.max("last_seen")).scalar()) - F.col("last_seen")
+        silences = pauses.where(length > patience).select(
             "region",
-            "timestamp_micros(last_seen) AS silent_from",
-            "timestamp_micros(next_seen) AS resumed_at",
-            f"length div {MICROS_PER_SECOND} AS silent_seconds",
+            F.timestamp_micros("last_seen").alias("silent_from"),
+            F.timestamp_micros("next_seen").alias("resumed_at"),
+            floor_div(length, MICROS_PER_SECOND).alias("silent_seconds"),
         )
-        alerts.upsert(derive(silences, month=f"trunc({utc_day('silent_from')}, 'month')"), ["region", "silent_from"])
+        alerts.upsert(silences.withColumn("month", F.trunc(utc_day("silent_from"), "month")), ["region", "silent_from"])
 
-    return start_batches(rows.selectExpr("region", "unix_micros(stored_at) AS seen"), handle, checkpoint, every)
+    return start_batches(rows.select("region", F.unix_micros("stored_at").alias("seen")), handle, checkpoint, every)
 
 
-def stream_silent_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_regions(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Every time that a region was silent for more than two days."""
-    folder = scratch_folder(spark, "silences")
-    alerts = silence_table(spark, f"{folder}/alerts")
-    signs = history_in(spark, data_dir).select("region", "stored_at")
-    replay(signs, "stored_at", lambda rows: start_silence_alerts(rows, alerts, f"{folder}/checkpoint"))
+    scratch = Scratch(spark, "silences")
+    alerts = silence_table(spark, scratch.path("alerts"))
+    start = partial(start_silence_alerts, alerts=alerts, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, "stats_history", "stored_at", runs, start)
     return alerts.read().drop("month")
 
 
@@ -171,31 +155,58 @@ def counter_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ddl)
 
 
-def start_ingest_counters(records: DataFrame, counters: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_ingest_counters(
+    records: DataFrame, counters: Table, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the topic's records, bytes, lines and rejects per hour of production.
 
     The running sums are in Spark's state store; a batch upserts the hours that it changed.
     """
     counters.create()
-    lines = read_lines(topic_texts(records, keep=[f"{hour_start('produced_at')} AS hour_start", "value_bytes"]))
-    hours = aggregate(lines, ["hour_start"], n_bytes="sum(if(line_no = 0, coalesce(value_bytes, 0), 0))", **LINE_COUNTERS)
+    lines = read_lines(topic_texts(records, keep=[hour_start("produced_at").alias("hour_start"), "value_bytes"]))
+    n_bytes = F.zeroifnull(F.sum(F.when(F.col("line_no") == 0, F.col("value_bytes"))))
+    hours = lines.groupBy("hour_start").agg(n_bytes.alias("n_bytes"), *line_counters())
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as changed:
-            # Every state partition must be read to its end for its update to be committed.
-            if changed.count():
-                counters.upsert(changed, ["hour_start"])
+        counters.upsert(batch.rows, ["hour_start"])
 
     return start_batches(hours, handle, checkpoint, every, output_mode="update")
 
 
-def stream_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_counters(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The hourly counters once the whole topic is in."""
-    folder = scratch_folder(spark, "counters")
-    counters = counter_table(spark, f"{folder}/counters")
-    replay(
-        read_input(spark, data_dir, "topic_records"),
-        "record_offset",
-        lambda records: start_ingest_counters(records, counters, f"{folder}/checkpoint"),
-    )
+    scratch = Scratch(spark, "counters")
+    counters = counter_table(spark, scratch.path("counters"))
+    start = partial(start_ingest_counters, counters=counters, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, "topic_records", "record_offset", runs, start)
     return counters.read()
+
+
+def _digest_log(spark: SparkSession, checkpoint: str) -> AppendLog:
+    """What a job remembers of past batches: the last row of each region and day in every batch."""
+    ddl = f"region string, report_date date, row_id bigint, n_rows bigint, {COUNTS_DDL}"
+    return AppendLog(spark, f"{checkpoint}/digests", ddl).create()
+
+
+def _single_rows(history: DataFrame) -> DataFrame:
+    """History rows in the shape of a digest, each standing for itself alone."""
+    return history.select("message_seq", *FACT_KEY, "row_id", *METRICS, F.lit(1).alias("n_rows"))
+
+
+def _digest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FACT_KEY).agg(*last_of(["row_id", *METRICS], "row_id"), F.sum("n_rows").alias("n_rows"))
+
+
+def _pauses(signs: DataFrame, patience: int) -> DataFrame:
+    """Each region's pauses of more than ``patience`` microseconds, and the open one after its last sign.
+
+    No such pause fits inside a period of that length, so only each period's first and last sign are
+    put in order. A region that sends around the clock shrinks to one row per period.
+    """
+    next_seen, last_seen = F.col("next_seen"), F.col("last_seen")
+    return (
+        signs.groupBy("region", floor_div(F.col("seen"), patience))
+        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+        .withColumn("next_seen", F.lead("first_seen").over(Window.partitionBy("region").orderBy("first_seen")))
+        .where(next_seen.isNull() | (next_seen - last_seen > patience))
+    )

@@ -1,86 +1,65 @@
 """Streams that write to the topic."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.operators.envelopes import decode_records, event_texts, poll_texts, seal
-from wardcast.operators.shaping import aggregate, derive
 from wardcast.sources import stores
-from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import scratch_folder
+from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import AppendLog
 from wardcast.sources.topics import MAX_RECORD_BYTES, FolderTopic, Topic
-from wardcast.streaming.batches import Batch, cached, start_batches
+from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.replay import replay
 
 
-def _start_publisher(texts: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None) -> StreamingQuery:
-    topic.create()
-    quarantine.create()
-
-    def handle(batch: Batch) -> None:
-        with cached(seal(batch.rows, batch.token, MAX_RECORD_BYTES)) as sealed:
-            quarantine.append(derive(sealed.where("reason IS NOT NULL"), line_no="0"), batch.token)
-            records = derive(sealed, record_key="binary(record_key)", record_value="binary(record_value)")
-            topic.publish(records.where("reason IS NULL"), batch.token)
-
-    return start_batches(texts, handle, checkpoint, every)
-
-
 def start_event_publisher(
     events: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the message of each log event under a fresh id; set aside malformed and oversize ones."""
-    texts = event_texts(events, keep=["event_seq AS record_offset", "received_at AS produced_at"])
-    return _start_publisher(texts, topic, quarantine, checkpoint, every)
+    keep = [F.col("event_seq").alias("record_offset"), F.col("received_at").alias("produced_at")]
+    return _start_publisher(event_texts(events, keep), topic, quarantine, checkpoint, every)
+
+
+def publish_shipper_events(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+    """Each log event's topic record, or why it was set aside."""
+    return _published(spark, data_dir, "shipper_events", "event_seq", runs, start_event_publisher).drop("part_no")
 
 
 def start_poll_publisher(
     polls: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish each daily message of a weekly answer as a record of its own."""
-    return _start_publisher(poll_texts(polls, keep=["polled_at AS produced_at"]), topic, quarantine, checkpoint, every)
+    texts = poll_texts(polls, keep=[F.col("polled_at").alias("produced_at")])
+    return _start_publisher(texts, topic, quarantine, checkpoint, every)
+
+
+def publish_weekly_polls(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+    """The topic record of each message in the weekly answers, or why it was set aside."""
+    outcomes = _published(spark, data_dir, "weekly_polls", "poll_id", runs, start_poll_publisher)
+    return outcomes.withColumnRenamed("part_no", "element_no")
 
 
 def publishing_outcomes(topic: FolderTopic, quarantine: AppendLog) -> DataFrame:
     """What became of every input of a publisher, read back from the topic and the quarantine."""
-    published = decode_records(topic.read()).selectExpr(
+    published = decode_records(topic.read()).select(
         "origin_id",
         "part_no",
-        "'published' AS outcome",
-        "bigint(octet_length(message)) AS message_bytes",
+        F.lit("published").alias("outcome"),
+        F.octet_length("message").cast("long").alias("message_bytes"),
         "message",
-        "string(record_key) AS record_key",
-        "string(record_value) AS record_value",
-    )
-    set_aside = quarantine.read().selectExpr(
-        "origin_id", "part_no", "reason AS outcome", "if(reason = 'oversize', length(raw), NULL) AS message_bytes"
+        F.col("record_key").cast("string"),
+        F.col("record_value").cast("string"),
     )
+    reason = F.col("reason")
+    oversize_bytes = F.when(reason == "oversize", F.length("raw")).alias("message_bytes")
+    set_aside = quarantine.read().select("origin_id", "part_no", reason.alias("outcome"), oversize_bytes)
     return published.unionByName(set_aside, allowMissingColumns=True)
 
 
-def _replay_publisher(archive: DataFrame, order: str, start: Callable[..., StreamingQuery]) -> DataFrame:
-    spark = archive.sparkSession
-    folder = scratch_folder(spark, "publish")
-    topic, quarantine = FolderTopic(spark, f"{folder}/topic"), stores.text_quarantine(spark, f"{folder}/quarantine")
-    replay(archive, order, lambda stream: start(stream, topic, quarantine, f"{folder}/checkpoint"))
-    return publishing_outcomes(topic, quarantine).withColumnRenamed("origin_id", order)
-
-
-def publish_shipper_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each log event's topic record, or why it was set aside."""
-    events = read_input(spark, data_dir, "shipper_events")
-    return _replay_publisher(events, "event_seq", start_event_publisher).drop("part_no")
-
-
-def publish_weekly_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic record of each message in the weekly answers, or why it was set aside."""
-    polls = read_input(spark, data_dir, "weekly_polls")
-    return _replay_publisher(polls, "poll_id", start_poll_publisher).withColumnRenamed("part_no", "element_no")
-
-
 def copy_count_log(spark: SparkSession, path: str) -> AppendLog:
     return AppendLog(spark, path, "batch bigint, n_passed bigint, n_copies bigint, n_unreadable bigint")
 
@@ -96,34 +75,53 @@ def start_deduplication(
     """
     topic.create()
     counts.create()
-    digests = decode_records(records).selectExpr(*records.columns, "unhex(sha2(message, 256)) AS digest")
-    firsts = aggregate(digests.where("digest IS NOT NULL"), ["digest"], first_offset="min(record_offset)")
+    digests = decode_records(records).select(*records.columns, F.unhex(F.sha2("message", 256)).alias("digest"))
+    firsts = digests.where(F.isnotnull("digest")).groupBy("digest").agg(F.min("record_offset").alias("first_offset"))
     # A batch then holds its records, and the first offset of each message among them.
     combined = digests.unionByName(firsts.select("first_offset"), allowMissingColumns=True)
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            first_offsets = rows.where("first_offset IS NOT NULL").selectExpr("first_offset AS record_offset", "true AS passes")
-            judged = rows.where("first_offset IS NULL").join(first_offsets, "record_offset", "left")
-            topic.publish(derive(judged.where("passes"), origin_id="record_offset", part_no="0"), batch.token)
-            tally = judged.selectExpr(
-                f"{batch.number}L AS batch",
-                "count(passes) AS n_passed",
-                "count(digest) - count(passes) AS n_copies",
-                "count(*) - count(digest) AS n_unreadable",
-            )
-            counts.append(tally, batch.token)
+        rows = batch.scratch.materialize(batch.rows)
+        arrived = rows.where(F.isnull("first_offset")).drop("first_offset")
+        first_offsets = rows.select(F.col("first_offset").alias("origin_id"), F.lit(0).alias("part_no"))
+        judged = arrived.join(first_offsets, F.col("record_offset") == F.col("origin_id"), "left")
+        topic.publish(judged.where(F.isnotnull("origin_id")), batch.token)
+        n_passed, n_readable = F.count("origin_id"), F.count("digest")
+        tally = judged.select(F.lit(batch.number), n_passed, n_readable - n_passed, F.count("*") - n_readable)
+        counts.append(tally.toDF(*counts.columns), batch.token)
 
     return start_batches(combined, handle, checkpoint, every, output_mode="update")
 
 
-def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_messages(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Each distinct report text on the topic once, at the offset of its first delivery."""
-    folder = scratch_folder(spark, "dedup")
-    topic, counts = FolderTopic(spark, f"{folder}/topic"), copy_count_log(spark, f"{folder}/counts")
-    replay(
-        read_input(spark, data_dir, "topic_records"),
-        "record_offset",
-        lambda records: start_deduplication(records, topic, counts, f"{folder}/checkpoint"),
-    )
+    scratch = Scratch(spark, "dedup")
+    topic, counts = FolderTopic(spark, scratch.path("topic")), copy_count_log(spark, scratch.path("counts"))
+    start = partial(start_deduplication, topic=topic, counts=counts, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, "topic_records", "record_offset", runs, start)
     return decode_records(topic.read()).select("record_offset", "message")
+
+
+def _start_publisher(
+    texts: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    topic.create()
+    quarantine.create()
+
+    def handle(batch: Batch) -> None:
+        sealed = batch.scratch.materialize(seal(batch.rows, batch.token, MAX_RECORD_BYTES))
+        quarantine.append(sealed.where(F.isnotnull("reason")).withColumn("line_no", F.lit(0)), batch.token)
+        topic.publish(sealed.where(F.isnull("reason")), batch.token)
+
+    return start_batches(texts, handle, checkpoint, every)
+
+
+def _published(
+    spark: SparkSession, data_dir: str, table: str, order: str, runs: int, start: Callable[..., StreamingQuery]
+) -> DataFrame:
+    scratch = Scratch(spark, "publish")
+    topic = FolderTopic(spark, scratch.path("topic"))
+    quarantine = stores.text_quarantine(spark, scratch.path("quarantine"))
+    publisher = partial(start, topic=topic, quarantine=quarantine, checkpoint=scratch.path("checkpoint"))
+    replay(spark, data_dir, table, order, runs, publisher)
+    return publishing_outcomes(topic, quarantine).withColumnRenamed("origin_id", order)

@@ -1,33 +1,36 @@
-"""Feeding an archived table to a streaming job."""
+"""Feeding a table of a data folder to a streaming job."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.sources.scratch import scratch_folder
+from wardcast.sources.inputs import read_input, stream_input, watch_folder
+from wardcast.sources.scratch import Scratch
 
-# The number of runs over which a replay is spread. It never changes a job's result.
-REPLAY_RUNS = "spark.wardcast.replayRuns"
 
+def replay(
+    spark: SparkSession, data_dir: str, table: str, order: str, runs: int, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Run the job that ``start`` starts over the whole table.
 
-def replay(archive: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Land the rows in consecutive ranges of ``order``, running the job to its end after each.
-
-    Every run is a restart from the job's checkpoint. Rows with equal ``order`` land together,
-    whichever files of the archive they are in.
+    A single run streams the table where it lies. For more runs the rows are landed in that many
+    consecutive ranges of ``order``, and the job resumes from its checkpoint after each. That keeps
+    batches small for an archive whose files are not in arrival order. Rows with equal ``order`` land
+    together.
     """
-    spark = archive.sparkSession
-    landing = scratch_folder(spark, "landing")
-    for part in _ranges(archive, order, int(spark.conf.get(REPLAY_RUNS, "2"))):
-        part.write.mode("append").parquet(landing)
-        start(spark.readStream.schema(archive.schema).parquet(landing)).awaitTermination()
+    if runs == 1:
+        start(stream_input(spark, data_dir, table)).awaitTermination()
+        return
+    with Scratch(spark, "replay") as scratch:
+        landing = scratch.path("landing")
+        for part in _ranges(read_input(spark, data_dir, table), order, runs):
+            part.write.mode("append").parquet(landing)
+            start(watch_folder(spark, landing, table)).awaitTermination()
 
 
 def _ranges(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    if count < 2:
-        return [rows]
     (cuts,) = rows.select(F.percentile_approx(order, [step / count for step in range(1, count)], 10 * count)).first()
     parts = []
     for cut in sorted(set(cuts or ())):
