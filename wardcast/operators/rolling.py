@@ -68,7 +68,9 @@ def with_predictions(facts: DataFrame, lookback: int = LOOKBACK, horizon: int =
 
 def count_on_day(metric: str, days_later: int) -> Column:
     """The region's count exactly that many days after the row, or before it if negative."""
-    return F.max(metric).over(by_day().rangeBetween(days_later, days_later))
+    # Only SQL can put a range frame on a date column, and so share the sort of the other windows.
+    frame = f"RANGE BETWEEN {days_later} FOLLOWING AND {days_later} FOLLOWING"
+    return F.expr(f"max({metric}) OVER (PARTITION BY region ORDER BY report_date {frame})")
 
 
 def newest_rows(facts: DataFrame, count: int = LOOKBACK + 1) -> DataFrame:

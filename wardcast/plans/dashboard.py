@@ -43,9 +43,10 @@ def sums_per_view(views: DataFrame, fitted: DataFrame) -> DataFrame:
     # One row per calendar day, so small enough to broadcast.
     totals = materialize(daily_sums(fitted))
     span = totals.select(F.struct(F.min("report_date").alias("first"), F.max("report_date").alias("last"))).scalar()
-    first, last = F.greatest("date_from", span["first"]), F.least("date_to", span["last"])
+    first, last = F.greatest("date_from", "span.first"), F.least("date_to", "span.last")
     of_all_regions = (
         views.where(shows_all_regions())
+        .withColumn("span", span)
         .select("view_id", F.when(first <= last, calendar(first, last)).alias("days"))
         .select("view_id", F.explode("days").alias("report_date"))
         .join(F.broadcast(totals), "report_date")
