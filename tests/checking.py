@@ -2,13 +2,15 @@
 
 import importlib
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from wardcast.schema import INPUT_SCHEMAS
+from wardcast.schema import INPUT_SCHEMAS, METRICS
 
 
 def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
@@ -31,6 +33,19 @@ def sql_for(job) -> str | None:
     return getattr(module, job.__name__.upper(), None)
 
 
+def current_counts(data_dir) -> dict[str, dict]:
+    """The counts stored last, by region, day and metric."""
+    counts = defaultdict(dict)
+    for row in pq.read_table(f"{data_dir}/stats_history.parquet").sort_by("row_id").to_pylist():
+        counts[row["region"]][row["report_date"]] = {metric: row[metric] for metric in METRICS}
+    return counts
+
+
+def data_files(folder: Path) -> set[tuple[Path, int]]:
+    """The Parquet files under a folder, each with the time of its last change."""
+    return {(file, file.stat().st_mtime_ns) for file in folder.rglob("*.parquet")}
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -34,7 +34,8 @@ def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: member
         for module in (*_STREAMING, *_LOADING, *_ANALYSIS, *_DASHBOARD)
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_dataset_job(member)
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_") and _is_dataset_job(member)
     }
 
 

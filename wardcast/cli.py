@@ -6,6 +6,7 @@ a default are required.
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -14,17 +15,18 @@ from pyspark.sql import SparkSession
 
 from wardcast.catalog import dataset_jobs
 from wardcast.operators.reports import current_facts
-from wardcast.plans import dashboard, files, forecasts, ingest, maps, models
+from wardcast.plans import dashboard, files, forecasts, ingest, maps, models, tiling
 from wardcast.plans import store as store_jobs
 from wardcast.session import build_session
-from wardcast.sources import stores
+from wardcast.sources import search_index, stores
 from wardcast.sources.inputs import read_rows, watch_folder
 from wardcast.sources.tables import JsonLines
 from wardcast.sources.topics import open_topic
-from wardcast.streaming import fitting, landing, monitoring, publishing
+from wardcast.streaming import fitting, indexing, landing, monitoring, publishing
 
 _OPTIONS = {
     "source": {"help": "Parquet file or folder of input rows; streams watch it for new files"},
+    "raw": {"action": "store_true", "help": "the source holds plain CSV, JSON lines or GeoJSON files instead"},
     "topic": {"help": "kafka://HOST:PORT/NAME[?partitions=N], or a folder"},
     "store": {"help": "folder of the fact table"},
     "target": {"help": "where the result goes"},
@@ -32,13 +34,16 @@ _OPTIONS = {
     "checkpoint": {"help": "folder in which the stream records its progress; one per job"},
     "features": {"help": "folder of the feature table"},
     "skipped": {"help": "folder of the table of days without a usable file"},
+    "centres": {"help": "folder of the table of cluster centres"},
     "every": {"help": "keep running with this trigger interval, such as '1 minute'; else take what is new and stop"},
     "batch_limit": {"type": int, "help": "most files, or Kafka records, per batch"},
     "as_of": {"type": date.fromisoformat, "help": "the run day, as YYYY-MM-DD"},
     "cutoff": {"type": date.fromisoformat, "help": "train on the days before this one and score the rest"},
     "where": {"help": "SQL condition on the stored rows"},
     "append_only": {"action": "store_true", "help": "the store is the append-only kind"},
-    "name": {"choices": sorted(dataset_jobs()), "metavar": "NAME", "help": "a job that the list command shows"},
+    "connector": {"help": "Spark data source that writes to the search index"},
+    "options": {"type": json.loads, "help": "the connector's options, as a JSON object"},
+    "name": {"choices": sorted(dataset_jobs()), "metavar": "NAME", "help": "a name that the jobs command shows"},
     "data_dir": {"help": "folder with one NAME.parquet per input table"},
 }
 _COMMANDS: dict[str, Callable[..., None]] = {}
@@ -66,16 +71,17 @@ def upsert_trend(spark, *, topic, store, quarantine, checkpoint, every=None, bat
 
 
 @_command
-def weekly_run(spark, *, source, store, quarantine, checkpoint):
+def weekly_run(spark, *, source, store, quarantine, checkpoint, raw=False):
     """Take the weekly answers that came since the last run into the fitted table, then stop."""
+    polls = watch_folder(spark, source, "weekly_polls", raw=raw)
     tables = stores.fitted_table(spark, store), stores.text_quarantine(spark, quarantine)
-    fitting.start_weekly_run(watch_folder(spark, source, "weekly_polls"), *tables, checkpoint).awaitTermination()
+    fitting.start_weekly_run(polls, *tables, checkpoint).awaitTermination()
 
 
 @_command
-def events_to_store(spark, *, source, topic, store, checkpoint, every=None):
+def events_to_store(spark, *, source, topic, store, checkpoint, every=None, raw=False):
     """Publish log events, run the main job on the topic, and show the resulting daily totals."""
-    events, facts = watch_folder(spark, source, "shipper_events"), stores.fitted_log(spark, store)
+    events, facts = watch_folder(spark, source, "shipper_events", raw=raw), stores.fitted_log(spark, store)
     stages = fitting.start_events_to_store(events, open_topic(spark, topic), facts, checkpoint, every)
     if every:
         spark.streams.awaitAnyTermination()
@@ -85,18 +91,19 @@ def events_to_store(spark, *, source, topic, store, checkpoint, every=None):
 
 
 @_command
-def publish_events(spark, *, source, topic, quarantine, checkpoint, every=None, batch_limit=None):
+def publish_events(spark, *, source, topic, quarantine, checkpoint, every=None, batch_limit=None, raw=False):
     """Publish the message of each log event to the topic."""
-    events = watch_folder(spark, source, "shipper_events", batch_limit)
+    events = watch_folder(spark, source, "shipper_events", batch_limit, raw)
     sinks = open_topic(spark, topic), stores.text_quarantine(spark, quarantine)
     publishing.start_event_publisher(events, *sinks, checkpoint, every).awaitTermination()
 
 
 @_command
-def publish_polls(spark, *, source, topic, quarantine, checkpoint):
+def publish_polls(spark, *, source, topic, quarantine, checkpoint, raw=False):
     """Publish each message of the weekly answers that came since the last run, then stop."""
+    polls = watch_folder(spark, source, "weekly_polls", raw=raw)
     sinks = open_topic(spark, topic), stores.text_quarantine(spark, quarantine)
-    publishing.start_poll_publisher(watch_folder(spark, source, "weekly_polls"), *sinks, checkpoint).awaitTermination()
+    publishing.start_poll_publisher(polls, *sinks, checkpoint).awaitTermination()
 
 
 @_command
@@ -107,9 +114,9 @@ def deduplicate(spark, *, topic, target, checkpoint, every=None):
 
 
 @_command
-def ingest_files(spark, *, source, target, quarantine, checkpoint, every=None, batch_limit=None):
+def ingest_files(spark, *, source, target, quarantine, checkpoint, every=None, batch_limit=None, raw=False):
     """Turn each daily file that lands into typed rows."""
-    fetches = watch_folder(spark, source, "daily_files", batch_limit)
+    fetches = watch_folder(spark, source, "daily_files", batch_limit, raw)
     tables = landing.file_row_log(spark, target), stores.text_quarantine(spark, quarantine)
     landing.start_file_ingest(fetches, *tables, checkpoint, every).awaitTermination()
 
@@ -117,8 +124,15 @@ def ingest_files(spark, *, source, target, quarantine, checkpoint, every=None, b
 @_command
 def label_lines(spark, *, source, features, target, checkpoint, every=None):
     """Attach map attributes to report lines as they land."""
-    lines, drawn = watch_folder(spark, source, "report_lines"), maps.stored_features(maps.feature_table(spark, features))
-    landing.start_labelling(lines, drawn, landing.labelled_line_log(spark, target), checkpoint, every).awaitTermination()
+    lines, labelled = watch_folder(spark, source, "report_lines"), landing.labelled_line_log(spark, target)
+    landing.start_labelling(lines, _drawn(spark, features), labelled, checkpoint, every).awaitTermination()
+
+
+@_command
+def index_store(spark, *, store, options, quarantine, checkpoint, connector=search_index.CONNECTOR, every=None):
+    """Follow the main job's store and send its new rows to the search index."""
+    sinks = search_index.SearchIndex(options, connector), stores.index_quarantine(spark, quarantine)
+    indexing.start_indexing(stores.fitted_log(spark, store), *sinks, checkpoint, every).awaitTermination()
 
 
 @_command
@@ -169,16 +183,17 @@ def import_history(spark, *, source, store):
 
 
 @_command
-def backfill(spark, *, source, as_of, store, quarantine, skipped):
+def backfill(spark, *, source, as_of, store, quarantine, skipped, raw=False):
     """Catch up from daily files: load and fit the days that a run on the given day covers."""
+    fetches = read_rows(spark, source, "daily_files", raw)
     tables = stores.fitted_table(spark, store), stores.text_quarantine(spark, quarantine)
-    files.backfill(read_rows(spark, source, "daily_files"), as_of, *tables, files.skipped_days_table(spark, skipped))
+    files.backfill(fetches, as_of, *tables, files.skipped_days_table(spark, skipped))
 
 
 @_command
-def weekly_answers(spark, *, source, target):
+def weekly_answers(spark, *, source, target, raw=False):
     """Bundle daily files into one JSON document per feed and Saturday."""
-    files.write_weekly_answers(read_rows(spark, source, "daily_files"), JsonLines(spark, target))
+    files.write_weekly_answers(read_rows(spark, source, "daily_files", raw), JsonLines(spark, target))
 
 
 @_command
@@ -225,24 +240,45 @@ def outlook(spark, *, source, target):
 def train_pooled(spark, *, source, cutoff, target):
     """Train the week-ahead models; write them and their held-out errors under the target."""
     facts = current_facts(read_rows(spark, source, "stats_history"))
-    trained, errors = models.pooled_model_table(spark, f"{target}/models"), models.pooled_error_table(spark, f"{target}/errors")
+    trained = models.pooled_model_table(spark, f"{target}/models")
+    errors = models.pooled_error_table(spark, f"{target}/errors")
     models.train_pooled(facts, cutoff, trained)
     models.score_pooled(facts, cutoff, trained, errors)
     _deliver(errors.read())
 
 
 @_command
-def load_features(spark, *, source, features, quarantine):
+def train_lead_models(spark, *, source, target):
+    """Learn for each region how its counts foretell intensive care a week later."""
+    facts = current_facts(read_rows(spark, source, "stats_history"))
+    models.train_lead_models(facts, models.lead_model_table(spark, target))
+
+
+@_command
+def cluster_curves(spark, *, source, centres, target=None):
+    """Group the regions whose hospital curves have a like shape."""
+    facts = current_facts(read_rows(spark, source, "stats_history"))
+    _deliver(models.cluster_curves(facts, models.centre_table(spark, centres)), target)
+
+
+@_command
+def load_features(spark, *, source, features, quarantine, raw=False):
     """Validate uploaded map features and upsert them into the feature table."""
     tables = maps.feature_table(spark, features), maps.feature_quarantine(spark, quarantine)
-    maps.load_features(read_rows(spark, source, "region_features"), *tables)
+    maps.load_features(read_rows(spark, source, "region_features", raw), *tables)
 
 
 @_command
 def vector_tiles(spark, *, features, target):
     """Cut the stored features into the tiled map layer."""
-    drawn = maps.stored_features(maps.feature_table(spark, features))
-    maps.build_vector_tiles(drawn, maps.vector_tile_table(spark, target))
+    tiling.build_vector_tiles(_drawn(spark, features), tiling.vector_tile_table(spark, target))
+
+
+@_command
+def tile_index(spark, *, store, features, target, append_only=False):
+    """List each map tile's features and their number of stored rows."""
+    stored = _fitted_rows(spark, store, append_only)
+    tiling.build_tile_index(_drawn(spark, features), stored, tiling.tile_index_table(spark, target))
 
 
 @_command
@@ -255,8 +291,8 @@ def line_chart(spark, *, store, append_only=False, where="true", target=None):
 @_command
 def region_map(spark, *, store, features, append_only=False, where="true", target=None):
     """The features in the map's saved extent, each with its number of stored rows."""
-    drawn = maps.stored_features(maps.feature_table(spark, features))
-    _deliver(maps.region_map(drawn, _fitted_rows(spark, store, append_only).where(where)), target)
+    stored = _fitted_rows(spark, store, append_only).where(where)
+    _deliver(maps.region_map(_drawn(spark, features), stored), target)
 
 
 @_command
@@ -265,6 +301,23 @@ def run(spark, *, name, data_dir, target=None):
     _deliver(dataset_jobs()[name](spark, data_dir), target)
 
 
+@_command
+def jobs():
+    """List the jobs that the run command takes."""
+    for name, job in dataset_jobs().items():
+        print(f"{name:32}{job.__doc__}")
+
+
+@_command
+def index_mapping():
+    """Print the body of the request that creates the search index."""
+    print(json.dumps(search_index.index_definition(), indent=2))
+
+
+def _drawn(spark, features):
+    return maps.stored_features(maps.feature_table(spark, features))
+
+
 def _fitted_rows(spark, store, append_only):
     return (stores.fitted_log if append_only else stores.fitted_table)(spark, store).open().read()
 
@@ -280,22 +333,20 @@ def _deliver(result, target=None):
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardcast", description="Daily regional patient counts on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the jobs that the run command takes.")
     for name, function in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for option in list(inspect.signature(function).parameters.values())[1:]:
-            need = {"required": True} if option.default is option.empty else {"default": option.default}
-            command.add_argument(f"--{option.name.replace('_', '-')}", **need, **_OPTIONS[option.name])
+        defaults = function.__kwdefaults__ or {}
+        for option in inspect.getfullargspec(function).kwonlyargs:
+            need = {"default": defaults[option]} if option in defaults else {"required": True}
+            command.add_argument(f"--{option.replace('_', '-')}", **need, **_OPTIONS[option])
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(argv))
-    command = options.pop("command")
-    if command == "list":
-        for name, job in dataset_jobs().items():
-            print(f"{name:32}{job.__doc__}")
-        return
+    command = _COMMANDS[options.pop("command")]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardcast").setLevel(logging.INFO)
-    _COMMANDS[command](spark or build_session(), **options)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = spark or build_session()
+    command(**options)

@@ -66,7 +66,7 @@ class Line:
 
     def predict(self, x: Column) -> Column:
         """The value at x, clamped at 0 and rounded down."""
-        return self._value_at(x, lambda scaled, scale: F.greatest(quotient(scaled, scale), F.lit(0)))
+        return self._value_at(x, lambda scaled, scale: quotient(F.greatest(scaled, F.lit(0)), scale))
 
     def level(self, x: Column) -> Column:
         """The value at x, neither clamped nor rounded."""
@@ -111,12 +111,12 @@ class Line:
         )
 
     def _value_at(self, x: Column, divide: Callable[[Column, Column], Column]) -> Column:
-        offset, scale = self.n * x - self._sum_x, self.n * self.run
+        # Guarding the divisor instead of the whole formula lets Spark compute its repeated parts once.
+        offset, scale = self.n * x - self._sum_x, F.when(self.n > 0, self.n) * self.run
         magnitude = F.abs(self._sum_y.cast("double") * self.run) + F.abs(self.rise.cast("double") * offset)
-        value = without_overflow(
+        return without_overflow(
             magnitude, lambda widen: divide(widen(self._sum_y) * self.run + widen(self.rise) * offset, scale)
         )
-        return F.when(self.n > 0, value)
 
     def _scatter(self, widen: Widen) -> Column:
         """``n`` times the sum of the squared deviations of y from its mean."""

@@ -10,6 +10,8 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "fault",
 }
 _END_MARK = "end of text"
+# A quoted text, captured if it is a field name. Long texts are no names of ours and are passed over once.
+_NAME_OR_STRING = r'"(?:((?:[^"\\]|\\.){0,64}+)"(?=\s*+:)|(?:[^"\\]++|\\.)*+")'
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -32,6 +34,15 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.transform(F.array(parsed), first_if_whole)[0]
 
 
-def string_value(variant: Column) -> Column:
-    """The content of a JSON string; null for a value of any other type."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+def with_blank_strings(text: Column, fields: str) -> Column:
+    """The declared fields of a valid JSON object, read as if all its string values were empty.
+
+    ``from_json`` reads a number, list or object into a string field as its JSON text, which is never
+    empty. So this tells the real strings from the others.
+    """
+    return F.from_json(F.regexp_replace(text, _NAME_OR_STRING, '"$1"'), fields)
+
+
+def string_value(value: Column, blanked: Column) -> Column:
+    """A value from ``parse_object`` if it is a JSON string, given the same from ``with_blank_strings``."""
+    return F.when(blanked == "", value)

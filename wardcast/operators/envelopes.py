@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.conditions import first_match
-from wardcast.functions.strict_json import parse_object, string_value
+from wardcast.functions.strict_json import parse_object, string_value, with_blank_strings
 from wardcast.operators.shaping import evaluate_once
 
 Kept = Sequence[Column | str]
@@ -25,13 +25,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     ``no_message``.
     """
     as_text, n_bytes = F.col("record_value").cast("string"), F.length("record_value").cast("long")
-    envelope = F.col("envelope")
-    opened = evaluate_once(
-        records.withColumn("envelope", parse_object(F.try_validate_utf8(as_text), "message variant, uuid variant")),
-        message=string_value(envelope.message),
-        uuid=string_value(envelope.uuid),
-        is_object=envelope.isNotNull(),
-    )
+    opened = _with_strings(records, F.try_validate_utf8(as_text), ["message", "uuid"])
     statuses = {
         "ok": F.isnotnull("message"),
         "no_message": F.col("is_object"),
@@ -39,7 +33,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         "bad_utf8": ~F.is_valid_utf8(as_text),
     }
     judged = opened.withColumns({"status": first_match(statuses).otherwise("bad_json"), "value_bytes": n_bytes})
-    return judged.drop("envelope", "is_object")
+    return judged.drop("is_object")
 
 
 def topic_texts(records: DataFrame, keep: Kept = ()) -> DataFrame:
@@ -50,21 +44,22 @@ def topic_texts(records: DataFrame, keep: Kept = ()) -> DataFrame:
 
 def event_texts(events: DataFrame, keep: Kept = ()) -> DataFrame:
     """The message of each log event; all other fields of the event are dropped."""
-    parsed = events.withColumn("message", parse_object(F.col("payload"), "message variant").message)
-    opened = evaluate_once(parsed, text=string_value(F.col("message")))
+    opened = _with_strings(events, F.col("payload"), ["message"]).withColumnRenamed("message", "text")
     return _as_texts(opened, "event", "event_seq", F.col("payload"), keep)
 
 
 def poll_texts(polls: DataFrame, keep: Kept = ()) -> DataFrame:
     """The elements of each weekly answer, numbered from 1; an unreadable answer gives part 0."""
-    answers = evaluate_once(polls, elements=parse_object(F.col("body"), "message array<variant>").message)
+    body, fields = F.col("body"), "message array<string>"
+    answer, blanked = parse_object(body, fields), with_blank_strings(body, fields)
     elements = (
-        answers.where(~F.array_size("elements").eqNullSafe(0))
-        .withColumn("unreadable", F.when(F.isnull("elements"), F.col("body")))
+        evaluate_once(polls, elements=F.arrays_zip(answer.message.alias("value"), blanked.message.alias("blanked")))
+        .where(~F.array_size("elements").eqNullSafe(0))
+        .withColumn("unreadable", F.when(F.isnull("elements"), body))
         .select("*", F.posexplode_outer("elements").alias("index", "element"))
-        .withColumn("text", string_value(F.col("element")))
+        .withColumn("text", string_value(F.col("element.value"), F.col("element.blanked")))
     )
-    source = F.coalesce(F.to_json("element"), "unreadable")
+    source = F.coalesce("element.value", "unreadable")
     return _as_texts(elements, "poll", "poll_id", source, keep, part_no=F.coalesce(F.col("index") + 1, F.lit(0)))
 
 
@@ -94,6 +89,14 @@ def seal(texts: DataFrame, producer: str, max_bytes: int) -> DataFrame:
     ).drop("text", "uuid", "envelope")
 
 
+def _with_strings(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
+    """Add whether ``text`` ``is_object``, and each named field of it that holds a string."""
+    fields, values, blanked = ", ".join(f"{name} string" for name in names), F.col("values"), F.col("blanked")
+    parsed = evaluate_once(rows, values=parse_object(text, fields), blanked=with_blank_strings(text, fields))
+    strings = {name: string_value(values[name], blanked[name]) for name in names}
+    return parsed.withColumns({**strings, "is_object": values.isNotNull()}).drop("values", "blanked")
+
+
 def _as_texts(
     rows: DataFrame, origin: str, identifier: str, source: Column, keep: Kept, part_no: Column | int = 0
 ) -> DataFrame:

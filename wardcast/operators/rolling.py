@@ -39,19 +39,19 @@ def with_trend_lines(
     """
     order = by_day(series)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = {}
-    for name in ("report_date", *metrics):
-        ends[f"entering_{name}"] = F.col(name) if include_row else F.lag(name).over(order)
-        ends[f"leaving_{name}"] = F.lag(name, lookback + 1).over(order)
-
-    entering_day, leaving_day = day_number("entering_report_date"), day_number("leaving_report_date")
-    lines = {}
-    for metric in metrics:
-        entering = point_terms(entering_day, F.col(f"entering_{metric}"), with_scatter)
-        leaving = point_terms(leaving_day, F.col(f"leaving_{metric}"), with_scatter)
-        sums = {name: F.sum(entering[name] - leaving[name]).over(so_far) for name in entering}
-        lines[f"{metric}_line"] = line_sums(sums)
-    return facts.withColumns(ends).withColumns(lines).drop(*ends)
+    names = ("report_date", *metrics)
+    ends = {f"leaving_{name}": F.lag(name, lookback + 1).over(order) for name in names}
+    if not include_row:
+        ends |= {f"entering_{name}": F.lag(name).over(order) for name in names}
+
+    def line(metric: str) -> Column:
+        entering, leaving = (
+            point_terms(day_number(f"{end}report_date"), F.col(f"{end}{metric}"), with_scatter)
+            for end in ("" if include_row else "entering_", "leaving_")
+        )
+        return line_sums({name: F.sum(entering[name] - leaving[name]).over(so_far) for name in entering})
+
+    return facts.withColumns(ends).withColumns({f"{metric}_line": line(metric) for metric in metrics}).drop(*ends)
 
 
 def read_trend_lines(rows: DataFrame, day: Column | str = "report_date") -> DataFrame:

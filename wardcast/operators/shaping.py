@@ -57,8 +57,8 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which
     would parse a text again for every mention. It does not push a filter into a generator.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -141,12 +141,13 @@ def outliers(facts: DataFrame, spreads: int = 4, min_points: int = 7) -> DataFra
     line, actual, expected = Line("line"), F.col("actual"), F.col("expected")
     tested = by_metric(lines, FACT_KEY, actual="{metric}", line="{metric}_line").where(line.n >= min_points)
     miss = F.abs(actual - expected)
-    return (
-        evaluate_once(tested, expected=line.predict(day_number("report_date")))
-        .where((miss > spreads) & line.exceeds_spreads(miss, spreads))
-        .withColumns({"n_points": line.n.cast("int"), "direction": F.when(actual > expected, "high").otherwise("low")})
-        .drop("line")
+    judged = evaluate_once(
+        tested.withColumn("expected", line.predict(day_number("report_date"))),
+        strays=line.exceeds_spreads(miss, spreads) & (miss > spreads),
     )
+    direction = F.when(actual > expected, "high").otherwise("low")
+    described = judged.where("strays").withColumns({"n_points": line.n.cast("int"), "direction": direction})
+    return described.drop("line", "strays")
 
 
 def trend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

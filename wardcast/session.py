@@ -29,6 +29,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(
         {
             "spark.master": f"local[{cores}]",
+            "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",

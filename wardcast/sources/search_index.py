@@ -1,12 +1,13 @@
 """The search index that the dashboard reads: its mapping, and documents that satisfy it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.conditions import first_match
-from wardcast.schema import METRICS, PREDICTIONS, PROVENANCE
+from wardcast.schema import METRICS, PREDICTIONS
 
 # The index's fields and their types.
 FIELD_TYPES = {
@@ -45,13 +46,18 @@ def document() -> Column:
     return F.when(F.isnull("reason"), F.to_json(F.struct(*FIELD_TYPES)))
 
 
-def send(accepted: DataFrame, options: Mapping[str, str], append_only: bool, connector: str = CONNECTOR) -> None:
-    """Hand rows of ``with_index_fields`` to the connector, whose package must be on the class path.
+@dataclass(frozen=True)
+class SearchIndex:
+    """An index behind a Spark connector, whose package must be on the class path.
 
-    Every document has an id, so sending it again replaces it. The id is the region and day, or for
-    an append-only store the line that the row came from.
+    ``options`` are the connector's own, such as ``es.nodes``, ``es.port`` and ``es.resource``.
     """
-    identifier = F.concat_ws("/", *(PROVENANCE if append_only else ("region", "date")))
-    documents = accepted.select(*FIELD_TYPES, identifier.alias("document_id"))
-    settings = {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id", **options}
-    documents.write.format(connector).options(**settings).mode("append").save()
+
+    options: Mapping[str, str]
+    connector: str = CONNECTOR
+
+    def send(self, accepted: DataFrame, key: Sequence[str]) -> None:
+        """Write rows of ``with_index_fields``. The key is the document's id, so a retry doubles nothing."""
+        documents = accepted.select(*FIELD_TYPES, F.concat_ws("/", *key).alias("document_id"))
+        settings = {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id", **self.options}
+        documents.write.format(self.connector).options(**settings).mode("append").save()

@@ -34,6 +34,11 @@ def text_quarantine(spark: SparkSession, path: str) -> AppendLog:
     return AppendLog(spark, path, f"{PROVENANCE_DDL}, reason string, raw binary")
 
 
+def index_quarantine(spark: SparkSession, path: str) -> AppendLog:
+    """Stored rows that the search index would refuse."""
+    return AppendLog(spark, path, f"{_FITTED}, reason string")
+
+
 def line_quarantine(spark: SparkSession, path: str) -> AppendLog:
     """Rejected rows of ``report_lines`` with all their raw fields."""
     return AppendLog(spark, path, f"{INPUT_SCHEMAS['report_lines']}, reason string")

@@ -90,7 +90,7 @@ class Table(_DeclaredTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._overwrite(rows, "static")
+        self.open()._overwrite(rows, "static")
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall in."""
@@ -108,8 +108,8 @@ class Table(_DeclaredTable):
         The new content is staged first, so ``rows`` may be computed from the table itself. If the
         job dies while partitions are being swapped, the next ``create`` completes the swap.
         """
-        if self.is_new():
-            self.replace(rows)
+        if self.open().is_new():
+            self._overwrite(rows, "static")
             return
         staged = Draft(self._root, "_upsert")
         self._typed(rows).write.parquet(f"{staged.path}/new")
@@ -147,7 +147,7 @@ class JsonLines(_DeclaredTable):
         return self.spark.read.text(self._data.path, lineSep="\n").toDF(*self.columns)
 
     def replace(self, documents: DataFrame) -> None:
-        self._typed(documents).write.mode("overwrite").text(self._data.path)
+        self.open()._typed(documents).write.mode("overwrite").text(self._data.path)
 
 
 class AppendLog(_DeclaredTable):
@@ -165,6 +165,10 @@ class AppendLog(_DeclaredTable):
         rows = self.spark.read.schema(with_load).parquet(self._data.path)
         return rows.withColumn("load", F.substring_index("load", "_", 1).cast("int"))
 
+    def read_stream(self) -> DataFrame:
+        """Follow the table from its first load."""
+        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self._data.path)
+
     def last_load(self) -> DataFrame:
         """The rows of the newest load."""
         return self.read().where(F.col("load") == self._n_loads() - 1)
