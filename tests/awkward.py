@@ -109,7 +109,8 @@ def _stats_history(random: Random) -> list[tuple]:
                 usual = [level + slope * on + random.randint(0, 9) * size for size in range(3)]
                 counts = [random.choice(_ODD_COUNTS) if random.random() < odd_share else count for count in usual]
                 reports.append((region, day(on), counts))
-    reports += [(region, on, random.choice([counts, [1, None, 3]])) for region, on, counts in random.sample(reports, 80)]
+    resent = random.sample(reports, 80)
+    reports += [(region, on, random.choice([counts, [1, None, 3]])) for region, on, counts in resent]
     reports += [("07", day(random.choice([-40, -3, -2, -1])), [random.choice([1, 1, 2, None])] * 3) for _ in range(400)]
     reports += [("single", day(-5), [4, None, -4]), *(("blank", day(on), [None] * 3) for on in range(-9, -5))]
     reports += [("far", on, [2**31 - 1, on.day, 0]) for on in (date(2019, 12, 31), date(2021, 2, 28), day(-1))]
@@ -166,10 +167,12 @@ def _report_lines(random: Random) -> list[tuple]:
 
 
 def _topic_records(random: Random) -> list[tuple]:
-    envelopes = [json.dumps({"message": text, "uuid": "u"}, ensure_ascii=random.random() < 0.5) for text in _texts(random)]
+    texts = _texts(random)
+    envelopes = [json.dumps({"message": text, "uuid": "u"}, ensure_ascii=random.random() < 0.5) for text in texts]
     values = [None if text is None else text.encode() for text in [*ODD_JSON, *envelopes]]
     values += [b'{"message": "\xff"}', b'{"message": "\xed\xa0\x80"}', b'{"message": "\xc0\xaf"}']
-    return [(2 * n - 9, None, value, NOON + timedelta(minutes=random.randint(-200, 200))) for n, value in enumerate(values)]
+    times = [NOON + timedelta(minutes=random.randint(-200, 200)) for _ in values]
+    return [(2 * number - 9, None, value, time) for number, (value, time) in enumerate(zip(values, times))]
 
 
 def _daily_files(random: Random) -> list[tuple]:

@@ -10,7 +10,8 @@ TICK = timedelta(microseconds=1)
 
 
 def test_midnights_are_right_before_1970_and_after_2038():
-    assert evaluate(days.midnight_seconds("d"), "d date", [date(1969, 12, 31), date(2040, 1, 1)]) == [-86400, 2208988800]
+    midnights = evaluate(days.midnight_seconds("d"), "d date", [date(1969, 12, 31), date(2040, 1, 1)])
+    assert midnights == [-86400, 2208988800]
 
 
 def test_weeks_start_on_saturday():

@@ -3,8 +3,10 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 from dateutil import parser
 
-from tests.builders import NOON, frame
-from wardcast.plans.ingest import parse_freeform_dates, recover_days
+from tests.builders import NOON, frame, write_table
+from tests.checking import assert_matches_sql, rows_of
+from wardcast.plans.ingest import parse_freeform_dates, readmit_report_lines, recover_days
+from wardcast.plans.shared_sql import LANDED, REPORT
 
 DAY_FORMS = [
     "%Y-%m-%d",
@@ -58,3 +60,12 @@ def test_each_landed_line_is_read_once_and_as_dateutil_reads_it(spark, sample_di
     assert sorted(line.line_id for line in lines) == sorted(landed.to_pylist())
     recovered = {line.data: line.report_date for line in lines if line.reading == "recovered"}
     assert recovered and recovered == {text: read_by_dateutil(text) for text in recovered}
+
+
+def test_a_line_is_readmitted_exactly_if_it_is_valid_with_its_day_respelled(spark, data_dir, tmp_path):
+    recovered = {row.line_id for row in parse_freeform_dates(spark, data_dir).collect() if row.reading == "recovered"}
+    landed = rows_of(pq.read_table(f"{data_dir}/report_lines.parquet"))
+    respelled = [(*line[:2], str(read_by_dateutil(line[2])), *line[3:]) for line in landed if line[0] in recovered]
+    sql = f"WITH {LANDED} SELECT line_id, {REPORT} FROM landed"
+    assert respelled
+    assert_matches_sql(readmit_report_lines(spark, data_dir), sql, write_table(tmp_path, "report_lines", respelled))

@@ -69,7 +69,8 @@ def test_error_measures_stay_accurate_for_huge_counts(line):
 
 def test_a_perfect_line_has_exactly_no_error(line):
     series = [[(x, 2**30 + 7 * x) for x in range(15)], [(x, 4) for x in range(3)], [(0, 1), (1, 5)]]
-    assert on_each(series, line.slope(), line.slope_error(), line.r_squared()) == [(7, 0, 1), (0, 0, None), (4, None, 1)]
+    measures = on_each(series, line.slope(), line.slope_error(), line.r_squared())
+    assert measures == [(7, 0, 1), (0, 0, None), (4, None, 1)]
 
 
 def test_a_distance_of_exactly_so_many_spreads_does_not_exceed_them(line):

@@ -23,4 +23,5 @@ def test_codes_get_at_least_two_digits_and_lose_none():
 
 
 def test_counts_are_whole_numbers_of_up_to_nine_digits():
-    assert_reads(patient_count, {"12": 12, " -3 ": -3, "-0": 0, "000000007": 7}, ["1.0", "+1", "1e3", "1000000000", "-"])
+    readable = {"12": 12, " -3 ": -3, "-0": 0, "000000007": 7}
+    assert_reads(patient_count, readable, ["1.0", "+1", "1e3", "1000000000", "-"])

@@ -23,12 +23,13 @@ def division_of_work(request, spark):
 
 @pytest.fixture(scope="module")
 def rows() -> list[Stored]:
-    """Regions whose days arrive in order, backwards, at random, all at once, or again and again."""
+    """Regions whose days arrive in order, backwards, at random, all at once, again and again, or in floods."""
     random = Random(3)
     arrivals = [("in order", on, on) for on in range(40)] + [("backwards", on, -on) for on in range(40)]
     arrivals += [("at random", random.randint(0, 50), random.randint(0, 60)) for _ in range(300)]
     arrivals += [("at once", random.randint(0, 20), 5) for _ in range(80)]
     arrivals += [("resent", n // 60 - random.randint(0, 2), n // 3) for n in range(400)]
+    arrivals += [("flooded", random.randint(0, 20), random.choice([9, 9, 9, 30, 30, n // 12])) for n in range(500)]
     row_ids = random.sample(range(10_000), len(arrivals))
     return [
         Stored(row_id, region, on, random.choice([None, *range(-3, 200, 17)]), message)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, frame, stored_row
 from tests.plain import trend_value
-from wardcast.operators.reports import current_facts
+from wardcast.operators.current import current_facts
 from wardcast.operators.rolling import with_predictions
 from wardcast.plans.trends import coefficients
 

@@ -1,25 +1,18 @@
-from itertools import groupby, pairwise
-from random import Random
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.checking import in_order, rows_of
-from wardcast.operators.runs import value_runs
-from wardcast.operators.skew import salted_join, split_hot_keys
+from tests.checking import rows_of
+from wardcast.operators.skew import salted_join, shrink_hot_regions
 
 pytestmark = pytest.mark.usefixtures("everything_hot")
 
 
-def test_a_key_with_a_third_of_the_rows_is_cut_into_ranges_and_no_row_is_lost(spark):
-    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000))
-    blocks = split_hot_keys(rows, ["key"], "id").rows.groupBy("key", "block")
-    sizes = sorted(blocks.agg(F.count("*").alias("size"), F.min("id").alias("low"), F.max("id").alias("high")).collect())
-    assert sum(block.size for block in sizes) == 90_000
-    assert max(block.size for block in sizes) < 90_000 / 16
-    assert all(a.high < b.low for a, b in pairwise(block for block in sizes if block.key == -1))
-    assert {block.block for block in sizes if block.key != -1} == {0}
+@pytest.mark.parametrize(("n_hot", "rows_of_cold"), [(0, 2), (3, 2), (1500, 1)])
+def test_only_hot_regions_are_shrunk_unless_they_are_too_many_to_list(n_hot, rows_of_cold):
+    hot = [f"hot {number}" for number in range(n_hot)]
+    shrunk = shrink_hot_regions(frame("region string", zip(hot * 20 + ["cold"] * 2)), lambda rows: rows.distinct())
+    assert dict(shrunk.groupBy("region").count().collect()) == dict.fromkeys(hot, 1) | {"cold": rows_of_cold}
 
 
 @pytest.mark.parametrize(("how", "right_id"), [("inner", None), ("inner", "b"), ("left", "b")])
@@ -30,23 +23,3 @@ def test_a_salted_join_gives_what_a_plain_join_gives(how, right_id):
     salted = salted_join(left, right, ["key"], left_id="a", right_id=right_id, condition=condition, how=how)
     plain = left.join(right, [left.key == right.key, condition], how).select("a", left.key, "b")
     assert rows_of(salted.select("a", "key", "b")) == rows_of(plain)
-
-
-def test_runs_are_stitched_together_across_blocks():
-    random = Random(4)
-    series = {
-        "one run": [1] * 600,
-        "no repeats": list(range(400)),
-        "mixed": [value for _ in range(40) for value in [random.choice([None, 1, 2])] * random.choice([1, 2, 150])],
-        "cold": [None, None, 5],
-    }
-    expected = []
-    for key, values in series.items():
-        start = 0
-        for number, (value, run) in enumerate(groupby(values), 1):
-            end = start + len(list(run))
-            expected.append((key, start, value, number, end - start, end if end < len(values) else None))
-            start = end
-    rows = [(key, at, value) for key, values in series.items() for at, value in enumerate(values)]
-    found = value_runs(frame("key string, at bigint, value int", rows), ["key"], "at", "value")
-    assert rows_of(found) == in_order(expected)

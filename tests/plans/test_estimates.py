@@ -40,7 +40,8 @@ def test_arrival_delay_quantiles_are_close_in_rank(spark, data_dir):
 
 
 def test_few_regions_are_counted_exactly(spark, data_dir):
-    reported = dict(duckdb_over(data_dir).sql("SELECT report_date, list(region) FROM stats_history GROUP BY 1").fetchall())
+    sql = "SELECT report_date, list(region) FROM stats_history GROUP BY ALL"
+    reported = dict(duckdb_over(data_dir).sql(sql).fetchall())
     expected = [
         (on, len(codes), len(set(codes)), len({c for age in range(14) for c in reported.get(on - timedelta(age), [])}))
         for on, codes in reported.items()
@@ -50,6 +51,6 @@ def test_few_regions_are_counted_exactly(spark, data_dir):
 
 def test_many_regions_are_estimated_within_three_percent(spark):
     on = F.when(F.col("id") < 300_000, day(1)).otherwise(day(14))
-    history = spark.range(500_000).select(on.alias("report_date"), (F.col("id") % 400_000).cast("string").alias("region"))
+    history = spark.range(500_000).withColumns({"report_date": on, "region": (F.col("id") % 400_000).cast("string")})
     found = [count for row in sorted(estimates.reporting_regions(history).collect()) for count in row[2:]]
     assert found == pytest.approx([300_000, 300_000, 200_000, 400_000], rel=0.03)

@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import frame, stored_row
 from tests.checking import current_counts
-from wardcast.operators.reports import current_facts
+from wardcast.operators.current import current_facts
 from wardcast.plans import models
 from wardcast.plans.trends import robust_trend_fit
 from wardcast.schema import METRICS

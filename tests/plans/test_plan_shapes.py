@@ -46,10 +46,9 @@ def test_parsing_needs_no_shuffle_and_no_python(spark, sample_dir, plan_of):
 @pytest.mark.parametrize(
     "job", ["trend_forecast_h7", "trend_phases", "trend_outliers", "forecast_backtest", "lookback_selection"]
 )
-def test_all_windows_and_sums_of_a_rolling_job_share_one_shuffle_by_region(plan_of, job):
+def test_all_windows_and_sums_of_a_rolling_job_share_one_shuffle_and_one_sort(plan_of, job):
     plan = plan_of(job)
-    assert len(re.findall(r"hashpartitioning\(region#\d+, \d+\)", plan)) == 1
-    assert steps(plan).count("Exchange") <= 2
+    assert steps(plan).count("Exchange") == steps(plan).count("Sort") == 1
     assert "region_name" not in plan
     assert "Python" not in plan
 

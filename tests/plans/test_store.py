@@ -2,7 +2,7 @@ import json
 
 from tests.builders import day, frame, landed_line, midnight, stored_row
 from tests.checking import data_files, rows_of
-from wardcast.operators.reports import current_facts
+from wardcast.operators.current import current_facts
 from wardcast.operators.rolling import with_predictions
 from wardcast.plans import store as jobs
 from wardcast.plans.ingest import normalize_lines

@@ -4,12 +4,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, multipolygon, polygon, rectangle, report, stored_row
+from tests.builders import frame, land, multipolygon, polygon, rectangle, report, stored_row
+from tests.checking import rows_of
 from wardcast.operators.features import check_features
 from wardcast.plans.history import audit_history
 from wardcast.schema import SchemaMismatch
-from wardcast.sources.inputs import read_rows
+from wardcast.sources.inputs import read_rows, watch_folder
 from wardcast.sources.raw_files import READERS
+from wardcast.streaming.batches import start_batches
 
 
 @pytest.mark.parametrize("name", READERS)
@@ -47,6 +49,16 @@ def test_a_feature_collection_may_mix_polygons_and_multipolygons(spark, tmp_path
     }
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path):
+    seen = []
+    for row_id, landed_at in enumerate([1_700_000_000, 1_000]):
+        file = land(tmp_path / "landing", "stats_history", [stored_row(row_id, "01", 1, 5)])
+        os.utime(file, (landed_at, landed_at))
+        rows = watch_folder(spark, str(file.parent), "stats_history").select("row_id")
+        start_batches(rows, lambda batch: seen.extend(rows_of(batch.rows)), f"{tmp_path}/checkpoint").awaitTermination()
+    assert seen == [(0,), (1,)]
+
+
 def test_the_audit_refuses_a_history_with_other_types(spark, tmp_path):
     history = frame("stats_history", [stored_row(1, "01", 1, 5)]).withColumn("region", F.lit(1)).drop("stored_at")
     history.write.parquet(str(tmp_path / "stats_history.parquet"))

@@ -35,7 +35,7 @@ def trends(store) -> list[tuple]:
 def test_every_record_of_a_batch_is_handled_and_counted(spark, tmp_path, landing, start):
     store, reports = stores.fitted_log(spark, f"{tmp_path}/store"), []
     texts = [report(("1", 1, 10)), report(("1", 2, 20), ("1", 2, "x")), "no header", report(("1", 3, 60))]
-    land(landing, "topic_records", [*(record(offset, text) for offset, text in enumerate(texts)), (9, None, None, NOON)])
+    land(landing, "topic_records", [*(record(n, text) for n, text in enumerate(texts)), (9, None, None, NOON)])
     start(fitting.start_trend_append, store, report=reports.append).awaitTermination()
     assert trends(store) == [(day(1), 10, 10), (day(2), 20, 20), (day(3), 60, 55)]
     assert reports == [BatchReport(0, n_records=5, n_rejected_records=2, n_valid_lines=3, n_invalid_lines=1)]
@@ -56,7 +56,7 @@ def test_an_empty_batch_writes_nothing(spark, tmp_path, landing, start):
         pytest.param(fitting.start_event_time_fit, stores.fitted_table, 55, id="upserts refit the later days"),
     ],
 )
-def test_a_late_day_in_a_running_stream_of_one_file_per_trigger(spark, tmp_path, landing, start, job, table, last_trend):
+def test_a_late_day_in_a_stream_of_one_file_per_trigger(spark, tmp_path, landing, start, job, table, last_trend):
     store, reports = table(spark, f"{tmp_path}/store"), []
     for offset, (on, count) in enumerate([(1, 10), (3, 60), (2, 20)]):
         os.utime(land(landing, "topic_records", [record(offset, report(("1", on, count)))]), (1 + offset, 1 + offset))

@@ -3,19 +3,24 @@ from uuid import UUID
 
 import pytest
 
-from tests.builders import NOON, event, land, poll, record, write_table
+from tests.builders import NOON, day, event, fetch, frame, land, poll, record, write_table
 from tests.checking import duckdb_over, rows_of
 from wardcast.sources import stores
 from wardcast.sources.inputs import watch_folder
 from wardcast.sources.topics import MAX_RECORD_BYTES, FolderTopic
 from wardcast.streaming import publishing
-from wardcast.streaming.publishing_sql import EVENT_MESSAGES, FITS_THE_TOPIC, POLL_MESSAGES
+from wardcast.streaming.publishing_sql import EVENT_MESSAGES, FILE_MESSAGES, FITS_THE_TOPIC, POLL_MESSAGES
+
+
+def messages_on(topic: FolderTopic) -> list[str]:
+    return [json.loads(row.record_value)["message"] for row in topic.read().orderBy("record_offset").collect()]
 
 
 @pytest.mark.parametrize(
     ("job", "key", "messages"),
     [
         pytest.param(publishing.publish_shipper_events, "id", EVENT_MESSAGES, id="events"),
+        pytest.param(publishing.publish_daily_files, "id", FILE_MESSAGES, id="files"),
         pytest.param(publishing.publish_weekly_polls, "id, part", POLL_MESSAGES, id="polls"),
     ],
 )
@@ -31,7 +36,7 @@ def test_each_message_is_published_unchanged_under_an_id_of_its_own(spark, data_
     published = [row for row in outcomes if row.outcome == "published"]
     assert all(json.loads(row.record_value) == {"message": row.message, "uuid": row.record_key} for row in published)
     assert sorted({str(UUID(row.record_key)) for row in published}) == sorted(row.record_key for row in published)
-    assert {row[-2:] for row in outcomes if row.outcome != "published"} == {(None, None)}
+    assert all(row[-2:] == (None, None) for row in outcomes if row.outcome != "published")
 
 
 def test_a_record_of_the_largest_size_is_published_and_one_byte_more_is_not(spark, tmp_path):
@@ -47,8 +52,15 @@ def test_offsets_on_the_topic_follow_the_order_of_polls_across_runs(spark, tmp_p
         land(tmp_path / "polls", "weekly_polls", polls)
         stream = watch_folder(spark, f"{tmp_path}/polls", "weekly_polls")
         publishing.start_poll_publisher(stream, topic, quarantine, f"{tmp_path}/checkpoint").awaitTermination()
-    messages = {row.record_offset: json.loads(row.record_value)["message"] for row in topic.read().collect()}
-    assert [messages[offset] for offset in sorted(messages)] == list("abcde")
+    assert messages_on(topic) == list("abcde")
+
+
+def test_a_catch_up_publishes_days_in_order_and_only_once(spark, tmp_path):
+    topic, quarantine = FolderTopic(spark, f"{tmp_path}/topic"), stores.text_quarantine(spark, f"{tmp_path}/bad")
+    files = frame("daily_files", [fetch(1, 3, "c"), fetch(2, 1, "stale"), fetch(3, 2, "b"), fetch(4, 1, "a")])
+    for _ in range(2):
+        publishing.publish_catch_up(files, day(24), topic, quarantine)
+    assert messages_on(topic) == list("abc")
 
 
 def test_copies_are_recognised_after_a_restart_and_counted(spark, tmp_path):
@@ -59,4 +71,5 @@ def test_copies_are_recognised_after_a_restart_and_counted(spark, tmp_path):
         stream = watch_folder(spark, f"{tmp_path}/records", "topic_records")
         publishing.start_deduplication(stream, topic, counts, f"{tmp_path}/checkpoint").awaitTermination()
     assert [row[:4] for row in rows_of(topic.read())] == [record(1, "a"), record(3, "A"), record(6, "a ")]
-    assert rows_of(counts.read().select("batch", "n_passed", "n_copies", "n_unreadable")) == [(0, 2, 1, 1), (1, 1, 2, 0)]
+    tallies = counts.read().select("batch", "n_passed", "n_copies", "n_unreadable")
+    assert rows_of(tallies) == [(0, 2, 1, 1), (1, 1, 2, 0)]

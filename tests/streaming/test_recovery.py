@@ -8,8 +8,17 @@ from tests.builders import NOON, event, fetch, landed_line, poll, record, report
 from tests.checking import assert_matches_sql, rows_of, sql_for
 from wardcast.streaming import fitting, landing, monitoring, publishing, replay
 
-TEXTS = [report(("1", on, count), ("2", on, "bad")) for on, count in [(1, 10), (3, 60), (4, 70), (2, 20), (3, 60), (3, 9)]]
-HISTORY = [("01", 1, 10, 0), ("02", 3, 60, 1), ("01", 4, 70, 60), ("01", 2, 20, 61), ("01", 1, 11, 62), ("02", 2, 9, 130)]
+# Days and counts: one is late, one repeated and one corrected.
+ARRIVALS = [(1, 10), (3, 60), (4, 70), (2, 20), (3, 60), (3, 9)]
+TEXTS = [report(("1", on, count), ("2", on, "bad")) for on, count in ARRIVALS]
+HISTORY = [
+    stored_row(0, "01", 1, 10, message_seq=0),
+    stored_row(1, "02", 3, 60, message_seq=1),
+    stored_row(2, "01", 4, 70, message_seq=60),
+    stored_row(3, "01", 2, 20, message_seq=61),
+    stored_row(4, "01", 1, 11, message_seq=62),
+    stored_row(5, "02", 2, 9, message_seq=130),
+]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +30,7 @@ def few_rows(tmp_path_factory) -> str:
     write_table(folder, "daily_files", [fetch(number, 1, text) for number, text in enumerate(TEXTS)])
     write_table(folder, "report_lines", [landed_line(number // 2, "1", 1, 5) for number in range(8)])
     write_table(folder, "region_features", [])
-    return write_table(folder, "stats_history", [stored_row(number, *row) for number, row in enumerate(HISTORY)])
+    return write_table(folder, "stats_history", HISTORY)
 
 
 @pytest.fixture(autouse=True)

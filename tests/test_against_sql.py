@@ -16,6 +16,7 @@ WITH_HOT_KEY_PATHS = [
     "revision_history",
     "late_row_repair",
     "dashboard_filtered_sums",
+    "dashboard_weekly_vintages",
     "viewport_region_counts",
     "viewport_shape_hits",
     "rising_region_clusters",

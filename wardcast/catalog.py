@@ -20,12 +20,12 @@ from wardcast.plans import (
     trends,
     viewports,
 )
-from wardcast.streaming import fitting, landing, monitoring, publishing
+from wardcast.streaming import fitting, indexing, landing, monitoring, publishing
 
 _LOADING = (ingest, files, file_checks, store)
 _ANALYSIS = (history, trends, forecasts, models, estimates)
 _DASHBOARD = (dashboard, maps, viewports, tiling)
-_STREAMING = (publishing, landing, fitting, monitoring)
+_STREAMING = (publishing, landing, fitting, indexing, monitoring)
 
 
 def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from wardcast.catalog import dataset_jobs
-from wardcast.operators.reports import current_facts
+from wardcast.operators.current import current_facts
 from wardcast.plans import dashboard, files, forecasts, ingest, maps, models, tiling
 from wardcast.plans import store as store_jobs
 from wardcast.session import build_session
@@ -106,6 +106,13 @@ def publish_polls(spark, *, source, topic, quarantine, checkpoint, raw=False):
     publishing.start_poll_publisher(polls, *sinks, checkpoint).awaitTermination()
 
 
+@_command
+def publish_files(spark, *, source, as_of, topic, quarantine, raw=False):
+    """Publish the daily files that a catch-up run on the given day covers, in day order."""
+    sinks = open_topic(spark, topic), stores.text_quarantine(spark, quarantine)
+    publishing.publish_catch_up(read_rows(spark, source, "daily_files", raw), as_of, *sinks)
+
+
 @_command
 def deduplicate(spark, *, topic, target, checkpoint, every=None):
     """Pass each distinct message on to the target topic once; counts go beside the checkpoint."""
@@ -203,6 +210,12 @@ def append_lines(spark, *, source, store, quarantine):
     ingest.normalize_lines(read_rows(spark, source, "report_lines"), *tables)
 
 
+@_command
+def readmit_lines(spark, *, quarantine, store):
+    """Append the quarantined lines whose day can be read in free form, such as '5 Dec 2023'."""
+    ingest.readmit_lines(stores.line_quarantine(spark, quarantine), stores.report_log(spark, store))
+
+
 @_command
 def merge_lines(spark, *, source, store, quarantine):
     """Upsert landed lines into a table with one row per region and day."""
@@ -239,11 +252,11 @@ def outlook(spark, *, source, target):
 @_command
 def train_pooled(spark, *, source, cutoff, target):
     """Train the week-ahead models; write them and their held-out errors under the target."""
-    facts = current_facts(read_rows(spark, source, "stats_history"))
+    history = read_rows(spark, source, "stats_history")
     trained = models.pooled_model_table(spark, f"{target}/models")
     errors = models.pooled_error_table(spark, f"{target}/errors")
-    models.train_pooled(facts, cutoff, trained)
-    models.score_pooled(facts, cutoff, trained, errors)
+    models.train_pooled(history, cutoff, trained)
+    models.score_pooled(history, cutoff, trained, errors)
     _deliver(errors.read())
 
 

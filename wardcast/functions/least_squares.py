@@ -31,7 +31,7 @@ def point_terms(x: Column, y: Column, with_scatter: bool = False) -> dict[str, C
     return terms
 
 
-def line_sums(sums: Mapping[str, Column]) -> Column:
+def line_sums(sums: Mapping[str, Column | str]) -> Column:
     """The named sums as the struct that ``Line`` reads."""
     return F.named_struct(*(part for name, total in sums.items() for part in (F.lit(name), total)))
 

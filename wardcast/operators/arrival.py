@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wardcast.functions.least_squares import line_sums
 from wardcast.operators import arrival_search
+from wardcast.operators.blocks import self_contained_blocks
 from wardcast.operators.rolling import LOOKBACK, read_trend_lines
-from wardcast.operators.skew import self_contained_blocks
 from wardcast.schema import METRICS, PREDICTIONS
 
 # The search travels with its tasks, so executors need numpy and pyarrow but not this package.
@@ -58,7 +59,8 @@ def fit_after_each_message(
     """
     blocks = self_contained_blocks(with_context(rows, arrival, earlier), "arrival", rank, depth=1)
     following = F.lead("arrival").over(Window.partitionBy("region", "block").orderBy("arrival", *rank))
-    only_last_asks = blocks.withColumn("is_context", F.col("is_context") | F.equal_null(following, "arrival"))
+    ends_message = (F.col("block") == F.col("last_tie")) & ~F.equal_null(following, "arrival")
+    only_last_asks = blocks.withColumn("is_context", ~ends_message | (F.col("arrival") == _BEFORE_EVERYTHING))
     ordered = only_last_asks.sortWithinPartitions("region", "block", "arrival", *rank)
     lines = _with_lines(ordered, rank, lookback + 1, whole_days=True).withColumns(
         {"latest_date": F.date_from_unix_date(F.col("newest_day").cast("int")), "n_days": F.col("n_picked").cast("int")}
@@ -67,8 +69,11 @@ def fit_after_each_message(
 
 
 def _with_lines(ordered: DataFrame, rank: Sequence[str], depth: int, whole_days: bool) -> DataFrame:
-    sums = StructType([StructField(name, LongType()) for name in arrival_search.SUM_NAMES])
-    added = {"n_picked": LongType(), "newest_day": LongType(), **{f"{metric}_line": sums for metric in METRICS}}
-    schema = StructType([*ordered.schema, *(StructField(name, kind) for name, kind in added.items())])
+    """Add ``<metric>_line``. Its sums cross over as flat columns, which Spark reads faster than structs."""
+    lines = {metric: {name: f"{metric}_{name}" for name in arrival_search.SUM_NAMES} for metric in METRICS}
+    added = ["n_picked", "newest_day", *(column for sums in lines.values() for column in sums.values())]
+    schema = StructType([*ordered.schema, *(StructField(name, LongType()) for name in added)])
     search = partial(arrival_search.add_sums, rank=rank, metrics=METRICS, depth=depth, whole_days=whole_days)
-    return ordered.mapInArrow(search, schema)
+    return ordered.mapInArrow(search, schema).withColumns(
+        {f"{metric}_line": line_sums(sums) for metric, sums in lines.items()}
+    )

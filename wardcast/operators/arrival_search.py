@@ -92,19 +92,25 @@ def add_sums(
         asking = np.flatnonzero(~is_context & (order.row >= rows.num_rows - batch.num_rows))
         picks = order.newest_days(asking, depth) if whole_days else order.row_and_history(asking, depth)
 
-        found, x, picked = picks >= 0, order.day[picks], order.row[picks]
-        columns = {"n_picked": found.sum(axis=0), "newest_day": x[0]}
+        columns = {"n_picked": (picks >= 0).sum(axis=0), "newest_day": order.day[picks[0]]}
         for metric in metrics:
-            is_point = found & rows[metric].is_valid().to_numpy(zero_copy_only=False)[picked]
-            px, py = x * is_point, rows[metric].fill_null(0).to_numpy().astype(np.int64)[picked] * is_point
-            sums = [term.sum(axis=0) for term in (is_point, px, py, px * px, px * py)]
-            columns[f"{metric}_line"] = pa.StructArray.from_arrays(sums, SUM_NAMES)
+            sums = _sums_over(picks, order.day, rows[metric].take(order.row))
+            columns |= {f"{metric}_{name}": total for name, total in zip(SUM_NAMES, sums)}
 
         answered = rows.take(order.row[asking])
         yield pa.record_batch([*answered.columns, *columns.values()], names=[*answered.schema.names, *columns])
         memory = rows.take(order.still_needed(depth))
 
 
+def _sums_over(picks: np.ndarray, days: np.ndarray, counts: pa.Array) -> np.ndarray:
+    """A row for each of ``SUM_NAMES``: that sum over the points in each column of ``picks``."""
+    is_point = counts.is_valid().to_numpy(zero_copy_only=False)
+    x, y = days * is_point, counts.fill_null(0).to_numpy()
+    # A pick of -1 finds the zeros at the end.
+    terms = np.pad(np.column_stack([is_point, x, y, x * x, x * y]), [(0, 1), (0, 0)])
+    return sum(terms.take(slots, axis=0) for slots in picks).T
+
+
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """True at the first element and wherever any column differs from the element before."""
     changed = np.ones(len(columns[0]), dtype=bool)

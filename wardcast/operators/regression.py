@@ -70,10 +70,8 @@ def _orthogonalise(cases: DataFrame, key: str, features: Sequence[str], label: s
     for index, pivot in enumerate(features):
         later, norm = columns[index + 1 :], F.sum(rests[pivot] * rests[pivot]).over(group)
         adds_something = norm > F.col(f"noise_{pivot}")
-        shares = {
-            f"{pivot}_in_{name}": F.when(adds_something, F.sum(rests[pivot] * rests[name]).over(group) / norm).otherwise(0)
-            for name in later
-        }
+        overlaps = {name: F.sum(rests[pivot] * rests[name]).over(group) for name in later}
+        shares = {f"{pivot}_in_{name}": F.when(adds_something, overlaps[name] / norm).otherwise(0) for name in later}
         left_over = {f"rest_{name}": rests[name] - F.col(f"{pivot}_in_{name}") * rests[pivot] for name in later}
         rows = rows.withColumns(shares).withColumns(left_over)
     return rows

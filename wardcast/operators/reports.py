@@ -9,19 +9,8 @@ from wardcast.functions import csv_text
 from wardcast.functions.conditions import all_of, any_of, first_match
 from wardcast.functions.days import midnight_seconds
 from wardcast.functions.report_fields import is_filled, patient_count, region_code, report_day
-from wardcast.operators.shaping import evaluate_once, latest, with_long_counts
-from wardcast.schema import (
-    CODE_FIELD,
-    COUNT_FIELDS,
-    DATE_FIELD,
-    FACT_KEY,
-    FIGURES,
-    NAME_FIELD,
-    POSITION,
-    PROVENANCE,
-    REPORT_COLUMNS,
-    REPORT_FIELDS,
-)
+from wardcast.operators.shaping import evaluate_once, with_long_counts
+from wardcast.schema import CODE_FIELD, COUNT_FIELDS, DATE_FIELD, NAME_FIELD, PROVENANCE, REPORT_COLUMNS, REPORT_FIELDS
 
 
 def with_layout(texts: DataFrame) -> DataFrame:
@@ -131,18 +120,3 @@ def as_reports(rows: DataFrame, origin: str, identifier: str) -> DataFrame:
         "line_no": F.lit(0),
     }
     return with_long_counts(rows).withColumns(added).select(*REPORT_COLUMNS, *PROVENANCE)
-
-
-def current_facts(history: DataFrame) -> DataFrame:
-    """The report stored last for each region and day of an append-only history.
-
-    However often a region was sent, it then has at most one row per calendar day. That bound is
-    what makes a window over a region's rows safe.
-    """
-    stored = history.select(*FACT_KEY, "row_id", *FIGURES)
-    return as_reports(latest(stored, FACT_KEY, ["row_id"]), "history", "row_id")
-
-
-def last_reports(reports: DataFrame) -> DataFrame:
-    """The report that arrived last for each region and day."""
-    return latest(reports.select(*REPORT_COLUMNS, *PROVENANCE), FACT_KEY, POSITION)

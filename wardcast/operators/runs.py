@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.operators.skew import split_hot_keys
+from wardcast.operators.blocks import split_hot_keys
 
 
 def value_runs(rows: DataFrame, key: Sequence[str], order: str, value: str) -> DataFrame:

@@ -5,94 +5,38 @@
 divided, never a result.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.operators.shaping import evaluate_once
-
 HOT_KEY_ROWS = "spark.wardcast.hotKeyRows"
 BROADCAST_ROWS = "spark.wardcast.broadcastRows"
 
-_BLOCKS_PER_PARTITION = 4
-_SAMPLES_PER_BLOCK = 32
-_MAX_SALTED_KEYS = 10_000
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """Rows with their ``block`` and the ``last_block`` of their key, both counted from 0."""
-
-    rows: DataFrame
-    any_split: bool
-
-
-def split_hot_keys(rows: DataFrame, key: Sequence[str], order: str) -> Blocks:
-    """Cut each key with more than its share of rows into blocks, which are ranges of ``order``.
-
-    The cuts come from a sample, like those of a range partitioner. The sample and the cuts grow with
-    the number of shuffle partitions but not with the data, so the cuts can be broadcast. Every row
-    is kept, and rows with equal ``order`` share a block.
-    """
-    spark = rows.sparkSession
-    whole = Blocks(rows.withColumns({"block": F.lit(0), "last_block": F.lit(0)}), any_split=False)
-    n_rows = rows.count()
-    block_rows = max(_hot_key_rows(spark), n_rows // (_BLOCKS_PER_PARTITION * shuffle_width(spark)))
-    if n_rows < 2 * block_rows:
-        return whole
-
-    per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    every_nth = F.filter("seen", lambda _, index: (index > 0) & (index % per_block == 0))
-    cuts = (
-        rows.select(*key, order)
-        .sample(per_block / block_rows, seed=0)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(order)).alias("seen"))
-        .where(F.array_size("seen") >= 2 * per_block)
-        .select(*key, F.array_distinct(every_nth).alias("cuts"))
-        .toArrow()
-    )
-    if not cuts.num_rows:
-        return whole
+# How many sampled rows stand for one task's share of a key. A key with two shares is hot.
+SAMPLES_PER_SHARE = 32
 
-    # Binary search for the number of cuts at or below the row, one projection per bit.
-    block = F.col("block")
-    located = rows.join(F.broadcast(spark.createDataFrame(cuts)), list(key), "left").withColumn("block", F.lit(0))
-    for bit in reversed(range(max(map(len, cuts["cuts"])).bit_length())):
-        is_past = F.get("cuts", block + (2**bit - 1)) <= F.col(order)
-        located = located.withColumn("block", block + F.when(is_past, 2**bit).otherwise(0))
-    numbered = evaluate_once(located, block=block, last_block=F.coalesce(F.array_size("cuts"), F.lit(0)))
-    return Blocks(numbered.drop("cuts"), any_split=True)
+_MAX_LISTED_REGIONS = 1_000
+_MAX_SALTED_KEYS = 10_000
 
 
-def self_contained_blocks(rows: DataFrame, order: str, rank: Sequence[str], depth: int) -> DataFrame:
-    """Split hot regions by ``order``, and give each block what it needs from the blocks before it.
+def shrink_hot_regions(rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Make the rows safe to shuffle by region, by passing those of hot regions through ``shrink``.
 
-    That is, for every day, at least the ``depth`` rows of highest ``rank``. They are added as copies
-    with ``is_context`` set, so a block is its share of the rows plus a few per calendar day.
+    That is an aggregation which leaves a few rows per region and day. It costs a shuffle, which the
+    other regions are spared. The hot ones are found in a sample; if they are too many to list,
+    all rows are aggregated.
     """
-    blocks = split_hot_keys(rows, ["region"], order)
-    if not blocks.any_split:
-        return blocks.rows.drop("last_block")
-
-    block, last_block = F.col("block"), F.col("last_block")
-    best_first = Window.orderBy(*map(F.desc, rank))
-    leaders = (
-        blocks.rows.where(block < last_block)
-        .withColumn("place", F.row_number().over(best_first.partitionBy("region", "report_date", "block")))
-        .where(F.col("place") <= depth)
-    )
-    # A row is not needed after the block by which ``depth`` better rows of its day have arrived.
-    better = best_first.partitionBy("region", "report_date").rowsBetween(-depth, -1)
-    until = F.when(F.count("*").over(better) == depth, F.max(block).over(better)).otherwise(last_block)
-    copies = (
-        leaders.withColumn("until", until)
-        .where(F.col("until") > block)
-        .withColumns({"block": F.explode(F.sequence(block + 1, "until")), "is_context": F.lit(True)})
-    )
-    return blocks.rows.unionByName(copies.drop("place", "until")).drop("last_block")
+    threshold = hot_key_rows(rows.sparkSession)
+    expected = min(SAMPLES_PER_SHARE, threshold)
+    sampled = rows.select("region").sample(expected / threshold, seed=0).groupBy("region").count()
+    hot = [region for region, _ in sampled.where(F.col("count") >= 2 * expected).take(_MAX_LISTED_REGIONS + 1)]
+    if not hot:
+        return rows
+    if len(hot) > _MAX_LISTED_REGIONS:
+        return shrink(rows)
+    is_hot = F.col("region").isin(hot)
+    return rows.where(~is_hot).unionByName(shrink(rows.where(is_hot)))
 
 
 def salted_join(
@@ -134,6 +78,11 @@ def join_regions(rows: DataFrame, regions: DataFrame, n_regions: int, row_id: st
     return salted_join(rows, regions, ["region"], left_id=row_id)
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of one key's rows that a task can take on without being held up."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle can spread its work."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -146,7 +95,7 @@ def _salts_per_key(left: DataFrame, right: DataFrame, key: Sequence[str], may_sa
     n_pairs = F.greatest(n_left, F.lit(1.0)) * F.greatest(n_right, F.lit(1.0))
     salts_left = n_left >= n_right if may_salt_right else F.lit(True)
     n_salted = F.when(salts_left, n_left).otherwise(n_right)
-    n_salts = F.least(F.ceil(n_pairs / _hot_key_rows(spark)), n_salted, F.lit(shuffle_width(spark)))
+    n_salts = F.least(F.ceil(n_pairs / hot_key_rows(spark)), n_salted, F.lit(shuffle_width(spark)))
     return (
         sides.groupBy(*key)
         .agg(n_salts.cast("int").alias("n_salts"), salts_left.alias("salts_left"), n_pairs.alias("n_pairs"))
@@ -161,7 +110,3 @@ def _with_salt(rows: DataFrame, is_salted: Column, row_id: str) -> DataFrame:
     n_salts = F.coalesce("n_salts", F.lit(1))
     own, every = F.array(F.pmod(F.hash(row_id), n_salts)), F.sequence(F.lit(0), n_salts - 1)
     return rows.withColumn("salt", F.explode(F.when(is_salted, own).otherwise(every))).drop("n_salts", "salts_left")
-
-
-def _hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))

@@ -92,14 +92,14 @@ def _within_tile(ring: Column) -> Column:
 def _tidy(shapes: DataFrame) -> DataFrame:
     """Drop needless positions, then polygons that their holes fill up, then holes without area."""
 
-    def with_area(polygon: Column) -> Column:
-        return F.transform(polygon, lambda ring: F.struct(ring.alias("ring"), F.abs(tiles.doubled_area(ring)).alias("area")))
+    def with_area(ring: Column) -> Column:
+        return F.struct(ring.alias("ring"), F.abs(tiles.doubled_area(ring)).alias("area"))
 
     def is_solid(rings: Column) -> Column:
         return 2 * rings[0].area > F.aggregate(rings.area, F.lit(0.0), lambda total, area: total + area)
 
     bare = _change_rings(shapes, tiles.without_repeats, tiles.without_straight_corners, tiles.without_repeats)
-    solid = F.filter(F.transform("polygons", with_area), is_solid)
+    solid = F.filter(F.transform("polygons", lambda polygon: F.transform(polygon, with_area)), is_solid)
     return evaluate_once(bare, polygons=F.transform(solid, lambda rings: F.filter(rings, lambda r: r.area > 0).ring))
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.days import calendar, last_run_date, next_run_date
 from wardcast.functions.views import shows_all_regions, shows_day
-from wardcast.operators.reports import current_facts
+from wardcast.operators.current import current_facts
 from wardcast.operators.rolling import with_predictions
 from wardcast.operators.shaping import by_metric, latest, sums_of
-from wardcast.operators.skew import salted_join
+from wardcast.operators.skew import salted_join, shrink_hot_regions
 from wardcast.plans.datasets import facts_in, history_in
 from wardcast.plans.store import rebuilt_store
 from wardcast.plans.trends import live_trends
@@ -37,22 +37,16 @@ def dashboard_live_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def sums_per_view(views: DataFrame, fitted: DataFrame) -> DataFrame:
     """The line chart of each view under its own filters. ``fitted`` is read more than once.
 
-    Views of all regions look up their days in one shared set of daily totals. The others join the
-    facts of the regions that they list, with a region that many of them list spread over tasks.
+    Views of all regions pick their days from one list of daily totals, at most a calendar long. The
+    others join the facts of the regions that they list, with a region that many list spread over tasks.
     """
-    # One row per calendar day, so small enough to broadcast.
-    totals = materialize(daily_sums(fitted))
-    span = totals.select(F.struct(F.min("report_date").alias("first"), F.max("report_date").alias("last"))).scalar()
-    first, last = F.greatest("date_from", "span.first"), F.least("date_to", "span.last")
+    totals = daily_sums(fitted).select(F.collect_list(F.struct("*"))).scalar()
     of_all_regions = (
         views.where(shows_all_regions())
-        .withColumn("span", span)
-        .select("view_id", F.when(first <= last, calendar(first, last)).alias("days"))
-        .select("view_id", F.explode("days").alias("report_date"))
-        .join(F.broadcast(totals), "report_date")
+        .withColumn("totals", totals)
+        .select("view_id", F.inline(F.filter("totals", lambda day: shows_day(day.report_date))))
     )
-
-    listed = views.select("view_id", "date_from", "date_to", F.explode(F.array_distinct("region_filter")).alias("region"))
+    listed = views.withColumn("region", F.explode(F.array_distinct("region_filter")))
     shown = salted_join(listed, fitted, ["region"], left_id="view_id", condition=shows_day(F.col("report_date")))
     return shown.groupBy("view_id", "report_date").agg(*sums_of(CHART_SERIES)).unionByName(of_all_regions)
 
@@ -73,7 +67,7 @@ def weekly_vintages(history: DataFrame) -> DataFrame:
     run_by_run = Window.partitionBy(*FACT_KEY).orderBy(first_run)
     stored = history.select(*FACT_KEY, next_run_date("stored_at").alias("first_run"), "row_id", *METRICS)
     spans = (
-        latest(stored, [*FACT_KEY, "first_run"], ["row_id"])
+        shrink_hot_regions(stored, lambda rows: latest(rows, [*FACT_KEY, "first_run"], ["row_id"]))
         .withColumn("last_run", history.select(last_run_date(F.max("stored_at"))).scalar())
         .where(first_run <= last_run)
         .withColumn("highest_so_far", F.max("row_id").over(run_by_run))
@@ -101,7 +95,8 @@ def duplicate_inflation(history: DataFrame) -> DataFrame:
         *(F.sum(metric).alias(f"stored_{metric}") for metric in METRICS),
         *(F.max_by(metric, "row_id").alias(f"clean_{metric}") for metric in METRICS),
     )
-    days = reports.groupBy("report_date").agg(F.count("*").alias("n_regions"), *sums_of(reports.drop(*FACT_KEY).columns))
+    tallies = sums_of(name for name in reports.columns if name not in FACT_KEY)
+    days = reports.groupBy("report_date").agg(F.count("*").alias("n_regions"), *tallies)
     sums = by_metric(
         days,
         ["report_date"],

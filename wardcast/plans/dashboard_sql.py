@@ -19,7 +19,8 @@ DASHBOARD_WEEKLY_VINTAGES = f"""
 WITH {STORED},
 noons AS (
     SELECT min(stored_at) AS earliest,
-           unnest(generate_series(date_trunc('day', earliest) + INTERVAL 12 HOUR, max(stored_at), INTERVAL 1 DAY)) AS noon
+           unnest(generate_series(date_trunc('day', earliest) + INTERVAL 12 HOUR, max(stored_at),
+                                  INTERVAL 1 DAY)) AS noon
     FROM stored),
 known AS (
     SELECT * FROM noons JOIN stored ON stored_at <= noon WHERE isodow(noon) = 6 AND noon >= earliest
@@ -43,5 +44,6 @@ standing AS (
       ON k.metric = c.metric AND report_date BETWEEN day - 14 AND day
     QUALIFY row_number() OVER (PARTITION BY day, c.metric, region ORDER BY report_date DESC) = 1)
 SELECT day AS report_date, metric, sum(actual)::BIGINT AS total,
-       count(*) FILTER (standing.report_date = day) AS n_reported, count(*) FILTER (standing.report_date < day) AS n_carried
+       count(*) FILTER (standing.report_date = day) AS n_reported,
+       count(*) FILTER (standing.report_date < day) AS n_carried
 FROM standing GROUP BY day, metric"""

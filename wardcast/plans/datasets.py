@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast.operators.current import current_facts
 from wardcast.operators.features import current_features
-from wardcast.operators.reports import current_facts
 from wardcast.sources.inputs import read_input
 
 

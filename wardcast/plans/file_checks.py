@@ -7,11 +7,11 @@ from wardcast.functions import csv_text
 from wardcast.functions.conditions import first_match
 from wardcast.functions.days import is_among
 from wardcast.operators.envelopes import file_texts
-from wardcast.operators.reports import current_facts, last_reports, read_lines, valid_lines, with_layout
-from wardcast.operators.shaping import evaluate_once, spread
+from wardcast.operators.reports import read_lines, valid_lines, with_layout
+from wardcast.operators.shaping import evaluate_once, latest, spread
 from wardcast.plans.datasets import history_in
 from wardcast.plans.files import was_fetched
-from wardcast.schema import FACT_KEY, METRICS, REPORT_FIELDS
+from wardcast.schema import FACT_KEY, METRICS, POSITION, REPORT_FIELDS
 from wardcast.sources.inputs import read_input
 from wardcast.sources.scratch import materialize
 
@@ -69,13 +69,14 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile(files: DataFrame, history: DataFrame) -> DataFrame:
     """The regions and days on which files and store disagree, among the days that both cover."""
-    reports = last_reports(valid_lines(read_lines(file_texts(spread(files.where(was_fetched()))))))
+    lines = valid_lines(read_lines(file_texts(spread(files.where(was_fetched())))))
+    reports = latest(lines.select(*FACT_KEY, *POSITION, *METRICS), FACT_KEY, POSITION)
     filed = materialize(reports.select(*FACT_KEY, F.struct(*METRICS).alias("file")))
     # A list of days is bounded by the calendar; as literals they prune the scan of the store.
     (filed_days,) = filed.select(F.collect_set("report_date")).first()
     on_filed_days = history.where(is_among("report_date", filed_days))
     (shared_days,) = on_filed_days.select(F.collect_set("report_date")).first()
-    stored = current_facts(on_filed_days).select(*FACT_KEY, F.struct(*METRICS).alias("stored"))
+    stored = latest(on_filed_days, FACT_KEY, ["row_id"]).select(*FACT_KEY, F.struct(*METRICS).alias("stored"))
 
     finding = first_match({"missing_in_store": F.isnull("stored"), "missing_in_files": F.isnull("file")})
     counts = [F.col(side)[metric].alias(f"{side}_{metric}") for side in ("file", "stored") for metric in METRICS]

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.days import calendar, catch_up_range, file_day, file_name, trailing_week, week_start
+from wardcast.operators.current import last_reports
 from wardcast.operators.envelopes import file_texts
-from wardcast.operators.reports import last_reports, read_lines, rejected_lines, valid_lines
+from wardcast.operators.reports import read_lines, rejected_lines, valid_lines
 from wardcast.operators.rolling import with_predictions
 from wardcast.operators.shaping import evaluate_once, latest
 from wardcast.schema import FACT_KEY, FITTED_COLUMNS, PROVENANCE
@@ -38,6 +39,11 @@ def files_between(files: DataFrame, first: date, last: date) -> DataFrame:
     return dated_files(files.where(F.col("file_name").between(file_name(F.lit(first)), file_name(F.lit(last)))))
 
 
+def catch_up_files(files: DataFrame, as_of: date) -> DataFrame:
+    """The last successful fetch of each feed and day that a catch-up run on ``as_of`` covers."""
+    return latest(files_between(files, *catch_up_range(as_of)).where(was_fetched()), FILE_KEY, ["fetch_id"])
+
+
 def bundle_days(dated: DataFrame, run_date: Column) -> DataFrame:
     """Per feed and run: the last fetched body of each of its seven days, and the days without one."""
     newest_body = F.max_by("body", F.when(was_fetched(), F.col("fetch_id")))
@@ -139,15 +145,14 @@ def missing_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catch_up_lines(files: DataFrame, as_of: date) -> DataFrame:
-    fetched = files_between(files, *catch_up_range(as_of)).where(was_fetched())
-    newest = latest(fetched.select(*FILE_KEY, "fetch_id", "body"), FILE_KEY, ["fetch_id"])
-    return read_lines(file_texts(newest, keep=FILE_KEY))
+    return read_lines(file_texts(catch_up_files(files, as_of), keep=FILE_KEY))
 
 
 def _expected_files(files: DataFrame, days: Column) -> DataFrame:
     """One row per feed and day of the list, with the name that its file should have."""
     feeds = files.select("feed").distinct().withColumn("days", days)
-    return feeds.select("feed", F.explode("days").alias("file_date")).withColumn("file_name", file_name(F.col("file_date")))
+    dated = feeds.select("feed", F.explode("days").alias("file_date"))
+    return dated.withColumn("file_name", file_name(F.col("file_date")))
 
 
 def _skipped_days(files: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:

@@ -5,9 +5,10 @@ from wardcast.plans.shared_sql import DATED, LAST_VALID, PARSED, REPORT, TRENDS,
 _FILE_NAME = "strftime(file_date, 'regions-%Y%m%d.csv')"
 _NEWEST_FILES = f"""{DATED}, newest_files AS (
     SELECT * FROM dated WHERE fetched QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY feed, file_date))"""
-_CATCH_UP_BODIES = f"""{_NEWEST_FILES}, texts AS (
+CATCH_UP_TEXTS = f"""{_NEWEST_FILES}, texts AS (
     SELECT fetch_id AS id, 0 AS part, body AS text FROM newest_files
-    WHERE file_date BETWEEN '2023-12-27' AND '2024-01-15'), {PARSED}"""
+    WHERE file_date BETWEEN '2023-12-27' AND '2024-01-15')"""
+_CATCH_UP_BODIES = f"{CATCH_UP_TEXTS}, {PARSED}"
 _ANSWERS_FOR_RUNS = """
 SELECT feed, run_date,
        coalesce(list(body ORDER BY file_date) FILTER (body IS NOT NULL), []) AS messages,

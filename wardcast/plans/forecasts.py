@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.days import day_number
 from wardcast.functions.least_squares import Line, fit_list
-from wardcast.operators.reports import current_facts
+from wardcast.operators.current import current_facts
 from wardcast.operators.rolling import (
     LOOKBACK,
     count_on_day,

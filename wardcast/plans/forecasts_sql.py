@@ -14,7 +14,8 @@ from wardcast.plans.shared_sql import (
 )
 
 _OUTCOMES = f"""outcomes AS (
-    SELECT region, metric, report_date AS target_date, actual AS outcome FROM {unpivoted("kept")} WHERE actual IS NOT NULL)"""
+    SELECT region, metric, report_date AS target_date, actual AS outcome
+    FROM {unpivoted("kept")} WHERE actual IS NOT NULL)"""
 
 TREND_FORECAST_H7 = f"""
 WITH {KEPT} SELECT region, report_date, report_date + 7 AS target_date, {TRENDS} FROM {fitted("kept", horizon=7)}"""
@@ -61,5 +62,6 @@ _STEPS = ", ".join(
 
 RECURSIVE_FORECAST = f"""
 WITH {KEPT}, after_0 AS (SELECT region, metric, report_date, actual, 0 AS step_no FROM {unpivoted("kept")}), {_STEPS}
-SELECT region, step_no, report_date AS target_date, {each_metric("max(actual) FILTER (metric = '{m}') AS predicted_{m}")}
+SELECT region, step_no, report_date AS target_date,
+       {each_metric("max(actual) FILTER (metric = '{m}') AS predicted_{m}")}
 FROM after_7 WHERE step_no > 0 GROUP BY ALL"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.conditions import any_of
 from wardcast.functions.days import midnight_seconds, week_start
-from wardcast.operators.reports import current_facts, with_typed_fields
+from wardcast.operators.current import current_facts
+from wardcast.operators.reports import with_typed_fields
 from wardcast.operators.rolling import LOOKBACK, by_day, newest_rows
 from wardcast.operators.runs import value_runs
 from wardcast.operators.shaping import by_metric, sums_of, with_long_counts
@@ -32,26 +33,18 @@ def history_point_lookup(
 def days_before_each(requests: DataFrame, facts: DataFrame, count: int = LOOKBACK) -> DataFrame:
     """For each distinct region and day requested, the latest facts before that day, as lists.
 
-    This as-of join is a union and a window. Requests and facts are lined up newest first, and only
-    the facts that closely follow a request are kept. Both have at most a calendar of rows per region.
+    Each side becomes one list per region, at most a calendar long, so this as-of join pairs one row
+    with one row.
     """
-    stored = facts.select(*FACT_KEY, F.struct("report_date", *METRICS).alias("fact"))
-    asked = requests.select(*FACT_KEY).distinct().withColumn("request", F.col("report_date"))
-    newest_first = Window.partitionBy("region").orderBy(F.desc("report_date"), F.asc_nulls_first("request"))
-    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    regions = (
-        stored.unionByName(asked, allowMissingColumns=True)
-        .withColumn("place", F.count("fact").over(so_far))
-        .withColumn("asked_at", F.max(F.when(F.isnotnull("request"), F.col("place"))).over(so_far))
-        .where(F.col("place") <= F.col("asked_at") + count)
-        .groupBy("region")
-        .agg(F.sort_array(F.collect_list("fact"), asc=False).alias("facts"), F.collect_list("request").alias("days"))
-    )
-    found = F.slice(F.filter("facts", lambda fact: fact.report_date < F.col("report_date")), 1, count)
+    newest_first = F.sort_array(F.collect_list(F.struct("report_date", *METRICS)), asc=False)
+    stored = facts.groupBy("region").agg(newest_first.alias("facts"))
+    asked = requests.groupBy("region").agg(F.collect_set("report_date").alias("days"))
+    earlier = F.filter("facts", lambda fact: fact.report_date < F.col("report_date"))
     lists = {"history_dates": "report_date", **{f"history_{metric}": metric for metric in METRICS}}
     return (
-        regions.withColumn("report_date", F.explode("days"))
-        .withColumn("found", found)
+        asked.join(stored, "region", "left")
+        .withColumn("report_date", F.explode("days"))
+        .withColumn("found", F.coalesce(F.slice(earlier, 1, count), F.array()))
         .select(
             *FACT_KEY,
             F.array_size("found").alias("n_history"),
@@ -119,8 +112,8 @@ def reporting_gaps(history: DataFrame) -> DataFrame:
     """The stretches without a report between a region's first day and the newest day of all."""
     newest_day = history.select(F.max("report_date")).scalar()
     return (
-        history.select(*FACT_KEY)
-        .distinct()
+        current_facts(history)
+        .select(*FACT_KEY)
         .withColumn("resumed", F.lead("report_date").over(by_day()))
         .withColumn("gap_start", F.date_add("report_date", 1))
         .withColumn("gap_end", F.coalesce(F.date_sub("resumed", 1), newest_day))
@@ -140,8 +133,7 @@ def weekly_summary(facts: DataFrame) -> DataFrame:
     week_by_week = Window.partitionBy("region", "metric").orderBy("week_start")
     follows_on = F.datediff("week_start", F.lag("week_start").over(week_by_week)) == 7
     change = F.when(follows_on, F.col("last_count") - F.lag("last_count").over(week_by_week))
-    # One shuffle by region serves both the aggregation and the window.
-    days = facts.repartition("region").withColumn("week_start", week_start("report_date"))
+    days = facts.withColumn("week_start", week_start("report_date"))
     return (
         by_metric(days, [*FACT_KEY, "week_start"], value="{metric}")
         .where(F.isnotnull("value"))

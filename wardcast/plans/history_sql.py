@@ -28,7 +28,8 @@ GROUP BY region"""
 REVISION_HISTORY = f"""
 WITH {STORED},
 marked AS (
-    SELECT *, lag([{COUNTS}]) OVER (PARTITION BY region, report_date ORDER BY row_id) IS DISTINCT FROM [{COUNTS}] AS starts
+    SELECT *, lag([{COUNTS}]) OVER (PARTITION BY region, report_date ORDER BY row_id)
+              IS DISTINCT FROM [{COUNTS}] AS starts
     FROM stored),
 numbered AS (
     SELECT *, sum(starts::INT) OVER (PARTITION BY region, report_date ORDER BY row_id)::INT AS version_no FROM marked)

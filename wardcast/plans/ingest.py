@@ -9,7 +9,7 @@ from wardcast.functions.freeform_dates import date_words, day_from_words, word_k
 from wardcast.functions.report_fields import is_filled, report_day
 from wardcast.operators.envelopes import decode_records, topic_texts
 from wardcast.operators.reports import as_reports, read_lines, rejected_lines, split_lines, with_typed_fields
-from wardcast.operators.shaping import spread
+from wardcast.operators.shaping import evaluate_once, spread
 from wardcast.schema import DATE_FIELD, PROVENANCE, REPORT_COLUMNS, REPORT_FIELDS
 from wardcast.sources import stores
 from wardcast.sources.inputs import read_input
@@ -69,7 +69,7 @@ def normalize_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_days(lines: DataFrame) -> DataFrame:
-    """Each line's day, read from any common spelling, and how it was found.
+    """Add each line's ``report_date``, read from any common spelling, and how it was found.
 
     ``reading`` is ``standard`` where ingest accepts the date as it is, ``recovered`` where only the
     free-form reader does, and else ``empty`` or ``unreadable``. A missing or two-digit year is
@@ -83,17 +83,34 @@ def recover_days(lines: DataFrame) -> DataFrame:
         "unreadable": is_filled(text),
     }
     return (
-        lines.select("line_id", text, F.year(utc_day("received_at")).alias("this_year"))
-        .distinct()
-        .withColumn("standard", report_day(text))
+        lines.withColumns({"standard": report_day(text), "this_year": F.year(utc_day("received_at"))})
         .withColumn("words", F.when(F.isnull("standard"), date_words(text)))
         .withColumn("kinds", word_kinds(F.col("words")))
         .withColumn("order", word_order(F.col("kinds")))
-        .withColumn("report_date", F.coalesce("standard", recovered))
-        .select("line_id", text, "report_date", first_match(readings).otherwise("empty").alias("reading"))
+        .transform(evaluate_once, report_date=F.coalesce("standard", recovered))
+        .select(*lines.columns, "report_date", first_match(readings).otherwise("empty").alias("reading"))
     )
 
 
 def parse_freeform_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each landed line, also where it is written with month names or weekdays."""
-    return recover_days(read_input(spark, data_dir, "report_lines"))
+    lines = read_input(spark, data_dir, "report_lines").select("line_id", "received_at", DATE_FIELD)
+    return recover_days(lines.distinct()).drop("received_at")
+
+
+def readmit_lines(quarantine: AppendLog, store: AppendLog) -> None:
+    """Append the quarantined lines whose only fault is a day written in free form, once each."""
+    misdated = recover_days(quarantine.open().read().where(F.col("reason") == "date"))
+    respelled = with_typed_fields(misdated.withColumn(DATE_FIELD, F.col("report_date").cast("string")))
+    reports = materialize(as_reports(respelled.where(F.isnull("reason")), "new", "line_id"))
+    store.create().append_missing(reports, ["origin", "origin_id"])
+
+
+def readmit_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows that are won back from the quarantine by reading their day in free form."""
+    scratch = Scratch(spark, "readmit")
+    store = stores.report_log(spark, scratch.path("store"))
+    quarantine = stores.line_quarantine(spark, scratch.path("quarantine"))
+    accept_lines(read_input(spark, data_dir, "report_lines"), quarantine)
+    readmit_lines(quarantine, store)
+    return store.read().select(F.col("origin_id").alias("line_id"), *REPORT_COLUMNS)

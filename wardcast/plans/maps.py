@@ -138,7 +138,7 @@ def border_links(outlines: DataFrame) -> DataFrame:
 def rising_areas(features: DataFrame, facts: DataFrame) -> DataFrame:
     """The regions with a rising hospital trend, grouped into areas that hang together on the map."""
     rising = newest_trend_lines(facts).where(Line("hospitalized_line").rise > 0).select("region")
-    outlines = features.select(F.col("istat_id").alias("region"), geometry.positions(F.col("polygons")).alias("positions"))
+    outlines = features.select("istat_id", geometry.positions(F.col("polygons"))).toDF("region", "positions")
     members = materialize(outlines.join(rising, "region"))
 
     linked = connected_components(border_links(members)).withColumnRenamed("node", "region")

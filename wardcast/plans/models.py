@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.conditions import all_of
 from wardcast.operators.clustering import cluster
+from wardcast.operators.current import current_facts
 from wardcast.operators.regression import regress_per_group
 from wardcast.operators.rolling import count_on_day
 from wardcast.operators.shaping import by_metric, sums_of
-from wardcast.plans.datasets import facts_in
+from wardcast.plans.datasets import facts_in, history_in
 from wardcast.schema import FACT_KEY, METRICS
 from wardcast.sources.scratch import Scratch, materialize
 from wardcast.sources.tables import Table
@@ -41,14 +42,14 @@ def pooled_error_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "metric string, n_cases bigint, log_mse double, naive_log_mse double")
 
 
-def train_pooled(facts: DataFrame, before: date, models: Table) -> None:
+def train_pooled(history: DataFrame, before: date, models: Table) -> None:
     """Fit one linear model per metric on ln(1 + count), over all regions' days before ``before``.
 
     On that scale large and small regions weigh alike. One aggregation gives the means and
     covariances of all three metrics, which leaves three systems of four equations.
     """
     columns = (*_LAG_COLUMNS, "actual")
-    cases = lagged_cases(facts.where(F.col("report_date") < before))
+    cases = lagged_cases(current_facts(history.where(F.col("report_date") < before)))
     moments = (
         cases.withColumns({name: F.log1p(name) for name in columns})
         .groupBy("metric")
@@ -66,7 +67,7 @@ def train_pooled(facts: DataFrame, before: date, models: Table) -> None:
     models.create().replace(models.literal_rows(fitted))
 
 
-def score_pooled(facts: DataFrame, since: date, models: Table, errors: Table) -> DataFrame:
+def score_pooled(history: DataFrame, since: date, models: Table, errors: Table) -> DataFrame:
     """Forecast the days from ``since`` on with the stored models, and store how well that went.
 
     The errors are mean squares on the log scale, beside those of repeating the last known count.
@@ -78,7 +79,7 @@ def score_pooled(facts: DataFrame, since: date, models: Table, errors: Table) ->
     estimate = F.col("intercept") + sum(F.get("weights", i) * F.log1p(lag) for i, lag in enumerate(_LAG_COLUMNS))
     forecast = F.expm1(F.greatest(F.lit(0.0), F.least(estimate, F.lit(math.log(2**63)))))
     scored = materialize(
-        lagged_cases(facts.where(F.col("report_date") >= since - timedelta(max(POOLED_LAGS))))
+        lagged_cases(current_facts(history.where(F.col("report_date") >= since - timedelta(max(POOLED_LAGS)))))
         .where(F.col("target_date") >= since)
         # The model table has one row per metric.
         .join(F.broadcast(models.open().read()), "metric")
@@ -93,10 +94,10 @@ def score_pooled(facts: DataFrame, since: date, models: Table, errors: Table) ->
 
 def pooled_forecast_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 12, 1)) -> DataFrame:
     """Week-ahead forecasts for the days from ``cutoff`` on, by models trained on the days before."""
-    scratch, facts = Scratch(spark, "pooled-model"), facts_in(spark, data_dir)
+    scratch, history = Scratch(spark, "pooled-model"), history_in(spark, data_dir)
     models = pooled_model_table(spark, scratch.path("models"))
-    train_pooled(facts, cutoff, models)
-    return score_pooled(facts, cutoff, models, pooled_error_table(spark, scratch.path("errors")))
+    train_pooled(history, cutoff, models)
+    return score_pooled(history, cutoff, models, pooled_error_table(spark, scratch.path("errors")))
 
 
 def lead_model_table(spark: SparkSession, path: str) -> Table:

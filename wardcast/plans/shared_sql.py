@@ -51,7 +51,7 @@ def pivoted_values(x: str | int) -> str:
 
 def rolling_lines(table: str, farthest: int = 14, nearest: int = 0) -> str:
     """Per row and metric, the sums over the rows that many places before; x is 0 on the row's day."""
-    numbered = f"SELECT *, row_number() OVER (PARTITION BY region, metric ORDER BY report_date) AS place"
+    numbered = "SELECT *, row_number() OVER (PARTITION BY region, metric ORDER BY report_date) AS place"
     return f"""(
         WITH numbered AS ({numbered} FROM {unpivoted(table)}),
         wanted AS (SELECT *, place - unnest(range({nearest}, {farthest} + 1)) AS partner FROM numbered)
@@ -83,7 +83,7 @@ def fitted_on_arrival(table: str) -> str:
 
 
 def last_per_day(table: str, newest_first: str) -> str:
-    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY region, report_date ORDER BY {newest_first}) = 1)"
+    return f"(FROM {table} QUALIFY row_number() OVER (PARTITION BY region, report_date ORDER BY {newest_first}) = 1)"
 
 
 STORED = f"stored AS (SELECT * REPLACE ({each_metric('{m}::BIGINT AS {m}')}) FROM stats_history)"
@@ -95,13 +95,19 @@ NEWEST_LINES = f"""newest AS (
 def typed(table: str) -> str:
     """A table with the six raw fields, with typed columns and the first failed check as ``fault``."""
     day = "regexp_extract(trim(data, ' '), '(?s)^([0-9/-]{10})([T ].*)?$', 1)"
-    spellings = {"[0-9]{4}-[0-9]{2}-[0-9]{2}": "%Y-%m-%d", "[0-9]{4}/[0-9]{2}/[0-9]{2}": "%Y/%m/%d", "[0-9]{2}/[0-9]{2}/[0-9]{4}": "%m/%d/%Y"}
+    spellings = {
+        "[0-9]{4}-[0-9]{2}-[0-9]{2}": "%Y-%m-%d",
+        "[0-9]{4}/[0-9]{2}/[0-9]{2}": "%Y/%m/%d",
+        "[0-9]{2}/[0-9]{2}/[0-9]{4}": "%m/%d/%Y",
+    }
     days = " ".join(
         f"WHEN regexp_full_match({day}, '{pattern}') THEN try_strptime({day}, '{form}')::DATE"
         for pattern, form in spellings.items()
     )
     counts = ", ".join(f"try_cast({field} AS BIGINT) AS {metric}" for field, metric in COUNT_FIELDS.items())
-    good_counts = " AND ".join(f"regexp_full_match(coalesce({field}, ''), ' *(-?[0-9]{{1,9}})? *')" for field in COUNT_FIELDS)
+    good_counts = " AND ".join(
+        f"regexp_full_match(coalesce({field}, ''), ' *(-?[0-9]{{1,9}})? *')" for field in COUNT_FIELDS
+    )
     return f"""(
         SELECT *, CASE WHEN report_date IS NULL OR year(report_date) < 1 THEN 'date'
                        WHEN NOT regexp_full_match(coalesce(codice_regione, ''), ' *[0-9]{{1,9}} *') THEN 'code'
@@ -133,7 +139,8 @@ PARSED = rf"""
                [CASE WHEN field[1] = '"' THEN replace(regexp_replace(field, '^"|"$', '', 'g'), '""', '"') ELSE field END
                 FOR field IN regexp_extract_all(line || ',', '{_CSV_FIELD},', 1)] AS fields
         FROM (SELECT id, part, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM line_lists)),
-    headers AS (SELECT id, part, fields AS header FROM csv_rows WHERE line_no = 0 AND list_has_all(fields, {_SIX_NAMES})),
+    headers AS (
+        SELECT id, part, fields AS header FROM csv_rows WHERE line_no = 0 AND list_has_all(fields, {_SIX_NAMES})),
     data_lines AS (
         SELECT id, part, line_no, fields, len(fields) != len(header) AS ragged,
                {", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in REPORT_FIELDS)}
@@ -154,7 +161,8 @@ def json_string(document: str, path: str) -> str:
 
 DECODED = f"""decoded AS (
     SELECT *, {json_string("document", "$.message")} AS message, {json_string("document", "$.uuid")} AS uuid
-    FROM (SELECT *, {json_object("utf8")} AS document FROM (SELECT *, try(decode(record_value)) AS utf8 FROM topic_records)))"""
+    FROM (SELECT *, {json_object("utf8")} AS document
+          FROM (SELECT *, try(decode(record_value)) AS utf8 FROM topic_records)))"""
 TOPIC_LINES = f"{DECODED}, texts AS (SELECT record_offset AS id, 0 AS part, message AS text FROM decoded), {PARSED}"
 
 DATED = r"""dated AS (
@@ -172,7 +180,8 @@ FEATURES = rf"""
     uploads AS (
         SELECT *, {json_string("document", "$.type")} AS geometry_type,
                CASE geometry_type WHEN 'Polygon' THEN '[' || json_extract(document, '$.coordinates') || ']'
-                                  WHEN 'MultiPolygon' THEN json_extract(document, '$.coordinates')::VARCHAR END AS nested
+                                  WHEN 'MultiPolygon' THEN json_extract(document, '$.coordinates')::VARCHAR
+               END AS nested
         FROM (SELECT *, {json_object("geometry_json")} AS document FROM region_features)),
     shaped AS (
         SELECT *, try_cast(nested AS DOUBLE[][][][]) AS polygons, flatten(flatten(polygons)) AS positions

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.operators.current import current_facts, last_reports
 from wardcast.operators.incremental import refit_changes
-from wardcast.operators.reports import as_reports, current_facts, last_reports
+from wardcast.operators.reports import as_reports
 from wardcast.operators.rolling import with_predictions
 from wardcast.operators.shaping import last_of
 from wardcast.plans.datasets import facts_in, history_in

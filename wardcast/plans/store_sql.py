@@ -17,31 +17,35 @@ UNION ALL SELECT 'new', line_id, {REPORT} FROM landed"""
 
 MERGE_REPORT_LINES = f"""
 WITH {_MERGED}
-SELECT a.*, CASE WHEN row_id IS NULL THEN 'inserted' WHEN {_FIGURES_DIFFER} THEN 'updated' ELSE 'unchanged' END AS change
+SELECT a.*, CASE WHEN row_id IS NULL THEN 'inserted' WHEN {_FIGURES_DIFFER} THEN 'updated'
+                 ELSE 'unchanged' END AS change
 FROM merged a LEFT JOIN kept b USING (region, report_date)"""
 
 LATE_ROW_REPAIR = f"""
 WITH {_MERGED}
 SELECT region, report_date,
        CASE WHEN row_id IS NULL THEN 'inserted' WHEN {_FIGURES_DIFFER} THEN 'corrected'
-            WHEN {each_metric("a.predicted_{m} IS DISTINCT FROM b.predicted_{m}", " OR ")} THEN 'refitted' END AS change,
+            WHEN {each_metric("a.predicted_{m} IS DISTINCT FROM b.predicted_{m}", " OR ")} THEN 'refitted'
+       END AS change,
        a.region_name, {each_metric("a.{m}")}, {each_metric("a.predicted_{m}")}
 FROM {fitted("merged")} a LEFT JOIN {fitted("kept")} b USING (region, report_date)
 WHERE change IS NOT NULL"""
 
 COMPACT_HISTORY = f"""
 WITH {KEPT}, tallies AS (
-    SELECT region, report_date, count(*) AS n_rows, count(DISTINCT [{COUNTS}]) AS n_variants, min(row_id) AS first_row_id
+    SELECT region, report_date, count(*) AS n_rows, count(DISTINCT [{COUNTS}]) AS n_variants,
+           min(row_id) AS first_row_id
     FROM stored GROUP BY ALL)
 SELECT region, report_date, row_id, region_name, {COUNTS}, n_rows, n_variants, first_row_id
 FROM kept JOIN tallies USING (region, report_date)"""
 
+FITS_THE_INDEX = f"list_count([try_cast(number AS INT) FOR number IN [timestamp, {COUNTS}, {TRENDS}]]) = 7"
+
 EXPORT_INDEX_DOCUMENTS = f"""
 WITH {KEPT}, documents AS (
     SELECT report_date AS date, epoch(report_date)::BIGINT AS timestamp, region, region_name, {COUNTS}, {TRENDS}
     FROM {fitted("kept")})
 SELECT region, date AS report_date,
-       CASE WHEN list_count([try_cast(number AS INT) FOR number IN [timestamp, {COUNTS}, {TRENDS}]]) = 7
-            THEN 'exported' ELSE 'rejected' END AS outcome,
+       CASE WHEN {FITS_THE_INDEX} THEN 'exported' ELSE 'rejected' END AS outcome,
        CASE WHEN outcome = 'exported' THEN to_json(documents)::VARCHAR END AS document
 FROM documents"""

@@ -53,8 +53,9 @@ def shapes_per_view(views: DataFrame, features: DataFrame) -> DataFrame:
     fully_visible = geometry.box_within(F.col("envelope"), F.col("map_buffer")).alias("fully_visible")
     near = features_in_view(views.select("view_id", "map_buffer"), shapes.drop("polygons"))
     near = materialize(near.select(*_PAIR, "map_buffer", fully_visible))
-    partly_visible = _meeting_shapes(near.where(~F.col("fully_visible")), shapes).withColumn("fully_visible", F.lit(False))
-    return near.where("fully_visible").drop("map_buffer").unionByName(partly_visible)
+    partly_visible = _meeting_shapes(near.where(~F.col("fully_visible")), shapes)
+    hits = near.where("fully_visible").drop("map_buffer")
+    return hits.unionByName(partly_visible.withColumn("fully_visible", F.lit(False)))
 
 
 def viewport_shape_hits(spark: SparkSession, data_dir: str) -> DataFrame:

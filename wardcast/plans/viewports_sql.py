@@ -5,7 +5,8 @@ from wardcast.plans.shared_sql import FEATURES
 
 _IN_VIEW = f"""{FEATURES},
 extents AS (
-    SELECT *, map_buffer.min_lon AS west, map_buffer.min_lat AS south, map_buffer.max_lon AS east, map_buffer.max_lat AS north
+    SELECT *, map_buffer.min_lon AS west, map_buffer.min_lat AS south,
+           map_buffer.max_lon AS east, map_buffer.max_lat AS north
     FROM dashboard_views WHERE west <= east AND south <= north AND NOT isnan(east) AND NOT isnan(north)),
 in_view AS (
     SELECT extents.*, istat_id, label_it,
@@ -21,7 +22,8 @@ FROM in_view LEFT JOIN stats_history ON istat_id = region GROUP BY ALL"""
 def _edge_span(start: str, end: str, low: str, high: str) -> tuple[str, str]:
     """Where an edge, running from 0 to 1, enters and leaves the band between two parallel sides."""
     crossings = f"({low} - {start}) / ({end} - {start}), ({high} - {start}) / ({end} - {start})"
-    enters = f"CASE WHEN {start} != {end} THEN least({crossings}) WHEN {start} BETWEEN {low} AND {high} THEN 0 ELSE 2 END"
+    enters = f"""CASE WHEN {start} != {end} THEN least({crossings})
+                      WHEN {start} BETWEEN {low} AND {high} THEN 0 ELSE 2 END"""
     return enters, f"CASE WHEN {start} != {end} THEN greatest({crossings}) ELSE 1 END"
 
 

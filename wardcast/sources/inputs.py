@@ -20,7 +20,8 @@ def watch_folder(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None, raw: bool = False
 ) -> DataFrame:
     """Like ``read_rows``, but a stream of the files that land under ``path``, oldest first."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark passes over a new file whose time stamp is a week older than the newest one's.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _load(reader, path, name, raw)

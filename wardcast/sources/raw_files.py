@@ -61,9 +61,12 @@ READERS = {reader.__name__: reader for reader in (daily_files, weekly_polls, shi
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    lines = files.select(_file_id().alias("file_id"), "modificationTime", F.posexplode(F.split(_text(), "\r?\n")))
-    numbered = lines.select((F.col("file_id") + F.col("pos")).alias("id"), "modificationTime", F.col("col").alias("line"))
-    return numbered.where(F.col("line") != "")
+    return (
+        files.withColumn("file_id", _file_id())
+        .select("*", F.posexplode(F.split(_text(), "\r?\n")).alias("index", "line"))
+        .where(F.col("line") != "")
+        .select((F.col("file_id") + F.col("index")).alias("id"), "modificationTime", "line")
+    )
 
 
 def _text() -> Column:

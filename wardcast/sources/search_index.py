@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.conditions import first_match
-from wardcast.schema import METRICS, PREDICTIONS
+from wardcast.schema import COUNTS_DDL, METRICS, PREDICTIONS, PREDICTIONS_DDL
 
 # The index's fields and their types.
 FIELD_TYPES = {
@@ -19,6 +19,10 @@ FIELD_TYPES = {
 }
 DATE_FORMAT = "yyyy-MM-dd"
 
+# The rows that the connector is handed.
+DOCUMENT_DDL = f"""document_id string, date string, timestamp bigint, region string, region_name string,
+                   {COUNTS_DDL}, {PREDICTIONS_DDL}"""
+
 # The data source name of the Elasticsearch connector for Spark.
 CONNECTOR = "org.elasticsearch.spark.sql"
 
@@ -58,6 +62,6 @@ class SearchIndex:
 
     def send(self, accepted: DataFrame, key: Sequence[str]) -> None:
         """Write rows of ``with_index_fields``. The key is the document's id, so a retry doubles nothing."""
-        documents = accepted.select(*FIELD_TYPES, F.concat_ws("/", *key).alias("document_id"))
+        documents = accepted.select(F.concat_ws("/", *key).alias("document_id"), *FIELD_TYPES)
         settings = {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id", **self.options}
         documents.write.format(self.connector).options(**settings).mode("append").save()

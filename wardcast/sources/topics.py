@@ -3,6 +3,7 @@
 Both kinds yield ``record_offset``, ``record_key``, ``record_value`` and ``produced_at``.
 """
 
+from collections.abc import Sequence
 from urllib.parse import parse_qs, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,12 @@ class FolderTopic:
         """Follow the topic from its start, taking at most ``batch_limit`` files per batch."""
         return watch_folder(self.spark, self.path, "topic_records", batch_limit)
 
-    def publish(self, records: DataFrame, token: str) -> None:
-        """Append records once per ``token``; those without offsets are numbered in input order."""
-        if "record_offset" not in records.columns:
+    def publish(self, records: DataFrame, token: str, order: Sequence[str] = ()) -> None:
+        """Append records once per ``token``. They are numbered in ``order``, or else bring their offsets."""
+        if order:
             (last,) = self._log.last_load().agg(F.max("record_offset")).first()
             offset = F.monotonically_increasing_id() + (0 if last is None else last + 1)
-            records = records.orderBy("origin_id", "part_no").withColumn("record_offset", offset)
+            records = records.orderBy(*order).withColumn("record_offset", offset)
         self._log.append(records, token)
 
 
@@ -90,7 +91,10 @@ class KafkaTopic:
             F.col("timestamp").alias("produced_at"),
         )
 
-    def publish(self, records: DataFrame, token: str) -> None:
+    def publish(self, records: DataFrame, token: str, order: Sequence[str] = ()) -> None:
+        """Send records. Each task sends its share in ``order``; the broker interleaves the tasks."""
+        if order:
+            records = records.orderBy(*order)
         options = {
             "kafka.bootstrap.servers": self.servers,
             "kafka.max.request.size": MAX_RECORD_BYTES + _REQUEST_OVERHEAD_BYTES,

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.operators.arrival import fit_after_each_message, fit_on_arrival
+from wardcast.operators.current import last_per_day, last_reports
 from wardcast.operators.envelopes import poll_texts, topic_texts
 from wardcast.operators.incremental import reachable_history, refit_changes
-from wardcast.operators.reports import last_reports
 from wardcast.operators.rolling import newest_rows, with_predictions
-from wardcast.operators.shaping import latest
 from wardcast.plans.dashboard import daily_sums
 from wardcast.plans.datasets import history_in
 from wardcast.plans.store import import_history
@@ -53,17 +52,24 @@ def start_trend_append(
     return start_intake(records, topic_texts, append, quarantine, checkpoint, every, report)
 
 
+def append_topic(store: AppendLog, data_dir: str, runs: int = 1) -> DataFrame:
+    """Run the main job over a data folder's topic records, and give the rows that it appended."""
+    replay(store.spark, data_dir, "topic_records", "record_offset", runs, _writing_to(store, start_trend_append))
+    appended = store.read().where(F.col("origin") == "topic")
+    return appended.select(F.col("origin_id").alias("record_offset"), "line_no", *FITTED_COLUMNS)
+
+
 def stream_trend_append(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The rows that the main job appends to an empty store."""
     store = stores.fitted_log(spark, Scratch(spark, "trend-append").path("store"))
-    return _appended_from_topic(store, data_dir, runs)
+    return append_topic(store, data_dir, runs)
 
 
 def resume_trend_append(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The rows that the main job appends to a store that already holds the history."""
     store = stores.fitted_log(spark, Scratch(spark, "trend-append").path("store"))
     import_history(history_in(spark, data_dir), store)
-    return _appended_from_topic(store, data_dir, runs)
+    return append_topic(store, data_dir, runs)
 
 
 def start_events_to_store(
@@ -151,7 +157,7 @@ def start_stateful_fit(rows: DataFrame, trends: AppendLog, checkpoint: str, ever
     def handle(batch: Batch) -> None:
         remembered = batch.previous_state(_NEWEST_DAYS_DDL)
         trends.append(fit_after_each_message(batch.rows, "message_seq", ["row_id"], remembered), batch.token)
-        known = latest(remembered.unionByName(batch.rows.drop("message_seq")), FACT_KEY, ["row_id"])
+        known = last_per_day(remembered.unionByName(batch.rows.drop("message_seq")), ["row_id"])
         batch.save_state(newest_rows(known), _NEWEST_DAYS_DDL)
 
     return start_batches(rows.select("message_seq", *FACT_KEY, "row_id", *METRICS), handle, checkpoint, every)
@@ -166,12 +172,6 @@ def stream_stateful_fit(spark: SparkSession, data_dir: str, runs: int = 1) -> Da
     return trends.read().drop("load")
 
 
-def _appended_from_topic(store: AppendLog, data_dir: str, runs: int) -> DataFrame:
-    replay(store.spark, data_dir, "topic_records", "record_offset", runs, _writing_to(store, start_trend_append))
-    appended = store.read().where(F.col("origin") == "topic")
-    return appended.select(F.col("origin_id").alias("record_offset"), "line_no", *FITTED_COLUMNS)
-
-
 def _upsert_and_refit(store: Table, reports: DataFrame, batch: Batch) -> None:
     if store.is_new():
         store.replace(with_predictions(last_reports(reports)))

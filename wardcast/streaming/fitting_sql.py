@@ -16,7 +16,8 @@ from wardcast.plans.shared_sql import (
 )
 from wardcast.streaming.publishing_sql import EVENT_MESSAGES, FITS_THE_TOPIC, POLL_MESSAGES
 
-_ARRIVALS = f"SELECT id, line_no, {REPORT}, id::HUGEINT AS arrival, row_number() OVER (ORDER BY id, line_no) AS serial FROM valid"
+_ARRIVALS = f"""
+SELECT id, line_no, {REPORT}, id::HUGEINT AS arrival, row_number() OVER (ORDER BY id, line_no) AS serial FROM valid"""
 _APPENDED = f"SELECT id AS record_offset, line_no, {REPORT}, {TRENDS} FROM {fitted_on_arrival('arrivals')}"
 _REBUILT = f"SELECT {REPORT}, {TRENDS} FROM {fitted('last_valid')}"
 
@@ -25,7 +26,8 @@ STREAM_TREND_APPEND = f"WITH {TOPIC_LINES}, arrivals AS ({_ARRIVALS}) {_APPENDED
 RESUME_TREND_APPEND = f"""
 WITH {TOPIC_LINES}, {STORED}, arrivals AS (
     {_ARRIVALS}
-    UNION ALL BY NAME SELECT {REPORT}, {-(2**64)} AS arrival, -row_number() OVER (ORDER BY row_id DESC) AS serial FROM stored)
+    UNION ALL BY NAME
+    SELECT {REPORT}, {-(2**64)} AS arrival, -row_number() OVER (ORDER BY row_id DESC) AS serial FROM stored)
 {_APPENDED} WHERE id IS NOT NULL"""
 
 EVENTS_TO_DASHBOARD = f"""

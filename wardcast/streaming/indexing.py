@@ -1,12 +1,17 @@
 """Keeping the search index in step with the main job's store."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.schema import PROVENANCE
-from wardcast.sources.search_index import SearchIndex, with_index_fields
+from wardcast.sources import stores
+from wardcast.sources.folders import Folder
+from wardcast.sources.scratch import Scratch
+from wardcast.sources.search_index import DOCUMENT_DDL, SearchIndex, with_index_fields
 from wardcast.sources.tables import AppendLog
 from wardcast.streaming.batches import Batch, start_batches
+from wardcast.streaming.fitting import append_topic
 
 
 def start_indexing(
@@ -23,3 +28,14 @@ def start_indexing(
         index.send(batch.rows.where(F.isnull("reason")), PROVENANCE)
 
     return start_batches(with_index_fields(store.open().read_stream()), handle, checkpoint, every)
+
+
+def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the main job's rows become, sent to a folder of JSON files as the index."""
+    scratch = Scratch(spark, "indexing")
+    store, documents = stores.fitted_log(spark, scratch.path("store")), Folder(spark, scratch.path("index"))
+    documents.make()
+    append_topic(store, data_dir)
+    sinks = SearchIndex({"path": documents.path}, "json"), stores.index_quarantine(spark, scratch.path("rejected"))
+    start_indexing(store, *sinks, scratch.path("checkpoint")).awaitTermination()
+    return spark.read.json(documents.path, DOCUMENT_DDL)

@@ -13,10 +13,10 @@ from wardcast.functions.conditions import first_match
 from wardcast.functions.days import MICROS_PER_HOUR, MICROS_PER_SECOND, hour_start, is_among, utc_day
 from wardcast.functions.integers import floor_div
 from wardcast.operators.arrival import with_context
+from wardcast.operators.blocks import self_contained_blocks
 from wardcast.operators.envelopes import topic_texts
 from wardcast.operators.reports import line_counters, read_lines
 from wardcast.operators.shaping import last_of, sums_of
-from wardcast.operators.skew import self_contained_blocks
 from wardcast.schema import COUNTS_DDL, FACT_KEY, METRICS
 from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import AppendLog, Table

@@ -4,7 +4,8 @@ from wardcast.plans.shared_sql import COUNT_SUMS, KEPT, TOPIC_LINES, each_metric
 
 STREAM_DASHBOARD_SUMS = f"""
 WITH {KEPT}, received AS (SELECT report_date, count(*) AS n_rows FROM stored GROUP BY ALL)
-SELECT report_date, count(*) AS n_regions, n_rows, {COUNT_SUMS} FROM kept JOIN received USING (report_date) GROUP BY ALL"""
+SELECT report_date, count(*) AS n_regions, n_rows, {COUNT_SUMS}
+FROM kept JOIN received USING (report_date) GROUP BY ALL"""
 
 STREAM_LATE_ROWS = f"""
 SELECT a.row_id, a.region, a.report_date, max(b.report_date) AS newest_date,
@@ -17,7 +18,8 @@ GROUP BY a.row_id, a.region, a.report_date HAVING a.report_date < newest_date"""
 
 STREAM_SILENT_REGIONS = """
 WITH pauses AS (
-    SELECT region, stored_at AS silent_from, lead(stored_at) OVER (PARTITION BY region ORDER BY stored_at) AS resumed_at,
+    SELECT region, stored_at AS silent_from,
+           lead(stored_at) OVER (PARTITION BY region ORDER BY stored_at) AS resumed_at,
            epoch_us(coalesce(resumed_at, max(stored_at) OVER ())) - epoch_us(stored_at) AS micros
     FROM (SELECT DISTINCT region, stored_at FROM stats_history))
 SELECT region, silent_from, resumed_at, micros // 1000000 AS silent_seconds FROM pauses WHERE micros > 48 * 3600e6"""

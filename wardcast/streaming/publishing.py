@@ -1,14 +1,17 @@
 """Streams that write to the topic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.operators.envelopes import decode_records, event_texts, poll_texts, seal
+from wardcast.operators.envelopes import decode_records, event_texts, file_texts, poll_texts, seal
+from wardcast.plans.files import DEFAULT_AS_OF, FILE_KEY, catch_up_files
 from wardcast.sources import stores
+from wardcast.sources.inputs import read_input
 from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import AppendLog
 from wardcast.sources.topics import MAX_RECORD_BYTES, FolderTopic, Topic
@@ -34,7 +37,7 @@ def start_poll_publisher(
 ) -> StreamingQuery:
     """Publish each daily message of a weekly answer as a record of its own."""
     texts = poll_texts(polls, keep=[F.col("polled_at").alias("produced_at")])
-    return _start_publisher(texts, topic, quarantine, checkpoint, every)
+    return _start_publisher(texts, topic, quarantine, checkpoint, every, order=["origin_id", "part_no"])
 
 
 def publish_weekly_polls(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -43,6 +46,22 @@ def publish_weekly_polls(spark: SparkSession, data_dir: str, runs: int = 1) -> D
     return outcomes.withColumnRenamed("part_no", "element_no")
 
 
+def publish_catch_up(files: DataFrame, as_of: date, topic: Topic, quarantine: AppendLog) -> None:
+    """Publish the daily files of a catch-up run, so that the main job meets each feed's days in order."""
+    topic.create()
+    texts = file_texts(catch_up_files(files, as_of), keep=[*FILE_KEY, F.col("fetched_at").alias("produced_at")])
+    _publish(texts, topic, quarantine.create(), f"catch-up-{as_of}", order=FILE_KEY)
+
+
+def publish_daily_files(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The topic record of each daily file that a catch-up run on ``as_of`` covers."""
+    scratch = Scratch(spark, "publish")
+    topic = FolderTopic(spark, scratch.path("topic"))
+    quarantine = stores.text_quarantine(spark, scratch.path("quarantine"))
+    publish_catch_up(read_input(spark, data_dir, "daily_files"), as_of, topic, quarantine)
+    return publishing_outcomes(topic, quarantine).withColumnRenamed("origin_id", "fetch_id").drop("part_no")
+
+
 def publishing_outcomes(topic: FolderTopic, quarantine: AppendLog) -> DataFrame:
     """What became of every input of a publisher, read back from the topic and the quarantine."""
     published = decode_records(topic.read()).select(
@@ -102,16 +121,21 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, runs: int = 1) ->
     return decode_records(topic.read()).select("record_offset", "message")
 
 
+def _publish(texts: DataFrame, topic: Topic, quarantine: AppendLog, token: str, order: Sequence[str]) -> None:
+    with Scratch(texts.sparkSession, "sealed") as scratch:
+        sealed = scratch.materialize(seal(texts, token, MAX_RECORD_BYTES))
+        quarantine.append(sealed.where(F.isnotnull("reason")).withColumn("line_no", F.lit(0)), token)
+        topic.publish(sealed.where(F.isnull("reason")), token, order)
+
+
 def _start_publisher(
-    texts: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None
+    texts: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None, order: Sequence[str] = ()
 ) -> StreamingQuery:
     topic.create()
     quarantine.create()
 
     def handle(batch: Batch) -> None:
-        sealed = batch.scratch.materialize(seal(batch.rows, batch.token, MAX_RECORD_BYTES))
-        quarantine.append(sealed.where(F.isnotnull("reason")).withColumn("line_no", F.lit(0)), batch.token)
-        topic.publish(sealed.where(F.isnull("reason")), batch.token)
+        _publish(batch.rows, topic, quarantine, batch.token, order)
 
     return start_batches(texts, handle, checkpoint, every)
 

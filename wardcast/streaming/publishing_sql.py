@@ -1,8 +1,11 @@
 """What the publishing streams take from their input, in DuckDB SQL."""
 
+from wardcast.plans.files_sql import CATCH_UP_TEXTS
 from wardcast.plans.shared_sql import DECODED, json_object, json_string
 
-# Both give ``id``, ``part`` and ``text``, which is null for malformed input.
+# These three give ``id``, ``part`` and ``text``, which is null for malformed input.
+FILE_MESSAGES = f"WITH {CATCH_UP_TEXTS} FROM texts"
+
 EVENT_MESSAGES = f"""
 SELECT event_seq AS id, 0 AS part, {json_string("document", "$.message")} AS text
 FROM (SELECT event_seq, {json_object("payload")} AS document FROM shipper_events)"""
@@ -10,7 +13,8 @@ FROM (SELECT event_seq, {json_object("payload")} AS document FROM shipper_events
 POLL_MESSAGES = f"""
 WITH answers AS (
     SELECT poll_id AS id,
-           CASE WHEN json_type(document, '$.message') = 'ARRAY' THEN json_extract(document, '$.message[*]') END AS elements
+           CASE WHEN json_type(document, '$.message') = 'ARRAY'
+                THEN json_extract(document, '$.message[*]') END AS elements
     FROM (SELECT poll_id, {json_object("body")} AS document FROM weekly_polls))
 SELECT id, part, {json_string("element", "$")} AS text
 FROM (SELECT id, generate_subscripts(elements, 1)::INT AS part, unnest(elements) AS element FROM answers)
@@ -19,4 +23,5 @@ UNION ALL SELECT id, 0, NULL FROM answers WHERE elements IS NULL"""
 FITS_THE_TOPIC = "strlen(json_object('message', text, 'uuid', repeat('0', 36))) <= 10485880"
 
 STREAM_DEDUP_MESSAGES = f"""
-WITH {DECODED} SELECT min(record_offset) AS record_offset, message FROM decoded WHERE message IS NOT NULL GROUP BY message"""
+WITH {DECODED}
+SELECT min(record_offset) AS record_offset, message FROM decoded WHERE message IS NOT NULL GROUP BY message"""
