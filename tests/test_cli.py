@@ -32,7 +32,7 @@ def test_from_log_events_to_the_chart_and_the_search_index(spark, tmp_path, run,
     run("append-trend --topic @distinct --store @log --quarantine @bad --checkpoint @append")
     run("upsert-trend --topic @distinct --store @table --quarantine @bad --checkpoint @upsert")
     run("events-to-store --source @events --raw --topic @topic2 --store @log2 --checkpoint @both")
-    for number, store in enumerate(["@log --append-only", "@table", "@log2 --append-only"]):
+    for number, store in enumerate(["@log", "@table", "@log2"]):
         run(f"line-chart --store {store} --target @chart{number}")
         assert written(f"chart{number}", "report_date", "hospitalized", "predicted_hospitalized") == CHART
 
@@ -96,6 +96,15 @@ def test_a_command_fills_its_table(tmp_path, run, written, command, n_rows):
     assert len(written("out/data", "*")) == n_rows
 
 
+def test_a_rebuild_from_the_wrong_table_is_refused_and_leaves_the_store_alone(tmp_path, run, written):
+    land(tmp_path / "history", "stats_history", [stored_row(1, "01", 1, 5)])
+    land(tmp_path / "lines", "report_lines", [landed_line(1, "2", 1, 6)])
+    run("rebuild --source @history --store @store")
+    with pytest.raises(SystemExit, match="is not a stats_history table"):
+        run("rebuild --source @lines --store @store")
+    assert written("store/data", "region", "hospitalized") == [("01", 5)]
+
+
 def test_any_listed_job_runs_on_a_folder_of_tables(run, written, sample_dir, capsys):
     run("jobs")
     assert "history_point_lookup" in capsys.readouterr().out

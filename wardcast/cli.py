@@ -11,12 +11,14 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wardcast.catalog import dataset_jobs
 from wardcast.operators.current import current_facts
 from wardcast.plans import dashboard, files, forecasts, ingest, maps, models, tiling
 from wardcast.plans import store as store_jobs
+from wardcast.schema import SchemaMismatch
 from wardcast.session import build_session
 from wardcast.sources import search_index, stores
 from wardcast.sources.inputs import read_rows, watch_folder
@@ -40,7 +42,6 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the run day, as YYYY-MM-DD"},
     "cutoff": {"type": date.fromisoformat, "help": "train on the days before this one and score the rest"},
     "where": {"help": "SQL condition on the stored rows"},
-    "append_only": {"action": "store_true", "help": "the store is the append-only kind"},
     "connector": {"help": "Spark data source that writes to the search index"},
     "options": {"type": json.loads, "help": "the connector's options, as a JSON object"},
     "name": {"choices": sorted(dataset_jobs()), "metavar": "NAME", "help": "a name that the jobs command shows"},
@@ -237,10 +238,10 @@ def compact(spark, *, source, target):
 
 
 @_command
-def export(spark, *, store, target, quarantine, append_only=False):
+def export(spark, *, store, target, quarantine):
     """Write fitted facts as JSON lines for a bulk load into the search index."""
     sinks = JsonLines(spark, target), store_jobs.rejected_documents_table(spark, quarantine)
-    store_jobs.export_documents(_fitted_rows(spark, store, append_only), *sinks)
+    store_jobs.export_documents(stores.read_fitted(spark, store), *sinks)
 
 
 @_command
@@ -288,23 +289,23 @@ def vector_tiles(spark, *, features, target):
 
 
 @_command
-def tile_index(spark, *, store, features, target, append_only=False):
+def tile_index(spark, *, store, features, target):
     """List each map tile's features and their number of stored rows."""
-    stored = _fitted_rows(spark, store, append_only)
+    stored = stores.read_fitted(spark, store)
     tiling.build_tile_index(_drawn(spark, features), stored, tiling.tile_index_table(spark, target))
 
 
 @_command
-def line_chart(spark, *, store, append_only=False, where="true", target=None):
+def line_chart(spark, *, store, where="true", target=None):
     """The daily totals of a fitted store."""
-    totals = dashboard.daily_sums(_fitted_rows(spark, store, append_only), where)
+    totals = dashboard.daily_sums(stores.read_fitted(spark, store), where)
     _deliver(totals.orderBy("report_date", ascending=False), target)
 
 
 @_command
-def region_map(spark, *, store, features, append_only=False, where="true", target=None):
+def region_map(spark, *, store, features, where="true", target=None):
     """The features in the map's saved extent, each with its number of stored rows."""
-    stored = _fitted_rows(spark, store, append_only).where(where)
+    stored = stores.read_fitted(spark, store).where(where)
     _deliver(maps.region_map(_drawn(spark, features), stored), target)
 
 
@@ -331,10 +332,6 @@ def _drawn(spark, features):
     return maps.stored_features(maps.feature_table(spark, features))
 
 
-def _fitted_rows(spark, store, append_only):
-    return (stores.fitted_log if append_only else stores.fitted_table)(spark, store).open().read()
-
-
 def _deliver(result, target=None):
     """Write a result to a new Parquet folder, or else print its first rows."""
     if target:
@@ -362,4 +359,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("wardcast").setLevel(logging.INFO)
     if "spark" in inspect.signature(command).parameters:
         options["spark"] = spark or build_session()
-    command(**options)
+    try:
+        command(**options)
+    except (SchemaMismatch, AnalysisException) as mistake:
+        raise SystemExit(f"wardcast: {mistake}") from mistake

@@ -8,7 +8,7 @@ from wardcast.functions.conditions import first_match
 from wardcast.functions.days import is_among
 from wardcast.operators.envelopes import file_texts
 from wardcast.operators.reports import read_lines, valid_lines, with_layout
-from wardcast.operators.shaping import evaluate_once, latest, spread
+from wardcast.operators.shaping import evaluate_once, latest, spread, with_long_counts
 from wardcast.plans.datasets import history_in
 from wardcast.plans.files import was_fetched
 from wardcast.schema import FACT_KEY, METRICS, POSITION, REPORT_FIELDS
@@ -76,7 +76,8 @@ def reconcile(files: DataFrame, history: DataFrame) -> DataFrame:
     (filed_days,) = filed.select(F.collect_set("report_date")).first()
     on_filed_days = history.where(is_among("report_date", filed_days))
     (shared_days,) = on_filed_days.select(F.collect_set("report_date")).first()
-    stored = latest(on_filed_days, FACT_KEY, ["row_id"]).select(*FACT_KEY, F.struct(*METRICS).alias("stored"))
+    current = with_long_counts(latest(on_filed_days, FACT_KEY, ["row_id"]))
+    stored = current.select(*FACT_KEY, F.struct(*METRICS).alias("stored"))
 
     finding = first_match({"missing_in_store": F.isnull("stored"), "missing_in_files": F.isnull("file")})
     counts = [F.col(side)[metric].alias(f"{side}_{metric}") for side in ("file", "stored") for metric in METRICS]

@@ -11,9 +11,13 @@ from wardcast.sources import raw_files
 def read_rows(spark: SparkSession, path: str, name: str, raw: bool = False) -> DataFrame:
     """The file or folder at ``path``, read as the named kind of input.
 
-    It holds Parquet rows or, if ``raw``, the plain files that ``raw_files`` describes.
+    It holds Parquet rows or, if ``raw``, the plain files that ``raw_files`` describes. Parquet rows
+    that lack a column are refused, where Spark would read nulls.
     """
-    return _load(spark.read, path, name, raw)
+    rows = _load(spark.read, path, name, raw)
+    if not raw and (missing := set(rows.columns) - set(spark.read.parquet(path).columns)):
+        raise SchemaMismatch(f"{path} is not a {name} table: it lacks {', '.join(sorted(missing))}")
+    return rows
 
 
 def watch_folder(
@@ -34,7 +38,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a data folder."""
-    return read_rows(spark, input_path(data_dir, name), name)
+    return _load(spark.read, input_path(data_dir, name), name, raw=False)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

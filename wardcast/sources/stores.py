@@ -1,8 +1,8 @@
 """The tables that several jobs share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.schema import INPUT_SCHEMAS, PREDICTIONS_DDL, PROVENANCE_DDL, REPORT_DDL
+from wardcast.schema import INPUT_SCHEMAS, PREDICTIONS_DDL, PROVENANCE_DDL, REPORT_DDL, SchemaMismatch
 from wardcast.sources.tables import AppendLog, Table
 
 _REPORTS = f"{REPORT_DDL}, {PROVENANCE_DDL}"
@@ -29,6 +29,14 @@ def fitted_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _FITTED, "report_date")
 
 
+def read_fitted(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a fitted store of either kind."""
+    try:
+        return fitted_log(spark, path).open().read()
+    except SchemaMismatch:
+        return fitted_table(spark, path).open().read()
+
+
 def text_quarantine(spark: SparkSession, path: str) -> AppendLog:
     """Rejected messages, files and their lines, with the raw bytes needed to send them again."""
     return AppendLog(spark, path, f"{PROVENANCE_DDL}, reason string, raw binary")

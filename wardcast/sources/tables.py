@@ -183,7 +183,8 @@ class AppendLog(_DeclaredTable):
             return
         draft = Draft(self._root / "_drafts", "load")
         self._typed(rows).write.parquet(draft.path)
-        if self._read_files(draft.path).isEmpty():
+        # No rows make at most one file, so several files need no look inside.
+        if draft.count("*.parquet") <= 1 and self._read_files(draft.path).isEmpty():
             draft.discard()
         else:
             draft.publish_as(self._data / f"load={self._n_loads():09d}_{token}")
