@@ -3,8 +3,10 @@
 import json
 from random import Random
 
+from pyspark.sql import functions as F
+
 from tests.awkward import ODD_JSON
-from tests.builders import NOON, event, frame
+from tests.builders import NOON, event, frame, poll
 from tests.plain import json_object
 from wardcast.operators.envelopes import decode_records, event_texts, poll_texts, seal
 
@@ -65,6 +67,12 @@ def test_polls_split_as_a_strict_json_reader_splits_them():
     assert {(texts[row.origin_id], row.part_no, row.text) for row in split.collect()} == expected
 
 
+def test_a_huge_answer_that_is_cut_short_is_refused_in_one_pass():
+    whole = poll(1, '"quoted",' * 500_000)
+    texts = poll_texts(frame("weekly_polls", [whole, (2, *whole[1:3], whole[3][:-3])]))
+    assert sorted(texts.select("origin_id", F.length("text")).collect()) == [(1, 4_500_000), (2, None)]
+
+
 def test_the_size_limit_applies_to_the_shortest_form_of_the_envelope():
     message = 'è 😀 \u2028 / " \\ \n \x01 \x7f'
     size = len(json.dumps({"message": message, "uuid": "0" * 36}, ensure_ascii=False, separators=",:").encode())

@@ -9,7 +9,7 @@ from tests.checking import rows_of
 from wardcast.operators.features import check_features
 from wardcast.plans.history import audit_history
 from wardcast.schema import SchemaMismatch
-from wardcast.sources.inputs import read_rows, watch_folder
+from wardcast.sources.inputs import read_rows, stream_input, watch_folder
 from wardcast.sources.raw_files import READERS
 from wardcast.streaming.batches import start_batches
 
@@ -59,6 +59,11 @@ def test_a_file_that_lands_with_an_old_time_stamp_is_not_passed_over(spark, tmp_
     assert seen == [(0,), (1,)]
 
 
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(SchemaMismatch, match="has no topic_records table"):
+        stream_input(spark, str(tmp_path), "topic_records")
+
+
 def test_the_audit_refuses_a_history_with_other_types(spark, tmp_path):
     history = frame("stats_history", [stored_row(1, "01", 1, 5)]).withColumn("region", F.lit(1)).drop("stored_at")
     history.write.parquet(str(tmp_path / "stats_history.parquet"))

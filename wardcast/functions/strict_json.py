@@ -10,8 +10,10 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "fault",
 }
 _END_MARK = "end of text"
-# A quoted text, captured if it is a field name. Long texts are no names of ours and are passed over once.
-_NAME_OR_STRING = r'"(?:((?:[^"\\]|\\.){0,64}+)"(?=\s*+:)|(?:[^"\\]++|\\.)*+")'
+# A quoted text, captured if it is a field name; long texts are no names of ours. The last quote is
+# optional, or a text that is cut short would be scanned again from each escaped quote in it.
+_NAME_OR_STRING = r'"(?:((?:[^"\\]|\\.){0,64}+)"(?=\s*+:)|(?:[^"\\]++|\\.)*+"?)'
+_FIRST_CHARACTERS_OF_JSON = '{["-0123456789tf'
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -44,5 +46,9 @@ def with_blank_strings(text: Column, fields: str) -> Column:
 
 
 def string_value(value: Column, blanked: Column) -> Column:
-    """A value from ``parse_object`` if it is a JSON string, given the same from ``with_blank_strings``."""
-    return F.when(blanked == "", value)
+    """A value from ``parse_object`` if it is a JSON string.
+
+    ``blanked`` is the same value from ``with_blank_strings``. It is evaluated only where in doubt.
+    """
+    in_doubt = F.lit(_FIRST_CHARACTERS_OF_JSON).contains(F.substring(value, 1, 1))
+    return F.when(value.isNull() | ~in_doubt | (blanked == ""), value)

@@ -38,8 +38,9 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def topic_texts(records: DataFrame, keep: Kept = ()) -> DataFrame:
     """The message of each topic record."""
-    decoded = decode_records(records).withColumnRenamed("message", "text")
-    return _as_texts(decoded, "topic", "record_offset", F.col("record_value"), keep)
+    as_text = F.try_validate_utf8(F.col("record_value").cast("string"))
+    opened = _with_strings(records, as_text, ["message"]).withColumnRenamed("message", "text")
+    return _as_texts(opened, "topic", "record_offset", F.col("record_value"), keep)
 
 
 def event_texts(events: DataFrame, keep: Kept = ()) -> DataFrame:
@@ -91,10 +92,10 @@ def seal(texts: DataFrame, producer: str, max_bytes: int) -> DataFrame:
 
 def _with_strings(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
     """Add whether ``text`` ``is_object``, and each named field of it that holds a string."""
-    fields, values, blanked = ", ".join(f"{name} string" for name in names), F.col("values"), F.col("blanked")
-    parsed = evaluate_once(rows, values=parse_object(text, fields), blanked=with_blank_strings(text, fields))
-    strings = {name: string_value(values[name], blanked[name]) for name in names}
-    return parsed.withColumns({**strings, "is_object": values.isNotNull()}).drop("values", "blanked")
+    fields, values = ", ".join(f"{name} string" for name in names), F.col("values")
+    strings = {name: string_value(values[name], with_blank_strings(text, fields)[name]) for name in names}
+    parsed = rows.withColumn("values", parse_object(text, fields))
+    return evaluate_once(parsed, **strings, is_object=values.isNotNull()).drop("values")
 
 
 def _as_texts(

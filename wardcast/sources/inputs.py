@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from wardcast.schema import INPUT_SCHEMAS, SchemaMismatch
 from wardcast.sources import raw_files
+from wardcast.sources.folders import Folder
 
 
 def read_rows(spark: SparkSession, path: str, name: str, raw: bool = False) -> DataFrame:
@@ -43,6 +44,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a data folder as a stream."""
+    if not Folder(spark, input_path(data_dir, name)).exists():
+        raise SchemaMismatch(f"{data_dir} has no {name} table")
     # A file stream takes a folder or a pattern, and the table may be one file; braces make a pattern.
     return watch_folder(spark, input_path(data_dir, f"{{{name}}}"), name)
 

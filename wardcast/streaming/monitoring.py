@@ -36,7 +36,8 @@ def start_daily_totals(rows: DataFrame, totals: Table, checkpoint: str, every: s
     def handle(batch: Batch) -> None:
         digests.append(_digest(batch.rows).sortWithinPartitions("report_date"), batch.token)
         (days,) = batch.rows.select(F.collect_set("report_date")).first()
-        current = _digest(digests.read().where(is_among("report_date", days)))
+        known = digests.read().where(is_among("report_date", days))
+        current = known if batch.number == 0 else _digest(known)
         touched = current.groupBy("report_date").agg(F.count("*").alias("n_regions"), *sums_of(["n_rows", *METRICS]))
         totals.upsert(touched, ["report_date"])
 
@@ -163,7 +164,8 @@ def start_ingest_counters(
     The running sums are in Spark's state store; a batch upserts the hours that it changed.
     """
     counters.create()
-    lines = read_lines(topic_texts(records, keep=[hour_start("produced_at").alias("hour_start"), "value_bytes"]))
+    keep = [hour_start("produced_at").alias("hour_start"), F.length("record_value").alias("value_bytes")]
+    lines = read_lines(topic_texts(records, keep))
     n_bytes = F.zeroifnull(F.sum(F.when(F.col("line_no") == 0, F.col("value_bytes"))))
     hours = lines.groupBy("hour_start").agg(n_bytes.alias("n_bytes"), *line_counters())
 
