@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the session's zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.crossJoin.enabled": "false",
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[8, 2]",
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
@@ -52,10 +55,21 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def everything_hot(spark):
+def setting(spark):
+    """A function that changes a setting of the session until the test ends."""
+    changed = []
+
+    def change(name: str, value) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def everything_hot(setting):
     """Make small tables take the paths meant for hot keys and for sides too large to broadcast."""
-    spark.conf.set(HOT_KEY_ROWS, 4)
-    spark.conf.set(BROADCAST_ROWS, 0)
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)
-    spark.conf.unset(BROADCAST_ROWS)
+    setting(HOT_KEY_ROWS, 4)
+    setting(BROADCAST_ROWS, 0)

@@ -5,7 +5,8 @@ from dateutil import parser
 
 from tests.builders import NOON, frame, write_table
 from tests.checking import assert_matches_sql, rows_of
-from wardcast.plans.ingest import parse_freeform_dates, readmit_report_lines, recover_days
+from wardcast.operators.date_recovery import recover_days
+from wardcast.plans.ingest import parse_freeform_dates, readmit_report_lines
 from wardcast.plans.shared_sql import LANDED, REPORT
 
 DAY_FORMS = [

@@ -8,17 +8,14 @@ from tests.plain import trend_value
 from wardcast.operators.arrival import fit_after_each_message, fit_on_arrival
 
 Stored = namedtuple("Stored", "row_id region on count message_seq")
-BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.fixture(params=["whole", "split", "tiny batches"], autouse=True)
-def division_of_work(request, spark):
+def division_of_work(request, setting):
     if request.param == "split":
         request.getfixturevalue("everything_hot")
     if request.param == "tiny batches":
-        spark.conf.set(BATCH_SIZE, 7)
-    yield
-    spark.conf.unset(BATCH_SIZE)
+        setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
 
 
 @pytest.fixture(scope="module")

@@ -6,18 +6,13 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from wardcast.operators.components import connected_components
 
-BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
-
-def test_chains_stars_and_rings_are_found_when_no_task_sees_them_whole(spark):
+def test_chains_stars_and_rings_are_found_when_no_task_sees_them_whole(setting):
     random = Random(5)
     chain, star, ring = ([f"{kind}{n}" for n in random.sample(range(300), 300)] for kind in "csr")
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise([*ring, ring[0]])]
     links += [("x", "y"), ("y", "x"), ("alone", "alone")]
-    spark.conf.set(BATCH_SIZE, 40)
-    try:
-        nodes = connected_components(frame("a string, b string", random.sample(links, len(links))))
-    finally:
-        spark.conf.unset(BATCH_SIZE)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    nodes = connected_components(frame("a string, b string", random.sample(links, len(links))))
     groups = [sorted(members) for _, members in nodes.groupBy("component").agg(F.collect_list("node")).collect()]
     assert sorted(groups) == [sorted(chain), sorted(ring), sorted(star), ["x", "y"]]

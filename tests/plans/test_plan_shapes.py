@@ -14,8 +14,8 @@ from wardcast.sources.inputs import read_input
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    def explain(rows) -> str:
-        (dataset_jobs()[rows](spark, sample_dir) if isinstance(rows, str) else rows).explain("formatted")
+    def explain(rows, mode: str = "formatted") -> str:
+        (dataset_jobs()[rows](spark, sample_dir) if isinstance(rows, str) else rows).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -55,3 +55,11 @@ def test_all_windows_and_sums_of_a_rolling_job_share_one_shuffle_and_one_sort(pl
 
 def test_a_ranking_keeps_only_its_leaders_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("fastest_rising_regions")
+
+
+@pytest.mark.parametrize(
+    "job", ["trend_forecast_h7", "trend_outliers", "rolling_trend_coefficients", "arrival_order_fit"]
+)
+def test_no_generated_method_is_too_long_for_the_jvm_to_compile(setting, plan_of, job):
+    setting("spark.sql.adaptive.enabled", False)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job, "codegen")))) < 8000

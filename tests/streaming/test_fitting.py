@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.builders import NOON, day, land, poll, record, report, stored_row
+from tests.builders import HEADER, NOON, day, land, poll, record, report, stored_row
 from tests.checking import data_files, rows_of
 from wardcast.schema import SchemaMismatch
 from wardcast.sources import stores
@@ -41,6 +41,17 @@ def test_every_record_of_a_batch_is_handled_and_counted(spark, tmp_path, landing
     assert reports == [BatchReport(0, n_records=5, n_rejected_records=2, n_valid_lines=3, n_invalid_lines=1)]
 
 
+def test_days_in_free_form_are_accepted_on_request(spark, tmp_path, landing, start):
+    store = stores.fitted_log(spark, f"{tmp_path}/store")
+    spellings = ["2024-01-01", '"Tue, Jan 2 5pm"', "3 January 2024", "pending"]
+    texts = [f"{HEADER}\n{spelling},1,Name,{count},1,1" for spelling, count in zip(spellings, (10, 20, 60, 0))]
+    land(landing, "topic_records", [record(offset, text) for offset, text in enumerate(texts)])
+    start(fitting.start_trend_append, store, freeform_dates=True).awaitTermination()
+    assert trends(store) == [(day(1), 10, 10), (day(2), 20, 20), (day(3), 60, 55)]
+    quarantined = stores.text_quarantine(spark, f"{tmp_path}/bad").read()
+    assert rows_of(quarantined.select("reason", "raw")) == [("date", texts[-1].encode())]
+
+
 def test_an_empty_batch_writes_nothing(spark, tmp_path, landing, start):
     store, reports = stores.fitted_log(spark, f"{tmp_path}/store"), []
     land(landing, "topic_records", [])

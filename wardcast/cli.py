@@ -39,6 +39,7 @@ _OPTIONS = {
     "centres": {"help": "folder of the table of cluster centres"},
     "every": {"help": "keep running with this trigger interval, such as '1 minute'; else take what is new and stop"},
     "batch_limit": {"type": int, "help": "most files, or Kafka records, per batch"},
+    "freeform_dates": {"action": "store_true", "help": "also accept days such as 'Tue, Dec 5 2023 5pm'"},
     "as_of": {"type": date.fromisoformat, "help": "the run day, as YYYY-MM-DD"},
     "cutoff": {"type": date.fromisoformat, "help": "train on the days before this one and score the rest"},
     "where": {"help": "SQL condition on the stored rows"},
@@ -56,19 +57,19 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def append_trend(spark, *, topic, store, quarantine, checkpoint, every=None, batch_limit=None):
+def append_trend(spark, *, topic, store, quarantine, checkpoint, every=None, batch_limit=None, freeform_dates=False):
     """The main job: fit each report on the topic against the stored rows, and append it."""
     records = open_topic(spark, topic).read_stream(batch_limit)
     tables = stores.fitted_log(spark, store), stores.text_quarantine(spark, quarantine)
-    fitting.start_trend_append(records, *tables, checkpoint, every).awaitTermination()
+    fitting.start_trend_append(records, *tables, checkpoint, every, freeform_dates=freeform_dates).awaitTermination()
 
 
 @_command
-def upsert_trend(spark, *, topic, store, quarantine, checkpoint, every=None, batch_limit=None):
+def upsert_trend(spark, *, topic, store, quarantine, checkpoint, every=None, batch_limit=None, freeform_dates=False):
     """Follow the topic, letting late and corrected reports replace rows and refit later days."""
     records = open_topic(spark, topic).read_stream(batch_limit)
     tables = stores.fitted_table(spark, store), stores.text_quarantine(spark, quarantine)
-    fitting.start_event_time_fit(records, *tables, checkpoint, every).awaitTermination()
+    fitting.start_event_time_fit(records, *tables, checkpoint, every, freeform_dates=freeform_dates).awaitTermination()
 
 
 @_command

@@ -9,6 +9,7 @@ from wardcast.functions import csv_text
 from wardcast.functions.conditions import all_of, any_of, first_match
 from wardcast.functions.days import midnight_seconds
 from wardcast.functions.report_fields import is_filled, patient_count, region_code, report_day
+from wardcast.operators.date_recovery import respell_days
 from wardcast.operators.shaping import evaluate_once, with_long_counts
 from wardcast.schema import CODE_FIELD, COUNT_FIELDS, DATE_FIELD, NAME_FIELD, PROVENANCE, REPORT_COLUMNS, REPORT_FIELDS
 
@@ -74,18 +75,21 @@ def with_typed_fields(lines: DataFrame, earlier_checks: Mapping[str | None, Colu
     )
 
 
-def read_lines(texts: DataFrame) -> DataFrame:
+def read_lines(texts: DataFrame, freeform_dates: bool = False) -> DataFrame:
     """Split, type and judge the texts that the ``envelopes.*_texts`` functions give.
 
     Every text has a line 0, whose ``reason`` is ``envelope`` if there was no text, ``text`` if it
     is unusable, else null. A data line fails for ``fields`` or for a field fault. ``raw`` is what
     to send again: the input, the text, or the line under its header.
+
+    With ``freeform_dates`` a day counts in any common spelling; the texts then need ``received_at``.
     """
+    lines = respell_days(split_lines(texts)) if freeform_dates else split_lines(texts)
     is_whole_text = F.col("line_no") == 0
     checks = {"envelope": F.isnull("line"), "text": ~F.col("usable"), None: is_whole_text, "fields": F.col("ragged")}
     failed_text = F.when(is_whole_text, F.col("line")).otherwise(F.concat_ws("\n", "header_line", "line"))
     raw = F.when(F.isnotnull("reason"), F.coalesce("raw", failed_text.cast("binary")))
-    judged = with_typed_fields(split_lines(texts), checks).withColumn("raw", raw)
+    judged = with_typed_fields(lines, checks).withColumn("raw", raw)
     return judged.drop("usable", "header_line", "line", "ragged", *REPORT_FIELDS)
 
 

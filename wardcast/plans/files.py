@@ -85,6 +85,7 @@ def trailing_week_answers(spark: SparkSession, data_dir: str, as_of: date = DEFA
 
 
 def skipped_days_table(spark: SparkSession, path: str) -> Table:
+    """The feeds and days for which the last catch-up found no usable file."""
     return Table(spark, path, "feed string, file_date date, fetch_id bigint, reason string, file_name string")
 
 

@@ -36,6 +36,7 @@ def trend_forecast_h7(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlook_table(spark: SparkSession, path: str) -> Table:
+    """The newest forecast for each region and day ahead."""
     return Table(spark, path, f"region string, horizon int, target_date date, last_date date, {PREDICTIONS_DDL}")
 
 

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions.conditions import first_match
-from wardcast.functions.days import utc_day
-from wardcast.functions.freeform_dates import date_words, day_from_words, word_kinds, word_order
-from wardcast.functions.report_fields import is_filled, report_day
+from wardcast.operators.date_recovery import recover_days, respell_days
 from wardcast.operators.envelopes import decode_records, topic_texts
 from wardcast.operators.reports import as_reports, read_lines, rejected_lines, split_lines, with_typed_fields
-from wardcast.operators.shaping import evaluate_once, spread
+from wardcast.operators.shaping import spread
 from wardcast.schema import DATE_FIELD, PROVENANCE, REPORT_COLUMNS, REPORT_FIELDS
 from wardcast.sources import stores
 from wardcast.sources.inputs import read_input
@@ -68,30 +65,6 @@ def normalize_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("line_id", "reason").unionByName(valid, allowMissingColumns=True)
 
 
-def recover_days(lines: DataFrame) -> DataFrame:
-    """Add each line's ``report_date``, read from any common spelling, and how it was found.
-
-    ``reading`` is ``standard`` where ingest accepts the date as it is, ``recovered`` where only the
-    free-form reader does, and else ``empty`` or ``unreadable``. A missing or two-digit year is
-    completed from the year in which the line was received.
-    """
-    text = F.col(DATE_FIELD)
-    recovered = day_from_words(F.col("words"), F.col("order"), F.col("this_year"))
-    readings = {
-        "standard": F.isnotnull("standard"),
-        "recovered": F.isnotnull("report_date"),
-        "unreadable": is_filled(text),
-    }
-    return (
-        lines.withColumns({"standard": report_day(text), "this_year": F.year(utc_day("received_at"))})
-        .withColumn("words", F.when(F.isnull("standard"), date_words(text)))
-        .withColumn("kinds", word_kinds(F.col("words")))
-        .withColumn("order", word_order(F.col("kinds")))
-        .transform(evaluate_once, report_date=F.coalesce("standard", recovered))
-        .select(*lines.columns, "report_date", first_match(readings).otherwise("empty").alias("reading"))
-    )
-
-
 def parse_freeform_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each landed line, also where it is written with month names or weekdays."""
     lines = read_input(spark, data_dir, "report_lines").select("line_id", "received_at", DATE_FIELD)
@@ -100,8 +73,8 @@ def parse_freeform_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmit_lines(quarantine: AppendLog, store: AppendLog) -> None:
     """Append the quarantined lines whose only fault is a day written in free form, once each."""
-    misdated = recover_days(quarantine.open().read().where(F.col("reason") == "date"))
-    respelled = with_typed_fields(misdated.withColumn(DATE_FIELD, F.col("report_date").cast("string")))
+    misdated = quarantine.open().read().where(F.col("reason") == "date")
+    respelled = with_typed_fields(respell_days(misdated))
     reports = materialize(as_reports(respelled.where(F.isnull("reason")), "new", "line_id"))
     store.create().append_missing(reports, ["origin", "origin_id"])
 

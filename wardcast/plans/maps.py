@@ -24,6 +24,7 @@ TOOLTIP = ("istat_id", "label_it")
 
 
 def feature_table(spark: SparkSession, path: str) -> Table:
+    """The current valid feature of each code, as a list of polygons with its envelope."""
     ddl = f"""istat_id string, feature_id bigint, {LABELS_DDL},
               geometry_type string, polygons array<array<array<array<double>>>>, n_polygons int, n_positions int,
               min_lon double, min_lat double, max_lon double, max_lat double"""
@@ -31,6 +32,7 @@ def feature_table(spark: SparkSession, path: str) -> Table:
 
 
 def feature_quarantine(spark: SparkSession, path: str) -> AppendLog:
+    """Uploads without a code or a valid geometry, as they came."""
     return AppendLog(spark, path, f"{INPUT_SCHEMAS['region_features']}, reason string")
 
 

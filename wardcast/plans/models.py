@@ -35,10 +35,12 @@ def lagged_cases(facts: DataFrame) -> DataFrame:
 
 
 def pooled_model_table(spark: SparkSession, path: str) -> Table:
+    """One model per metric, with a weight for each of ``POOLED_LAGS``."""
     return Table(spark, path, "metric string, n_cases bigint, intercept double, weights array<double>")
 
 
 def pooled_error_table(spark: SparkSession, path: str) -> Table:
+    """Each metric's error on unseen days, beside that of repeating the last count."""
     return Table(spark, path, "metric string, n_cases bigint, log_mse double, naive_log_mse double")
 
 
@@ -101,6 +103,7 @@ def pooled_forecast_model(spark: SparkSession, data_dir: str, cutoff: date = dat
 
 
 def lead_model_table(spark: SparkSession, path: str) -> Table:
+    """One model per region, with its error on the region's own days."""
     weights = ", ".join(f"weight_{metric} double" for metric in METRICS)
     return Table(spark, path, f"region string, n_cases bigint, intercept double, {weights}, rmse double")
 
@@ -120,6 +123,7 @@ def intensive_care_lead_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centre_table(spark: SparkSession, path: str) -> Table:
+    """Each cluster's mean profile, with one value per month."""
     return Table(spark, path, "cluster_no int, months array<date>, profile array<double>")
 
 

@@ -97,6 +97,7 @@ def late_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compacted_table(spark: SparkSession, path: str) -> Table:
+    """The last history row of each region and day, stored by day."""
     ddl = f"""region string, report_date date, row_id bigint, region_name string, {COUNTS_DDL},
               n_rows bigint, n_variants bigint, first_row_id bigint"""
     return Table(spark, path, ddl, "report_date")
@@ -126,22 +127,17 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_documents_table(spark: SparkSession, path: str) -> Table:
+    """The facts that the last export left out."""
     return Table(spark, path, "region string, report_date date, reason string")
 
 
-def check_against_index(fitted: DataFrame, rejected: Table) -> DataFrame:
-    """Set aside the rows that the search index would refuse; gives all rows with their ``reason``."""
-    checked = materialize(search_index.with_index_fields(fitted))
-    rejected.create().replace(checked.where(F.isnotnull("reason")))
-    return checked
-
-
 def export_documents(fitted: DataFrame, documents: JsonLines, rejected: Table) -> DataFrame:
     """Write the fitted facts that satisfy the index mapping as JSON lines, and set aside the rest.
 
     Gives every row with either its ``document`` or a ``reason`` that names the offending field.
     """
-    outcomes = check_against_index(fitted, rejected).withColumn("document", search_index.document())
+    outcomes = materialize(search_index.with_index_fields(fitted)).withColumn("document", search_index.document())
+    rejected.create().replace(outcomes.where(F.isnotnull("reason")))
     documents.create().replace(outcomes.where(F.isnull("reason")))
     return outcomes
 

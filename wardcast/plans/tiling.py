@@ -19,6 +19,7 @@ _TILE_DDL = "zoom int, tile_x int, tile_y int"
 
 
 def tile_index_table(spark: SparkSession, path: str) -> Table:
+    """The features and row total of each tile, stored by zoom."""
     return Table(spark, path, f"{_TILE_DDL}, istat_ids array<string>, n_rows bigint", "zoom")
 
 
@@ -48,6 +49,7 @@ def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_tile_table(spark: SparkSession, path: str) -> Table:
+    """Each feature's piece of each tile, in units from 0 to ``extent``, stored by zoom."""
     ddl = f"""{_TILE_DDL}, istat_id string, label_it string, extent int,
               polygons array<array<array<array<int>>>>, n_positions int"""
     return Table(spark, path, ddl, "zoom")

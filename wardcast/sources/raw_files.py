@@ -2,7 +2,8 @@
 
 A file has no id, so one is made from the second in which it landed and a hash of its path. A file
 of a later second sorts later, and reading a file again gives it the same id. Files of one second are
-in no particular order. Each file is read by one task, so keep them to some hundred megabytes.
+in no particular order, and two of their rows share an id with a chance of one in a billion. Each file
+is read by one task. For files above some hundred megabytes, or hundreds a second, land Parquet rows.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -11,6 +11,7 @@ from wardcast.operators.arrival import fit_after_each_message, fit_on_arrival
 from wardcast.operators.current import last_per_day, last_reports
 from wardcast.operators.envelopes import poll_texts, topic_texts
 from wardcast.operators.incremental import reachable_history, refit_changes
+from wardcast.operators.reports import read_lines
 from wardcast.operators.rolling import newest_rows, with_predictions
 from wardcast.plans.dashboard import daily_sums
 from wardcast.plans.datasets import history_in
@@ -35,11 +36,13 @@ def start_trend_append(
     checkpoint: str,
     every: str | None = None,
     report: Reporter = log_report,
+    freeform_dates: bool = False,
 ) -> StreamingQuery:
     """The main job: fit every line on the topic against the rows stored before it, and append it.
 
     Stored rows are never revised. A line also sees the earlier records of its own batch, so the
-    result does not depend on where batches end.
+    result does not depend on where batches end. With ``freeform_dates``, a day such as
+    ``5 Dec 2023`` is accepted instead of quarantined.
     """
     store.create()
 
@@ -49,7 +52,7 @@ def start_trend_append(
         earlier = None if store.is_new() else batch.scratch.materialize(reachable_history(store.read(), reports))
         store.append(fit_on_arrival(reports, "origin_id", ["arrival", "line_no"], earlier), batch.token)
 
-    return start_intake(records, topic_texts, append, quarantine, checkpoint, every, report)
+    return start_intake(records, _topic_reader(freeform_dates), append, quarantine, checkpoint, every, report)
 
 
 def append_topic(store: AppendLog, data_dir: str, runs: int = 1) -> DataFrame:
@@ -109,10 +112,11 @@ def start_event_time_fit(
     checkpoint: str,
     every: str | None = None,
     report: Reporter = log_report,
+    freeform_dates: bool = False,
 ) -> StreamingQuery:
     """Keep a fitted table equal to a full rebuild of the topic, in whatever order records come."""
     upsert = partial(_upsert_and_refit, store.create())
-    return start_intake(records, topic_texts, upsert, quarantine, checkpoint, every, report)
+    return start_intake(records, _topic_reader(freeform_dates), upsert, quarantine, checkpoint, every, report)
 
 
 def stream_event_time_fit(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -132,7 +136,7 @@ def start_weekly_run(
 ) -> StreamingQuery:
     """Bring a fitted table up to date with the weekly answers that came since the last run."""
     upsert = partial(_upsert_and_refit, store.create())
-    return start_intake(polls, poll_texts, upsert, quarantine, checkpoint, every, report)
+    return start_intake(polls, lambda rows: read_lines(poll_texts(rows)), upsert, quarantine, checkpoint, every, report)
 
 
 def weekly_incremental_run(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -143,6 +147,7 @@ def weekly_incremental_run(spark: SparkSession, data_dir: str, runs: int = 2) ->
 
 
 def current_trend_log(spark: SparkSession, path: str) -> AppendLog:
+    """A region's trend as it stood after each of its messages."""
     return AppendLog(spark, path, f"message_seq bigint, region string, latest_date date, n_days int, {PREDICTIONS_DDL}")
 
 
@@ -172,6 +177,11 @@ def stream_stateful_fit(spark: SparkSession, data_dir: str, runs: int = 1) -> Da
     return trends.read().drop("load")
 
 
+def _topic_reader(freeform_dates: bool) -> Callable[[DataFrame], DataFrame]:
+    keep = [F.col("produced_at").alias("received_at")] if freeform_dates else []
+    return lambda records: read_lines(topic_texts(records, keep), freeform_dates)
+
+
 def _upsert_and_refit(store: Table, reports: DataFrame, batch: Batch) -> None:
     if store.is_new():
         store.replace(with_predictions(last_reports(reports)))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.operators.reports import line_counters, read_lines, rejected_lines, valid_lines
+from wardcast.operators.reports import line_counters, rejected_lines, valid_lines
 from wardcast.operators.shaping import spread
 from wardcast.sources.tables import AppendLog
 from wardcast.streaming.batches import Batch, start_batches
@@ -35,18 +35,21 @@ def log_report(report: BatchReport) -> None:
 
 def start_intake(
     stream: DataFrame,
-    texts_of: Callable[[DataFrame], DataFrame],
+    lines_of: Callable[[DataFrame], DataFrame],
     store: Callable[[DataFrame, Batch], None],
     quarantine: AppendLog,
     checkpoint: str,
     every: str | None,
     report: Reporter,
 ) -> StreamingQuery:
-    """Parse each batch once and call ``store`` with its valid lines, if it has any."""
+    """Parse each batch once and call ``store`` with its valid lines, if it has any.
+
+    ``lines_of`` takes the stream's rows and gives the output of ``read_lines``.
+    """
     quarantine.create()
 
     def handle(batch: Batch) -> None:
-        lines = batch.scratch.materialize(read_lines(texts_of(spread(batch.rows))))
+        lines = batch.scratch.materialize(lines_of(spread(batch.rows)))
         counts = BatchReport(batch.number, **lines.agg(*line_counters()).first().asDict())
         if counts.n_rejected_records or counts.n_invalid_lines:
             quarantine.append(rejected_lines(lines), batch.token)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.operators.envelopes import file_texts
-from wardcast.operators.reports import with_typed_fields
+from wardcast.operators.reports import read_lines, with_typed_fields
 from wardcast.operators.skew import salted_join
 from wardcast.plans.datasets import features_in
 from wardcast.plans.files import dated_files, was_fetched
@@ -21,6 +21,7 @@ from wardcast.streaming.replay import replay
 
 
 def file_row_log(spark: SparkSession, path: str) -> AppendLog:
+    """The valid lines of every fetched file, refetches included."""
     return AppendLog(spark, path, f"fetch_id bigint, line_no int, feed string, file_date date, {REPORT_DDL}")
 
 
@@ -38,9 +39,11 @@ def start_file_ingest(
     def append(reports: DataFrame, batch: Batch) -> None:
         store.append(reports, batch.token)
 
-    texts_of = partial(file_texts, keep=["fetch_id", "feed", "file_date"])
+    def lines_of(fetches: DataFrame) -> DataFrame:
+        return read_lines(file_texts(fetches, keep=["fetch_id", "feed", "file_date"]))
+
     fetched = dated_files(files).where(was_fetched())
-    return start_intake(fetched, texts_of, append, quarantine, checkpoint, every, report)
+    return start_intake(fetched, lines_of, append, quarantine, checkpoint, every, report)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -54,6 +57,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, runs: int = 1) -> Dat
 
 
 def labelled_line_log(spark: SparkSession, path: str) -> AppendLog:
+    """Each valid landed line with the labels of its region's map feature."""
     ddl = f"line_id bigint, region string, report_date date, region_name string, has_feature boolean, {LABELS_DDL}"
     return AppendLog(spark, path, ddl)
 

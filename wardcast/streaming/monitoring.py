@@ -25,6 +25,7 @@ from wardcast.streaming.replay import replay
 
 
 def daily_total_table(spark: SparkSession, path: str) -> Table:
+    """One row per day: its regions, the rows received for it and its current totals."""
     return Table(spark, path, f"report_date date, n_regions bigint, n_rows bigint, {COUNTS_DDL}")
 
 
@@ -75,6 +76,7 @@ def late_rows(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
 
 
 def late_notice_log(spark: SparkSession, path: str) -> AppendLog:
+    """One notice per row that arrived behind its region's newest day."""
     ddl = "row_id bigint, region string, report_date date, newest_date date, days_behind int, kind string"
     return AppendLog(spark, path, ddl)
 
@@ -109,6 +111,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, runs: int = 1) -> DataF
 
 
 def silence_table(spark: SparkSession, path: str) -> Table:
+    """One alert per silence, stored by the month in which it began."""
     ddl = "region string, silent_from timestamp, resumed_at timestamp, silent_seconds bigint, month date"
     return Table(spark, path, ddl, "month")
 
@@ -151,6 +154,7 @@ def stream_silent_regions(spark: SparkSession, data_dir: str, runs: int = 1) ->
 
 
 def counter_table(spark: SparkSession, path: str) -> Table:
+    """One row of counters per hour in which records were produced."""
     ddl = """hour_start timestamp, n_records bigint, n_bytes bigint, n_rejected_records bigint,
              n_valid_lines bigint, n_invalid_lines bigint"""
     return Table(spark, path, ddl)

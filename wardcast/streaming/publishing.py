@@ -80,6 +80,7 @@ def publishing_outcomes(topic: FolderTopic, quarantine: AppendLog) -> DataFrame:
 
 
 def copy_count_log(spark: SparkSession, path: str) -> AppendLog:
+    """One row per batch: the records passed on, dropped as copies and left out as unreadable."""
     return AppendLog(spark, path, "batch bigint, n_passed bigint, n_copies bigint, n_unreadable bigint")
 
 
