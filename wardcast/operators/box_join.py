@@ -46,6 +46,7 @@ def _with_own_level(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _levels(rows: DataFrame) -> list[int]:
+    """Which of the eleven levels have a box."""
     return rows.select(F.collect_set("own_level")).first()[0]
 
 

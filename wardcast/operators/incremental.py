@@ -1,4 +1,4 @@
-"""Fitting new reports against a store without refitting or shuffling all of it.
+"""Meeting new reports with the part of a store that concerns them, instead of shuffling all of it.
 
 New reports are read several times, so pass them materialized.
 """
@@ -11,34 +11,56 @@ from pyspark.sql import functions as F
 from wardcast.functions.conditions import first_match
 from wardcast.operators.rolling import LOOKBACK, by_day, with_predictions
 from wardcast.operators.shaping import evaluate_once
-from wardcast.operators.skew import join_regions
+from wardcast.operators.skew import broadcast_rows, join_regions
 from wardcast.schema import FACT_KEY, FIGURES, FITTED_COLUMNS, METRICS, POSITION, PREDICTIONS, PROVENANCE
+from wardcast.sources.scratch import Scratch
 
 
-def nearby_history(stored: DataFrame, arriving: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+class _ArrivingRegions:
+    """The regions among new rows, each with the ``first_day`` for which it has one."""
+
+    def __init__(self, arriving: DataFrame):
+        self.rows = arriving.groupBy("region").agg(F.min("report_date").alias("first_day"))
+        bounds = (F.unix_date(bound("first_day")) for bound in (F.min, F.max))
+        self.count, *days = self.rows.select(F.count("*"), *bounds).first()
+        # As literals these say nothing new, but they reach the scan of a store.
+        self.earliest, self.latest = (F.date_from_unix_date(F.lit(day)) for day in days)
+
+    def stored_from(self, stored: DataFrame, days_before: int) -> DataFrame:
+        """Their stored rows from that many days before their first day on."""
+        day = F.col("report_date")
+        scanned = stored.where(day >= F.date_sub(self.earliest, days_before))
+        return join_regions(scanned, self.rows, self.count).where(day >= F.date_sub("first_day", days_before))
+
+
+def stored_since(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """For each arriving region, its stored rows from the first day on for which a row arrives."""
+    return _ArrivingRegions(arriving).stored_from(stored, days_before=0).drop("first_day")
+
+
+def nearby_history(stored: DataFrame, arriving: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
     """The stored rows that arriving rows can depend on or affect.
 
     For each arriving region these are its rows from its ``first_day`` of arrival on, and at least
     the ``lookback`` latest before that. Most regions find those in the last few weeks, which a date
     filter cuts out of the scan. Older days are searched only for the regions that do not.
     """
-    regions = arriving.groupBy("region").agg(F.min("report_date").alias("first_day"))
-    day, recent_from = F.col("report_date"), F.date_sub("first_day", 2 * lookback)
-    bounds = (F.unix_date(bound(recent_from)) for bound in (F.min, F.max))
-    n_regions, earliest, latest = regions.select(F.count("*"), *bounds).first()
-
-    # The literal bounds say nothing new, but they reach the scan.
-    may_be_recent = stored.where(day >= F.date_from_unix_date(F.lit(earliest)))
-    may_be_old = stored.where(day < F.date_from_unix_date(F.lit(latest)))
-    recent = join_regions(may_be_recent, regions, n_regions, "origin_id").where(day >= recent_from)
+    regions, day, span = _ArrivingRegions(arriving), F.col("report_date"), 2 * lookback
+    recent = regions.stored_from(stored, span)
+    may_be_old = stored.where(day < F.date_sub(regions.latest, span))
     if may_be_old.isEmpty():
         return recent
+
     satisfied = recent.where(day < F.col("first_day")).groupBy("region").count().where(F.col("count") >= lookback)
-    short = regions.join(satisfied, "region", "left_anti")
-    return recent.unionByName(join_regions(may_be_old, short, n_regions, "origin_id").where(day < recent_from))
+    short, at_most = regions.rows.join(satisfied, "region", "left_anti"), regions.count
+    if at_most > broadcast_rows(stored.sparkSession):
+        # They may still be few enough to broadcast, which spares the old rows a shuffle.
+        short = scratch.materialize(short)
+        at_most = short.count()
+    return recent.unionByName(join_regions(may_be_old, short, at_most).where(day < F.date_sub("first_day", span)))
 
 
-def reachable_history(log: DataFrame, arriving: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+def reachable_history(log: DataFrame, arriving: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
     """The rows of an append-only store that can be among the history of an arriving row.
 
     These are a few per region and day. A higher ``line_no`` means stored later within the day.
@@ -47,14 +69,14 @@ def reachable_history(log: DataFrame, arriving: DataFrame, lookback: int = LOOKB
     group = F.greatest("report_date", F.date_sub("first_day", 1))
     newest_first = Window.partitionBy("region", group).orderBy(*map(F.desc, ("report_date", "load", *POSITION)))
     return (
-        nearby_history(log, arriving, lookback)
+        nearby_history(log, arriving, scratch, lookback)
         .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= lookback)
         .select(*FACT_KEY, *METRICS, F.negative("recency").alias("line_no"))
     )
 
 
-def refit_changes(stored: DataFrame, updates: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+def refit_changes(stored: DataFrame, updates: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
     """The rows to upsert so that a fitted table stays equal to a full rebuild.
 
     ``updates`` has one report per region and day. It replaces the stored one unless that came from
@@ -62,7 +84,8 @@ def refit_changes(stored: DataFrame, updates: DataFrame, lookback: int = LOOKBAC
     ``refitted`` (trend values only) or ``confirmed`` (the same figures from a newer report).
     """
     report, trend = F.struct("epoch_seconds", *FIGURES, *PROVENANCE), F.array(*PREDICTIONS)
-    before = nearby_history(stored, updates, lookback).select(*FACT_KEY, report.alias("old"), trend.alias("old_trend"))
+    nearby = nearby_history(stored, updates, scratch, lookback)
+    before = nearby.select(*FACT_KEY, report.alias("old"), trend.alias("old_trend"))
     # One shuffle by region serves the pairing and every window after it.
     paired = (
         before.unionByName(updates.select(*FACT_KEY, report.alias("new")), allowMissingColumns=True)

@@ -71,11 +71,16 @@ def salted_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop("salt", *renamed.values())
 
 
-def join_regions(rows: DataFrame, regions: DataFrame, n_regions: int, row_id: str) -> DataFrame:
-    """Join rows to at most ``n_regions`` narrow rows, one per region: by broadcast if they are few."""
-    if n_regions <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, "1000000")):
+def join_regions(rows: DataFrame, regions: DataFrame, n_regions: int) -> DataFrame:
+    """Join stored rows to at most ``n_regions`` narrow rows, one per region: by broadcast if they are few."""
+    if n_regions <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(regions), "region")
-    return salted_join(rows, regions, ["region"], left_id=row_id)
+    return salted_join(rows, regions, ["region"], left_id="origin_id")
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

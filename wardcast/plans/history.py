@@ -33,18 +33,22 @@ def history_point_lookup(
 def days_before_each(requests: DataFrame, facts: DataFrame, count: int = LOOKBACK) -> DataFrame:
     """For each distinct region and day requested, the latest facts before that day, as lists.
 
-    Each side becomes one list per region, at most a calendar long, so this as-of join pairs one row
-    with one row.
+    A fact serves the days after its own, up to that of the fact ``count`` places later. Both sides of
+    this range join have at most one row per region and day, and one shuffle by region serves it all.
     """
-    newest_first = F.sort_array(F.collect_list(F.struct("report_date", *METRICS)), asc=False)
-    stored = facts.groupBy("region").agg(newest_first.alias("facts"))
-    asked = requests.groupBy("region").agg(F.collect_set("report_date").alias("days"))
-    earlier = F.filter("facts", lambda fact: fact.report_date < F.col("report_date"))
+    day, fact = F.col("report_date"), F.col("fact")
+    asked = requests.groupBy("region").agg(F.explode(F.collect_set(day)).alias("report_date"))
+    stored = facts.select(
+        F.col("region").alias("of_region"),
+        F.struct(day, *METRICS).alias("fact"),
+        F.lead(day, count).over(by_day()).alias("until"),
+    )
+    serves = [F.col("of_region") == F.col("region"), fact.report_date < day, day <= F.coalesce("until", day)]
     lists = {"history_dates": "report_date", **{f"history_{metric}": metric for metric in METRICS}}
     return (
-        asked.join(stored, "region", "left")
-        .withColumn("report_date", F.explode("days"))
-        .withColumn("found", F.coalesce(F.slice(earlier, 1, count), F.array()))
+        asked.join(stored, serves, "left")
+        .groupBy(*FACT_KEY)
+        .agg(F.sort_array(F.collect_list(fact), asc=False).alias("found"))
         .select(
             *FACT_KEY,
             F.array_size("found").alias("n_history"),

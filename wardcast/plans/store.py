@@ -83,8 +83,9 @@ def merge_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair(lines: DataFrame, store: Table, quarantine: AppendLog) -> DataFrame:
     """Take late and corrected lines into a fitted table; gives the rows that are new or differ."""
     store.create()
-    updates = materialize(last_reports(accept_lines(lines, quarantine)))
-    changes = materialize(refit_changes(store.read(), updates))
+    with Scratch(lines.sparkSession, "updates") as scratch:
+        updates = scratch.materialize(last_reports(accept_lines(lines, quarantine)))
+        changes = materialize(refit_changes(store.read(), updates, scratch))
     store.upsert(changes, FACT_KEY)
     return changes.where(F.col("change") != "confirmed")
 

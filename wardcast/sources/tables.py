@@ -93,7 +93,7 @@ class Table(_DeclaredTable):
         self.open()._overwrite(rows, "static")
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall in."""
+        """The stored rows of just those partitions that ``rows`` fall in; these are collected by name."""
         if not self.partition_by:
             return self.read()
         partition = F.col(self.partition_by).cast("string")
@@ -175,7 +175,14 @@ class AppendLog(_DeclaredTable):
 
     def holds(self, token: str) -> bool:
         """Whether a load was already appended under ``token``."""
-        return self._data.count(f"load={'?' * 9}_{token}") > 0
+        return self._load_under(token) is not None
+
+    def split_at(self, token: str) -> tuple[DataFrame, DataFrame]:
+        """The rows appended before ``token`` was used, and those appended under it."""
+        rows, load = self.read(), self._load_under(token)
+        if load is None:
+            return rows, rows.limit(0)
+        return rows.where(F.col("load") < load), rows.where(F.col("load") == load)
 
     def append(self, rows: DataFrame, token: str) -> None:
         """Append ``rows`` as one load, unless there are none or ``token`` was used before."""
@@ -205,3 +212,7 @@ class AppendLog(_DeclaredTable):
 
     def _n_loads(self) -> int:
         return self._data.count("load=*")
+
+    def _load_under(self, token: str) -> int | None:
+        names = self._data.names(f"load={'?' * 9}_{token}")
+        return int(names[0].removeprefix("load=").split("_")[0]) if names else None

@@ -49,7 +49,9 @@ def start_trend_append(
     def append(reports: DataFrame, batch: Batch) -> None:
         if store.holds(batch.token):
             return
-        earlier = None if store.is_new() else batch.scratch.materialize(reachable_history(store.read(), reports))
+        earlier = None
+        if not store.is_new():
+            earlier = batch.scratch.materialize(reachable_history(store.read(), reports, batch.scratch))
         store.append(fit_on_arrival(reports, "origin_id", ["arrival", "line_no"], earlier), batch.token)
 
     return start_intake(records, _topic_reader(freeform_dates), append, quarantine, checkpoint, every, report)
@@ -187,7 +189,7 @@ def _upsert_and_refit(store: Table, reports: DataFrame, batch: Batch) -> None:
         store.replace(with_predictions(last_reports(reports)))
     else:
         updates = batch.scratch.materialize(last_reports(reports))
-        store.upsert(refit_changes(store.read(), updates), FACT_KEY)
+        store.upsert(refit_changes(store.read(), updates, batch.scratch), FACT_KEY)
 
 
 def _writing_to(store: AppendLog | Table, start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:

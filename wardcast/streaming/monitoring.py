@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.functions.conditions import first_match
-from wardcast.functions.days import MICROS_PER_HOUR, MICROS_PER_SECOND, hour_start, is_among, utc_day
+from wardcast.functions.days import MICROS_PER_HOUR, MICROS_PER_SECOND, hour_start, utc_day
 from wardcast.functions.integers import floor_div
 from wardcast.operators.arrival import with_context
 from wardcast.operators.blocks import self_contained_blocks
 from wardcast.operators.envelopes import topic_texts
+from wardcast.operators.incremental import stored_since
 from wardcast.operators.reports import line_counters, read_lines
 from wardcast.operators.shaping import last_of, sums_of
 from wardcast.schema import COUNTS_DDL, FACT_KEY, METRICS
@@ -23,6 +24,10 @@ from wardcast.sources.tables import AppendLog, Table
 from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.replay import replay
 
+# A day's totals, and how many values each is made of: a total without values is null, not 0.
+_TALLIES = ("n_regions", "n_rows", *METRICS, *(f"n_{metric}" for metric in METRICS))
+_TALLIES_DDL = "report_date date, touched boolean, " + ", ".join(f"{name} bigint" for name in _TALLIES)
+
 
 def daily_total_table(spark: SparkSession, path: str) -> Table:
     """One row per day: its regions, the rows received for it and its current totals."""
@@ -30,17 +35,26 @@ def daily_total_table(spark: SparkSession, path: str) -> Table:
 
 
 def start_daily_totals(rows: DataFrame, totals: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep each day's totals over its regions' last rows, recomputing only the days a batch touches."""
+    """Keep each day's totals over its regions' last rows, in whatever order rows arrive.
+
+    A batch takes back what its regions had contributed to its days and adds what they contribute now,
+    so the other regions of those days are not added up again.
+    """
     totals.create()
     digests = _digest_log(rows.sparkSession, checkpoint)
 
     def handle(batch: Batch) -> None:
-        digests.append(_digest(batch.rows).sortWithinPartitions("report_date"), batch.token)
-        (days,) = batch.rows.select(F.collect_set("report_date")).first()
-        known = digests.read().where(is_among("report_date", days))
-        current = known if batch.number == 0 else _digest(known)
-        touched = current.groupBy("report_date").agg(F.count("*").alias("n_regions"), *sums_of(["n_rows", *METRICS]))
-        totals.upsert(touched, ["report_date"])
+        arrived, earlier = _remember(batch, digests)
+        if earlier is None:
+            changes = _contributions(arrived, +1)
+        else:
+            now = _digest(earlier.unionByName(arrived))
+            changes = _contributions(now, +1).union(_contributions(_digest(earlier), -1))
+        days = changes.unionByName(batch.previous_state(_TALLIES_DDL).withColumn("touched", F.lit(False)))
+        tallies = days.groupBy("report_date").agg(F.bool_or("touched").alias("touched"), *sums_of(_TALLIES))
+        touched = batch.save_state(tallies, _TALLIES_DDL).where("touched")
+        sums = {metric: F.when(F.col(f"n_{metric}") > 0, F.col(metric)) for metric in METRICS}
+        totals.upsert(touched.withColumns(sums), ["report_date"])
 
     return start_batches(_single_rows(rows).drop("message_seq"), handle, checkpoint, every)
 
@@ -54,27 +68,6 @@ def stream_dashboard_sums(spark: SparkSession, data_dir: str, runs: int = 1) ->
     return totals.read()
 
 
-def late_rows(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The rows that arrived for a day behind their region's newest, and what kind of row each is.
-
-    A ``gap_fill`` is its day's first report, a ``repeat`` has the counts last stored for that day,
-    and a ``correction`` has others. Rows of one message do not see each other.
-    """
-    arrived_before = Window.orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
-    counts = F.struct(*METRICS)
-    newest_date = F.max("report_date").over(arrived_before.partitionBy("region", "block"))
-    stored = F.max_by(counts, "row_id").over(arrived_before.partitionBy("region", "block", "report_date"))
-    kind = first_match({"gap_fill": F.isnull("stored"), "repeat": F.col("stored") == counts}).otherwise("correction")
-    return (
-        self_contained_blocks(with_context(rows, "message_seq", earlier), "arrival", ["row_id"], depth=1)
-        .withColumn("newest_date", newest_date)
-        .withColumn("stored", stored)
-        .withColumn("days_behind", F.datediff("newest_date", "report_date"))
-        .where(~F.col("is_context") & (F.col("days_behind") > 0))
-        .select("row_id", *FACT_KEY, "newest_date", "days_behind", kind.alias("kind"))
-    )
-
-
 def late_notice_log(spark: SparkSession, path: str) -> AppendLog:
     """One notice per row that arrived behind its region's newest day."""
     ddl = "row_id bigint, region string, report_date date, newest_date date, days_behind int, kind string"
@@ -84,19 +77,17 @@ def late_notice_log(spark: SparkSession, path: str) -> AppendLog:
 def start_late_notices(
     rows: DataFrame, notices: AppendLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append a notice for every late row. Messages must arrive whole and in order."""
+    """Append a notice for every late row. Messages must arrive whole and in order.
+
+    A ``gap_fill`` is its day's first report, a ``repeat`` has the counts last stored for that day,
+    and a ``correction`` has others. Rows of one message do not see each other.
+    """
     notices.create()
     digests = _digest_log(rows.sparkSession, checkpoint)
 
     def handle(batch: Batch) -> None:
-        earlier = None
-        if not digests.is_new():
-            # Days before the batch's first can neither make a row late nor be compared with one.
-            (first_day,) = batch.rows.select(F.min("report_date")).first()
-            earlier = digests.read().where(F.col("report_date") >= first_day)
-        # In this order, a retried batch never takes its own digest for earlier rows.
-        notices.append(late_rows(batch.rows, earlier), batch.token)
-        digests.append(_digest(batch.rows).sortWithinPartitions("report_date"), batch.token)
+        _, earlier = _remember(batch, digests)
+        notices.append(_late_rows(batch.rows, earlier), batch.token)
 
     return start_batches(_single_rows(rows), handle, checkpoint, every)
 
@@ -190,17 +181,52 @@ def stream_ingest_counters(spark: SparkSession, data_dir: str, runs: int = 1) ->
 
 def _digest_log(spark: SparkSession, checkpoint: str) -> AppendLog:
     """What a job remembers of past batches: the last row of each region and day in every batch."""
-    ddl = f"region string, report_date date, row_id bigint, n_rows bigint, {COUNTS_DDL}"
+    ddl = f"region string, report_date date, origin_id bigint, n_rows bigint, {COUNTS_DDL}"
     return AppendLog(spark, f"{checkpoint}/digests", ddl).create()
 
 
 def _single_rows(history: DataFrame) -> DataFrame:
     """History rows in the shape of a digest, each standing for itself alone."""
-    return history.select("message_seq", *FACT_KEY, "row_id", *METRICS, F.lit(1).alias("n_rows"))
+    origin_id = F.col("row_id").alias("origin_id")
+    return history.select("message_seq", *FACT_KEY, origin_id, *METRICS, F.lit(1).alias("n_rows"))
 
 
 def _digest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*FACT_KEY).agg(*last_of(["row_id", *METRICS], "row_id"), F.sum("n_rows").alias("n_rows"))
+    return rows.groupBy(*FACT_KEY).agg(*last_of(["origin_id", *METRICS], "origin_id"), *sums_of(["n_rows"]))
+
+
+def _remember(batch: Batch, digests: AppendLog) -> tuple[DataFrame, DataFrame | None]:
+    """Log the batch's digest, and give it with what earlier batches, if any, knew of its regions.
+
+    Days before a region's first in the batch are left out: its rows can neither replace nor trail them.
+    """
+    digests.append(_digest(batch.rows).sortWithinPartitions("report_date"), batch.token)
+    earlier, arrived = digests.split_at(batch.token)
+    return arrived, stored_since(earlier, arrived) if batch.number else None
+
+
+def _contributions(digest: DataFrame, sign: int) -> DataFrame:
+    """What each row adds to the tallies of its day, or with a ``sign`` of -1 takes from them."""
+    ones = {"n_regions": F.lit(1), **{f"n_{metric}": F.isnotnull(metric).cast("int") for metric in METRICS}}
+    signed = [(sign * F.col(name)).alias(name) for name in _TALLIES]
+    return digest.withColumns(ones).select("report_date", F.lit(True).alias("touched"), *signed)
+
+
+def _late_rows(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The rows that arrived for a day behind their region's newest, and what kind of row each is."""
+    arrived_before = Window.orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    counts = F.struct(*METRICS)
+    newest_date = F.max("report_date").over(arrived_before.partitionBy("region", "block"))
+    stored = F.max_by(counts, "origin_id").over(arrived_before.partitionBy("region", "block", "report_date"))
+    kind = first_match({"gap_fill": F.isnull("stored"), "repeat": F.col("stored") == counts}).otherwise("correction")
+    return (
+        self_contained_blocks(with_context(rows, "message_seq", earlier), "arrival", ["origin_id"], depth=1)
+        .withColumn("newest_date", newest_date)
+        .withColumn("stored", stored)
+        .withColumn("days_behind", F.datediff("newest_date", "report_date"))
+        .where(~F.col("is_context") & (F.col("days_behind") > 0))
+        .select(F.col("origin_id").alias("row_id"), *FACT_KEY, "newest_date", "days_behind", kind.alias("kind"))
+    )
 
 
 def _pauses(signs: DataFrame, patience: int) -> DataFrame:
