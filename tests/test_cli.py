@@ -5,9 +5,11 @@ import shlex
 
 import pytest
 
-from tests.builders import day, land, landed_line, polygon, rectangle, report, stored_row
+from tests.builders import day, land, landed_line, polygon, record, rectangle, report, stored_row
 from tests.checking import rows_of
+from tests.plain import trend_value
 from wardcast.cli import main
+from wardcast.schema import FITTED_COLUMNS
 
 REPORTS = [report(("1", on, count)) for on, count in [(1, 10), (2, 20), (3, 60)]]
 CHART = [(day(1), 10, 10), (day(2), 20, 20), (day(3), 60, 55)]
@@ -96,6 +98,24 @@ def test_a_command_fills_its_table(tmp_path, run, written, command, n_rows):
     assert len(written("out/data", "*")) == n_rows
 
 
+def test_the_main_job_goes_on_from_a_consolidated_store_as_from_the_original(tmp_path, run, written):
+    # The history's ids are above the topic's offsets, and its repeats fill all fourteen places.
+    land(tmp_path / "history", "stats_history", [stored_row(100 + n, "01", 2, 0) for n in range(14)])
+    run("import-history --source @history --store @original")
+    land(tmp_path / "topic", "topic_records", [record(1, report(("1", 2, 1300), ("1", 3, 500)))])
+    run("append-trend --topic @topic --store @original --quarantine @bad --checkpoint @checkpoint")
+    run("consolidate --store @original --target @copy")
+    assert written("copy/data", *FITTED_COLUMNS) == written("original/data", *FITTED_COLUMNS)
+    assert len(list(tmp_path.glob("copy/data/load=*"))) == 1
+
+    land(tmp_path / "topic", "topic_records", [record(2, report(("1", 4, 900)))])
+    run("append-trend --topic @topic --store @copy --quarantine @bad --checkpoint @checkpoint")
+    expected = trend_value([*[(2, 0)] * 12, (2, 1300), (3, 500), (4, 900)], 4)
+    assert written("copy/data", "report_date", "predicted_hospitalized")[-1] == (day(4), expected)
+    with pytest.raises(SystemExit, match="already holds rows"):
+        run("consolidate --store @original --target @copy")
+
+
 def test_a_rebuild_from_the_wrong_table_is_refused_and_leaves_the_store_alone(tmp_path, run, written):
     land(tmp_path / "history", "stats_history", [stored_row(1, "01", 1, 5)])
     land(tmp_path / "lines", "report_lines", [landed_line(1, "2", 1, 6)])

@@ -191,6 +191,13 @@ def import_history(spark, *, source, store):
     store_jobs.import_history(read_rows(spark, source, "stats_history"), stores.fitted_log(spark, store))
 
 
+@_command
+def consolidate(spark, *, store, target):
+    """Copy the main job's store into few files sorted by day. Stop the job first, and resume it on the copy."""
+    order = ["report_date", "region", "origin_id"]
+    stores.fitted_log(spark, store).consolidate_into(stores.fitted_log(spark, target), order)
+
+
 @_command
 def backfill(spark, *, source, as_of, store, quarantine, skipped, raw=False):
     """Catch up from daily files: load and fit the days that a run on the given day covers."""

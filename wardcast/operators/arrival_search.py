@@ -34,7 +34,11 @@ class _DayOrder:
             self._earliest.append(np.concatenate([known[: 2**k], np.minimum(known[2**k :], known[: -(2**k)])]))
 
     def last_visible(self, start: np.ndarray, floor: np.ndarray, arrived_by: np.ndarray) -> np.ndarray:
-        """Per search, the highest slot from ``floor`` to ``start`` that had arrived, or -1."""
+        """Per search, the highest slot from ``floor`` to ``start`` that had arrived, or -1.
+
+        Usually that is ``start`` itself. Otherwise the search jumps down over stretches of halving
+        length in which nothing had arrived.
+        """
         slot = start.copy()
         blocked = np.flatnonzero((slot >= floor) & (self.arrival[slot] > arrived_by))
         probe, limit = slot[blocked], arrived_by[blocked]

@@ -67,7 +67,7 @@ def reachable_history(log: DataFrame, arriving: DataFrame, scratch: Scratch, loo
     """
     # All days before a region's first new day form one group: only its latest rows can be picked.
     group = F.greatest("report_date", F.date_sub("first_day", 1))
-    newest_first = Window.partitionBy("region", group).orderBy(*map(F.desc, ("report_date", "load", *POSITION)))
+    newest_first = Window.partitionBy("region", group).orderBy(*map(F.desc, ("report_date", "load", *PROVENANCE)))
     return (
         nearby_history(log, arriving, scratch, lookback)
         .withColumn("recency", F.row_number().over(newest_first))

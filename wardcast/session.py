@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The jobs also run on any session of your own."""
+"""The Spark session that the command line uses. The jobs also run on a session of your own."""
 
 from collections.abc import Mapping
 

@@ -210,9 +210,20 @@ class AppendLog(_DeclaredTable):
             rows = rows.join(stored, list(key), "left_anti")
         self.append(rows, uuid.uuid4().hex)
 
+    def consolidate_into(self, target: Self, clustered_by: Sequence[str]) -> None:
+        """Copy all rows to a new table as one load, in files that each hold a narrow range of the columns.
+
+        The load takes the newest token, so a stream that moves over still recognises its last batch.
+        """
+        if not target.create().is_new():
+            raise SchemaMismatch(f"{target._root.path} already holds rows")
+        if loads := self.open()._data.names("load=*"):
+            clustered = self.read().repartitionByRange(*clustered_by).sortWithinPartitions(*clustered_by)
+            target.append(clustered, token=loads[-1].partition("_")[2])
+
     def _n_loads(self) -> int:
         return self._data.count("load=*")
 
     def _load_under(self, token: str) -> int | None:
         names = self._data.names(f"load={'?' * 9}_{token}")
-        return int(names[0].removeprefix("load=").split("_")[0]) if names else None
+        return int(names[0].removeprefix("load=").partition("_")[0]) if names else None

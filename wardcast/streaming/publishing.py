@@ -1,5 +1,6 @@
 """Streams that write to the topic."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -18,6 +19,8 @@ from wardcast.sources.topics import MAX_RECORD_BYTES, FolderTopic, Topic
 from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.replay import replay
 
+log = logging.getLogger(__name__)
+
 
 def start_event_publisher(
     events: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None = None
@@ -125,8 +128,11 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, runs: int = 1) ->
 def _publish(texts: DataFrame, topic: Topic, quarantine: AppendLog, token: str, order: Sequence[str]) -> None:
     with Scratch(texts.sparkSession, "sealed") as scratch:
         sealed = scratch.materialize(seal(texts, token, MAX_RECORD_BYTES))
-        quarantine.append(sealed.where(F.isnotnull("reason")).withColumn("line_no", F.lit(0)), token)
+        n_texts, n_refused = sealed.select(F.count("*"), F.count("reason")).first()
+        if n_refused:
+            quarantine.append(sealed.where(F.isnotnull("reason")).withColumn("line_no", F.lit(0)), token)
         topic.publish(sealed.where(F.isnull("reason")), token, order)
+    log.info("%d messages are on the topic and %d in the quarantine", n_texts - n_refused, n_refused)
 
 
 def _start_publisher(
