@@ -27,14 +27,16 @@ class Rules:
 
     It needs ``min_words`` words, of which at most ``max_repeat_percent`` lie in runs of ``repeat_window`` words
     that it has twice. Its log10 perplexity must lie in its language's band. The band is the middle half of the
-    language's documents that meet the first rules, widened on both sides by ``band_spreads`` times its own width
-    and at least by ``min_margin``. Text above the band is noise; text below it is too predictable to be prose.
+    language's documents that meet the first rules, widened by ``widths_below`` and ``widths_above`` times its own
+    width and at least by ``min_margin``. Text above the band is noise, and text below it is boilerplate. The lower
+    side is the wider, since good prose that quotes a common passage is easier to predict too.
     """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    band_spreads: float = 3.0
+    widths_below: float = 6.0
+    widths_above: float = 2.5
     min_margin: float = 0.3
 
 
@@ -88,9 +90,10 @@ def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
     languages = measured.groupBy("language", step).count().groupBy("language")
     quartiles = F.percentile("step", [0.25, 0.75], F.col("count"))
     lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
-    margin = F.greatest(rules.band_spreads * (upper - lower), F.lit(rules.min_margin))
+    widths = rules.widths_below, rules.widths_above
+    below, above = (F.greatest(count * (upper - lower), F.lit(rules.min_margin)) for count in widths)
     return languages.agg(quartiles.alias("quartiles"), F.sum("count").alias("n_documents")).select(
-        "language", "n_documents", (lower - margin).alias("low"), (upper + margin).alias("high")
+        "language", "n_documents", (lower - below).alias("low"), (upper + above).alias("high")
     )
 
 
