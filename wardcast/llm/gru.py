@@ -90,12 +90,12 @@ class Gru:
         to_fresh = updates * (1 - fresh * fresh)
         to_reset, to_update = to_fresh * recalled * resets * (1 - resets), (fresh - befores) * updates * (1 - updates)
         at_recall = np.stack([to_reset, to_update, to_fresh * resets], axis=1)
-        carried = 0
+        carried, retained = 0, 1 - updates
         for step in reversed(range(len(inputs))):
             at_states[step] += carried
             at_recall[step] *= at_states[step]
-            carried = weights["from_state"].T @ at_recall[step].reshape(3 * size, -1) + at_states[step] * updates[step]
-            carried *= goes_on[step]
+            carried = weights["from_state"].T @ at_recall[step].reshape(3 * size, -1)
+            carried = (carried + at_states[step] * retained[step]) * goes_on[step]
 
         at_gates = at_recall.reshape(len(inputs), 3 * size, -1)
         changes["from_state"][:] = (at_gates @ befores.transpose(0, 2, 1)).sum(axis=0)
