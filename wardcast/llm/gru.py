@@ -23,7 +23,7 @@ class GruShape:
 
     embedding: int = 16
     hidden: int = 16
-    window: int = 16
+    window: int = 32
     lanes: int = 256
 
 

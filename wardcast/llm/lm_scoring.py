@@ -35,7 +35,7 @@ class Training:
     """
 
     shape: GruShape = GruShape()
-    vocabulary_size: int = 4096
+    vocabulary_size: int = 48 * 48
     rates: tuple[float, ...] = (0.03, 0.02, 0.01)
     broadcast_words: int = 500_000
 
