@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardcast.llm.arrays import run_offsets
-from wardcast.operators.skew import broadcast_rows
+from wardcast.operators.skew import broadcast_rows, shuffle_width
 from wardcast.sources.scratch import Scratch
 
 # Texts are worked on in slices of this size, so that the arrays made from them stay in the processor's caches.
@@ -116,7 +116,8 @@ def map_groups(
             unfinished = [batch.slice(last_group)]
         yield from map(compute, unfinished)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    # The work far outweighs the bytes, so the number of tasks is not left to adaptive execution.
+    return rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
 class _WithCode:
