@@ -21,6 +21,7 @@ FAULTS = ("low_quality", "toxic")
 
 _TERM_BITS = 18
 _STEM_BYTES = 6
+_FOLDS = 4
 _STRONGEST_TERMS = 4
 # A term's rate of a fault is shrunk toward the overall rate as if so many average documents had the term too.
 _AVERAGE_DOCUMENTS = 10
@@ -33,25 +34,24 @@ _BYTE_KINDS = [
 _N_FEATURES = 5 + len(_BYTE_KINDS) + _STRONGEST_TERMS + 1
 
 
-class _TermCounts:
-    """For each fault and hashed term: the labelled documents with the term, and those of them with the fault."""
+class _TermWeights:
+    """How much each hashed term raises the log odds of each fault.
 
-    def __init__(self, counts: np.ndarray, rates: tuple[float, ...]):
-        self._counts, self._rates = counts, rates
-        self._weights = [_log_odds_ratios(*own, rate) for own, rate in zip(counts, rates)]
+    ``counts`` has, by fault, the labelled and the faulty documents of each fold with each term. A labelled text
+    is described by the folds other than its own, as any new text is by documents other than itself.
+    """
+
+    def __init__(self, counts: np.ndarray, rates: np.ndarray):
+        totals, rates = counts.sum(axis=2, keepdims=True), rates[:, None, None]
+        labelled, faulty = np.concatenate([totals - counts, totals], axis=2).swapaxes(0, 1)
+        odds = (faulty + _AVERAGE_DOCUMENTS * rates) / (labelled - faulty + _AVERAGE_DOCUMENTS * (1 - rates))
+        self._weights = np.log(odds * (1 - rates) / rates)
 
-    def features(self, texts: pa.Array, own_labels: list[np.ndarray] | None = None) -> list[np.ndarray]:
-        """For each fault, a row of features per text. A counted text's ``own_labels`` are left out of its counts."""
+    def features(self, texts: pa.Array, folds: np.ndarray | None = None) -> list[np.ndarray]:
+        """For each fault, a row of features per text."""
         shape, (owners, terms) = _shape_features(Words(texts)), _distinct_terms(texts)
-        tables = []
-        for fault, (counts, rate) in enumerate(zip(self._counts, self._rates)):
-            if own_labels is None:
-                weights = self._weights[fault][terms]
-            else:
-                (labelled, faulty), own = counts[:, terms], own_labels[fault][owners]
-                weights = _log_odds_ratios(labelled - ~np.isnan(own), faulty - np.nan_to_num(own), rate)
-            tables.append(np.column_stack([*shape, _term_features(owners, weights, len(texts))]))
-        return tables
+        weights = (own[_FOLDS][terms] if folds is None else own[folds[owners], terms] for own in self._weights)
+        return [np.column_stack([*shape, _term_features(owners, own, len(texts))]) for own in weights]
 
 
 class _Logistic:
@@ -92,7 +92,7 @@ class _Logistic:
 class TextClassifier:
     """One regression per fault, fitted on a table of features and the labels of its rows."""
 
-    def __init__(self, terms: _TermCounts, tables: list[np.ndarray], labels: list[np.ndarray]):
+    def __init__(self, terms: _TermWeights, tables: list[np.ndarray], labels: list[np.ndarray]):
         self._terms, self._regressions = terms, list(map(_Logistic, tables, labels))
         # The share of good documents that the probabilities take for granted.
         self.prior = float(np.prod(1 - self._predict(tables), axis=0).sum() + 1) / (len(tables[0]) + 2)
@@ -119,12 +119,13 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 40_000)
 
     with Workspace(docs.sparkSession, "labelled") as work:
         examples = work.materialize(examples.agg(F.max("text").alias("text")))
+        examples = examples.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(_FOLDS)))
         terms = _count_terms(examples)
         shared = share(docs.sparkSession, terms)
 
         def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-            offsets = _N_FEATURES * np.arange(batch.num_rows + 1)
-            return [list_array(table.ravel(), offsets) for table in shared.value.features(batch["text"], _labels_of(batch))]
+            tables = shared.value.features(batch["text"], batch["fold"].to_numpy())
+            return [list_array(table.ravel(), _N_FEATURES * np.arange(batch.num_rows + 1)) for table in tables]
 
         added = ", ".join(f"{fault}_features array<double>" for fault in FAULTS)
         described = map_texts(examples, describe, added, ["doc_id", *FAULTS]).toArrow().sort_by("doc_id")
@@ -132,13 +133,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 40_000)
     return TextClassifier(terms, [table.reshape(-1, _N_FEATURES) for table in tables], _labels_of(described))
 
 
-def _count_terms(examples: DataFrame) -> _TermCounts:
+def _count_terms(examples: DataFrame) -> _TermWeights:
     names = [f"{kind}_{fault}" for fault in FAULTS for kind in ("labelled", "faulty")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(FAULTS), 2, 2**_TERM_BITS))
+        sums = np.zeros((len(FAULTS), 2, _FOLDS << _TERM_BITS))
         for batch in slices(batches):
             owners, terms = _distinct_terms(batch["text"])
+            terms += batch["fold"].to_numpy()[owners] << _TERM_BITS
             for (labelled, faulty), labels in zip(sums, _labels_of(batch)):
                 np.add.at(labelled, terms, 1.0 - np.isnan(labels)[owners])
                 np.add.at(faulty, terms, np.nan_to_num(labels)[owners])
@@ -147,10 +149,10 @@ def _count_terms(examples: DataFrame) -> _TermCounts:
 
     partial = examples.mapInArrow(count, ", ".join(["term long", *(f"{name} double" for name in names)]))
     terms, *sums = (column.to_numpy() for column in partial.groupBy("term").sum(*names).toArrow().columns)
-    counts = np.zeros((len(names), 2**_TERM_BITS), np.float32)
+    counts = np.zeros((len(names), _FOLDS << _TERM_BITS), np.float32)
     counts[:, terms] = sums
     rates = examples.agg(*((F.zeroifnull(F.sum(name)) + 1) / (F.count(name) + 2) for name in FAULTS)).first()
-    return _TermCounts(counts.reshape(len(FAULTS), 2, -1), tuple(rates))
+    return _TermWeights(counts.reshape(len(FAULTS), 2, _FOLDS, -1), np.array(rates, np.float32))
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -193,11 +195,6 @@ def _shape_features(words: Words) -> list[np.ndarray]:
     ]
 
 
-def _log_odds_ratios(labelled: np.ndarray, faulty: np.ndarray, rate: float) -> np.ndarray:
-    odds = (faulty + _AVERAGE_DOCUMENTS * rate) / (labelled - faulty + _AVERAGE_DOCUMENTS * (1 - rate))
-    return np.log(odds * (1 - rate) / rate)
-
-
 def _labels_of(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
     return [rows[fault].fill_null(np.nan).to_numpy() for fault in FAULTS]
 
