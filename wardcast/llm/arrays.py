@@ -120,7 +120,8 @@ class SortedHashes:
         self._shift = 64 - bits
         self._hashes = np.append(hashes[order], np.uint64(2**64 - 1))
         self._places = np.append(order, -1).astype(np.int32)
-        self._starts = np.searchsorted(self._hashes, np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+        lowest_with_prefix = np.arange(2**bits, dtype=np.uint64) << self._shift
+        self._starts = np.searchsorted(self._hashes, lowest_with_prefix).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key among those given at first, or -1."""

@@ -45,7 +45,7 @@ class ByteBpe:
         self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
         byte_of = {sign: byte for byte, sign in enumerate(alphabet)}
-        spellings = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if token not in self._added}
+        spellings = {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - self._added.keys()}
         spellings |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)], pa.binary())
 

@@ -85,7 +85,9 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
-def gathered[T](parts: Iterable[T], limit: int, size: Callable[[T], int] = lambda part: part.nbytes) -> Iterator[list[T]]:
+def gathered[T](
+    parts: Iterable[T], limit: int, size: Callable[[T], int] = lambda part: part.nbytes
+) -> Iterator[list[T]]:
     """The parts in lists, each closed as soon as its sizes add up to ``limit``."""
     held, total = [], 0
     for part in parts:

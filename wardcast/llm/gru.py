@@ -45,7 +45,8 @@ class Gru:
             "classes": (self._side, shape.hidden + 1),
             "slots": (self._side, self._side, shape.hidden + 1),
         }
-        self.parameters = np.random.default_rng(0).normal(0, 0.2, sum(map(math.prod, self._sizes.values()))).astype(dtype)
+        n_parameters = sum(map(math.prod, self._sizes.values()))
+        self.parameters = np.random.default_rng(0).normal(0, 0.2, n_parameters).astype(dtype)
 
         masses = np.pad(unigram[by_frequency], (0, self._side**2 - len(unigram)), constant_values=unigram.min() * 1e-6)
         masses, weights = masses.reshape(self._side, self._side), self._named(self.parameters)
@@ -126,7 +127,8 @@ class Gru:
         places = np.flatnonzero(targets != _PADDING)
         places = places[np.argsort(self._class_of[targets.ravel()[places]].astype(np.int16), kind="stable")]
         wanted = targets.ravel()[places]
-        classes, features = self._class_of[wanted], states.transpose(0, 2, 1).reshape(targets.size, -1).take(places, axis=0)
+        classes = self._class_of[wanted]
+        features = states.transpose(0, 2, 1).reshape(targets.size, -1).take(places, axis=0)
         cuts = run_offsets(classes).tolist()
         groups = [(classes[start], slice(start, end)) for start, end in zip(cuts, cuts[1:])]
 
@@ -135,7 +137,8 @@ class Gru:
         for number, own in groups:
             np.matmul(weights["slots"][number], features[own].T, out=of_slots[:, own])
         learning = changes is not None
-        log_probabilities = _softmax(of_classes, classes, learning) + _softmax(of_slots, self._slot_of[wanted], learning)
+        log_probabilities = _softmax(of_classes, classes, learning)
+        log_probabilities += _softmax(of_slots, self._slot_of[wanted], learning)
         if not learning:
             return places, log_probabilities, None
 

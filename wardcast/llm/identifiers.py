@@ -58,10 +58,15 @@ def find_identifiers(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
     return F.sort_array(F.concat(*(_find(text, kind, place) for place, kind in enumerate(kinds))))
 
 
+def span_of(match: Column, end: Column, kind: str, place: int, value: Column) -> Column:
+    """An item of ``find_identifiers``; its fields are in the order by which spans sort."""
+    fields = {"start": end - F.length(match), "place": F.lit(place), "end": end, "kind": F.lit(kind), "value": value}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
 def _find(text: Column, kind: Kind, place: int) -> Column:
     def span(match: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(match), "place": F.lit(place), "end": end, "kind": F.lit(kind.name), "value": match}
-        return F.when(kind.is_valid(match), F.struct(*(value.alias(name) for name, value in fields.items())))
+        return F.when(kind.is_valid(match), span_of(match, end, kind.name, place, value=match))
 
     def spans(matches: Column) -> Column:
         return F.array_compact(F.zip_with(matches, match_ends(text, kind.pattern, matches), span))

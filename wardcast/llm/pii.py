@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.documents import DOCUMENT_KEY, digest, texts_of
 from wardcast.llm.execution import Workspace, lasting, look_up
-from wardcast.llm.identifiers import KINDS, Kind, digits_of, find_identifiers
+from wardcast.llm.identifiers import KINDS, Kind, digits_of, find_identifiers, span_of
 from wardcast.llm.text_columns import between, match_ends, running, using, wide
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -104,7 +104,8 @@ def _co_occurrences(rows: DataFrame, policy: Policy, work: Workspace) -> DataFra
     n_contexts = F.count_distinct("passage").alias("n_contexts")
 
     mentions = mentions.withColumn("passage", F.xxhash64("context"))
-    entities = work.materialize(mentions.groupBy("entity").agg(n_documents.alias("n_mentioning"), n_contexts).where(enough))
+    entities = mentions.groupBy("entity").agg(n_documents.alias("n_mentioning"), n_contexts)
+    entities = work.materialize(entities.where(enough))
     nearby = look_up(mentions, entities, ["entity"], "n_mentioning", "inner").withColumn("term", F.explode("context"))
     pairs = nearby.groupBy("entity", "n_mentioning", "term").agg(n_documents.alias("n_together"), n_contexts)
     return pairs.where(enough).select("term", "n_mentioning", "n_together")
@@ -143,10 +144,7 @@ def _occurrences(rows: DataFrame, revealing: DataFrame, work: Workspace) -> Data
 def _term_spans(text: Column, terms: Column, place: int) -> Column:
     def spans(words: Column, ends: Column) -> Column:
         def span(term: Column) -> Column:
-            end = ends[term["number"]]
-            start = end - F.length(words[term["number"]])
-            fields = {"start": start, "place": F.lit(place), "end": end, "kind": F.lit("term"), "value": term["replacement"]}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
+            return span_of(words[term["number"]], ends[term["number"]], "term", place, value=term["replacement"])
 
         return F.transform(terms, span)
 

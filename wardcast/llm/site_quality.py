@@ -75,7 +75,8 @@ def site_of_source() -> tuple[Column, Column]:
 def estimate_priors(hosts: DataFrame) -> Priors:
     """Priors by the method of moments: a nested analysis of variance of the evidence, from sums per host."""
     n, good = F.col("host_n").cast("double"), F.col("host_good")
-    sums = (n, good, "squares", "path_squares", good * good / n, "n_paths", F.lit(1), "path_n2", F.col("path_n2") / n, n * n)
+    sums = n, good, "squares", "path_squares", good * good / n, "n_paths", F.lit(1)
+    sums += "path_n2", F.col("path_n2") / n, n * n
     totals = hosts.agg(*map(F.sum, sums)).first()
     n, good, squares, path_squares, host_squares, n_paths, n_hosts, path_n2, path_n2_by_host, host_n2 = totals
     if not n:
@@ -91,7 +92,7 @@ def estimate_priors(hosts: DataFrame) -> Priors:
     of_hosts = variance(host_squares - good * rate - by_chance, n - host_n2 / n)
 
     def strength(spread: float, room: float) -> float:
-        """A beta distribution of strength ``k`` has the share ``1 / (k + 1)`` of the variance that there is room for."""
+        """A beta distribution of strength ``k`` has ``1 / (k + 1)`` of the variance that there is room for."""
         return min(max(room / spread - 1, 1.0), _MAX_STRENGTH) if spread else _MAX_STRENGTH
 
     return Priors(rate, strength(of_hosts, rate * (1 - rate)), strength(of_paths, rate * (1 - rate) - of_hosts))

@@ -117,8 +117,8 @@ def _repeated_ranges(pieces: DataFrame, width: int, reach: int, sort_pieces: int
         found = sort(marked.where(F.col("count").isNull())).union(deeper.agg(F.min("start"), F.max("end") - width))
 
     placed = look_up(pieces.select("piece", "source", "start"), work.materialize(found), ["piece"], "uses", "inner")
-    start = F.col("start")
-    return placed.select("source", (start + F.col("first")).alias("start"), (start + F.col("last") + width).alias("end"))
+    first, last = (F.col("start") + F.col(window) for window in ("first", "last"))
+    return placed.select("source", first.alias("start"), (last + width).alias("end"))
 
 
 def _split(pieces: DataFrame, width: int, step: int) -> DataFrame:
@@ -178,4 +178,5 @@ def _cut(batch: pa.RecordBatch) -> list:
     origins = offsets[owners_of(repeat_offsets)]
     removed = covered(*(origins + bound.to_numpy() for bound in repeats.flatten()), len(data))
     n_bytes, n_removed = np.diff(offsets), row_sums(removed, offsets)
-    return [n_bytes, n_removed, span_array(removed, offsets), binary_array(data[~removed], offsets_of(n_bytes - n_removed))]
+    kept_bytes = binary_array(data[~removed], offsets_of(n_bytes - n_removed))
+    return [n_bytes, n_removed, span_array(removed, offsets), kept_bytes]

@@ -16,7 +16,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def look_back(so_far: Column, level: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(so_far, lambda number, at: combine(number, F.coalesce(F.get(so_far, at - distance), F.lit(0))))
+        return F.transform(so_far, lambda number, at: combine(number, F.zeroifnull(F.get(so_far, at - distance))))
 
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1), array, look_back)
