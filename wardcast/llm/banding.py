@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import binary_array, bytes_of, run_offsets
 from wardcast.llm.execution import Workspace, gathered, look_up, map_groups, slices
-from wardcast.llm.union_find import find_roots
+from wardcast.llm.union_find import find_roots, with_roots_moved
 from wardcast.operators.skew import shuffle_width
 
 TILE_TEXTS = 128
@@ -40,7 +40,9 @@ class Similarity(Protocol):
         """The exact test of whether two of these texts, given by their places, are alike."""
 
 
-def similar_groups(texts: DataFrame, similarity: Similarity, work: Workspace, tile_texts: int = TILE_TEXTS) -> DataFrame:
+def similar_groups(
+    texts: DataFrame, similarity: Similarity, work: Workspace, tile_texts: int = TILE_TEXTS
+) -> DataFrame:
     """The ``node`` and group ``root`` of each text that is like another.
 
     ``texts`` is a written table of distinct texts, each with its digest as ``node``. No task compares more than a
@@ -64,7 +66,10 @@ def similar_groups(texts: DataFrame, similarity: Similarity, work: Workspace, ti
     labelled = look_up(members, crowded, ["bucket"], "size", "inner").join(groups, "node", "left")
     labelled = work.materialize(labelled.select("bucket", "node", F.coalesce("root", "node").alias("root")))
     links = work.materialize(_verify(_tiles_of_strays(labelled, tile_texts, work), texts, similarity))
-    return groups if links.isEmpty() else find_roots(links.union(groups), work)
+    if links.isEmpty():
+        return groups
+    merged = find_roots(links, work)
+    return with_roots_moved(groups, merged).union(merged.join(groups, "node", "left_anti"))
 
 
 def _members_of_shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,7 +155,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             alike = similarity.verifier(batch["text"][first:last])
             for start, end in tiles_at:
                 links.update(_spanning_links({at - first: roots[at] for at in range(start, end)}, alike))
-        return pa.record_batch([pa.array([pair[end] for pair in links], pa.binary()) for end in (0, 1)], names=["a", "b"])
+        ends = [pa.array([pair[end] for pair in links], pa.binary()) for end in (0, 1)]
+        return pa.record_batch(ends, names=["a", "b"])
 
     return map_groups(tiles.join(texts, "node").select("tile", "root", "text"), "tile", link, "a binary, b binary")
 

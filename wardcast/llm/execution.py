@@ -45,17 +45,22 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], uses: str, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], uses: str | None = None, how: str = "left"
+) -> DataFrame:
     """Join rows, of which any share may have one key, to a written table with one row per key.
 
-    The table's column ``uses`` tells about how many rows have the key. A small table is broadcast. Of a larger
-    one only the most used keys are, so that no key of the shuffled rest holds a noticeable share of the rows.
+    A small table is broadcast. Of a larger one only the most used keys are, so that no key of the shuffled rest
+    holds a noticeable share of the rows. The table's column ``uses`` tells about how many rows have each key;
+    without one, the rows are counted.
     """
     key, limit = list(key), min(broadcast_rows(rows.sparkSession), _MAX_BROADCAST_KEYS)
     if table.count() <= limit:
         return rows.join(F.broadcast(table), key, how)
-    hot = F.broadcast(table.orderBy(F.desc(uses), *key).limit(max(limit // 10, 1)))
-    return rows.join(hot, key).unionByName(rows.join(hot.select(*key), key, "left_anti").join(table, key, how))
+    counted = table if uses else rows.groupBy(*key).count()
+    hot_keys = F.broadcast(counted.orderBy(F.desc(uses or "count"), *key).select(*key).limit(max(limit // 10, 1)))
+    hot = rows.join(hot_keys, key, "left_semi").join(F.broadcast(table.join(hot_keys, key, "left_semi")), key, how)
+    return hot.unionByName(rows.join(hot_keys, key, "left_anti").join(table, key, how))
 
 
 def map_texts(

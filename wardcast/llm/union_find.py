@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.execution import Workspace
+from wardcast.llm.execution import Workspace, look_up
 
 LINKS_PER_TASK = 500_000
 
@@ -29,11 +29,16 @@ def find_roots(links: DataFrame, work: Workspace, links_per_task: int = LINKS_PE
         return work.materialize(forest.drop("weight"))
 
     parents = work.materialize(forest.groupBy("node").agg(F.min_by("root", "weight").alias("parent")))
-    for end in "ab":
-        links = links.withColumnRenamed(end, "node").join(parents.toDF("node", end), "node").drop("node")
-    above = find_roots(links, work, links_per_task, level + 1).toDF("parent", "root")
-    roots = parents.join(above, "parent", "left").select("node", F.coalesce("root", "parent").alias("root"))
-    return work.materialize(roots)
+    halfway = work.materialize(look_up(links.toDF("node", "b"), parents, ["node"]).select("b", "parent"))
+    between_parents = look_up(halfway.toDF("node", "a"), parents.toDF("node", "b"), ["node"])
+    above = find_roots(between_parents, work, links_per_task, level + 1)
+    return work.materialize(with_roots_moved(parents.toDF("node", "root"), above))
+
+
+def with_roots_moved(nodes: DataFrame, above: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``root``, or with that root's own root if the written table ``above`` has it."""
+    moved = look_up(nodes, above.toDF("root", "new_root"), ["root"])
+    return moved.select("node", F.coalesce("new_root", "root").alias("root"))
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
