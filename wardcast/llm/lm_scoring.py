@@ -73,7 +73,9 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, training: T
         for number, rate in enumerate(training.rates):
             _train(model, rows.where(~F.col("held_out") & (part == number)), vocabulary, rate)
 
-        common = counts.orderBy(F.desc("n"), "key").limit(training.broadcast_words).toArrow()
+        # The filter leaves a number of words to rank that does not grow with the corpus.
+        common = counts.where(F.col("n") > n_train / (100 * training.broadcast_words))
+        common = common.orderBy(F.desc("n"), "key").limit(training.broadcast_words).toArrow()
         scorer = _Scorer(model, vocabulary, np.log10(masses), common, total)
         scored = work.materialize(_score(rows, scorer).withColumn("row", F.monotonically_increasing_id()))
 
