@@ -1,4 +1,4 @@
-"""From raw documents to training tokens, in five stages.
+"""From raw documents to training tokens, in five stages: ``python corpus_pipeline.py TABLES TARGET``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, whatever other columns these include;
@@ -6,6 +6,8 @@ where a stage shortens a text, ``n_chars`` follows. A null text is treated as em
 comes after all others, and an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.llm.bpe import ByteBpe, encode_texts
@@ -17,6 +19,7 @@ from wardcast.llm.near_dedup import drop_near_duplicates
 from wardcast.llm.queries import token_digests
 from wardcast.llm.site_quality import keep_good_documents
 from wardcast.llm.text_classifier import fit_classifier
+from wardcast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = work.materialize(stage(spark, docs, sf_dir))
         return lasting(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.target)
+
+
+if __name__ == "__main__":
+    main()
