@@ -42,6 +42,8 @@ def test_common_spellings_read_as_dateutil_reads_them():
     some_days = [date(2023, 12, 5), date(2024, 2, 29), date(1999, 5, 31), date(2024, 9, 13)]
     texts = [on.strftime(form) + time for on in some_days for form in DAY_FORMS for time in TIME_FORMS]
     texts += ["Tue Dec  5 17:00:00 2023", "20231205T170000Z", "2023-12-5T17:00", "5 Sept 2023", "MAY 1ST, 2024"]
+    texts += ["20240105170000", "202401051700", "Fri, 05 Jan 2024 17:00:00 +0100 (CET)", "5 Jan 2024 17:00 SGT"]
+    texts += ["5 Jan 2024 17h30", "17:00 DEC 5 2023"]
     assert dict(zip(texts, (found for found, _ in read(texts)))) == {text: read_by_dateutil(text) for text in texts}
 
 

@@ -28,7 +28,10 @@ UNUSUAL_JSON = [
     '{"message": "a"}]}',
     '{"message": "\\"quoted\\""}',
     '{"message": "[\\"a list in a string\\"]"}',
-    '{"message": "a", "deep": ' + "[" * 200 + "]" * 200 + "}",
+    '{"message": "1", "deep": ' + "[" * 1100 + "]" * 1100 + "}",
+    '{"long": ' + "9" * 1100 + ', "message": "1"}',
+    '{"message": "a", "end of text": "x"}',
+    '{"message": "a", "end of text": [{}]}',
 ]
 
 

@@ -15,8 +15,12 @@ _SHORT_MONTHS = [name[:3] for name in _MONTHS]
 _MONTH_NAME = f"^({'|'.join([*_MONTHS, *_SHORT_MONTHS, 'sept'])})$"
 
 _HALF_DAY = r"\s*[ap]\.?m\b\.?"
-_ZONE = r"(?:\s*(?:z|utc|gmt|[a-z]{1,2}[sd]t|[cew]et)\b)?(?:\s*[+-][0-9]{1,2}(?::?[0-9]{2})?\b)?"
-_CLOCK = r"(?:2[0-3]|[01]?[0-9]):[0-5][0-9](?::[0-5][0-9](?:[.,][0-9]+)?)?"
+_ZONE = r"(?:\s*(?:z|utc|gmt|[a-z]{1,2}[sd]t|[cew]et)\b)?(?:\s*[+-][0-9]{1,2}(?::?[0-9]{2})?\b(?:\s*\([a-z]{3,5}\))?)?"
+_MINUTES = r":[0-5][0-9](?::[0-5][0-9](?:[.,][0-9]+)?)?|h(?:[0-5][0-9](?:m(?:[0-5][0-9]s?)?)?)?\b"
+_CLOCK = rf"(?:2[0-3]|[01]?[0-9])(?:{_MINUTES})"
+# Any short word in capitals after a time is a zone, unless it is a month.
+_ZONE_IN_CAPITALS = rf"(?<=:[0-9]{{2}})\s*(?!(?i:{'|'.join(_SHORT_MONTHS)}))[A-Z]{{3,5}}\b"
+_COMPACT_DAY = r"\b([0-9]{4})([0-9]{2})([0-9]{2})(?:(?:2[0-3]|[01][0-9])(?:[0-5][0-9]){1,2})?\b"
 _TIME = (
     rf"(?:(?:(?<=[0-9])t|(?<![0-9:])){_CLOCK}(?:{_HALF_DAY})?"
     rf"|\b(?:1[0-2]|0?[0-9]){_HALF_DAY}"
@@ -37,8 +41,9 @@ _ORDERS = {
 
 def date_words(text: Column) -> Column:
     """The numbers and words left once time, zone, weekday and filler words are taken out."""
-    bare = F.regexp_replace(F.lower(text), f"{_TIME}|{_WEEKDAY}|{_FILLER}", " ")
-    spaced = F.regexp_replace(bare, r"\b([0-9]{4})([0-9]{2})([0-9]{2})\b", "$1 $2 $3")
+    lower = F.lower(F.regexp_replace(text, _ZONE_IN_CAPITALS, ""))
+    bare = F.regexp_replace(lower, f"{_TIME}|{_WEEKDAY}|{_FILLER}", " ")
+    spaced = F.regexp_replace(bare, _COMPACT_DAY, "$1 $2 $3")
     return F.regexp_extract_all(spaced, F.lit(r"[0-9]+|[^0-9\s,./'-]+"), 0)
 
 

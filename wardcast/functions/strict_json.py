@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1)),
     "columnNameOfCorruptRecord": "fault",
 }
 _END_MARK = "end of text"
@@ -23,9 +23,9 @@ def parse_object(text: Column, fields: str) -> Column:
     parsed as the first element of a list whose second and last element must be an end mark. The
     mark holds the text's hash, so a text cannot bring a mark of its own.
     """
-    mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}, `{_END_MARK}` bigint>>, fault string", _OPTIONS)
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]}"))
+    parsed = F.from_json(wrapped, f"items array<struct<{fields}, `{_END_MARK}` string>>, fault string", _OPTIONS)
 
     def first_if_whole(document: Column) -> Column:
         items = document["items"]
@@ -42,7 +42,7 @@ def with_blank_strings(text: Column, fields: str) -> Column:
     ``from_json`` reads a number, list or object into a string field as its JSON text, which is never
     empty. So this tells the real strings from the others.
     """
-    return F.from_json(F.regexp_replace(text, _NAME_OR_STRING, '"$1"'), fields)
+    return F.from_json(F.regexp_replace(text, _NAME_OR_STRING, '"$1"'), fields, _OPTIONS)
 
 
 def string_value(value: Column, blanked: Column) -> Column:
