@@ -19,15 +19,12 @@ _TILE_DDL = "zoom int, tile_x int, tile_y int"
 
 
 def tile_index_table(spark: SparkSession, path: str) -> Table:
-    """The features and row total of each tile, stored by zoom."""
-    return Table(spark, path, f"{_TILE_DDL}, istat_ids array<string>, n_rows bigint", "zoom")
+    """A row for each tile and feature, with the feature's number of stored rows, stored by zoom."""
+    return Table(spark, path, f"{_TILE_DDL}, istat_id string, n_rows bigint", "zoom")
 
 
 def build_tile_index(features: DataFrame, stored: DataFrame, index: Table, zooms: Sequence[int] = ZOOMS) -> None:
-    """Store, for each tile, the features whose envelope covers it and their number of stored rows.
-
-    A tile's codes make one list, so choose zooms at which no tile holds many millions of features.
-    """
+    """Store, for each tile, the features whose envelope covers it and their numbers of stored rows."""
     envelope, zoom = F.col("envelope"), F.col("zoom")
     west, east = tile_number(world_x(envelope.min_lon), zoom), tile_number(world_x(envelope.max_lon), zoom)
     north, south = tile_number(world_y(envelope.max_lat), zoom), tile_number(world_y(envelope.min_lat), zoom)
@@ -36,16 +33,21 @@ def build_tile_index(features: DataFrame, stored: DataFrame, index: Table, zooms
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
         .withColumn("tile_x", F.explode(F.sequence(west, east)))
         .withColumn("tile_y", F.explode(F.sequence(north, south)))
-        .groupBy("zoom", "tile_x", "tile_y")
-        .agg(F.sort_array(F.collect_list("istat_id")).alias("istat_ids"), F.zeroifnull(F.sum("n_rows")).alias("n_rows"))
+        .fillna({"n_rows": 0})
     )
 
 
+def tile_listings(entries: DataFrame) -> DataFrame:
+    """The answers to requests for tiles, from their rows of the index: the sorted codes and the row total."""
+    codes = F.sort_array(F.collect_list("istat_id")).alias("istat_ids")
+    return entries.groupBy("zoom", "tile_x", "tile_y").agg(codes, F.sum("n_rows").alias("n_rows"))
+
+
 def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions and row total of each map tile."""
     index = tile_index_table(spark, Scratch(spark, "tiles").path("index"))
     build_tile_index(features_in(spark, data_dir), history_in(spark, data_dir), index)
-    return index.read()
+    return tile_listings(index.read())
 
 
 def vector_tile_table(spark: SparkSession, path: str) -> Table:

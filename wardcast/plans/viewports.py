@@ -1,10 +1,12 @@
 """The map as each dashboard view showed it. ``features`` has one valid feature per code."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions import geometry
-from wardcast.functions.views import shows_day, shows_region
+from wardcast.functions.views import shows_region
 from wardcast.operators.box_join import join_overlapping
 from wardcast.operators.skew import salted_join
 from wardcast.plans.datasets import features_in, history_in
@@ -13,6 +15,7 @@ from wardcast.sources.inputs import read_input
 from wardcast.sources.scratch import materialize
 
 _PAIR = ("view_id", "istat_id")
+_BOUNDS = ("date_from", "date_to")
 
 
 def features_in_view(views: DataFrame, features: DataFrame) -> DataFrame:
@@ -24,18 +27,24 @@ def features_in_view(views: DataFrame, features: DataFrame) -> DataFrame:
 def counts_per_view(views: DataFrame, features: DataFrame, stored: DataFrame) -> DataFrame:
     """For each view, the features in its extent with the number of stored rows that pass its filters.
 
-    Stored rows are counted per region and day first, so a view meets at most a calendar of them.
+    Each region gets one row with its running counts, from which a view reads two: up to its last day,
+    and before its first.
     """
-    visible = features_in_view(views, materialize(features.select(*TOOLTIP, "envelope")))
-    is_listed = shows_region(F.col("istat_id")).alias("is_listed")
-    pairs = materialize(visible.select("view_id", *TOOLTIP, "date_from", "date_to", is_listed))
-    daily = materialize(stored.groupBy(F.col("region").alias("istat_id"), "report_date").count())
-    passes = F.col("is_listed") & shows_day(F.col("report_date"))
-    return (
-        salted_join(pairs, daily, ["istat_id"], left_id="view_id", condition=passes, how="left")
-        .groupBy("view_id", *TOOLTIP)
-        .agg(F.zeroifnull(F.sum("count")).alias("n_rows"))
-    )
+    daily = stored.groupBy(F.col("region").alias("istat_id"), "report_date").count()
+    so_far = F.sum("count").over(Window.partitionBy("istat_id").orderBy("report_date")).alias("so_far")
+    steps = F.sort_array(F.collect_list(F.struct("report_date", "so_far"))).alias("steps")
+    running = materialize(daily.select("*", so_far).groupBy("istat_id").agg(steps, F.max("so_far").alias("total")))
+
+    boxes = features.select(*TOOLTIP, "envelope").join(running.drop("steps"), "istat_id", "left")
+    total = F.when(shows_region(F.col("istat_id")), F.zeroifnull("total")).otherwise(0).alias("total")
+    pairs = materialize(features_in_view(views, materialize(boxes)).select("view_id", *TOOLTIP, *_BOUNDS, total))
+
+    needs_days = (F.col("total") > 0) & F.coalesce(*_BOUNDS).isNotNull()
+    up_to_last = _running_count(lambda day: day <= F.coalesce("date_to", day))
+    n_between = F.greatest(up_to_last - _running_count(lambda day: day < F.col("date_from")), F.lit(0))
+    bounded = salted_join(pairs.where(needs_days), running.drop("total"), ["istat_id"], left_id="view_id")
+    unbounded = pairs.where(~needs_days).select("view_id", *TOOLTIP, F.col("total").alias("n_rows"))
+    return unbounded.union(bounded.select("view_id", *TOOLTIP, n_between))
 
 
 def viewport_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +72,18 @@ def viewport_shape_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes_per_view(read_input(spark, data_dir, "dashboard_views"), features_in(spark, data_dir))
 
 
+def _running_count(is_early: Callable[[Column], Column]) -> Column:
+    """The running count at the last of a region's ``steps`` whose day ``is_early``, found by bisection."""
+    steps = F.col("steps")
+
+    def advance(n_early: Column, stride: Column) -> Column:
+        return F.when(is_early(F.get(steps, n_early + stride - 1).report_date), n_early + stride).otherwise(n_early)
+
+    # The strides add up to more days than the years 1 to 9999 have.
+    n_early = F.aggregate(F.lit([2**power for power in reversed(range(22))]), F.lit(0), advance)
+    return F.zeroifnull(F.get(steps, n_early - 1).so_far)
+
+
 def _meeting_shapes(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
     """The pairs in which the shape shares a point with the extent.
 
