@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.sources.scratch import materialize
+from wardcast.sources.scratch import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,28 +18,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes a logarithmic number of passes. Each pass is written to shared storage, which also lets
     adaptive execution split the join partition of a hub. A node linked only to itself is left out.
     """
+    with Scratch(links.sparkSession, "components") as scratch:
+        return materialize(_contract(links, scratch))
+
+
+def _contract(links: DataFrame, scratch: Scratch) -> DataFrame:
     moves = []
-    links = _distinct_links(links)
+    links = scratch.materialize(_distinct_links(links))
     nodes = links.toDF("node", "component").limit(0)
     while not links.isEmpty():
-        move = materialize(_moves(links, seed=len(moves)))
+        move = scratch.materialize(_moves(links, seed=len(moves)))
         for end in ("a", "b"):
             moved = move.withColumnRenamed("target", end)
             links = links.withColumnRenamed(end, "node").join(moved, "node").drop("node")
-        links = _distinct_links(links)
+        links = scratch.materialize(_distinct_links(links))
         moves.append(move)
 
     # A name can stand for different groups in different passes, so labels include the pass.
     for number, move in reversed(list(enumerate(moves))):
         labelled = move.join(nodes.withColumnRenamed("node", "target"), "target", "left")
         label = F.coalesce("component", F.concat(F.lit(f"{number}/"), "target"))
-        nodes = materialize(labelled.select("node", label.alias("component")))
+        nodes = labelled.select("node", label.alias("component"))
+        nodes = scratch.materialize(nodes) if number else nodes
     return nodes
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:

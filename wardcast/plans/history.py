@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from wardcast.functions.conditions import any_of
 from wardcast.functions.days import midnight_seconds, week_start
 from wardcast.operators.current import current_facts
-from wardcast.operators.reports import with_typed_fields
+from wardcast.operators.reports import as_reports, with_typed_fields
 from wardcast.operators.rolling import LOOKBACK, by_day, newest_rows
 from wardcast.operators.runs import value_runs
-from wardcast.operators.shaping import by_metric, sums_of, with_long_counts
+from wardcast.operators.shaping import by_metric, latest, sums_of, with_long_counts
 from wardcast.plans.datasets import facts_in, history_in
-from wardcast.schema import FACT_KEY, METRICS, REPORT_COLUMNS
+from wardcast.schema import FACT_KEY, FIGURES, METRICS, REPORT_COLUMNS
 from wardcast.sources.inputs import check_input_schema, input_path, read_input
 
 
 def days_before(history: DataFrame, region: str, cutoff: date, count: int = LOOKBACK) -> DataFrame:
     """One region's latest days strictly before ``cutoff``. Both filters reach the scan."""
     earlier = history.where((F.col("region") == region) & (F.col("report_date") < cutoff))
-    return newest_rows(current_facts(earlier), count).select("recency", *REPORT_COLUMNS)
+    current = latest(earlier.select(*FACT_KEY, "row_id", *FIGURES), FACT_KEY, ["row_id"])
+    return newest_rows(as_reports(current, "history", "row_id"), count).select("recency", *REPORT_COLUMNS)
 
 
 def history_point_lookup(
