@@ -1,21 +1,61 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, frame, stored_row
+from tests.builders import day, frame, landed_line, stored_row
+from tests.checking import data_files
 from wardcast.operators.incremental import nearby_history
-from wardcast.operators.reports import as_reports
 from wardcast.operators.skew import BROADCAST_ROWS
+from wardcast.plans.store import import_history, rebuild, repair
+from wardcast.sources import stores
 from wardcast.sources.scratch import Scratch
+from wardcast.sources.tables import BUCKETS
 
 
-@pytest.mark.parametrize("broadcast_limit", [100, 2, 0])
-def test_old_days_are_fetched_only_for_the_regions_that_need_them(spark, setting, broadcast_limit):
-    setting(BROADCAST_ROWS, broadcast_limit)
+@pytest.fixture(scope="module")
+def log(spark, tmp_path_factory):
     days = {"on time": range(200), "late": range(200), "paused": range(20), "absent": range(200)}
-    rows = [stored_row(on, region, on, 1) for region, reported in days.items() for on in reported]
-    stored = as_reports(frame("stats_history", rows), "history", "row_id")
-    first_days = {"on time": day(200), "late": day(150), "paused": day(200), "new": day(200)}
-    with Scratch(spark, "test") as scratch:
-        nearby = nearby_history(stored, frame("region string, report_date date", first_days.items()), scratch)
-        fetched = dict(nearby.groupBy("region").agg(F.count("*")).collect())
-    assert fetched == {"on time": 28, "late": 28 + 50, "paused": 20}
+    rows = [(region, on) for region, reported in days.items() for on in reported]
+    store = stores.fitted_log(spark, str(tmp_path_factory.mktemp("log")))
+    for part in (rows[:400], rows):
+        import_history(frame("stats_history", [stored_row(n, *row, 1) for n, row in enumerate(part)]), store)
+    return store
+
+
+def fetched(store, first_days: dict[str, int]) -> dict[str, int]:
+    arriving = frame("region string, report_date date", [(region, day(on)) for region, on in first_days.items()])
+    with Scratch(store.spark, "test") as scratch:
+        return dict(nearby_history(store, arriving, scratch).groupBy("region").agg(F.count("*")).collect())
+
+
+@pytest.mark.parametrize(("broadcast_limit", "n_new"), [(100, 1), (2, 1), (0, 1), (100, 1500)])
+def test_old_days_are_fetched_only_for_the_regions_that_need_them(log, setting, broadcast_limit, n_new):
+    setting(BROADCAST_ROWS, broadcast_limit)
+    first_days = {"on time": 200, "late": 150, "paused": 200} | {f"new {number}": 200 for number in range(n_new)}
+    assert fetched(log, first_days) == {"on time": 28, "late": 28 + 50, "paused": 20}
+
+
+def test_new_and_punctual_regions_scan_no_old_day_and_a_late_one_scans_alone(log, monkeypatch):
+    scans, look_up = [], log.look_up
+    monkeypatch.setattr(log, "look_up", lambda *bounds: scans.append(bounds) or look_up(*bounds))
+    fetched(log, {"on time": 200, "new": 200, "late": 150})
+    first_day = (day(0) - day(0).replace(1970, 1, 1)).days
+    assert [(set(regions), since - first_day) for regions, since in scans] == [
+        ({"on time", "new", "late"}, 200 - 28),
+        ({"late"}, 150 - 28),
+    ]
+
+
+@pytest.mark.parametrize("n_regions", [40, 160])
+def test_a_late_line_reads_and_rewrites_only_its_bucket(spark, tmp_path, setting, n_regions):
+    setting(BUCKETS, n_regions // 20)
+    store, regions = stores.fitted_table(spark, f"{tmp_path}/store"), [f"{n:02}" for n in range(n_regions)]
+    rebuild(frame("stats_history", [stored_row(on, region, on, 9) for region in regions for on in range(20)]), store)
+    before = data_files(tmp_path / "store")
+    late_line = frame("report_lines", [landed_line(1, "7", 2, 9000)])
+    repair(late_line, store, stores.line_quarantine(spark, f"{tmp_path}/bad"))
+
+    written = [file for file, _ in data_files(tmp_path / "store") - before]
+    assert len(written) <= 15 and len({file.parent.name for file in written}) == 1
+    assert spark.read.parquet(*map(str, written)).count() <= 15 * 30
+    plan = store.look_up(["07"])._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(region,07)" in plan and "PartitionFilters: [isnotnull(bucket" in plan

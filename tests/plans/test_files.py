@@ -1,6 +1,6 @@
-from tests.builders import day, fetch, frame, record, report
+from tests.builders import day, fetch, frame, record, report, write_table
 from tests.checking import rows_of
-from wardcast.plans.files import backfill, skipped_days_table
+from wardcast.plans.files import backfill, skipped_days_table, trailing_week_answers
 from wardcast.plans.ingest import quarantine_records
 from wardcast.sources import stores
 
@@ -29,6 +29,24 @@ def test_a_catch_up_carries_on_past_bad_files_and_a_rerun_replaces_the_same_days
     assert rows_of(quarantine.read().select("origin_id", "line_no", "reason")) == [(3, 0, "text"), (5, 3, "code")]
 
 
+def test_a_rerun_empties_a_day_whose_file_is_no_longer_usable(spark, tmp_path):
+    store = stores.fitted_table(spark, f"{tmp_path}/store")
+    others = stores.text_quarantine(spark, f"{tmp_path}/bad"), skipped_days_table(spark, f"{tmp_path}/skipped")
+    fetches = [fetch(on, on, report(("1", on, 10 * on))) for on in (1, 2, 3)]
+    for known in (fetches, [*fetches, fetch(4, 2, "no header")]):
+        backfill(frame("daily_files", known), AS_OF, store, *others)
+    assert rows_of(store.read().select("report_date", "hospitalized")) == [(day(1), 10), (day(3), 30)]
+
+
+def test_a_feed_that_was_silent_all_week_gives_an_empty_answer(spark, tmp_path):
+    fetches = [fetch(1, 17, "stale"), fetch(2, 17, "a"), fetch(3, 23, "b"), fetch(4, 24, "c")]
+    fetches += [fetch(5, 1, "d", feed="south")]
+    assert rows_of(trailing_week_answers(spark, write_table(tmp_path, "daily_files", fetches))) == [
+        ("north", AS_OF, ["a", "b"], [day(on) for on in range(18, 23)]),
+        ("south", AS_OF, [], [day(on) for on in range(17, 24)]),
+    ]
+
+
 def test_the_quarantine_holds_what_is_needed_to_send_an_input_again(spark, tmp_path):
     quarantine = stores.text_quarantine(spark, str(tmp_path))
     # The undecodable value is made up for the test.

@@ -9,14 +9,14 @@ from tests.checking import rows_of
 from wardcast.operators.features import check_features
 from wardcast.plans.history import audit_history
 from wardcast.schema import SchemaMismatch
-from wardcast.sources.inputs import read_rows, stream_input, watch_folder
+from wardcast.sources.inputs import read_plain_files, stream_input, watch_folder
 from wardcast.sources.raw_files import READERS
 from wardcast.streaming.batches import start_batches
 
 
 @pytest.mark.parametrize("name", READERS)
 def test_plain_files_give_the_declared_columns(spark, tmp_path, name):
-    assert read_rows(spark, str(tmp_path), name, raw=True).dtypes == frame(name, []).dtypes
+    assert read_plain_files(spark, str(tmp_path), name).dtypes == frame(name, []).dtypes
 
 
 def test_a_daily_file_that_landed_later_has_the_higher_id(spark, tmp_path):
@@ -25,23 +25,54 @@ def test_a_daily_file_that_landed_later_has_the_higher_id(spark, tmp_path):
         file.parent.mkdir()
         file.write_text(report(("1", 1, 5)))
         os.utime(file, (landed_at, landed_at))
-    fetches = sorted(read_rows(spark, str(tmp_path), "daily_files", raw=True).collect())
+    fetches = sorted(read_plain_files(spark, str(tmp_path), "daily_files").collect())
     assert [fetch.feed for fetch in fetches] == ["south", "north"]
     assert {(fetch.file_name, fetch.body) for fetch in fetches} == {("regions-20240101.csv", report(("1", 1, 5)))}
 
 
 def test_json_lines_keep_their_order(spark, tmp_path):
     (tmp_path / "events.jsonl").write_bytes(b"first\r\n\nsecond\nthird")
-    events = sorted(read_rows(spark, str(tmp_path), "shipper_events", raw=True).collect())
+    events = sorted(read_plain_files(spark, str(tmp_path), "shipper_events").collect())
     assert [event.payload for event in events] == ["first", "second", "third"]
 
 
+def test_lines_are_numbered_by_time_path_and_position_however_files_are_split(spark, tmp_path, setting):
+    def land_lines(name: str, count: int, landed_at: int) -> list[str]:
+        file, lines = tmp_path / "events" / name, [f"{name} {number}" for number in range(count)]
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("\n".join(lines))
+        os.utime(file, (landed_at, landed_at))
+        return lines
+
+    def read() -> dict[int, str]:
+        events = read_plain_files(spark, f"{tmp_path}/events", "shipper_events", f"{tmp_path}/register")
+        return dict(sorted(rows_of(events.select("event_seq", "payload"))))
+
+    lines = land_lines("z", 20_000, 999) + [line for n in range(40) for line in land_lines(f"{n:02}", 500, 1000)]
+    first = read()
+    assert list(first.values()) == lines
+
+    setting("spark.sql.files.maxPartitionBytes", "32k")
+    lines += land_lines("backdated", 3, 5)
+    second = read()
+    assert list(second.values()) == lines
+    assert first.items() < second.items()
+
+
+def test_only_the_named_files_are_read(spark, tmp_path):
+    for name in ("regions-20200101.csv", "regions-20240101.csv"):
+        (tmp_path / name).write_text(name)
+    wanted = ["regions-20240101.csv", "regions-20240102.csv"]
+    fetches = read_plain_files(spark, str(tmp_path), "daily_files", file_names=wanted)
+    assert rows_of(fetches.select("body")) == [(wanted[0],)]
+
+
 def test_a_feature_collection_may_mix_polygons_and_multipolygons(spark, tmp_path):
     shapes = {"01": polygon(rectangle(0, 0, 1.5, 1)), "02": multipolygon([rectangle(0, 0, 1.5, 1)])}
     features = [{"properties": {"istat_id": code}, "geometry": json.loads(shape)} for code, shape in shapes.items()]
     (tmp_path / "regions.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": features}))
     (tmp_path / "stray.txt").write_text("not a collection")
-    checked = check_features(read_rows(spark, str(tmp_path), "region_features", raw=True)).collect()
+    checked = check_features(read_plain_files(spark, str(tmp_path), "region_features")).collect()
     assert {row.istat_id: row.reason or row.polygons for row in checked} == {
         "01": [[rectangle(0, 0, 1.5, 1)]],
         "02": [[rectangle(0, 0, 1.5, 1)]],

@@ -1,9 +1,12 @@
+import shutil
+
 import pytest
 
-from tests.builders import day, frame
+from tests.builders import day, frame, midnight
 from tests.checking import data_files, rows_of
 from wardcast.schema import SchemaMismatch
-from wardcast.sources.tables import AppendLog, Table
+from wardcast.sources.logs import AppendLog
+from wardcast.sources.tables import BUCKETS, JsonLines, Table
 
 DDL = "report_date date, region string, value bigint"
 KEY = ["report_date", "region"]
@@ -65,17 +68,17 @@ def test_an_upsert_rewrites_only_the_days_that_it_touches(table, tmp_path):
     table.upsert(frame(DDL, [(day(2), "a", None), (day(3), "a", 9)]), KEY)
     assert rows_of(table.read()) == [(day(1), "a", 1), (day(2), "a", None), (day(2), "b", 3), (day(3), "a", 9)]
     assert untouched and untouched < data_files(tmp_path)
-    assert not list(tmp_path.glob("_upsert*"))
+    assert not list(tmp_path.glob("_change*"))
 
 
 def test_an_upsert_that_dies_while_a_day_is_swapped_is_completed_by_the_next_writer(table, tmp_path, monkeypatch):
-    def lose_the_day(*_):
-        for file in (tmp_path / "data" / f"report_date={day(2)}").iterdir():
-            file.unlink()
+    def die_between_removing_and_renaming(_, rows, mode):
+        rows.write.partitionBy("report_date").parquet(f"{tmp_path}/data/.spark-staging-1")
+        shutil.rmtree(tmp_path / "data" / f"report_date={day(2)}")
         raise ConnectionError
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(Table, "_overwrite", lose_the_day)
+        patched.setattr(Table, "_write", die_between_removing_and_renaming)
         table.upsert(frame(DDL, [(day(2), "a", 7)]), KEY)
     assert rows_of(table.create().read()) == [(day(1), "a", 1), (day(2), "a", 7), (day(2), "b", 3)]
 
@@ -83,6 +86,25 @@ def test_an_upsert_that_dies_while_a_day_is_swapped_is_completed_by_the_next_wri
     assert (day(2), "a", 8) in rows_of(table.create().read())
 
 
+def test_a_failed_replace_leaves_the_old_rows(spark, tmp_path):
+    failing = spark.range(100).selectExpr("if(id < 99, 'new', raise_error('lost')) AS document")
+    for whole in (Table(spark, f"{tmp_path}/table", "document string"), JsonLines(spark, f"{tmp_path}/lines")):
+        whole.create().replace(frame("document string", [("old",)]))
+        with pytest.raises(Exception, match="lost"):
+            whole.replace(failing)
+        assert rows_of(whole.create().read()) == [("old",)]
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_days_that_are_replaced_keep_no_row_even_if_they_get_none(spark, tmp_path, setting, buckets):
+    setting(BUCKETS, buckets)
+    by_day = Table(spark, str(tmp_path), DDL, "report_date", cluster_by="region").create()
+    by_day.replace(frame(DDL, [(day(on), region, on) for on in (1, 2, 3) for region in "ad"]))
+    by_day.upsert(frame(DDL, [(day(2), "a", 9)]), KEY, replacing=[day(2), day(3), day(4)])
+    assert rows_of(by_day.read()) == [(day(1), "a", 1), (day(1), "d", 1), (day(2), "a", 9)]
+    assert rows_of(by_day.read(["d"])) == [(day(1), "d", 1)]
+
+
 def test_a_retried_append_adds_nothing_and_stored_files_stay(log, tmp_path):
     log.append(ids(1, 1), "z")
     first_load = data_files(tmp_path)
@@ -102,3 +124,15 @@ def test_only_missing_keys_are_appended(log):
     for rows in (ids(2, 4), ids(3, 4, 5), ids(2, 5), ids()):
         log.append_missing(rows, ["id"])
     assert rows_of(log.read()) == [(2, 0), (3, 1), (4, 0), (5, 1)]
+
+
+def test_recent_days_are_read_from_their_loads_alone(spark, tmp_path):
+    def reopened() -> AppendLog:
+        return AppendLog(spark, str(tmp_path), "report_date date", day="report_date").create()
+
+    for number, on in enumerate([1, 9000, 2, 3, 20, 4, 5, 21, 6]):
+        reopened().append(frame("report_date date", [(day(on),)]), f"batch-{number}")
+    recent = reopened().read_since(midnight(day(20)) // 86_400)
+    assert sorted(rows_of(recent)) == [(day(20), 4), (day(21), 7), (day(9000), 1)]
+    assert len({file.split("/")[-2] for file in recent.inputFiles()}) == 3
+    assert reopened().holds("batch-0") and not reopened().holds("batch-9")

@@ -7,7 +7,8 @@ KAFKA_COLUMNS = "key binary, value binary, topic string, partition int, offset b
 
 
 def test_an_address_names_a_broker_or_a_folder(spark, tmp_path):
-    kafka = open_topic(spark, "kafka://one:9092,two:9092/reports?partitions=3")
+    kafka = open_topic(spark, "kafka://one:9092,two:9092/reports?partitions=3&maxOffsetsPerTrigger=9")
+    assert kafka.read_options == {"maxOffsetsPerTrigger": "9"}
     assert (kafka.servers, kafka.name, kafka.partitions) == ("one:9092,two:9092", "reports", 3)
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
 
@@ -16,7 +17,7 @@ def test_kafka_partitions_are_interleaved_into_one_sequence_of_records(spark):
     places = [(0, 0), (1, 0), (0, 1), (1, 5)]
     messages = frame(KAFKA_COLUMNS, [(b"k", b"v", "reports", *place, NOON) for place in places])
     records = open_topic(spark, "kafka://one:9092/reports?partitions=2").as_records(messages)
-    assert records.dtypes == frame("topic_records", []).dtypes
+    assert records.drop("partition").dtypes == frame("topic_records", []).dtypes
     assert [record.record_offset for record in records.collect()] == [0, 1, 2, 11]
     with pytest.raises(Exception, match="more partitions"):
         open_topic(spark, "kafka://one:9092/reports").as_records(messages).collect()

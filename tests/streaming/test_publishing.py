@@ -63,6 +63,14 @@ def test_a_catch_up_publishes_days_in_order_and_only_once(spark, tmp_path):
     assert messages_on(topic) == list("abc")
 
 
+def test_a_file_that_lands_after_a_catch_up_is_published_by_its_rerun(spark, tmp_path):
+    topic, quarantine = FolderTopic(spark, f"{tmp_path}/topic"), stores.text_quarantine(spark, f"{tmp_path}/bad")
+    fetches = [fetch(1, 1, None, status=404), fetch(2, 2, "b"), fetch(3, 1, "a")]
+    for n_fetches in (2, 3, 3):
+        publishing.publish_catch_up(frame("daily_files", fetches[:n_fetches]), day(24), topic, quarantine)
+    assert messages_on(topic) == list("ba")
+
+
 def test_copies_are_recognised_after_a_restart_and_counted(spark, tmp_path):
     topic, counts = FolderTopic(spark, f"{tmp_path}/topic"), publishing.copy_count_log(spark, f"{tmp_path}/counts")
     first = [record(2, "a"), record(1, "a"), record(3, "A"), (4, None, None, NOON)]
@@ -73,3 +81,12 @@ def test_copies_are_recognised_after_a_restart_and_counted(spark, tmp_path):
     assert [row[:4] for row in rows_of(topic.read())] == [record(1, "a"), record(3, "A"), record(6, "a ")]
     tallies = counts.read().select("batch", "n_passed", "n_copies", "n_unreadable")
     assert rows_of(tallies) == [(0, 2, 1, 1), (1, 1, 2, 0)]
+
+
+def test_a_copy_with_a_lower_offset_that_lands_later_is_dropped(spark, tmp_path):
+    topic, counts = FolderTopic(spark, f"{tmp_path}/topic"), publishing.copy_count_log(spark, f"{tmp_path}/counts")
+    for offset in (5, 2):
+        land(tmp_path / "records", "topic_records", [record(offset, "a")])
+        stream = watch_folder(spark, f"{tmp_path}/records", "topic_records")
+        publishing.start_deduplication(stream, topic, counts, f"{tmp_path}/checkpoint").awaitTermination()
+    assert messages_on(topic) == ["a"]

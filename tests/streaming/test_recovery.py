@@ -68,6 +68,8 @@ def second_batch_dies_once(monkeypatch):
     "job",
     [
         fitting.stream_trend_append,
+        fitting.resume_trend_append,
+        fitting.weekly_incremental_run,
         fitting.events_to_dashboard,
         fitting.stream_event_time_fit,
         fitting.stream_stateful_fit,

@@ -41,11 +41,11 @@ def test_from_log_events_to_the_chart_and_the_search_index(spark, tmp_path, run,
     run("ingest-counters --topic @topic --target @counters --checkpoint @count")
     assert written("counters/data", "n_records", "n_valid_lines") == [(3, 3)]
 
-    # Spark's JSON writer stands in for the index's connector.
+    # A folder of JSON files stands in for the index.
     index = """--connector json --options '{"path": "@index"}'"""
     for _ in range(2):
         run(f"index-store --store @log {index} --quarantine @refused --checkpoint @send")
-    documents = spark.read.json(f"{tmp_path}/index")
+    documents = spark.read.json(f"{tmp_path}/index", recursiveFileLookup=True)
     assert rows_of(documents.select("date", "predicted_hospitalized")) == [(str(on), trend) for on, _, trend in CHART]
     assert documents.select("document_id").distinct().count() == 3
 
@@ -67,8 +67,9 @@ def test_from_daily_files_through_weekly_answers_to_the_map(tmp_path, run, writt
     run("load-features --source @regions.geojson --raw --features @features --quarantine @bad-features")
     run("region-map --store @store --features @features --where 'hospitalized > 10' --target @map")
     assert written("map", "istat_id", "n_rows") == [("01", 2)]
-    run("vector-tiles --features @features --target @tiles")
-    run("tile-index --store @store --features @features --target @tile-index")
+    run("vector-tiles --features @features --target @tiles --zooms 0 4 7 10")
+    run("tile-index --store @store --features @features --target @tile-index --zooms 0 4 7 10")
+    assert {zoom for (zoom,) in written("tile-index/data", "zoom")} == {0, 4, 7, 10}
     assert written("tiles/data", "zoom", "tile_x", "tile_y") == written("tile-index/data", "zoom", "tile_x", "tile_y")
 
 
@@ -80,7 +81,7 @@ def test_from_daily_files_through_weekly_answers_to_the_map(tmp_path, run, writt
         ("compact --source @history --target @out", 40),
         ("outlook --source @history --target @out", 14),
         ("train-lead-models --source @history --target @out", 1),
-        ("cluster-curves --source @history --centres @out", 1),
+        ("cluster-curves --source @history --centres @out --target @clusters", 1),
         ("current-trends --source @history --target @out --checkpoint @checkpoint", 41),
         ("daily-totals --source @history --target @out --checkpoint @checkpoint", 40),
         ("late-notices --source @history --target @out --checkpoint @checkpoint", 1),
@@ -130,3 +131,30 @@ def test_any_listed_job_runs_on_a_folder_of_tables(run, written, sample_dir, cap
     assert "history_point_lookup" in capsys.readouterr().out
     run(f"run --name history_point_lookup --data-dir {sample_dir} --target @out")
     assert len(written("out", "recency")) == 14
+
+
+def test_a_chart_is_printed_whole(tmp_path, run, capsys):
+    land(tmp_path / "history", "stats_history", [stored_row(on, "01", on, on) for on in range(30)])
+    run("import-history --source @history --store @store")
+    run("line-chart --store @store")
+    printed = capsys.readouterr().out
+    assert all(str(day(on)) in printed for on in range(30))
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "backfill --source @files --as-of 2024-01-24 --store @out --quarantine @bad --skipped @skipped",
+        "ingest-files --source @files --target @out --quarantine @bad --checkpoint @checkpoint --batch-limit 1",
+        "weekly-run --source @polls --store @out --quarantine @bad --checkpoint @checkpoint",
+        "events-to-store --source @events --topic @topic --store @out --checkpoint @checkpoint --target @chart",
+    ],
+)
+def test_every_way_in_takes_days_in_free_form(tmp_path, run, written, command):
+    text = report(("1", 5, 10)).replace(str(day(5)), "5 Jan 2024 17h30")
+    contents = {"files": text, "polls": json.dumps({"message": [text]}), "events": json.dumps({"message": text})}
+    for folder, content in contents.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "regions-20240105.csv").write_text(content)
+    run(f"{command} --raw --freeform-dates")
+    assert written("out/data", "report_date") == [(day(5),)]

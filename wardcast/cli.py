@@ -15,13 +15,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wardcast.catalog import dataset_jobs
+from wardcast.functions.days import FILE_NAME_FORMAT
 from wardcast.operators.current import current_facts
 from wardcast.plans import dashboard, files, forecasts, ingest, maps, models, tiling
 from wardcast.plans import store as store_jobs
 from wardcast.schema import SchemaMismatch
 from wardcast.session import build_session
 from wardcast.sources import search_index, stores
-from wardcast.sources.inputs import read_rows, watch_folder
+from wardcast.sources.inputs import read_plain_files, read_rows, watch_folder
 from wardcast.sources.tables import JsonLines
 from wardcast.sources.topics import open_topic
 from wardcast.streaming import fitting, indexing, landing, monitoring, publishing
@@ -38,10 +39,11 @@ _OPTIONS = {
     "skipped": {"help": "folder of the table of days without a usable file"},
     "centres": {"help": "folder of the table of cluster centres"},
     "every": {"help": "keep running with this trigger interval, such as '1 minute'; else take what is new and stop"},
-    "batch_limit": {"type": int, "help": "most files, or Kafka records, per batch"},
+    "batch_limit": {"type": int, "help": "handle about this many records at a time, in their order"},
     "freeform_dates": {"action": "store_true", "help": "also accept days such as 'Tue, Dec 5 2023 5pm'"},
     "as_of": {"type": date.fromisoformat, "help": "the run day, as YYYY-MM-DD"},
     "cutoff": {"type": date.fromisoformat, "help": "train on the days before this one and score the rest"},
+    "zooms": {"type": int, "nargs": "+", "choices": range(25), "metavar": "ZOOM", "help": "zoom levels, 0 to 24"},
     "where": {"help": "SQL condition on the stored rows"},
     "connector": {"help": "Spark data source that writes to the search index"},
     "options": {"type": json.loads, "help": "the connector's options, as a JSON object"},
@@ -59,45 +61,49 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 @_command
 def append_trend(spark, *, topic, store, quarantine, checkpoint, every=None, batch_limit=None, freeform_dates=False):
     """The main job: fit each report on the topic against the stored rows, and append it."""
-    records = open_topic(spark, topic).read_stream(batch_limit)
+    records = open_topic(spark, topic).read_stream()
+    options = {"freeform_dates": freeform_dates, "batch_limit": batch_limit}
     tables = stores.fitted_log(spark, store), stores.text_quarantine(spark, quarantine)
-    fitting.start_trend_append(records, *tables, checkpoint, every, freeform_dates=freeform_dates).awaitTermination()
+    fitting.start_trend_append(records, *tables, checkpoint, every, **options).awaitTermination()
 
 
 @_command
 def upsert_trend(spark, *, topic, store, quarantine, checkpoint, every=None, batch_limit=None, freeform_dates=False):
     """Follow the topic, letting late and corrected reports replace rows and refit later days."""
-    records = open_topic(spark, topic).read_stream(batch_limit)
+    records = open_topic(spark, topic).read_stream()
+    options = {"freeform_dates": freeform_dates, "batch_limit": batch_limit}
     tables = stores.fitted_table(spark, store), stores.text_quarantine(spark, quarantine)
-    fitting.start_event_time_fit(records, *tables, checkpoint, every, freeform_dates=freeform_dates).awaitTermination()
+    fitting.start_event_time_fit(records, *tables, checkpoint, every, **options).awaitTermination()
 
 
 @_command
-def weekly_run(spark, *, source, store, quarantine, checkpoint, raw=False):
+def weekly_run(spark, *, source, store, quarantine, checkpoint, raw=False, freeform_dates=False):
     """Take the weekly answers that came since the last run into the fitted table, then stop."""
     polls = watch_folder(spark, source, "weekly_polls", raw=raw)
     tables = stores.fitted_table(spark, store), stores.text_quarantine(spark, quarantine)
-    fitting.start_weekly_run(polls, *tables, checkpoint).awaitTermination()
+    fitting.start_weekly_run(polls, *tables, checkpoint, freeform_dates=freeform_dates).awaitTermination()
 
 
 @_command
-def events_to_store(spark, *, source, topic, store, checkpoint, every=None, raw=False):
+def events_to_store(
+    spark, *, source, topic, store, checkpoint, every=None, raw=False, freeform_dates=False, target=None
+):
     """Publish log events, run the main job on the topic, and show the resulting daily totals."""
     events, facts = watch_folder(spark, source, "shipper_events", raw=raw), stores.fitted_log(spark, store)
-    stages = fitting.start_events_to_store(events, open_topic(spark, topic), facts, checkpoint, every)
+    stages = fitting.start_events_to_store(events, open_topic(spark, topic), facts, checkpoint, every, freeform_dates)
     if every:
         spark.streams.awaitAnyTermination()
     else:
         stages[-1].awaitTermination()
-    _deliver(dashboard.daily_sums(facts.read()).orderBy("report_date", ascending=False))
+    _deliver(dashboard.daily_sums(facts.read()).orderBy("report_date", ascending=False), target)
 
 
 @_command
 def publish_events(spark, *, source, topic, quarantine, checkpoint, every=None, batch_limit=None, raw=False):
     """Publish the message of each log event to the topic."""
-    events = watch_folder(spark, source, "shipper_events", batch_limit, raw)
+    events = watch_folder(spark, source, "shipper_events", raw=raw)
     sinks = open_topic(spark, topic), stores.text_quarantine(spark, quarantine)
-    publishing.start_event_publisher(events, *sinks, checkpoint, every).awaitTermination()
+    publishing.start_event_publisher(events, *sinks, checkpoint, every, batch_limit).awaitTermination()
 
 
 @_command
@@ -112,7 +118,7 @@ def publish_polls(spark, *, source, topic, quarantine, checkpoint, raw=False):
 def publish_files(spark, *, source, as_of, topic, quarantine, raw=False):
     """Publish the daily files that a catch-up run on the given day covers, in day order."""
     sinks = open_topic(spark, topic), stores.text_quarantine(spark, quarantine)
-    publishing.publish_catch_up(read_rows(spark, source, "daily_files", raw), as_of, *sinks)
+    publishing.publish_catch_up(_input(spark, source, "daily_files", raw, quarantine, as_of), as_of, *sinks)
 
 
 @_command
@@ -123,11 +129,14 @@ def deduplicate(spark, *, topic, target, checkpoint, every=None):
 
 
 @_command
-def ingest_files(spark, *, source, target, quarantine, checkpoint, every=None, batch_limit=None, raw=False):
+def ingest_files(
+    spark, *, source, target, quarantine, checkpoint, every=None, batch_limit=None, raw=False, freeform_dates=False
+):
     """Turn each daily file that lands into typed rows."""
-    fetches = watch_folder(spark, source, "daily_files", batch_limit, raw)
+    fetches = watch_folder(spark, source, "daily_files", raw=raw)
+    options = {"freeform_dates": freeform_dates, "batch_limit": batch_limit}
     tables = landing.file_row_log(spark, target), stores.text_quarantine(spark, quarantine)
-    landing.start_file_ingest(fetches, *tables, checkpoint, every).awaitTermination()
+    landing.start_file_ingest(fetches, *tables, checkpoint, every, **options).awaitTermination()
 
 
 @_command
@@ -139,9 +148,9 @@ def label_lines(spark, *, source, features, target, checkpoint, every=None):
 
 @_command
 def index_store(spark, *, store, options, quarantine, checkpoint, connector=search_index.CONNECTOR, every=None):
-    """Follow the main job's store and send its new rows to the search index."""
-    sinks = search_index.SearchIndex(options, connector), stores.index_quarantine(spark, quarantine)
-    indexing.start_indexing(stores.fitted_log(spark, store), *sinks, checkpoint, every).awaitTermination()
+    """Follow a fitted store of either kind and send its new and corrected rows to the search index."""
+    sinks = search_index.open_index(spark, options, connector), stores.index_quarantine(spark, quarantine)
+    indexing.start_indexing(stores.open_fitted(spark, store), *sinks, checkpoint, every).awaitTermination()
 
 
 @_command
@@ -187,7 +196,7 @@ def rebuild(spark, *, source, store):
 
 @_command
 def import_history(spark, *, source, store):
-    """Put existing history into the main job's store, so that new reports are fitted against it."""
+    """Fit existing history and put it into the main job's store, so that new reports are fitted against it."""
     store_jobs.import_history(read_rows(spark, source, "stats_history"), stores.fitted_log(spark, store))
 
 
@@ -199,17 +208,17 @@ def consolidate(spark, *, store, target):
 
 
 @_command
-def backfill(spark, *, source, as_of, store, quarantine, skipped, raw=False):
+def backfill(spark, *, source, as_of, store, quarantine, skipped, raw=False, freeform_dates=False):
     """Catch up from daily files: load and fit the days that a run on the given day covers."""
-    fetches = read_rows(spark, source, "daily_files", raw)
+    fetches = _input(spark, source, "daily_files", raw, quarantine, as_of)
     tables = stores.fitted_table(spark, store), stores.text_quarantine(spark, quarantine)
-    files.backfill(fetches, as_of, *tables, files.skipped_days_table(spark, skipped))
+    files.backfill(fetches, as_of, *tables, files.skipped_days_table(spark, skipped), freeform_dates)
 
 
 @_command
 def weekly_answers(spark, *, source, target, raw=False):
     """Bundle daily files into one JSON document per feed and Saturday."""
-    files.write_weekly_answers(read_rows(spark, source, "daily_files", raw), JsonLines(spark, target))
+    files.write_weekly_answers(_input(spark, source, "daily_files", raw), JsonLines(spark, target))
 
 
 @_command
@@ -249,7 +258,7 @@ def compact(spark, *, source, target):
 def export(spark, *, store, target, quarantine):
     """Write fitted facts as JSON lines for a bulk load into the search index."""
     sinks = JsonLines(spark, target), store_jobs.rejected_documents_table(spark, quarantine)
-    store_jobs.export_documents(stores.read_fitted(spark, store), *sinks)
+    store_jobs.export_documents(stores.open_fitted(spark, store).read(), *sinks)
 
 
 @_command
@@ -277,7 +286,7 @@ def train_lead_models(spark, *, source, target):
 
 
 @_command
-def cluster_curves(spark, *, source, centres, target=None):
+def cluster_curves(spark, *, source, centres, target):
     """Group the regions whose hospital curves have a like shape."""
     facts = current_facts(read_rows(spark, source, "stats_history"))
     _deliver(models.cluster_curves(facts, models.centre_table(spark, centres)), target)
@@ -287,38 +296,38 @@ def cluster_curves(spark, *, source, centres, target=None):
 def load_features(spark, *, source, features, quarantine, raw=False):
     """Validate uploaded map features and upsert them into the feature table."""
     tables = maps.feature_table(spark, features), maps.feature_quarantine(spark, quarantine)
-    maps.load_features(read_rows(spark, source, "region_features", raw), *tables)
+    maps.load_features(_input(spark, source, "region_features", raw, quarantine), *tables)
 
 
 @_command
-def vector_tiles(spark, *, features, target):
+def vector_tiles(spark, *, features, target, zooms=tiling.ZOOMS):
     """Cut the stored features into the tiled map layer."""
-    tiling.build_vector_tiles(_drawn(spark, features), tiling.vector_tile_table(spark, target))
+    tiling.build_vector_tiles(_drawn(spark, features), tiling.vector_tile_table(spark, target), sorted(set(zooms)))
 
 
 @_command
-def tile_index(spark, *, store, features, target):
+def tile_index(spark, *, store, features, target, zooms=tiling.ZOOMS):
     """List each map tile's features and their number of stored rows."""
-    stored = stores.read_fitted(spark, store)
-    tiling.build_tile_index(_drawn(spark, features), stored, tiling.tile_index_table(spark, target))
+    stored = stores.open_fitted(spark, store).read()
+    tiling.build_tile_index(_drawn(spark, features), stored, tiling.tile_index_table(spark, target), sorted(set(zooms)))
 
 
 @_command
 def line_chart(spark, *, store, where="true", target=None):
     """The daily totals of a fitted store."""
-    totals = dashboard.daily_sums(stores.read_fitted(spark, store), where)
+    totals = dashboard.daily_sums(stores.open_fitted(spark, store).read(), where)
     _deliver(totals.orderBy("report_date", ascending=False), target)
 
 
 @_command
-def region_map(spark, *, store, features, where="true", target=None):
+def region_map(spark, *, store, features, target, where="true"):
     """The features in the map's saved extent, each with its number of stored rows."""
-    stored = stores.read_fitted(spark, store).where(where)
+    stored = stores.open_fitted(spark, store).read().where(where)
     _deliver(maps.region_map(_drawn(spark, features), stored), target)
 
 
 @_command
-def run(spark, *, name, data_dir, target=None):
+def run(spark, *, name, data_dir, target):
     """Run any listed job on a folder of input tables."""
     _deliver(dataset_jobs()[name](spark, data_dir), target)
 
@@ -336,16 +345,24 @@ def index_mapping():
     print(json.dumps(search_index.index_definition(), indent=2))
 
 
+def _input(spark, source, name, raw, quarantine=None, as_of=None):
+    """A source's rows. The ids of plain files are kept with the quarantine, which refers to them."""
+    if not raw:
+        return read_rows(spark, source, name)
+    file_names = [day.strftime(FILE_NAME_FORMAT) for day in files.catch_up_days(as_of)] if as_of else ()
+    return read_plain_files(spark, source, name, quarantine and f"{quarantine}/_files", file_names)
+
+
 def _drawn(spark, features):
     return maps.stored_features(maps.feature_table(spark, features))
 
 
 def _deliver(result, target=None):
-    """Write a result to a new Parquet folder, or else print its first rows."""
+    """Write a result to a new Parquet folder, or else print it whole; only small results may lack a target."""
     if target:
         result.write.parquet(target)
     else:
-        result.show()
+        print(result.toPandas().convert_dtypes().to_string(index=False))
 
 
 def _parser() -> argparse.ArgumentParser:

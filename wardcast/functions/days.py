@@ -13,6 +13,8 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
+FILE_NAME_FORMAT = "regions-%Y%m%d.csv"
+
 # The weekly run takes place on Saturday at 12:00 UTC. 1970-01-03, day 2, was a Saturday.
 _RUN_HOUR = 12
 _FIRST_SATURDAY = 2

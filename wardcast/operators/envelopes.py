@@ -69,7 +69,7 @@ def file_texts(files: DataFrame, keep: Kept = ()) -> DataFrame:
     return _as_texts(files.withColumnRenamed("body", "text"), "file", "fetch_id", F.lit(None), keep)
 
 
-def seal(texts: DataFrame, producer: str, max_bytes: int) -> DataFrame:
+def seal(texts: DataFrame, producer: Column | str, max_bytes: int) -> DataFrame:
     """Wrap each text as ``{"message": ..., "uuid": ...}`` in ``record_value``, keyed by the uuid.
 
     ``reason`` is ``malformed`` without a text and ``oversize`` above ``max_bytes``; there is then

@@ -11,56 +11,68 @@ from pyspark.sql import functions as F
 from wardcast.functions.conditions import first_match
 from wardcast.operators.rolling import LOOKBACK, by_day, with_predictions
 from wardcast.operators.shaping import evaluate_once
-from wardcast.operators.skew import broadcast_rows, join_regions
+from wardcast.operators.skew import join_regions
 from wardcast.schema import FACT_KEY, FIGURES, FITTED_COLUMNS, METRICS, POSITION, PREDICTIONS, PROVENANCE
+from wardcast.sources.facts import FactLog, FactStore, FactTable
 from wardcast.sources.scratch import Scratch
 
+# So many region codes can be handed to a scan, which then skips the buckets and row groups of all others.
+_MAX_LISTED = 1_000
 
-class _ArrivingRegions:
-    """The regions among new rows, each with the ``first_day`` for which it has one."""
 
-    def __init__(self, arriving: DataFrame):
-        self.rows = arriving.groupBy("region").agg(F.min("report_date").alias("first_day"))
-        bounds = (F.unix_date(bound("first_day")) for bound in (F.min, F.max))
-        self.count, *days = self.rows.select(F.count("*"), *bounds).first()
-        # As literals these say nothing new, but they reach the scan of a store.
-        self.earliest, self.latest = (F.date_from_unix_date(F.lit(day)) for day in days)
+class _Regions:
+    """Rows of a ``region`` and the ``first_day`` for which it has a new report; days here count from 1970."""
 
-    def stored_from(self, stored: DataFrame, days_before: int) -> DataFrame:
-        """Their stored rows from that many days before their first day on."""
-        day = F.col("report_date")
-        scanned = stored.where(day >= F.date_sub(self.earliest, days_before))
-        return join_regions(scanned, self.rows, self.count).where(day >= F.date_sub("first_day", days_before))
+    def __init__(self, rows: DataFrame):
+        self.rows, day = rows, F.unix_date("first_day")
+        self._earliest = rows.select(day.alias("day"), "region").orderBy("day").take(_MAX_LISTED + 1)
+        if len(self._earliest) > _MAX_LISTED:
+            self.listed, (self.count, self.latest) = None, rows.agg(F.count("*"), F.max(day)).first()
+        else:
+            self.listed = [row.region for row in self._earliest]
+            self.count, self.latest = len(self.listed), max((row.day for row in self._earliest), default=0)
 
+    def stored_from(self, store: FactStore, days_before: int) -> DataFrame:
+        """Their stored rows from that many days before their first day on.
 
-def stored_since(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        The few regions that reach back furthest are read apart, so they do not widen the scan for the others.
+        """
+        usual = self._earliest[min(self.count // 2, _MAX_LISTED)].day if self.count else 0
+        scanned = store.look_up(self.listed, usual - days_before)
+        if late := [row.region for row in self._earliest if row.day < usual]:
+            further_back = store.look_up(late, self._earliest[0].day - days_before)
+            scanned = scanned.unionByName(further_back.where(_is_before(usual - days_before)))
+        is_near = F.col("report_date") >= F.date_sub("first_day", days_before)
+        return join_regions(scanned, self.rows, self.count).where(is_near)
+
+
+def stored_since(store: FactStore, arriving: DataFrame) -> DataFrame:
     """For each arriving region, its stored rows from the first day on for which a row arrives."""
-    return _ArrivingRegions(arriving).stored_from(stored, days_before=0).drop("first_day")
+    return _regions_of(arriving).stored_from(store, days_before=0).drop("first_day")
 
 
-def nearby_history(stored: DataFrame, arriving: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
+def nearby_history(store: FactStore, arriving: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
     """The stored rows that arriving rows can depend on or affect.
 
     For each arriving region these are its rows from its ``first_day`` of arrival on, and at least
-    the ``lookback`` latest before that. Most regions find those in the last few weeks, which a date
-    filter cuts out of the scan. Older days are searched only for the regions that do not.
+    the ``lookback`` latest before that. Most regions find those in the last few weeks. Older days are
+    searched only for the regions that do not, and that the store knows to have older rows.
     """
-    regions, day, span = _ArrivingRegions(arriving), F.col("report_date"), 2 * lookback
-    recent = regions.stored_from(stored, span)
-    may_be_old = stored.where(day < F.date_sub(regions.latest, span))
-    if may_be_old.isEmpty():
+    regions, day, span = _regions_of(arriving), F.col("report_date"), 2 * lookback
+    recent, horizon = regions.stored_from(store, span), F.date_sub("first_day", span)
+    if not store.may_have_days_before(regions.latest - span):
         return recent
 
     satisfied = recent.where(day < F.col("first_day")).groupBy("region").count().where(F.col("count") >= lookback)
-    short, at_most = regions.rows.join(satisfied, "region", "left_anti"), regions.count
-    if at_most > broadcast_rows(stored.sparkSession):
-        # They may still be few enough to broadcast, which spares the old rows a shuffle.
-        short = scratch.materialize(short)
-        at_most = short.count()
-    return recent.unionByName(join_regions(may_be_old, short, at_most).where(day < F.date_sub("first_day", span)))
+    short = regions.rows.join(satisfied, "region", "left_anti").join(store.first_days().read(regions.listed), "region")
+    paused = _Regions(scratch.materialize(short.where(F.col("stored_since") < horizon).drop("stored_since")))
+    if not paused.count:
+        return recent
+    old = store.look_up(paused.listed).where(_is_before(paused.latest - span))
+    return recent.unionByName(join_regions(old, paused.rows, paused.count).where(day < horizon))
 
 
-def reachable_history(log: DataFrame, arriving: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
+def reachable_history(log: FactLog, arriving: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
     """The rows of an append-only store that can be among the history of an arriving row.
 
     These are a few per region and day. A higher ``line_no`` means stored later within the day.
@@ -76,7 +88,7 @@ def reachable_history(log: DataFrame, arriving: DataFrame, scratch: Scratch, loo
     )
 
 
-def refit_changes(stored: DataFrame, updates: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
+def refit_changes(store: FactTable, updates: DataFrame, scratch: Scratch, lookback: int = LOOKBACK) -> DataFrame:
     """The rows to upsert so that a fitted table stays equal to a full rebuild.
 
     ``updates`` has one report per region and day. It replaces the stored one unless that came from
@@ -84,7 +96,7 @@ def refit_changes(stored: DataFrame, updates: DataFrame, scratch: Scratch, lookb
     ``refitted`` (trend values only) or ``confirmed`` (the same figures from a newer report).
     """
     report, trend = F.struct("epoch_seconds", *FIGURES, *PROVENANCE), F.array(*PREDICTIONS)
-    nearby = nearby_history(stored, updates, scratch, lookback)
+    nearby = nearby_history(store, updates, scratch, lookback)
     before = nearby.select(*FACT_KEY, report.alias("old"), trend.alias("old_trend"))
     # One shuffle by region serves the pairing and every window after it.
     paired = (
@@ -115,6 +127,14 @@ def refit_changes(stored: DataFrame, updates: DataFrame, scratch: Scratch, lookb
     return judged.where(F.isnotnull("change")).select(*FITTED_COLUMNS, *PROVENANCE, "change")
 
 
+def _regions_of(arriving: DataFrame) -> _Regions:
+    return _Regions(arriving.groupBy("region").agg(F.min("report_date").alias("first_day")))
+
+
+def _is_before(day: int) -> Column:
+    return F.col("report_date") < F.date_from_unix_date(F.lit(day))
+
+
 def _fields(row: Column, names: Sequence[str]) -> Column:
     """Some fields of a struct, to be compared in order and with null equal to null."""
     return F.struct(*(row[name].alias(name) for name in names))

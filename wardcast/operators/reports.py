@@ -1,6 +1,6 @@
 """From report texts, landed lines and stored history to typed report rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +93,11 @@ def read_lines(texts: DataFrame, freeform_dates: bool = False) -> DataFrame:
     return judged.drop("usable", "header_line", "line", "ragged", *REPORT_FIELDS)
 
 
+def received(time: str, freeform_dates: bool) -> list[Column]:
+    """What a text must keep for ``read_lines``, given the column that says when it came."""
+    return [F.col(time).alias("received_at")] if freeform_dates else []
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The report rows among the output of ``read_lines``."""
     return lines.where((F.col("line_no") > 0) & F.isnull("reason")).drop("reason", "raw")
@@ -114,7 +119,7 @@ def line_counters() -> list[Column]:
     ]
 
 
-def as_reports(rows: DataFrame, origin: str, identifier: str) -> DataFrame:
+def as_reports(rows: DataFrame, origin: str, identifier: str, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows with an id of their own, in the shape of ``valid_lines``."""
     added = {
         "epoch_seconds": midnight_seconds("report_date"),
@@ -123,4 +128,4 @@ def as_reports(rows: DataFrame, origin: str, identifier: str) -> DataFrame:
         "part_no": F.lit(0),
         "line_no": F.lit(0),
     }
-    return with_long_counts(rows).withColumns(added).select(*REPORT_COLUMNS, *PROVENANCE)
+    return with_long_counts(rows).withColumns(added).select(*REPORT_COLUMNS, *PROVENANCE, *keep)

@@ -75,7 +75,8 @@ def join_regions(rows: DataFrame, regions: DataFrame, n_regions: int) -> DataFra
     """Join stored rows to at most ``n_regions`` narrow rows, one per region: by broadcast if they are few."""
     if n_regions <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(regions), "region")
-    return salted_join(rows, regions, ["region"], left_id="origin_id")
+    row_id = "origin_id" if "origin_id" in rows.columns else "report_date"
+    return salted_join(rows, regions, ["region"], left_id=row_id)
 
 
 def broadcast_rows(spark: SparkSession) -> int:

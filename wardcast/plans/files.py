@@ -1,7 +1,7 @@
 """Jobs over the log of attempts to fetch each feed's daily file: weekly answers and catching up."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from wardcast.functions.days import calendar, catch_up_range, file_day, file_name, trailing_week, week_start
 from wardcast.operators.current import last_reports
 from wardcast.operators.envelopes import file_texts
-from wardcast.operators.reports import read_lines, rejected_lines, valid_lines
+from wardcast.operators.reports import read_lines, received, rejected_lines, valid_lines
 from wardcast.operators.rolling import with_predictions
 from wardcast.operators.shaping import evaluate_once, latest
 from wardcast.schema import FACT_KEY, FITTED_COLUMNS, PROVENANCE
 from wardcast.sources import stores
 from wardcast.sources.inputs import read_input
+from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch
-from wardcast.sources.tables import AppendLog, JsonLines, Table
+from wardcast.sources.tables import JsonLines, Table
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,12 @@ def files_between(files: DataFrame, first: date, last: date) -> DataFrame:
     return dated_files(files.where(F.col("file_name").between(file_name(F.lit(first)), file_name(F.lit(last)))))
 
 
+def catch_up_days(as_of: date) -> list[date]:
+    """The days that a catch-up run on ``as_of`` covers."""
+    first, last = catch_up_range(as_of)
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def catch_up_files(files: DataFrame, as_of: date) -> DataFrame:
     """The last successful fetch of each feed and day that a catch-up run on ``as_of`` covers."""
     return latest(files_between(files, *catch_up_range(as_of)).where(was_fetched()), FILE_KEY, ["fetch_id"])
@@ -80,8 +87,10 @@ def assemble_weekly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_week_answers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """What each feed would answer if polled on ``as_of``, whatever weekday that is."""
-    files = files_between(read_input(spark, data_dir, "daily_files"), *trailing_week(as_of))
-    return bundle_days(files, F.lit(as_of))
+    files, (first, last) = read_input(spark, data_dir, "daily_files"), trailing_week(as_of)
+    # A row without a body for every feed makes one that was silent all week answer too.
+    silent = files.select("feed").distinct().withColumn("file_date", F.lit(first))
+    return bundle_days(files_between(files, first, last).unionByName(silent, allowMissingColumns=True), F.lit(as_of))
 
 
 def skipped_days_table(spark: SparkSession, path: str) -> Table:
@@ -89,21 +98,23 @@ def skipped_days_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "feed string, file_date date, fetch_id bigint, reason string, file_name string")
 
 
-def backfill(files: DataFrame, as_of: date, store: Table, quarantine: AppendLog, skipped: Table) -> None:
-    """Load and fit the days that a catch-up run on ``as_of`` covers, replacing those days.
+def backfill(
+    files: DataFrame, as_of: date, store: Table, quarantine: AppendLog, skipped: Table, freeform_dates: bool = False
+) -> None:
+    """Load and fit the days that a catch-up run on ``as_of`` covers, replacing all of those days.
 
     The trend starts afresh with the range. A line that a file carries for a day outside the range
     replaces only its own row. Days without a usable file go to ``skipped`` and do not stop the run.
     """
-    first, last = catch_up_range(as_of)
+    days = catch_up_days(as_of)
     store.create()
     with Scratch(files.sparkSession, "catch-up") as scratch:
-        lines = scratch.materialize(_catch_up_lines(files, as_of))
+        lines = scratch.materialize(_catch_up_lines(files, as_of, freeform_dates))
         quarantine.create().append_missing(rejected_lines(lines), PROVENANCE)
         skipped.create().replace(_skipped_days(files, lines, as_of))
         fitted = with_predictions(last_reports(valid_lines(lines)))
-        store.upsert(fitted, FACT_KEY, superseded=F.col("report_date").between(first, last))
-    log.info("loaded %s to %s and skipped %d daily files", first, last, skipped.read().count())
+        store.upsert(fitted, FACT_KEY, replacing=days)
+    log.info("loaded %s to %s and skipped %d daily files", days[0], days[-1], skipped.read().count())
 
 
 def backfill_daily_files(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -145,8 +156,9 @@ def missing_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_files(read_input(spark, data_dir, "daily_files"))
 
 
-def _catch_up_lines(files: DataFrame, as_of: date) -> DataFrame:
-    return read_lines(file_texts(catch_up_files(files, as_of), keep=FILE_KEY))
+def _catch_up_lines(files: DataFrame, as_of: date, freeform_dates: bool = False) -> DataFrame:
+    keep = [*FILE_KEY, *received("fetched_at", freeform_dates)]
+    return read_lines(file_texts(catch_up_files(files, as_of), keep), freeform_dates)
 
 
 def _expected_files(files: DataFrame, days: Column) -> DataFrame:

@@ -23,7 +23,7 @@ runs AS (SELECT DISTINCT feed, file_date + (7 - (isodow(file_date) + 1) % 7)::IN
 
 TRAILING_WEEK_ANSWERS = f"""
 WITH {_NEWEST_FILES},
-runs AS (SELECT DISTINCT feed, DATE '2024-01-24' AS run_date FROM dated WHERE run_date - file_date BETWEEN 1 AND 7)
+runs AS (SELECT DISTINCT feed, DATE '2024-01-24' AS run_date FROM daily_files)
 {_ANSWERS_FOR_RUNS}"""
 
 BACKFILL_DAILY_FILES = f"WITH {_CATCH_UP_BODIES}, {LAST_VALID} SELECT {REPORT}, {TRENDS} FROM {fitted('last_valid')}"

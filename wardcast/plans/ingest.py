@@ -10,8 +10,8 @@ from wardcast.operators.shaping import spread
 from wardcast.schema import DATE_FIELD, PROVENANCE, REPORT_COLUMNS, REPORT_FIELDS
 from wardcast.sources import stores
 from wardcast.sources.inputs import read_input
-from wardcast.sources.scratch import Scratch, materialize
-from wardcast.sources.tables import AppendLog
+from wardcast.sources.logs import AppendLog
+from wardcast.sources.scratch import Scratch
 
 
 def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def parse_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_records(records: DataFrame, quarantine: AppendLog) -> None:
     """Set aside every record and line that cannot become a fact, once however often this runs."""
-    rejected = materialize(rejected_lines(read_lines(topic_texts(spread(records)))))
-    quarantine.create().append_missing(rejected, PROVENANCE)
+    with Scratch(records.sparkSession, "rejected") as scratch:
+        rejected = scratch.materialize(rejected_lines(read_lines(topic_texts(spread(records)))))
+        quarantine.create().append_missing(rejected, PROVENANCE)
 
 
 def quarantine_topic_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +41,20 @@ def quarantine_topic_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select(F.col("origin_id").alias("record_offset"), "line_no", "reason")
 
 
-def accept_lines(lines: DataFrame, quarantine: AppendLog) -> DataFrame:
+def accept_lines(lines: DataFrame, quarantine: AppendLog, scratch: Scratch) -> DataFrame:
     """Quarantine the landed lines that fail, and give the others as reports, once per ``line_id``."""
     failed = F.isnotnull("reason")
     # Only a failed line needs its raw fields, so valid ones shed them before the shuffle.
     raw_fields = {name: F.when(failed, F.col(name)) for name in lines.columns if name != "line_id"}
-    judged = materialize(with_typed_fields(lines).withColumns(raw_fields).distinct())
+    judged = scratch.materialize(with_typed_fields(lines).withColumns(raw_fields).distinct())
     quarantine.create().append_missing(judged.where(failed), ["line_id"])
     return as_reports(judged.where(~failed), "new", "line_id")
 
 
 def normalize_lines(lines: DataFrame, store: AppendLog, quarantine: AppendLog) -> None:
     """Append the valid lines that the store does not have yet, and quarantine the others."""
-    store.create().append_missing(accept_lines(lines, quarantine), ["origin", "origin_id"])
+    with Scratch(lines.sparkSession, "lines") as scratch:
+        store.create().append_missing(accept_lines(lines, quarantine, scratch), ["origin", "origin_id"])
 
 
 def normalize_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +77,9 @@ def readmit_lines(quarantine: AppendLog, store: AppendLog) -> None:
     """Append the quarantined lines whose only fault is a day written in free form, once each."""
     misdated = quarantine.open().read().where(F.col("reason") == "date")
     respelled = with_typed_fields(respell_days(misdated))
-    reports = materialize(as_reports(respelled.where(F.isnull("reason")), "new", "line_id"))
-    store.create().append_missing(reports, ["origin", "origin_id"])
+    with Scratch(store.spark, "readmitted") as scratch:
+        reports = scratch.materialize(as_reports(respelled.where(F.isnull("reason")), "new", "line_id"))
+        store.create().append_missing(reports, ["origin", "origin_id"])
 
 
 def readmit_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +87,6 @@ def readmit_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(spark, "readmit")
     store = stores.report_log(spark, scratch.path("store"))
     quarantine = stores.line_quarantine(spark, scratch.path("quarantine"))
-    accept_lines(read_input(spark, data_dir, "report_lines"), quarantine)
+    accept_lines(read_input(spark, data_dir, "report_lines"), quarantine, scratch)
     readmit_lines(quarantine, store)
     return store.read().select(F.col("origin_id").alias("line_id"), *REPORT_COLUMNS)

@@ -15,8 +15,9 @@ from wardcast.operators.skew import salted_join
 from wardcast.plans.datasets import facts_in, features_in, history_in
 from wardcast.schema import INPUT_SCHEMAS, LABELS_DDL, METRICS, PREDICTIONS
 from wardcast.sources.inputs import read_input
+from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch, materialize
-from wardcast.sources.tables import AppendLog, Table
+from wardcast.sources.tables import Table
 
 # The extent that the map opens with: west, south, east and north, in degrees.
 SAVED_EXTENT = (-22.5, 21.94305, 45.0, 55.77657)
@@ -28,7 +29,7 @@ def feature_table(spark: SparkSession, path: str) -> Table:
     ddl = f"""istat_id string, feature_id bigint, {LABELS_DDL},
               geometry_type string, polygons array<array<array<array<double>>>>, n_polygons int, n_positions int,
               min_lon double, min_lat double, max_lon double, max_lat double"""
-    return Table(spark, path, ddl)
+    return Table(spark, path, ddl, cluster_by="istat_id")
 
 
 def feature_quarantine(spark: SparkSession, path: str) -> AppendLog:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.operators.arrival import fit_on_arrival
 from wardcast.operators.current import current_facts, last_reports
 from wardcast.operators.incremental import refit_changes
 from wardcast.operators.reports import as_reports
@@ -12,17 +13,20 @@ from wardcast.plans.datasets import facts_in, history_in
 from wardcast.plans.ingest import accept_lines, normalize_lines
 from wardcast.schema import COUNTS_DDL, FACT_KEY, FIGURES, FITTED_COLUMNS, METRICS, PREDICTIONS, REPORT_COLUMNS
 from wardcast.sources import search_index, stores
+from wardcast.sources.facts import FactLog, FactTable
 from wardcast.sources.inputs import read_input
+from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch, materialize
-from wardcast.sources.tables import AppendLog, JsonLines, Table
+from wardcast.sources.tables import JsonLines, Table
 
 
-def rebuild(history: DataFrame, store: Table) -> None:
+def rebuild(history: DataFrame, store: FactTable) -> None:
     """Fit the current report of every region and day, and make the result the store's content."""
     store.create().replace(with_predictions(current_facts(history)))
+    store.first_days()
 
 
-def rebuilt_store(spark: SparkSession, data_dir: str) -> Table:
+def rebuilt_store(spark: SparkSession, data_dir: str) -> FactTable:
     """A new fitted table holding a data folder's history."""
     store = stores.fitted_table(spark, Scratch(spark, "rebuild").path("store"))
     rebuild(history_in(spark, data_dir), store)
@@ -34,18 +38,27 @@ def trend_fit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuilt_store(spark, data_dir).read().select(*FITTED_COLUMNS)
 
 
-def import_history(history: DataFrame, store: AppendLog) -> None:
+def append_history(history: DataFrame, store: AppendLog) -> None:
     """Append the history rows that an append-only store lacks, as they are and without trend values."""
     reports = as_reports(history, "history", "row_id").withColumns(dict.fromkeys(PREDICTIONS, F.lit(None)))
     store.create().append_missing(reports, ["origin", "origin_id"])
 
 
+def import_history(history: DataFrame, store: FactLog) -> None:
+    """Like ``append_history``, with the trend values that each row had when it arrived."""
+    reports = as_reports(history, "history", "row_id", keep=["message_seq"])
+    with Scratch(history.sparkSession, "import") as scratch:
+        fitted = scratch.materialize(fit_on_arrival(reports, "message_seq", ["origin_id"]))
+        store.create().append_missing(fitted, ["origin", "origin_id"])
+    store.first_days()
+
+
 def append_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history and the newly landed lines in one typed table, repeats kept."""
     scratch = Scratch(spark, "append")
     store = stores.report_log(spark, scratch.path("store"))
     quarantine = stores.line_quarantine(spark, scratch.path("quarantine"))
-    import_history(history_in(spark, data_dir), store)
+    append_history(history_in(spark, data_dir), store)
     normalize_lines(read_input(spark, data_dir, "report_lines"), store, quarantine)
     return store.read().select("origin", "origin_id", *REPORT_COLUMNS)
 
@@ -56,15 +69,16 @@ def merge_lines(lines: DataFrame, store: Table, quarantine: AppendLog) -> DataFr
     Days on which nothing changes are not rewritten.
     """
     store.create()
-    reports = accept_lines(lines, quarantine)
-    stored = store.partitions_of(reports).select(*FACT_KEY, F.struct(*FIGURES).alias("stored"))
-    changes = materialize(
-        last_reports(reports)
-        .join(stored, list(FACT_KEY), "left")
-        .where(~F.equal_null("stored", F.struct(*FIGURES)))
-        .withColumn("change", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
-        .drop("stored")
-    )
+    with Scratch(lines.sparkSession, "merge") as scratch:
+        reports = accept_lines(lines, quarantine, scratch)
+        stored = store.partitions_of(reports).select(*FACT_KEY, F.struct(*FIGURES).alias("stored"))
+        changes = materialize(
+            last_reports(reports)
+            .join(stored, list(FACT_KEY), "left")
+            .where(~F.equal_null("stored", F.struct(*FIGURES)))
+            .withColumn("change", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
+            .drop("stored")
+        )
     store.upsert(changes, FACT_KEY)
     return changes
 
@@ -80,12 +94,12 @@ def merge_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*REPORT_COLUMNS, "change").fillna({"change": "unchanged"})
 
 
-def repair(lines: DataFrame, store: Table, quarantine: AppendLog) -> DataFrame:
+def repair(lines: DataFrame, store: FactTable, quarantine: AppendLog) -> DataFrame:
     """Take late and corrected lines into a fitted table; gives the rows that are new or differ."""
     store.create()
     with Scratch(lines.sparkSession, "updates") as scratch:
-        updates = scratch.materialize(last_reports(accept_lines(lines, quarantine)))
-        changes = materialize(refit_changes(store.read(), updates, scratch))
+        updates = scratch.materialize(last_reports(accept_lines(lines, quarantine, scratch)))
+        changes = materialize(refit_changes(store, updates, scratch))
     store.upsert(changes, FACT_KEY)
     return changes.where(F.col("change") != "confirmed")
 

@@ -34,8 +34,15 @@ class Folder:
         return len(self._matches(pattern))
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
+        """The sorted paths, from this folder on, of the entries that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matches(pattern))
+
+    def publish_as(self, target: Folder) -> None:
+        """Move finished content to its place, which must be free."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file in this folder, or None if it is absent."""
@@ -63,15 +70,11 @@ class Folder:
 
 
 class Draft(Folder):
-    """A path with a fresh name that this process made up, and so may rename or remove."""
+    """A path with a fresh name that this process made up, and so may remove."""
 
     def __init__(self, parent: Folder, prefix: str = "_draft"):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
 
-    def publish_as(self, target: Folder) -> None:
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not rename {self.path} to {target.path}")
-
     def discard(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -1,5 +1,7 @@
 """Input tables, read under their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -7,24 +9,40 @@ from pyspark.sql.types import StructType
 from wardcast.schema import INPUT_SCHEMAS, SchemaMismatch
 from wardcast.sources import raw_files
 from wardcast.sources.folders import Folder
+from wardcast.sources.scratch import Scratch
 
 
-def read_rows(spark: SparkSession, path: str, name: str, raw: bool = False) -> DataFrame:
-    """The file or folder at ``path``, read as the named kind of input.
+def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, read as the named kind of input.
 
-    It holds Parquet rows or, if ``raw``, the plain files that ``raw_files`` describes. Parquet rows
-    that lack a column are refused, where Spark would read nulls.
+    Rows that lack a column are refused, where Spark would read nulls.
     """
-    rows = _load(spark.read, path, name, raw)
-    if not raw and (missing := set(rows.columns) - set(spark.read.parquet(path).columns)):
+    rows = _load(spark.read, path, name, raw=False)
+    if missing := set(rows.columns) - set(spark.read.parquet(path).columns):
         raise SchemaMismatch(f"{path} is not a {name} table: it lacks {', '.join(sorted(missing))}")
     return rows
 
 
+def read_plain_files(
+    spark: SparkSession, path: str, name: str, register: str | None = None, file_names: Sequence[str] = ()
+) -> DataFrame:
+    """The plain files under ``path`` that ``raw_files`` describes, read as the named kind of input.
+
+    Rows keep their ids from run to run if a folder is given as ``register``. With ``file_names``, no
+    other file is opened.
+    """
+    reader = spark.read.option("pathGlobFilter", f"{{{','.join(file_names)}}}") if file_names else spark.read
+    rows, scratch = _load(reader, path, name, raw=True), Scratch(spark, "files")
+    return raw_files.numbered(rows, rows.columns[0], register or scratch.path("register"), scratch)
+
+
 def watch_folder(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None, raw: bool = False
 ) -> DataFrame:
-    """Like ``read_rows``, but a stream of the files that land under ``path``, oldest first."""
+    """A stream of the files that land under ``path``, oldest first: Parquet rows or, if ``raw``, plain files.
+
+    The rows of plain files get their ids batch by batch, from the job that takes the stream.
+    """
     # By default Spark passes over a new file whose time stamp is a week older than the newest one's.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
@@ -66,5 +84,4 @@ def check_input_schema(spark: SparkSession, path: str, name: str) -> None:
 def _load(reader: DataFrameReader | DataStreamReader, path: str, name: str, raw: bool) -> DataFrame:
     if not raw:
         return reader.schema(INPUT_SCHEMAS[name]).parquet(path)
-    files = reader.format("binaryFile").schema(raw_files.FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
-    return raw_files.READERS[name](files)
+    return raw_files.READERS[name](reader.option("recursiveFileLookup", True), path)

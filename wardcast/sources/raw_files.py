@@ -1,79 +1,127 @@
 """Inputs as the plain files in which they are received, turned into the rows that the jobs take.
 
-A file has no id, so one is made from the second in which it landed and a hash of its path. A file
-of a later second sorts later, and reading a file again gives it the same id. Files of one second are
-in no particular order, and two of their rows share an id with a chance of one in a billion. Each file
-is read by one task. For files above some hundred megabytes, or hundreds a second, land Parquet rows.
+Plain files bring no ids. The readers leave the id null and add the column ``source``, from which
+``numbered`` then makes the ids.
 """
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from wardcast.functions.days import utc_day
 from wardcast.schema import LABELS
+from wardcast.sources.logs import AppendLog
+from wardcast.sources.scratch import Scratch
+
+Reader = DataFrameReader | DataStreamReader
 
-# The columns of Spark's ``binaryFile`` source.
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_KEY = ["landed_at", "path", "n_rows"]
+_REGISTER_DDL = "landed_at timestamp, landed_on date, path string, n_rows bigint, first_id bigint"
 
 
-def daily_files(files: DataFrame) -> DataFrame:
+def daily_files(reader: Reader, path: str) -> DataFrame:
     """CSV reports at ``FEED/regions-yyyyMMdd.csv``, each as one successful fetch."""
     folders = F.split("path", "/")
-    return files.select(
-        _file_id().alias("fetch_id"),
+    return _whole_files(reader, path).select(
+        _no_id("fetch_id"),
         F.element_at(folders, -2).alias("feed"),
         F.element_at(folders, -1).alias("file_name"),
-        F.col("modificationTime").alias("fetched_at"),
+        F.col("source.landed_at").alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        _text().alias("body"),
+        F.col("text").alias("body"),
+        "source",
     )
 
 
-def weekly_polls(files: DataFrame) -> DataFrame:
+def weekly_polls(reader: Reader, path: str) -> DataFrame:
     """Files of JSON lines with one weekly answer per line. An answer may name its ``feed``."""
-    return _lines(files).select(
-        F.col("id").alias("poll_id"),
-        F.coalesce(F.get_json_object("line", "$.feed"), F.lit("")).alias("feed"),
-        F.col("modificationTime").alias("polled_at"),
-        F.col("line").alias("body"),
+    return _lines(reader, path).select(
+        _no_id("poll_id"),
+        F.coalesce(F.get_json_object("text", "$.feed"), F.lit("")).alias("feed"),
+        F.col("source.landed_at").alias("polled_at"),
+        F.col("text").alias("body"),
+        "source",
     )
 
 
-def shipper_events(files: DataFrame) -> DataFrame:
+def shipper_events(reader: Reader, path: str) -> DataFrame:
     """Files of JSON lines with one log event per line."""
-    return _lines(files).toDF("event_seq", "received_at", "payload")
+    events = _lines(reader, path).select(_no_id("event_seq"), "source.landed_at", "text", "source")
+    return events.toDF("event_seq", "received_at", "payload", "source")
 
 
-def region_features(files: DataFrame) -> DataFrame:
+def region_features(reader: Reader, path: str) -> DataFrame:
     """GeoJSON feature collections, whose features hold the code and labels as properties.
 
     A file that is no such collection gives one upload without a code, which the loader sets aside.
     """
     properties = ", ".join(f"{name} string" for name in ("istat_id", *LABELS))
-    collection = F.from_json(_text(), f"features array<struct<properties struct<{properties}>, geometry string>>")
-    features = files.select(_file_id().alias("file_id"), F.posexplode_outer(collection.features))
-    return features.select(
-        (F.col("file_id") + F.coalesce("pos", F.lit(0))).alias("feature_id"),
-        "col.properties.*",
-        F.col("col.geometry").alias("geometry_json"),
-    )
+    collection = F.from_json("text", f"features array<struct<properties struct<{properties}>, geometry string>>")
+    features = _whole_files(reader, path).select("source", F.inline_outer(collection.features))
+    return features.select(_no_id("feature_id"), "properties.*", F.col("geometry").alias("geometry_json"), "source")
 
 
 READERS = {reader.__name__: reader for reader in (daily_files, weekly_polls, shipper_events, region_features)}
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    return (
-        files.withColumn("file_id", _file_id())
-        .select("*", F.posexplode(F.split(_text(), "\r?\n")).alias("index", "line"))
-        .where(F.col("line") != "")
-        .select((F.col("file_id") + F.col("index")).alias("id"), "modificationTime", "line")
-    )
-
-
-def _text() -> Column:
-    return F.col("content").cast("string")
+def numbered(rows: DataFrame, id_column: str, register_path: str, scratch: Scratch) -> DataFrame:
+    """Give the rows of plain files distinct ids, in order of landing time, path and position in the file.
 
-
-def _file_id() -> Column:
-    """The hash takes 30 of the low 31 bits, which leaves room to add a position within the file."""
-    return F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.pmod(F.xxhash64("path"), F.lit(2**30))
+    The register remembers each file's first id. A file that is read again unchanged keeps its ids, and
+    files that it has not seen before get higher ones than all that it has.
+    """
+    rows = scratch.materialize(rows.withColumn("sequence", F.monotonically_increasing_id()))
+    # A large file is read in splits, within each of which the sequence numbers are consecutive.
+    splits = rows.groupBy("source").agg(F.min("sequence").alias("first_sequence"), F.count("*").alias("size"))
+    of_file = Window.partitionBy("landed_at", "path")
+    sizes = {"n_rows": F.sum("size").over(of_file), "n_up_to": F.sum("size").over(of_file.orderBy("split"))}
+    splits = scratch.materialize(splits.select("*", "source.*").withColumns(sizes))
+
+    register = AppendLog(rows.sparkSession, register_path, _REGISTER_DDL, day="landed_on").create()
+    files = _registered(splits.select(*_FILE_KEY).distinct(), register, scratch)
+    shift = F.col("first_id") + F.col("n_up_to") - F.col("size") - F.col("first_sequence")
+    shifted = rows.join(splits.join(files, _FILE_KEY).select("source", shift.alias("shift")), "source")
+    return shifted.withColumn(id_column, F.col("sequence") + F.col("shift")).drop("source", "sequence", "shift")
+
+
+def _registered(files: DataFrame, register: AppendLog, scratch: Scratch) -> DataFrame:
+    """Enter the files that the register lacks, and give its entries from the day of the earliest file on."""
+    earliest = F.min("landed_at")
+    day, micros = files.agg(F.unix_date(utc_day(earliest)), F.unix_micros(earliest)).first()
+    new = files.join(register.read_since(day or 0), _FILE_KEY, "left_anti").repartitionByRange(*_FILE_KEY)
+    new = scratch.materialize(new.withColumn("part", F.spark_partition_id()))
+
+    # Starting from the time in nanoseconds keeps later files above earlier ones even under a new register.
+    (unused,) = register.last_load().agg(F.max(F.col("first_id") + F.col("n_rows"))).first()
+    next_id, starts = max(unused or 0, 1000 * (micros or 0)), []
+    for part, n_rows in sorted(new.groupBy("part").sum("n_rows").collect()):
+        starts += F.lit(part), F.lit(next_id).cast("long")
+        next_id += n_rows
+    if starts:
+        n_before = F.sum("n_rows").over(Window.partitionBy("part").orderBy(*_FILE_KEY)) - F.col("n_rows")
+        added = {"first_id": F.create_map(*starts)[F.col("part")] + n_before, "landed_on": utc_day("landed_at")}
+        register.append(new.withColumns(added), uuid.uuid4().hex)
+    return register.read_since(day or 0)
+
+
+def _lines(reader: Reader, path: str) -> DataFrame:
+    lines = reader.text(path, lineSep="\n").select(F.rtrim("value", F.lit("\r")).alias("text"), _source())
+    return lines.where(F.col("text") != "")
+
+
+def _whole_files(reader: Reader, path: str) -> DataFrame:
+    """For formats in which a file is one document. Spark reads such a file in one task, up to 2 GiB."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.format("binaryFile").schema(columns).load(path)
+    return files.select("path", F.col("content").cast("string").alias("text"), _source())
+
+
+def _source() -> Column:
+    fields = {"landed_at": "file_modification_time", "path": "file_path", "split": "file_block_start"}
+    return F.struct(*(F.col(f"_metadata.{field}").alias(name) for name, field in fields.items())).alias("source")
+
+
+def _no_id(name: str) -> Column:
+    return F.lit(None).cast("long").alias(name)

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.conditions import first_match
 from wardcast.schema import COUNTS_DDL, METRICS, PREDICTIONS, PREDICTIONS_DDL
+from wardcast.sources.folders import Draft, Folder
 
 # The index's fields and their types.
 FIELD_TYPES = {
@@ -38,7 +39,8 @@ def with_index_fields(fitted: DataFrame) -> DataFrame:
     """Add the index's ``date`` and ``timestamp``, and a ``reason`` where the index would refuse a row."""
     faults = {}
     for field, kind in FIELD_TYPES.items():
-        faults[f"{field} is missing"] = F.isnull(field)
+        if field not in PREDICTIONS:
+            faults[f"{field} is missing"] = F.isnull(field)
         if kind == "integer":
             faults[f"{field} is out of range"] = ~F.col(field).between(-(2**31), 2**31 - 1)
     fields = {"date": F.col("report_date").cast("string"), "timestamp": F.col("epoch_seconds")}
@@ -60,8 +62,38 @@ class SearchIndex:
     options: Mapping[str, str]
     connector: str = CONNECTOR
 
-    def send(self, accepted: DataFrame, key: Sequence[str]) -> None:
-        """Write rows of ``with_index_fields``. The key is the document's id, so a retry doubles nothing."""
-        documents = accepted.select(F.concat_ws("/", *key).alias("document_id"), *FIELD_TYPES)
+    def send(self, documents: DataFrame, token: str) -> None:
+        """Write rows of ``as_documents``. The index keeps one document per id, so a retry doubles nothing."""
         settings = {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id", **self.options}
         documents.write.format(self.connector).options(**settings).mode("append").save()
+
+
+@dataclass(frozen=True)
+class DocumentFolder:
+    """Takes the place of an index: a folder with a subfolder of JSON lines for each delivery."""
+
+    folder: Folder
+
+    def send(self, documents: DataFrame, token: str) -> None:
+        """Write rows of ``as_documents``, once per ``token``."""
+        if not (self.folder / token).exists():
+            draft = Draft(self.folder)
+            documents.write.json(draft.path)
+            draft.publish_as(self.folder / token)
+
+    def read(self) -> DataFrame:
+        self.folder.make()
+        return self.folder.spark.read.json(self.folder.path, DOCUMENT_DDL, recursiveFileLookup=True)
+
+
+Index = SearchIndex | DocumentFolder
+
+
+def as_documents(accepted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``with_index_fields`` as they are sent, with their key as ``document_id``."""
+    return accepted.select(F.concat_ws("/", *key).alias("document_id"), *FIELD_TYPES)
+
+
+def open_index(spark: SparkSession, options: Mapping[str, str], connector: str = CONNECTOR) -> Index:
+    """The index behind a connector, or for the connector ``json`` the folder in the option ``path``."""
+    return DocumentFolder(Folder(spark, options["path"])) if connector == "json" else SearchIndex(options, connector)

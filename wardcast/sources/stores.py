@@ -1,40 +1,41 @@
 """The tables that several jobs share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wardcast.schema import INPUT_SCHEMAS, PREDICTIONS_DDL, PROVENANCE_DDL, REPORT_DDL, SchemaMismatch
-from wardcast.sources.tables import AppendLog, Table
+from wardcast.sources.facts import FactLog, FactTable
+from wardcast.sources.logs import AppendLog
 
 _REPORTS = f"{REPORT_DDL}, {PROVENANCE_DDL}"
 _FITTED = f"{REPORT_DDL}, {PREDICTIONS_DDL}, {PROVENANCE_DDL}"
 
 
-def report_log(spark: SparkSession, path: str) -> AppendLog:
+def report_log(spark: SparkSession, path: str) -> FactLog:
     """Every typed report line, repeats and corrections included."""
-    return AppendLog(spark, path, _REPORTS)
+    return FactLog(spark, path, _REPORTS)
 
 
-def report_table(spark: SparkSession, path: str) -> Table:
+def report_table(spark: SparkSession, path: str) -> FactTable:
     """The current report of each region and day, stored by day."""
-    return Table(spark, path, _REPORTS, "report_date")
+    return FactTable(spark, path, _REPORTS)
 
 
-def fitted_log(spark: SparkSession, path: str) -> AppendLog:
+def fitted_log(spark: SparkSession, path: str) -> FactLog:
     """Every report line with the trend values that it got on arrival; never revised."""
-    return AppendLog(spark, path, _FITTED)
+    return FactLog(spark, path, _FITTED)
 
 
-def fitted_table(spark: SparkSession, path: str) -> Table:
+def fitted_table(spark: SparkSession, path: str) -> FactTable:
     """The current report of each region and day with up-to-date trend values, stored by day."""
-    return Table(spark, path, _FITTED, "report_date")
+    return FactTable(spark, path, _FITTED)
 
 
-def read_fitted(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a fitted store of either kind."""
+def open_fitted(spark: SparkSession, path: str) -> FactLog | FactTable:
+    """The fitted store of either kind that a location holds."""
     try:
-        return fitted_log(spark, path).open().read()
+        return fitted_log(spark, path).open()
     except SchemaMismatch:
-        return fitted_table(spark, path).open().read()
+        return fitted_table(spark, path).open()
 
 
 def text_quarantine(spark: SparkSession, path: str) -> AppendLog:

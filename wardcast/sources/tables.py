@@ -6,25 +6,32 @@ anything other than the declared table is refused. A table has one writer at a t
 """
 
 import json
-import uuid
-from collections.abc import Sequence
+import zlib
+from collections.abc import Collection, Sequence
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardcast.schema import SchemaMismatch
 from wardcast.sources.folders import Draft, Folder
+from wardcast.sources.scratch import Scratch
+
+BUCKETS = "spark.wardcast.buckets"
 
 _DECLARATION = "_schema.json"
+_BUCKET_COUNT = "_buckets"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
+_SPARK_STAGING = ".spark-staging-*"
+
 
+class DeclaredTable:
+    """What all kinds of table share: a folder that is checked against a declared schema."""
 
-class _DeclaredTable:
     def __init__(self, spark: SparkSession, path: str, ddl: str, partition_by: str | None = None):
         self.spark = spark
         self.schema = StructType.fromDDL(ddl)
@@ -35,12 +42,15 @@ class _DeclaredTable:
 
     def create(self) -> Self:
         """Create the table if it is absent, else open it as it is."""
-        if not (self._root / _DECLARATION).exists() and self._root.is_empty():
+        if not self.exists() and self._root.is_empty():
             self._root.write_text(_DECLARATION, json.dumps(self._declaration(), indent=2))
         self.open()
         self._data.make()
         return self
 
+    def exists(self) -> bool:
+        return (self._root / _DECLARATION).exists()
+
     def open(self) -> Self:
         """Check that the location holds this table."""
         stored = self._root.read_text(_DECLARATION)
@@ -59,6 +69,9 @@ class _DeclaredTable:
         records = [dict(zip(self.columns, row, strict=True)) for row in rows]
         return self.spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(self.schema)))
 
+    def _before_adding(self, rows: DataFrame) -> None:
+        """Called with new rows once they are safely written, and before they appear in the table."""
+
     def _declaration(self) -> dict:
         types = {field.name: field.dataType.simpleString() for field in self.schema}
         return {"columns": types, "partition_by": self.partition_by}
@@ -73,71 +86,55 @@ class _DeclaredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-class Table(_DeclaredTable):
-    """A table that is replaced or upserted, whole or a partition at a time."""
+class _ReplaceableTable(DeclaredTable):
+    """New rows are staged before stored ones are touched.
+
+    They may therefore be computed from the table itself, and a failure in computing them leaves it
+    as it was. If the job dies later, the next ``create`` completes the change.
+    """
 
     def create(self) -> Self:
-        """Create or open the table for writing, and finish any upsert that was interrupted."""
+        """Create or open the table for writing, and finish any change that was interrupted."""
         super().create()
-        for name in self._root.names("_upsert-*"):
+        for name in self._root.names("_change-*"):
             staged = self._root / name
             if (staged / _READY).exists() and not (staged / _APPLIED).exists():
-                self._apply(staged)
+                self._finish(staged)
         return self
 
-    def read(self) -> DataFrame:
-        return self._read_files(self._data.path).to(self.schema)
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self.open()._overwrite(rows, "static")
-
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` fall in; these are collected by name."""
-        if not self.partition_by:
-            return self.read()
-        partition = F.col(self.partition_by).cast("string")
-        (touched,) = rows.select(F.collect_set(partition)).first()
-        return self.read().where(partition.isin(touched))
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], superseded: Column | None = None) -> None:
-        """Insert or replace ``rows`` by key, rewriting only the partitions that they fall in.
+        self._change(rows, {})
 
-        Stored rows of those partitions that meet the condition ``superseded`` go as well.
+    def overwrite(self, rows: DataFrame) -> None:
+        """``replace`` in one write, for a table whose old content may be lost if that fails."""
+        raise NotImplementedError
 
-        The new content is staged first, so ``rows`` may be computed from the table itself. If the
-        job dies while partitions are being swapped, the next ``create`` completes the swap.
-        """
+    def _change(self, rows: DataFrame, plan: dict) -> None:
         if self.open().is_new():
-            self._overwrite(rows, "static")
+            self.overwrite(rows)
             return
-        staged = Draft(self._root, "_upsert")
-        self._typed(rows).write.parquet(f"{staged.path}/new")
-        new = self._read_files(f"{staged.path}/new")
-        if not new.isEmpty():
-            stored = self.partitions_of(new)
-            if superseded is not None:
-                stored = stored.where(~superseded)
-            stored.join(new, list(key), "left_anti").write.parquet(f"{staged.path}/kept")
-            staged.write_text(_READY, "")
-            self._apply(staged)
+        staged = Draft(self._root, "_change")
+        try:
+            self._typed(rows).write.parquet(f"{staged.path}/rows")
+        except Exception:
+            staged.discard()
+            raise
+        staged.write_text(_READY, json.dumps(plan))
+        self._finish(staged)
         staged.discard()
 
-    def _apply(self, staged: Folder) -> None:
-        self._overwrite(self._read_files(f"{staged.path}/new", f"{staged.path}/kept"), "dynamic")
+    def _finish(self, staged: Folder) -> None:
+        rows = self._read_files(f"{staged.path}/rows")
+        self._before_adding(rows)
+        self._apply(rows, **json.loads(staged.read_text(_READY)))
         staged.write_text(_APPLIED, "")
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        rows = self._typed(rows)
-        if self.partition_by:
-            # Unlike repartition, rebalance splits a large partition over several writers.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self._data.path)
+    def _apply(self, rows: DataFrame) -> None:
+        self.overwrite(rows)
 
 
-class JsonLines(_DeclaredTable):
+class JsonLines(_ReplaceableTable):
     """A folder of text files with one JSON document per line."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -146,84 +143,120 @@ class JsonLines(_DeclaredTable):
     def read(self) -> DataFrame:
         return self.spark.read.text(self._data.path, lineSep="\n").toDF(*self.columns)
 
-    def replace(self, documents: DataFrame) -> None:
-        self.open()._typed(documents).write.mode("overwrite").text(self._data.path)
+    def overwrite(self, rows: DataFrame) -> None:
+        self.open()._typed(rows).write.mode("overwrite").text(self._data.path)
 
 
-class AppendLog(_DeclaredTable):
-    """An append-only table made of loads, each of which appears whole or not at all.
+class Table(_ReplaceableTable):
+    """A table that is replaced or upserted, whole or a partition at a time.
 
-    A load is written aside and renamed into place. Reading adds a ``load`` column that sorts in
-    the order of the appends.
+    With ``cluster_by``, files are sorted by that text column. If ``spark.wardcast.buckets`` is set
+    when such a table is created, each partition is also split into that many folders by a hash of
+    the column, and a change to a few keys rewrites only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
-        super().__init__(spark, path, ddl, "load")
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, partition_by: str | None = None, cluster_by: str | None = None
+    ):
+        super().__init__(spark, path, ddl, partition_by)
+        self.cluster_by = cluster_by
 
-    def read(self) -> DataFrame:
-        with_load = StructType([*self.schema, StructField("load", StringType())])
-        rows = self.spark.read.schema(with_load).parquet(self._data.path)
-        return rows.withColumn("load", F.substring_index("load", "_", 1).cast("int"))
+    def create(self) -> Self:
+        is_absent = not self.exists()
+        super().create()
+        if is_absent and self.cluster_by and (count := int(self.spark.conf.get(BUCKETS, "1"))) > 1:
+            self._root.write_text(_BUCKET_COUNT, str(count))
+        return self
+
+    def read(self, keys: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those whose ``cluster_by`` column is among a few ``keys``, which reach the scan."""
+        rows = self._scan()
+        if keys is not None:
+            rows = rows.where(F.col(self.cluster_by).isin(*keys))
+            if count := self._n_buckets():
+                rows = rows.where(F.col("bucket").isin(*{zlib.crc32(key.encode()) % count for key in keys}))
+        return rows.to(self.schema)
 
     def read_stream(self) -> DataFrame:
-        """Follow the table from its first load."""
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self._data.path)
-
-    def last_load(self) -> DataFrame:
-        """The rows of the newest load."""
-        return self.read().where(F.col("load") == self._n_loads() - 1)
-
-    def holds(self, token: str) -> bool:
-        """Whether a load was already appended under ``token``."""
-        return self._load_under(token) is not None
-
-    def split_at(self, token: str) -> tuple[DataFrame, DataFrame]:
-        """The rows appended before ``token`` was used, and those appended under it."""
-        rows, load = self.read(), self._load_under(token)
-        if load is None:
-            return rows, rows.limit(0)
-        return rows.where(F.col("load") < load), rows.where(F.col("load") == load)
-
-    def append(self, rows: DataFrame, token: str) -> None:
-        """Append ``rows`` as one load, unless there are none or ``token`` was used before."""
-        if self.holds(token):
-            return
-        draft = Draft(self._root / "_drafts", "load")
-        self._typed(rows).write.parquet(draft.path)
-        # No rows make at most one file, so several files need no look inside.
-        if draft.count("*.parquet") <= 1 and self._read_files(draft.path).isEmpty():
-            draft.discard()
-        else:
-            draft.publish_as(self._data / f"load={self._n_loads():09d}_{token}")
-
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append those ``rows`` whose key is not stored yet. Keys must be unique and not null.
-
-        Stored rows are looked up only within the range of the new keys, so Parquet statistics
-        skip older loads when ids grow over time. ``rows`` are read twice for that.
-        """
-        if not self.is_new():
-            ranges = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in key)).first()
-            stored = self.read()
-            for name, (low, high) in zip(key, ranges):
-                stored = stored.where(F.col(name).between(low, high))
-            rows = rows.join(stored, list(key), "left_anti")
-        self.append(rows, uuid.uuid4().hex)
-
-    def consolidate_into(self, target: Self, clustered_by: Sequence[str]) -> None:
-        """Copy all rows to a new table as one load, in files that each hold a narrow range of the columns.
-
-        The load takes the newest token, so a stream that moves over still recognises its last batch.
+        """Follow a partitioned table: all its rows at first, then those of each folder that is rewritten."""
+        stored = StructType([field for field in self.schema if field.name != self.partition_by])
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": "36500d"}
+        rows = self.spark.readStream.schema(stored).options(**options).parquet(self._data.path)
+        partition = F.regexp_extract("_metadata.file_path", f".*/{self.partition_by}=([^/]*)/", 1)
+        return rows.withColumn(self.partition_by, partition.cast(self.schema[self.partition_by].dataType))
+
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those folders that ``rows`` fall in; these are collected by name."""
+        return self._read_folders(self._folders_of(rows)) if self._folder_columns() else self.read()
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], replacing: Sequence[object] = ()) -> None:
+        """Insert or replace ``rows`` by key, rewriting only the folders that they fall in.
+
+        The partitions whose values are listed in ``replacing`` keep none of their stored rows.
         """
-        if not target.create().is_new():
-            raise SchemaMismatch(f"{target._root.path} already holds rows")
-        if loads := self.open()._data.names("load=*"):
-            clustered = self.read().repartitionByRange(*clustered_by).sortWithinPartitions(*clustered_by)
-            target.append(clustered, token=loads[-1].partition("_")[2])
-
-    def _n_loads(self) -> int:
-        return self._data.count("load=*")
-
-    def _load_under(self, token: str) -> int | None:
-        names = self._data.names(f"load={'?' * 9}_{token}")
-        return int(names[0].removeprefix("load=").partition("_")[0]) if names else None
+        if self._folder_columns() or self.is_new():
+            leftovers = self._data.names(_SPARK_STAGING)
+            self._change(rows, {"key": list(key), "replacing": list(map(str, replacing)), "leftovers": leftovers})
+            return
+        with Scratch(self.spark, "upsert") as scratch:
+            rows = scratch.materialize(self._typed(rows))
+            if not rows.isEmpty():
+                self.replace(self.read().join(rows, list(key), "left_anti").unionByName(rows))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self.open()._write(rows, "static")
+
+    def _apply(
+        self, rows: DataFrame, key: Sequence[str] = (), replacing: Sequence[str] = (), leftovers: Sequence[str] = ()
+    ) -> None:
+        if not key:
+            self.overwrite(rows)
+            return
+        any_folder = "/".join(f"{name}=*" for name in self._folder_columns())
+        # Spark swaps a folder by removing the old one and renaming the new, and a job can die between the two.
+        for staging in set(self._data.names(_SPARK_STAGING)) - set(leftovers):
+            for folder in (self._data / staging).names(any_folder):
+                if not (self._data / folder).exists():
+                    (self._data / staging / folder).publish_as(self._data / folder)
+
+        touched = self._folders_of(rows)
+        replaced = {folder for value in replacing for folder in self._data.names(any_folder.replace("*", value, 1))}
+        if touched:
+            kept = self._read_folders(touched - replaced).join(rows, list(key), "left_anti")
+            self._write(kept.unionByName(rows), "dynamic")
+        for folder in replaced - touched:
+            rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet((self._data / folder).path)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows, names = self._with_bucket(self._typed(rows)), self._folder_columns()
+        if names:
+            # Unlike repartition, rebalance splits a large partition over several writers.
+            rows = rows.hint("rebalance", *names)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*names, self.cluster_by)
+        rows.write.partitionBy(names).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self._data.path)
+
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        return set(self._with_bucket(rows).select(F.collect_set(self._folder())).first()[0])
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        return self._scan().where(self._folder().isin(*folders)).to(self.schema)
+
+    def _folder(self) -> Column:
+        """The path of a row's folder under ``data/``."""
+        return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in self._folder_columns()))
+
+    def _scan(self) -> DataFrame:
+        bucket = [StructField("bucket", IntegerType())] if self._n_buckets() else []
+        return self.spark.read.schema(StructType([*self.schema, *bucket])).parquet(self._data.path)
+
+    def _folder_columns(self) -> list[str]:
+        return [name for name in (self.partition_by, self._n_buckets() and "bucket") if name]
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        count = self._n_buckets()
+        return rows.withColumn("bucket", (F.crc32(self.cluster_by) % count).cast("int")) if count else rows
+
+    def _n_buckets(self) -> int:
+        """The number of buckets, or 0 if the table has none. A clustered table without partitions has at least one."""
+        return int(self._root.read_text(_BUCKET_COUNT) or not self.partition_by) if self.cluster_by else 0

@@ -4,14 +4,14 @@ Both kinds yield ``record_offset``, ``record_key``, ``record_value`` and ``produ
 """
 
 from collections.abc import Sequence
-from urllib.parse import parse_qs, urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.schema import INPUT_SCHEMAS
 from wardcast.sources.inputs import watch_folder
-from wardcast.sources.tables import AppendLog
+from wardcast.sources.logs import AppendLog
 
 # The largest record value that the topic accepts, in bytes.
 MAX_RECORD_BYTES = 10_485_880
@@ -38,9 +38,14 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._log.read().drop("load")
 
-    def read_stream(self, batch_limit: int | None = None) -> DataFrame:
-        """Follow the topic from its start, taking at most ``batch_limit`` files per batch."""
-        return watch_folder(self.spark, self.path, "topic_records", batch_limit)
+    def read_stream(self) -> DataFrame:
+        """Follow the topic from its start. A batch takes all new files, so it never splits a publish."""
+        return watch_folder(self.spark, self.path, "topic_records")
+
+    def lacking(self, records: DataFrame) -> DataFrame:
+        """Those of the records whose keys the topic does not have. They are read twice."""
+        lowest, highest = records.agg(F.min("origin_id"), F.max("origin_id")).first()
+        return records.join(self.read().where(F.col("origin_id").between(lowest, highest)), "record_key", "left_anti")
 
     def publish(self, records: DataFrame, token: str, order: Sequence[str] = ()) -> None:
         """Append records once per ``token``. They are numbered in ``order``, or else bring their offsets."""
@@ -58,29 +63,32 @@ class KafkaTopic:
     the de-duplicating job removes.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, partitions: int = 1):
+    def __init__(self, spark: SparkSession, servers: str, name: str, partitions: int = 1, **read_options: str):
         self.spark = spark
         self.servers = servers
         self.name = name
         self.partitions = partitions
+        self.read_options = read_options
 
     def create(self) -> None:
         """Topics are created on the broker, so there is nothing to do."""
 
-    def read_stream(self, batch_limit: int | None = None) -> DataFrame:
-        """Follow the topic from its start, taking at most ``batch_limit`` records per batch."""
+    def read_stream(self) -> DataFrame:
+        """Follow the topic from its start."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "minPartitions": self.spark.sparkContext.defaultParallelism,
+            **self.read_options,
         }
-        if batch_limit:
-            options["maxOffsetsPerTrigger"] = batch_limit
         return self.as_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def as_records(self, messages: DataFrame) -> DataFrame:
-        """Rename the connector's columns, interleaving the partitions' offsets into one sequence."""
+        """Rename the connector's columns, interleaving the partitions' offsets into one sequence.
+
+        Partitions advance at their own pace, so if there are several the records also say which is theirs.
+        """
         partition = F.col("partition")
         offset = F.when(partition < self.partitions, F.col("offset") * self.partitions + partition)
         too_many = F.raise_error("the topic has more partitions than its address says")
@@ -89,8 +97,13 @@ class KafkaTopic:
             F.col("key").alias("record_key"),
             F.col("value").alias("record_value"),
             F.col("timestamp").alias("produced_at"),
+            *([partition] if self.partitions > 1 else []),
         )
 
+    def lacking(self, records: DataFrame) -> DataFrame:
+        """All of the records, as a broker cannot be searched by key."""
+        return records
+
     def publish(self, records: DataFrame, token: str, order: Sequence[str] = ()) -> None:
         """Send records. Each task sends its share in ``order``; the broker interleaves the tasks."""
         if order:
@@ -108,9 +121,12 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port/name[?partitions=N]``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port/name[?partitions=N]``, or else in the folder ``address``.
+
+    Further parameters of a Kafka address, such as ``maxOffsetsPerTrigger``, go to the connector's reader.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return FolderTopic(spark, address)
-    (partitions,) = parse_qs(parts.query).get("partitions", ["1"])
-    return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), int(partitions))
+    options = dict(parse_qsl(parts.query))
+    return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), int(options.pop("partitions", 1)), **options)

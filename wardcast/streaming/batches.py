@@ -12,14 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardcast.sources import raw_files
 from wardcast.sources.folders import Folder
 from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import Table
+from wardcast.streaming.ordering import Order
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch.
+    """One micro-batch, or one step of it.
 
     ``token`` is the same on a retry, and unique across batches and checkpoints. ``scratch`` holds
     intermediate results and is removed when the batch ends.
@@ -38,7 +40,7 @@ class Batch:
     def save_state(self, state: DataFrame, ddl: str) -> DataFrame:
         """Save rows for the next batch and read them back. A job with state must do so every batch."""
         table = self._state(self.number, ddl)
-        table.replace(state)
+        table.overwrite(state)
         return table.read()
 
     def _state(self, number: int, ddl: str) -> Table:
@@ -51,8 +53,11 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
+    order: Order | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` for each micro-batch.
+    """Call ``handle`` for each micro-batch, or for each of the steps into which ``order`` cuts it.
+
+    A stream of plain files needs an ``order``, whose column is then filled with ids.
 
     With an interval such as ``"1 minute"`` in ``every`` the query runs until it is stopped. Without
     one it takes what has arrived since its last run and ends.
@@ -65,7 +70,11 @@ def start_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with Scratch(rows.sparkSession, "batch") as scratch:
-            handle(Batch(rows, number, f"{writer}-{number}", scratch, f"{folder.path}/state"))
+            if "source" in rows.columns:
+                rows = raw_files.numbered(rows, order.column, f"{folder.path}/files", scratch)
+            for step, part in enumerate(order.steps(rows, number, folder / "marks", scratch) if order else [rows]):
+                with Scratch(rows.sparkSession, "step") as own:
+                    handle(Batch(part, number, f"{writer}-{number}-{step}", own, f"{folder.path}/state"))
 
     return (
         stream.writeStream.foreachBatch(on_batch)

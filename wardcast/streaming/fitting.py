@@ -11,18 +11,20 @@ from wardcast.operators.arrival import fit_after_each_message, fit_on_arrival
 from wardcast.operators.current import last_per_day, last_reports
 from wardcast.operators.envelopes import poll_texts, topic_texts
 from wardcast.operators.incremental import reachable_history, refit_changes
-from wardcast.operators.reports import read_lines
+from wardcast.operators.reports import read_lines, received
 from wardcast.operators.rolling import newest_rows, with_predictions
 from wardcast.plans.dashboard import daily_sums
 from wardcast.plans.datasets import history_in
-from wardcast.plans.store import import_history
+from wardcast.plans.store import append_history
 from wardcast.schema import COUNTS_DDL, FACT_KEY, FITTED_COLUMNS, METRICS, PREDICTIONS_DDL
 from wardcast.sources import stores
+from wardcast.sources.facts import FactLog, FactTable
+from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch
-from wardcast.sources.tables import AppendLog, Table
 from wardcast.sources.topics import FolderTopic, Topic
 from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.intake import Reporter, log_report, start_intake
+from wardcast.streaming.ordering import Order
 from wardcast.streaming.publishing import start_event_publisher
 from wardcast.streaming.replay import replay
 
@@ -31,18 +33,20 @@ _NEWEST_DAYS_DDL = f"region string, report_date date, row_id bigint, {COUNTS_DDL
 
 def start_trend_append(
     records: DataFrame,
-    store: AppendLog,
+    store: FactLog,
     quarantine: AppendLog,
     checkpoint: str,
     every: str | None = None,
     report: Reporter = log_report,
     freeform_dates: bool = False,
+    batch_limit: int | None = None,
 ) -> StreamingQuery:
     """The main job: fit every line on the topic against the rows stored before it, and append it.
 
     Stored rows are never revised. A line also sees the earlier records of its own batch, so the
-    result does not depend on where batches end. With ``freeform_dates``, a day such as
-    ``5 Dec 2023`` is accepted instead of quarantined.
+    result does not depend on where batches end, nor on the ``batch_limit`` of records handled at a
+    time. A record that comes after one of a higher offset was stored stops the job. With
+    ``freeform_dates``, a day such as ``5 Dec 2023`` is accepted instead of quarantined.
     """
     store.create()
 
@@ -51,13 +55,14 @@ def start_trend_append(
             return
         earlier = None
         if not store.is_new():
-            earlier = batch.scratch.materialize(reachable_history(store.read(), reports, batch.scratch))
+            earlier = batch.scratch.materialize(reachable_history(store, reports, batch.scratch))
         store.append(fit_on_arrival(reports, "origin_id", ["arrival", "line_no"], earlier), batch.token)
 
-    return start_intake(records, _topic_reader(freeform_dates), append, quarantine, checkpoint, every, report)
+    order = Order("record_offset", batch_limit, strict=True)
+    return start_intake(records, order, _topic_reader(freeform_dates), append, quarantine, checkpoint, every, report)
 
 
-def append_topic(store: AppendLog, data_dir: str, runs: int = 1) -> DataFrame:
+def append_topic(store: FactLog, data_dir: str, runs: int = 1) -> DataFrame:
     """Run the main job over a data folder's topic records, and give the rows that it appended."""
     replay(store.spark, data_dir, "topic_records", "record_offset", runs, _writing_to(store, start_trend_append))
     appended = store.read().where(F.col("origin") == "topic")
@@ -73,12 +78,17 @@ def stream_trend_append(spark: SparkSession, data_dir: str, runs: int = 1) -> Da
 def resume_trend_append(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """The rows that the main job appends to a store that already holds the history."""
     store = stores.fitted_log(spark, Scratch(spark, "trend-append").path("store"))
-    import_history(history_in(spark, data_dir), store)
+    append_history(history_in(spark, data_dir), store)
     return append_topic(store, data_dir, runs)
 
 
 def start_events_to_store(
-    events: DataFrame, topic: Topic, store: AppendLog, work_folder: str, every: str | None = None
+    events: DataFrame,
+    topic: Topic,
+    store: FactLog,
+    work_folder: str,
+    every: str | None = None,
+    freeform_dates: bool = False,
 ) -> list[StreamingQuery]:
     """Both stages of the default mode: publish log events, and run the main job on that topic.
 
@@ -91,8 +101,8 @@ def start_events_to_store(
     if not every:
         publisher.awaitTermination()
     bad_lines = stores.text_quarantine(spark, f"{work_folder}/fit/quarantine")
-    fitter = start_trend_append(topic.read_stream(), store, bad_lines, f"{work_folder}/fit/checkpoint", every)
-    return [publisher, fitter]
+    sinks = store, bad_lines, f"{work_folder}/fit/checkpoint"
+    return [publisher, start_trend_append(topic.read_stream(), *sinks, every, freeform_dates=freeform_dates)]
 
 
 def events_to_dashboard(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -109,16 +119,17 @@ def events_to_dashboard(spark: SparkSession, data_dir: str, runs: int = 1) -> Da
 
 def start_event_time_fit(
     records: DataFrame,
-    store: Table,
+    store: FactTable,
     quarantine: AppendLog,
     checkpoint: str,
     every: str | None = None,
     report: Reporter = log_report,
     freeform_dates: bool = False,
+    batch_limit: int | None = None,
 ) -> StreamingQuery:
     """Keep a fitted table equal to a full rebuild of the topic, in whatever order records come."""
-    upsert = partial(_upsert_and_refit, store.create())
-    return start_intake(records, _topic_reader(freeform_dates), upsert, quarantine, checkpoint, every, report)
+    upsert, order = partial(_upsert_and_refit, store.create()), Order("record_offset", batch_limit)
+    return start_intake(records, order, _topic_reader(freeform_dates), upsert, quarantine, checkpoint, every, report)
 
 
 def stream_event_time_fit(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -130,15 +141,20 @@ def stream_event_time_fit(spark: SparkSession, data_dir: str, runs: int = 1) ->
 
 def start_weekly_run(
     polls: DataFrame,
-    store: Table,
+    store: FactTable,
     quarantine: AppendLog,
     checkpoint: str,
     every: str | None = None,
     report: Reporter = log_report,
+    freeform_dates: bool = False,
 ) -> StreamingQuery:
     """Bring a fitted table up to date with the weekly answers that came since the last run."""
     upsert = partial(_upsert_and_refit, store.create())
-    return start_intake(polls, lambda rows: read_lines(poll_texts(rows)), upsert, quarantine, checkpoint, every, report)
+
+    def lines_of(answers: DataFrame) -> DataFrame:
+        return read_lines(poll_texts(answers, received("polled_at", freeform_dates)), freeform_dates)
+
+    return start_intake(polls, Order("poll_id"), lines_of, upsert, quarantine, checkpoint, every, report)
 
 
 def weekly_incremental_run(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -157,7 +173,7 @@ def start_stateful_fit(rows: DataFrame, trends: AppendLog, checkpoint: str, ever
     """Emit a region's trend after every message, remembering only its 15 latest days.
 
     The state is a table rather than ``applyInPandasWithState``, which would pass all of a batch's
-    rows for one region through one task. Messages must arrive whole and in order.
+    rows for one region through one task. It stops unless messages arrive whole and in order.
     """
     trends.create()
 
@@ -167,7 +183,8 @@ def start_stateful_fit(rows: DataFrame, trends: AppendLog, checkpoint: str, ever
         known = last_per_day(remembered.unionByName(batch.rows.drop("message_seq")), ["row_id"])
         batch.save_state(newest_rows(known), _NEWEST_DAYS_DDL)
 
-    return start_batches(rows.select("message_seq", *FACT_KEY, "row_id", *METRICS), handle, checkpoint, every)
+    rows = rows.select("message_seq", *FACT_KEY, "row_id", *METRICS)
+    return start_batches(rows, handle, checkpoint, every, order=Order("message_seq", strict=True))
 
 
 def stream_stateful_fit(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -180,19 +197,18 @@ def stream_stateful_fit(spark: SparkSession, data_dir: str, runs: int = 1) -> Da
 
 
 def _topic_reader(freeform_dates: bool) -> Callable[[DataFrame], DataFrame]:
-    keep = [F.col("produced_at").alias("received_at")] if freeform_dates else []
-    return lambda records: read_lines(topic_texts(records, keep), freeform_dates)
+    return lambda records: read_lines(topic_texts(records, received("produced_at", freeform_dates)), freeform_dates)
 
 
-def _upsert_and_refit(store: Table, reports: DataFrame, batch: Batch) -> None:
+def _upsert_and_refit(store: FactTable, reports: DataFrame, batch: Batch) -> None:
     if store.is_new():
         store.replace(with_predictions(last_reports(reports)))
     else:
         updates = batch.scratch.materialize(last_reports(reports))
-        store.upsert(refit_changes(store.read(), updates, batch.scratch), FACT_KEY)
+        store.upsert(refit_changes(store, updates, batch.scratch), FACT_KEY)
 
 
-def _writing_to(store: AppendLog | Table, start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
+def _writing_to(store: FactLog | FactTable, start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
     """A job's ``start`` function with its store filled in, and a new quarantine and checkpoint."""
     scratch = Scratch(store.spark, "intake")
     quarantine = stores.text_quarantine(store.spark, scratch.path("quarantine"))

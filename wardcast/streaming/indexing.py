@@ -1,31 +1,36 @@
-"""Keeping the search index in step with the main job's store."""
+"""Keeping the search index in step with a fitted store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardcast.schema import PROVENANCE
+from wardcast.schema import FACT_KEY, PROVENANCE
 from wardcast.sources import stores
+from wardcast.sources.facts import FactLog, FactTable
 from wardcast.sources.folders import Folder
+from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch
-from wardcast.sources.search_index import DOCUMENT_DDL, SearchIndex, with_index_fields
-from wardcast.sources.tables import AppendLog
+from wardcast.sources.search_index import DocumentFolder, Index, as_documents, with_index_fields
 from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.fitting import append_topic
 
 
 def start_indexing(
-    store: AppendLog, index: SearchIndex, rejected: AppendLog, checkpoint: str, every: str | None = None
+    store: FactLog | FactTable, index: Index, rejected: AppendLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Send each row that is appended to the store to the index, unless the index would refuse it.
+    """Send each row that is written to the store to the index, unless the index would refuse it.
+
+    An appended row is a document of its own. The rows of a current table go under their region and
+    day whenever their folder is rewritten, so that corrections replace what the index had.
 
     This follows the store rather than the topic, so an outage of the index does not hold up the fit.
     """
     rejected.create()
+    key = PROVENANCE if isinstance(store, FactLog) else FACT_KEY
 
     def handle(batch: Batch) -> None:
         rejected.append(batch.rows.where(F.isnotnull("reason")), batch.token)
-        index.send(batch.rows.where(F.isnull("reason")), PROVENANCE)
+        index.send(as_documents(batch.rows.where(F.isnull("reason")), key), batch.token)
 
     return start_batches(with_index_fields(store.open().read_stream()), handle, checkpoint, every)
 
@@ -33,9 +38,8 @@ def start_indexing(
 def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the main job's rows become, sent to a folder of JSON files as the index."""
     scratch = Scratch(spark, "indexing")
-    store, documents = stores.fitted_log(spark, scratch.path("store")), Folder(spark, scratch.path("index"))
-    documents.make()
+    store, index = stores.fitted_log(spark, scratch.path("store")), DocumentFolder(Folder(spark, scratch.path("index")))
     append_topic(store, data_dir)
-    sinks = SearchIndex({"path": documents.path}, "json"), stores.index_quarantine(spark, scratch.path("rejected"))
-    start_indexing(store, *sinks, scratch.path("checkpoint")).awaitTermination()
-    return spark.read.json(documents.path, DOCUMENT_DDL)
+    rejected = stores.index_quarantine(spark, scratch.path("rejected"))
+    start_indexing(store, index, rejected, scratch.path("checkpoint")).awaitTermination()
+    return index.read()

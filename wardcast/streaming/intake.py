@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.operators.reports import line_counters, rejected_lines, valid_lines
 from wardcast.operators.shaping import spread
-from wardcast.sources.tables import AppendLog
+from wardcast.sources.logs import AppendLog
 from wardcast.streaming.batches import Batch, start_batches
+from wardcast.streaming.ordering import Order
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ def log_report(report: BatchReport) -> None:
 
 def start_intake(
     stream: DataFrame,
+    order: Order,
     lines_of: Callable[[DataFrame], DataFrame],
     store: Callable[[DataFrame, Batch], None],
     quarantine: AppendLog,
@@ -57,4 +59,4 @@ def start_intake(
             store(valid_lines(lines), batch)
         report(counts)
 
-    return start_batches(stream, handle, checkpoint, every)
+    return start_batches(stream, handle, checkpoint, every, order=order)

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.operators.envelopes import file_texts
-from wardcast.operators.reports import read_lines, with_typed_fields
+from wardcast.operators.reports import read_lines, received, with_typed_fields
 from wardcast.operators.skew import salted_join
 from wardcast.plans.datasets import features_in
 from wardcast.plans.files import dated_files, was_fetched
 from wardcast.schema import LABELS, LABELS_DDL, REPORT_DDL
 from wardcast.sources import stores
+from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch
-from wardcast.sources.tables import AppendLog
 from wardcast.streaming.batches import Batch, start_batches
 from wardcast.streaming.intake import Reporter, log_report, start_intake
+from wardcast.streaming.ordering import Order
 from wardcast.streaming.replay import replay
 
 
@@ -32,6 +33,8 @@ def start_file_ingest(
     checkpoint: str,
     every: str | None = None,
     report: Reporter = log_report,
+    freeform_dates: bool = False,
+    batch_limit: int | None = None,
 ) -> StreamingQuery:
     """Append the valid lines of each fetched daily file. Stray names and failed fetches are skipped."""
     store.create()
@@ -40,10 +43,12 @@ def start_file_ingest(
         store.append(reports, batch.token)
 
     def lines_of(fetches: DataFrame) -> DataFrame:
-        return read_lines(file_texts(fetches, keep=["fetch_id", "feed", "file_date"]))
+        keep = ["fetch_id", "feed", "file_date", *received("fetched_at", freeform_dates)]
+        return read_lines(file_texts(fetches, keep), freeform_dates)
 
     fetched = dated_files(files).where(was_fetched())
-    return start_intake(fetched, lines_of, append, quarantine, checkpoint, every, report)
+    order = Order("fetch_id", batch_limit)
+    return start_intake(fetched, order, lines_of, append, quarantine, checkpoint, every, report)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:

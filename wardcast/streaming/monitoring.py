@@ -17,11 +17,14 @@ from wardcast.operators.blocks import self_contained_blocks
 from wardcast.operators.envelopes import topic_texts
 from wardcast.operators.incremental import stored_since
 from wardcast.operators.reports import line_counters, read_lines
-from wardcast.operators.shaping import last_of, sums_of
+from wardcast.operators.shaping import last_of, sums_of, with_long_counts
 from wardcast.schema import COUNTS_DDL, FACT_KEY, METRICS
+from wardcast.sources.facts import FactTable
+from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch
-from wardcast.sources.tables import AppendLog, Table
+from wardcast.sources.tables import Table
 from wardcast.streaming.batches import Batch, start_batches
+from wardcast.streaming.ordering import Order
 from wardcast.streaming.replay import replay
 
 # A day's totals, and how many values each is made of: a total without values is null, not 0.
@@ -41,7 +44,7 @@ def start_daily_totals(rows: DataFrame, totals: Table, checkpoint: str, every: s
     so the other regions of those days are not added up again.
     """
     totals.create()
-    digests = _digest_log(rows.sparkSession, checkpoint)
+    digests = _digest_table(rows.sparkSession, checkpoint)
 
     def handle(batch: Batch) -> None:
         arrived, earlier = _remember(batch, digests)
@@ -77,19 +80,19 @@ def late_notice_log(spark: SparkSession, path: str) -> AppendLog:
 def start_late_notices(
     rows: DataFrame, notices: AppendLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append a notice for every late row. Messages must arrive whole and in order.
+    """Append a notice for every late row. The job stops unless messages arrive whole and in order.
 
     A ``gap_fill`` is its day's first report, a ``repeat`` has the counts last stored for that day,
     and a ``correction`` has others. Rows of one message do not see each other.
     """
     notices.create()
-    digests = _digest_log(rows.sparkSession, checkpoint)
+    digests = _digest_table(rows.sparkSession, checkpoint)
 
     def handle(batch: Batch) -> None:
         _, earlier = _remember(batch, digests)
         notices.append(_late_rows(batch.rows, earlier), batch.token)
 
-    return start_batches(_single_rows(rows), handle, checkpoint, every)
+    return start_batches(_single_rows(rows), handle, checkpoint, every, order=Order("message_seq", strict=True))
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -179,10 +182,11 @@ def stream_ingest_counters(spark: SparkSession, data_dir: str, runs: int = 1) ->
     return counters.read()
 
 
-def _digest_log(spark: SparkSession, checkpoint: str) -> AppendLog:
-    """What a job remembers of past batches: the last row of each region and day in every batch."""
-    ddl = f"region string, report_date date, origin_id bigint, n_rows bigint, {COUNTS_DDL}"
-    return AppendLog(spark, f"{checkpoint}/digests", ddl).create()
+def _digest_table(spark: SparkSession, checkpoint: str) -> FactTable:
+    """What a job remembers: a digest per region and day, ``now`` and ``before`` the last ``batch`` that changed it."""
+    digest = f"struct<origin_id bigint, {COUNTS_DDL}, n_rows bigint>"
+    ddl = f"region string, report_date date, batch bigint, now {digest}, before {digest}"
+    return FactTable(spark, f"{checkpoint}/digests", ddl).create()
 
 
 def _single_rows(history: DataFrame) -> DataFrame:
@@ -195,14 +199,25 @@ def _digest(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*FACT_KEY).agg(*last_of(["origin_id", *METRICS], "origin_id"), *sums_of(["n_rows"]))
 
 
-def _remember(batch: Batch, digests: AppendLog) -> tuple[DataFrame, DataFrame | None]:
-    """Log the batch's digest, and give it with what earlier batches, if any, knew of its regions.
+def _remember(batch: Batch, digests: FactTable) -> tuple[DataFrame, DataFrame | None]:
+    """Store the batch's digest, and give it with what earlier batches, if any, knew of its regions.
 
     Days before a region's first in the batch are left out: its rows can neither replace nor trail them.
     """
-    digests.append(_digest(batch.rows).sortWithinPartitions("report_date"), batch.token)
-    earlier, arrived = digests.split_at(batch.token)
-    return arrived, stored_since(earlier, arrived) if batch.number else None
+    arrived = batch.scratch.materialize(with_long_counts(_digest(batch.rows)))
+    own, before = F.struct("origin_id", *METRICS, "n_rows"), F.col("before")
+    numbered = arrived.withColumn("batch", F.lit(batch.number))
+    if not batch.number:
+        digests.overwrite(numbered.withColumns({"now": own, "before": F.when(F.lit(False), own)}))
+        return arrived, None
+
+    # A batch that is repeated may find its own digests stored already.
+    known = F.when(F.col("batch") == batch.number, before).otherwise(F.col("now")).alias("before")
+    earlier = batch.scratch.materialize(stored_since(digests, arrived).select(*FACT_KEY, known).dropna(subset="before"))
+    last = F.when(before.origin_id > F.col("origin_id"), before).otherwise(own)
+    now = last.withField("n_rows", F.col("n_rows") + F.zeroifnull(before.n_rows))
+    digests.upsert(numbered.join(earlier, list(FACT_KEY), "left").withColumn("now", now), FACT_KEY)
+    return arrived, earlier.select(*FACT_KEY, "before.*")
 
 
 def _contributions(digest: DataFrame, sign: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that write to the topic."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -11,23 +12,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.operators.envelopes import decode_records, event_texts, file_texts, poll_texts, seal
 from wardcast.plans.files import DEFAULT_AS_OF, FILE_KEY, catch_up_files
+from wardcast.schema import PROVENANCE
 from wardcast.sources import stores
 from wardcast.sources.inputs import read_input
+from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch
-from wardcast.sources.tables import AppendLog
 from wardcast.sources.topics import MAX_RECORD_BYTES, FolderTopic, Topic
 from wardcast.streaming.batches import Batch, start_batches
+from wardcast.streaming.ordering import Order
 from wardcast.streaming.replay import replay
 
 log = logging.getLogger(__name__)
 
 
 def start_event_publisher(
-    events: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None = None
+    events: DataFrame,
+    topic: Topic,
+    quarantine: AppendLog,
+    checkpoint: str,
+    every: str | None = None,
+    batch_limit: int | None = None,
 ) -> StreamingQuery:
     """Publish the message of each log event under a fresh id; set aside malformed and oversize ones."""
     keep = [F.col("event_seq").alias("record_offset"), F.col("received_at").alias("produced_at")]
-    return _start_publisher(event_texts(events, keep), topic, quarantine, checkpoint, every)
+    handle = _publisher(partial(event_texts, keep=keep), topic, quarantine)
+    return start_batches(events, handle, checkpoint, every, order=Order("event_seq", batch_limit))
 
 
 def publish_shipper_events(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -39,8 +48,9 @@ def start_poll_publisher(
     polls: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish each daily message of a weekly answer as a record of its own."""
-    texts = poll_texts(polls, keep=[F.col("polled_at").alias("produced_at")])
-    return _start_publisher(texts, topic, quarantine, checkpoint, every, order=["origin_id", "part_no"])
+    texts_of = partial(poll_texts, keep=[F.col("polled_at").alias("produced_at")])
+    handle = _publisher(texts_of, topic, quarantine, order=["origin_id", "part_no"])
+    return start_batches(polls, handle, checkpoint, every, order=Order("poll_id"))
 
 
 def publish_weekly_polls(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -50,10 +60,18 @@ def publish_weekly_polls(spark: SparkSession, data_dir: str, runs: int = 1) -> D
 
 
 def publish_catch_up(files: DataFrame, as_of: date, topic: Topic, quarantine: AppendLog) -> None:
-    """Publish the daily files of a catch-up run, so that the main job meets each feed's days in order."""
+    """Publish the daily files of a catch-up run, so that the main job meets each feed's days in order.
+
+    A fetch always gets the same key, so a rerun adds just the files that have landed or changed since.
+    """
     topic.create()
     texts = file_texts(catch_up_files(files, as_of), keep=[*FILE_KEY, F.col("fetched_at").alias("produced_at")])
-    _publish(texts, topic, quarantine.create(), f"catch-up-{as_of}", order=FILE_KEY)
+    with Scratch(files.sparkSession, "sealed") as scratch:
+        sealed = scratch.materialize(seal(texts, F.concat_ws("/", *FILE_KEY), MAX_RECORD_BYTES))
+        quarantine.create().append_missing(_refused(sealed), PROVENANCE)
+        new = scratch.materialize(topic.lacking(sealed.where(F.isnull("reason"))))
+        topic.publish(new, uuid.uuid4().hex, order=FILE_KEY)
+        log.info("published %d of the %d daily files in the range", new.count(), sealed.count())
 
 
 def publish_daily_files(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -92,23 +110,27 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Pass on the first record of each distinct message, and count what each batch drops.
 
-    Spark's state store remembers the first offset of every message's SHA-256 digest, for good. An
-    aggregation is used instead of ``dropDuplicates``, which keeps an arbitrary copy and sends all
-    copies of a message to one task. Records must arrive in offset order.
+    Spark's state store remembers how many copies of every message's SHA-256 digest it has seen, for good.
+    An aggregation is used instead of ``dropDuplicates``, which keeps an arbitrary copy and sends all
+    copies of a message to one task. A message passes in the first batch that has it, and never again,
+    even if a copy with a lower offset comes later.
     """
     topic.create()
     counts.create()
     digests = decode_records(records).select(*records.columns, F.unhex(F.sha2("message", 256)).alias("digest"))
-    firsts = digests.where(F.isnotnull("digest")).groupBy("digest").agg(F.min("record_offset").alias("first_offset"))
-    # A batch then holds its records, and the first offset of each message among them.
-    combined = digests.unionByName(firsts.select("first_offset"), allowMissingColumns=True)
+    seen = digests.where(F.isnotnull("digest")).groupBy("digest").agg(F.count("*").alias("n_seen"))
+    # A batch then holds its records, and for each message among them the number of its copies so far.
+    combined = digests.unionByName(seen, allowMissingColumns=True)
+    # The offsets of several partitions do not rise from batch to batch, so those records get new ones.
+    order = ["record_offset"] if "partition" in records.columns else []
 
     def handle(batch: Batch) -> None:
         rows = batch.scratch.materialize(batch.rows)
-        arrived = rows.where(F.isnull("first_offset")).drop("first_offset")
-        first_offsets = rows.select(F.col("first_offset").alias("origin_id"), F.lit(0).alias("part_no"))
-        judged = arrived.join(first_offsets, F.col("record_offset") == F.col("origin_id"), "left")
-        topic.publish(judged.where(F.isnotnull("origin_id")), batch.token)
+        is_new = F.max("n_seen") == F.count("record_offset")
+        firsts = rows.groupBy("digest").agg(F.when(is_new, F.min("record_offset")).alias("origin_id"))
+        firsts = firsts.select("origin_id", F.lit(0).alias("part_no"))
+        judged = rows.where(F.isnull("n_seen")).join(firsts, F.col("record_offset") == F.col("origin_id"), "left")
+        topic.publish(judged.where(F.isnotnull("origin_id")), batch.token, order)
         n_passed, n_readable = F.count("origin_id"), F.count("digest")
         tally = judged.select(F.lit(batch.number), n_passed, n_readable - n_passed, F.count("*") - n_readable)
         counts.append(tally.toDF(*counts.columns), batch.token)
@@ -125,26 +147,25 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, runs: int = 1) ->
     return decode_records(topic.read()).select("record_offset", "message")
 
 
-def _publish(texts: DataFrame, topic: Topic, quarantine: AppendLog, token: str, order: Sequence[str]) -> None:
-    with Scratch(texts.sparkSession, "sealed") as scratch:
-        sealed = scratch.materialize(seal(texts, token, MAX_RECORD_BYTES))
+def _publisher(
+    texts_of: Callable[[DataFrame], DataFrame], topic: Topic, quarantine: AppendLog, order: Sequence[str] = ()
+) -> Callable[[Batch], None]:
+    topic.create()
+    quarantine.create()
+
+    def publish(batch: Batch) -> None:
+        sealed = batch.scratch.materialize(seal(texts_of(batch.rows), batch.token, MAX_RECORD_BYTES))
         n_texts, n_refused = sealed.select(F.count("*"), F.count("reason")).first()
         if n_refused:
-            quarantine.append(sealed.where(F.isnotnull("reason")).withColumn("line_no", F.lit(0)), token)
-        topic.publish(sealed.where(F.isnull("reason")), token, order)
-    log.info("%d messages are on the topic and %d in the quarantine", n_texts - n_refused, n_refused)
+            quarantine.append(_refused(sealed), batch.token)
+        topic.publish(sealed.where(F.isnull("reason")), batch.token, order)
+        log.info("%d messages are on the topic and %d in the quarantine", n_texts - n_refused, n_refused)
 
+    return publish
 
-def _start_publisher(
-    texts: DataFrame, topic: Topic, quarantine: AppendLog, checkpoint: str, every: str | None, order: Sequence[str] = ()
-) -> StreamingQuery:
-    topic.create()
-    quarantine.create()
-
-    def handle(batch: Batch) -> None:
-        _publish(batch.rows, topic, quarantine, batch.token, order)
 
-    return start_batches(texts, handle, checkpoint, every)
+def _refused(sealed: DataFrame) -> DataFrame:
+    return sealed.where(F.isnotnull("reason")).withColumn("line_no", F.lit(0))
 
 
 def _published(
