@@ -25,7 +25,8 @@ TILE_TEXTS = 128
 # A text's place in a bucket; ``shared`` says that the bucket is already known to hold another.
 _ENTRY = np.dtype([("bucket", "<i8"), ("node", "<u8", 2), ("shared", "?")])
 _BUFFER_BYTES = 8 * 2**20
-_SIGNING_BYTES = 2**17
+_SIGNING_BYTES = 2**16
+_VERIFYING_BYTES = 2**14
 
 
 class Similarity(Protocol):
@@ -150,7 +151,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     def link(batch: pa.RecordBatch) -> pa.RecordBatch:
         roots, cuts = batch["root"].to_pylist(), run_offsets(batch["tile"].to_numpy()).tolist()
         places, links = bytes_of(batch["text"])[1], set()
-        for tiles_at in gathered(zip(cuts, cuts[1:]), _SIGNING_BYTES, lambda at: places[at[1]] - places[at[0]]):
+        for tiles_at in gathered(zip(cuts, cuts[1:]), _VERIFYING_BYTES, lambda at: places[at[1]] - places[at[0]]):
             first, last = tiles_at[0][0], tiles_at[-1][1]
             alike = similarity.verifier(batch["text"][first:last])
             for start, end in tiles_at:

@@ -41,17 +41,22 @@ class LineSimilarity:
         return mix(weighted.reshape(self.bands, self.rows, -1).sum(axis=1))
 
     def verifier(self, texts: pa.Array) -> Callable[[int, int], bool]:
-        lines, width = texts.to_pylist(), self.shingle_chars
+        hashes, offsets = self._shingles(texts)
+        numbers = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.int64)
+        highest = np.maximum.reduceat(numbers, offsets[:-1])
 
         @cache
-        def shingle_set(place: int) -> set[str]:
-            line = lines[place]
-            return {line[start : start + width] for start in range(max(len(line) - width + 1, 1))}
+        def shingle_set(place: int) -> tuple[int, int]:
+            """A line's shingles as the bits of one integer, and how many they are."""
+            present = np.zeros(highest[place] + 1, bool)
+            present[numbers[offsets[place] : offsets[place + 1]]] = True
+            bits = int.from_bytes(np.packbits(present, bitorder="little"), "little")
+            return bits, bits.bit_count()
 
         def alike(a: int, b: int) -> bool:
-            first, second = shingle_set(a), shingle_set(b)
-            common = len(first & second)
-            return common / (len(first) + len(second) - common) >= self.threshold
+            (first, n_first), (second, n_second) = shingle_set(a), shingle_set(b)
+            common = (first & second).bit_count()
+            return common / (n_first + n_second - common) >= self.threshold
 
         return alike
 
