@@ -15,6 +15,8 @@ import numpy as np
 from wardcast.llm.arrays import run_offsets
 
 _PADDING = -1
+# A small batch is trained on in fewer lanes, so that it still makes about this many updates.
+_LEAST_WINDOWS = 128
 
 
 @dataclass(frozen=True)
@@ -64,13 +66,17 @@ class Gru:
             np.add.at(totals, texts.ravel()[places], log_probabilities.astype(np.float64))
         return totals
 
-    def trained(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> tuple[np.ndarray, int]:
-        """The parameters after one pass of Adam over batches of texts, and the number of tokens read."""
+    def trained(self, batches: Iterable[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
+        """The parameters after one pass of Adam over batches of texts laid end to end, and the number of tokens.
+
+        A batch is cut into lanes of equal length, so that a very long text does not leave the other lanes idle.
+        """
         parameters = self.parameters.copy()
         mean, square, n_steps, n_tokens = np.zeros_like(parameters), np.zeros_like(parameters), 0, 0
-        for ids, offsets in batches:
+        for ids in batches:
             state, n_tokens = 0, n_tokens + len(ids)
-            for inputs, targets, _ in self._windows(ids, offsets):
+            n_lanes = min(self.shape.lanes, math.ceil(len(ids) / (_LEAST_WINDOWS * self.shape.window)))
+            for inputs, targets, _ in self._windows(ids, np.arange(n_lanes + 1) * len(ids) // n_lanes):
                 gradient, state = self.gradient(parameters, inputs, targets, state)
                 # The tiny constant keeps the means of unused parameters from decaying into slow subnormal numbers.
                 gradient = gradient / max(float(np.linalg.norm(gradient)), targets.size) + 1e-15

@@ -107,9 +107,8 @@ def _train(model: Gru, rows: DataFrame, vocabulary: Vocabulary, rate: float) ->
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, words = shared.value
-        tokenized = (token_keys(batch["text"]) for batch in slices(batches))
-        parts = ((words.ids(keys).astype(np.int32), np.diff(offsets)) for keys, offsets in tokenized)
-        parameters, n_tokens = start.trained(map(_joined, gathered(parts, _TOKENS_AT_ONCE, _n_tokens)), rate)
+        ids = (words.ids(token_keys(batch["text"])[0]).astype(np.int32) for batch in slices(batches))
+        parameters, n_tokens = start.trained(map(np.concatenate, gathered(ids, _TOKENS_AT_ONCE, len)), rate)
         if n_tokens:
             pieces = np.arange(len(cuts) - 1)
             values = list_array(parameters, cuts)
@@ -143,12 +142,13 @@ class _Scorer:
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's ``base`` score without its ``rare`` words, and what the model ``gain``s over the counts."""
-        for parts in gathered(map(self._count, slices(batches)), _TOKENS_AT_ONCE, _n_tokens):
-            counted = pa.concat_batches([part[2] for part in parts])
-            gains = self._model.log_likelihoods(*_joined(parts)) / math.log(10) - counted["of_ids"].to_numpy()
+        for parts in gathered(map(self._count, slices(batches)), _TOKENS_AT_ONCE, lambda part: len(part[0])):
+            ids, counted = np.concatenate([part[0] for part in parts]), pa.concat_batches([part[1] for part in parts])
+            scores = self._model.log_likelihoods(ids, offsets_of(counted["n_tokens"])) / math.log(10)
+            gains = scores - counted["of_ids"].to_numpy()
             yield counted.drop_columns("of_ids").append_column("gain", pa.array(gains))
 
-    def _count(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    def _count(self, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
         keys, offsets = token_keys(batch["text"])
         ids, places = self._vocabulary.ids(keys), self._common.find(keys)
         counted = {
@@ -160,18 +160,9 @@ class _Scorer:
             "rare": list_array(keys[places < 0], offsets_of(row_sums(places < 0, offsets))),
             "of_ids": row_sums(self._id_scores[ids], offsets),
         }
-        return ids.astype(np.int32), np.diff(offsets), pa.record_batch(counted)
+        return ids.astype(np.int32), pa.record_batch(counted)
 
 
 def _score(rows: DataFrame, scorer: _Scorer) -> DataFrame:
     shared = share(rows.sparkSession, scorer)
     return rows.select("doc_id", "held_out", "text").mapInArrow(lambda batches: shared.value.score(batches), _SCORES)
-
-
-def _n_tokens(part: tuple) -> int:
-    return len(part[0])
-
-
-def _joined(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Parts that begin with ids and their texts' lengths, as one ragged array."""
-    return np.concatenate([part[0] for part in parts]), offsets_of(np.concatenate([part[1] for part in parts]))
