@@ -8,6 +8,7 @@ from tests.builders import day
 from wardcast.catalog import dataset_jobs
 from wardcast.operators.envelopes import topic_texts
 from wardcast.operators.reports import read_lines, valid_lines
+from wardcast.operators.skew import HOT_REGIONS
 from wardcast.plans.files import files_between
 from wardcast.sources.inputs import read_input
 
@@ -53,6 +54,11 @@ def test_all_windows_and_sums_of_a_rolling_job_share_one_shuffle_and_one_sort(pl
     assert "Python" not in plan
 
 
+def test_regions_that_are_named_as_hot_are_aggregated_apart(setting, plan_of):
+    setting(HOT_REGIONS, "07, 11")
+    assert "In(region, [07,11])" in plan_of("trend_forecast_h7")
+
+
 def test_a_ranking_keeps_only_its_leaders_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("fastest_rising_regions")
 

@@ -1,8 +1,8 @@
 """Keeping a hot key from landing in one task.
 
-``spark.wardcast.hotKeyRows`` is the number of rows below which a key is never split, and
-``spark.wardcast.broadcastRows`` the most region codes that are broadcast. Both change how work is
-divided, never a result.
+``spark.wardcast.hotKeyRows`` is the number of rows below which a key is never split,
+``spark.wardcast.hotRegions`` may name the regions that are, and ``spark.wardcast.broadcastRows`` is the
+most region codes that are broadcast. They change how work is divided, never a result.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.wardcast.hotKeyRows"
+HOT_REGIONS = "spark.wardcast.hotRegions"
 BROADCAST_ROWS = "spark.wardcast.broadcastRows"
 
 # How many sampled rows stand for one task's share of a key. A key with two shares is hot.
@@ -24,13 +25,10 @@ def shrink_hot_regions(rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]
     """Make the rows safe to shuffle by region, by passing those of hot regions through ``shrink``.
 
     That is an aggregation which leaves a few rows per region and day. It costs a shuffle, which the
-    other regions are spared. The hot ones are found in a sample; if they are too many to list,
-    all rows are aggregated.
+    other regions are spared. The hot ones are found in a sample, unless a setting names them; if they
+    are too many to list, all rows are aggregated.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    expected = min(SAMPLES_PER_SHARE, threshold)
-    sampled = rows.select("region").sample(expected / threshold, seed=0).groupBy("region").count()
-    hot = [region for region, _ in sampled.where(F.col("count") >= 2 * expected).take(_MAX_LISTED_REGIONS + 1)]
+    hot = _hot_regions(rows)
     if not hot:
         return rows
     if len(hot) > _MAX_LISTED_REGIONS:
@@ -94,6 +92,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _hot_regions(rows: DataFrame) -> list[str]:
+    if (known := rows.sparkSession.conf.get(HOT_REGIONS, None)) is not None:
+        return known.replace(",", " ").split()
+    threshold = hot_key_rows(rows.sparkSession)
+    expected = min(SAMPLES_PER_SHARE, threshold)
+    sampled = rows.select("region").sample(expected / threshold, seed=0).groupBy("region").count()
+    return [region for region, _ in sampled.where(F.col("count") >= 2 * expected).take(_MAX_LISTED_REGIONS + 1)]
+
+
 def _salts_per_key(left: DataFrame, right: DataFrame, key: Sequence[str], may_salt_right: bool) -> DataFrame:
     spark = left.sparkSession
     sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))

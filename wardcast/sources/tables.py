@@ -70,7 +70,7 @@ class DeclaredTable:
         return self.spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(self.schema)))
 
     def _before_adding(self, rows: DataFrame) -> None:
-        """Called with new rows once they are safely written, and before they appear in the table."""
+        """Called with new rows before they appear in the table."""
 
     def _declaration(self) -> dict:
         types = {field.name: field.dataType.simpleString() for field in self.schema}
@@ -112,6 +112,7 @@ class _ReplaceableTable(DeclaredTable):
 
     def _change(self, rows: DataFrame, plan: dict) -> None:
         if self.open().is_new():
+            self._before_adding(rows)
             self.overwrite(rows)
             return
         staged = Draft(self._root, "_change")
@@ -150,9 +151,9 @@ class JsonLines(_ReplaceableTable):
 class Table(_ReplaceableTable):
     """A table that is replaced or upserted, whole or a partition at a time.
 
-    With ``cluster_by``, files are sorted by that text column. If ``spark.wardcast.buckets`` is set
-    when such a table is created, each partition is also split into that many folders by a hash of
-    the column, and a change to a few keys rewrites only their buckets.
+    With ``cluster_by``, files are sorted by that text column. Each partition is then also split into
+    buckets by a hash of the column, so that a change to a few keys rewrites only theirs. Their number
+    is fixed when the table is created: ``spark.wardcast.buckets``, or one per 200 shuffle partitions.
     """
 
     def __init__(
@@ -164,7 +165,9 @@ class Table(_ReplaceableTable):
     def create(self) -> Self:
         is_absent = not self.exists()
         super().create()
-        if is_absent and self.cluster_by and (count := int(self.spark.conf.get(BUCKETS, "1"))) > 1:
+        setting = self.spark.conf.get
+        count = int(setting(BUCKETS, None) or int(setting("spark.sql.shuffle.partitions")) // 200)
+        if is_absent and self.cluster_by and count > 1:
             self._root.write_text(_BUCKET_COUNT, str(count))
         return self
 
@@ -187,7 +190,8 @@ class Table(_ReplaceableTable):
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders that ``rows`` fall in; these are collected by name."""
-        return self._read_folders(self._folders_of(rows)) if self._folder_columns() else self.read()
+        has_several = self.partition_by or self._n_buckets() > 1
+        return self._read_folders(self._folders_of(rows)) if has_several else self.read()
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: Sequence[object] = ()) -> None:
         """Insert or replace ``rows`` by key, rewriting only the folders that they fall in.
