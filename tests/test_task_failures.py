@@ -1,9 +1,9 @@
 """Tasks that are lost halfway and run again must leave the same tables as tasks that are not."""
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tests.builders import failing_once
 from tests.checking import rows_of
 from wardcast.plans import ingest, maps, store, trends
 from wardcast.sources import stores
@@ -12,18 +12,6 @@ from wardcast.sources.inputs import read_input
 pytestmark = pytest.mark.usefixtures("everything_hot")
 
 
-def failing_once(rows: DataFrame) -> DataFrame:
-    """The same rows, but every task that reads them dies after its first batch on its first attempt."""
-
-    def pass_on(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError("lost")
-
-    return rows.repartition(3).mapInArrow(pass_on, rows.schema)
-
-
 def rebuilt(history: DataFrame, folder: str) -> DataFrame:
     table = stores.fitted_table(history.sparkSession, folder)
     store.rebuild(history, table)
