@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import plain
-from wardcast.llm.arrays import SortedHashes, offsets_of
+from wardcast.llm.arrays import RowSets, SortedHashes, offsets_of
 from wardcast.llm.packing import pack_sorted, unpack_sorted
 from wardcast.llm.words import Words, shingles
 
@@ -45,3 +45,11 @@ def test_a_short_text_is_one_shingle(texts):
     assert np.diff(offsets).tolist() == [len(own) for own in expected]
     flat = sum(expected, [])
     assert len(set(flat)) == len(set(hashes.tolist())) == len(set(zip(flat, hashes.tolist())))
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 30), min_size=1), min_size=1))
+def test_rows_intersect_as_sets_do(rows):
+    sets = RowSets(np.array(sum(rows, [])), offsets_of([len(row) for row in rows]))
+    assert sets.sizes == [len(set(row)) for row in rows]
+    assert all(sets.n_common(0, other) == len(set(rows[0]) & set(rows[other])) for other in range(1, len(rows)))

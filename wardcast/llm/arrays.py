@@ -3,6 +3,8 @@
 A ragged array is flat ``values`` with ``offsets``: its row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -134,3 +136,26 @@ class SortedHashes:
             seen[behind] = self._hashes[at[behind]]
             behind = behind[seen[behind] < wanted[behind]]
         return np.where(seen == wanted, self._places[at], np.int64(-1))
+
+
+class RowSets:
+    """The rows of a ragged array as sets, for intersecting many pairs of them.
+
+    A row becomes the bits of one integer. Values that occur only once get no bit, which keeps the integers short.
+    """
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        numbers = pa.array(values).dictionary_encode().indices.to_numpy()
+        is_repeated = np.bincount(numbers) > 1
+        has_bit = is_repeated.take(numbers)
+        bits, n_bits = np.cumsum(is_repeated).take(numbers[has_bit]), row_sums(has_bit, offsets)
+        self._rows = []
+        for start, end in pairwise(offsets_of(n_bits).tolist()):
+            present = np.zeros(bits[start:end].max(initial=0) + 1, bool)
+            present[bits[start:end]] = True
+            self._rows.append(int.from_bytes(np.packbits(present, bitorder="little"), "little"))
+        self.sizes = (np.diff(offsets) - n_bits + [row.bit_count() for row in self._rows]).tolist()
+
+    def n_common(self, a: int, b: int) -> int:
+        """The size of the intersection of two different rows."""
+        return (self._rows[a] & self._rows[b]).bit_count()

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.llm.alignment import within_edits
-from wardcast.llm.arrays import mix, odd_multipliers, owners_of, ranges, run_offsets
+from wardcast.llm.arrays import RowSets, mix, odd_multipliers, owners_of, ranges, run_offsets
 from wardcast.llm.banding import TILE_TEXTS, similar_groups
 from wardcast.llm.documents import carrying, digest, restored, texts_of
 from wardcast.llm.execution import Workspace, lasting, look_up
@@ -51,17 +50,13 @@ class EditSimilarity:
 
     def verifier(self, texts: pa.Array) -> Callable[[int, int], bool]:
         hashes, offsets = self._shingles(texts)
-        sequences, labelled = np.split(hashes, offsets[1:-1]), np.split(_labelled(hashes, offsets), offsets[1:-1])
-
-        @cache
-        def occurrences(place: int) -> set[int]:
-            return set(labelled[place].tolist())
+        sequences, occurrences = np.split(hashes, offsets[1:-1]), RowSets(_labelled(hashes, offsets), offsets)
 
         def alike(a: int, b: int) -> bool:
-            shorter, longer = sorted((len(sequences[a]), len(sequences[b])))
+            longer = max(len(sequences[a]), len(sequences[b]))
             needed = math.ceil(longer * self.threshold - 1e-9)
             # An alignment cannot match more shingles than the texts share.
-            if shorter < needed or len(occurrences(a) & occurrences(b)) < needed:
+            if occurrences.n_common(a, b) < needed:
                 return False
             return within_edits(sequences[a].tolist(), sequences[b].tolist(), longer - needed)
 
