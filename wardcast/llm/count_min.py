@@ -2,11 +2,10 @@
 
 Each block of the corpus sketches its own items. Such a sketch is almost empty, so only the cells that it counts
 in are listed. The table is cut into shards of consecutive cells, and the blocks' sketches are added up shard by
-shard. Each block then gets back those of its cells whose sum is above one. Counts stop at two, as the only
+shard. Each block then learns which of its cells have a sum above one. Counts stop at two, as the only
 question is whether an item may occur more than once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import SortedHashes, mix, odd_multipliers, offsets_of, row_sums, run_offsets
+from wardcast.llm.arrays import SortedHashes, mix, odd_multipliers, offsets_of, ranges, row_sums, run_offsets
 from wardcast.llm.packing import pack_sorted, unpack_sorted
 
-SKETCH_SCHEMA = "shard long, block long, cells binary"
+SKETCH_SCHEMA = "shard long, block long, first long, cells binary"
 
 MAX_SHARD_CELLS = 2**22
 
@@ -30,41 +29,45 @@ class CountMin:
     depth: int
     shard_cells: int = MAX_SHARD_CELLS
 
-    def sketch(self, block: int, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One block's sketch, with a row per shard. A cell is listed twice if it counts more than one."""
-        for row in range(self.depth):
-            cells = np.sort(self._cells(hashes, row))
-            cells = np.delete(cells, np.flatnonzero(cells[2:] == cells[:-2]))
-            shards = cells // self.shard_cells
-            offsets = run_offsets(shards)
-            blocks = np.full(len(offsets) - 1, block)
-            yield pa.record_batch({"shard": shards[offsets[:-1]], "block": blocks, "cells": pack_sorted(cells, offsets)})
+    def sketch(self, block: int, hashes: np.ndarray) -> pa.RecordBatch:
+        """One block's sketch, with a row per shard: its ``cells``, and the place of the ``first`` in the whole list."""
+        cells = self._listed_cells(hashes)
+        shards = cells // self.shard_cells
+        offsets = run_offsets(shards)
+        firsts, packed = offsets[:-1], pack_sorted(cells, offsets)
+        blocks = np.full(len(firsts), block)
+        return pa.record_batch({"shard": shards[firsts], "block": blocks, "first": firsts, "cells": packed})
 
     def merge(self, sketches: DataFrame) -> DataFrame:
-        """Add up the sketches, and give each ``block`` its ``crowded`` cells: those that count above one."""
+        """Add up the sketches. Each ``block`` gets the places of its ``crowded`` cells, which count above one."""
 
         def merge_shard(shard: pa.Table) -> pa.Table:
             cells, offsets = unpack_sorted(shard["cells"].combine_chunks())
-            places = cells % self.shard_cells
+            cells -= shard["shard"][0].as_py() * self.shard_cells
             counts = np.zeros(self.shard_cells, np.int32)
-            np.add.at(counts, places, np.int32(1))
-            crowded = counts[places] > 1
-            sizes = row_sums(crowded, offsets)
-            answers = pack_sorted(cells[crowded], offsets_of(sizes[sizes > 0]))
-            return pa.table({"block": shard["block"].filter(sizes > 0), "cells": answers})
+            np.add.at(counts, cells, np.int32(1))
+            crowded = counts[cells] > 1
+            places, sizes = ranges(shard["first"].to_numpy(), np.diff(offsets)), row_sums(crowded, offsets)
+            answers = pack_sorted(places[crowded], offsets_of(sizes[sizes > 0]))
+            return pa.table({"block": shard["block"].filter(sizes > 0), "places": answers})
 
-        merged = sketches.groupBy("shard").applyInArrow(merge_shard, "block long, cells binary")
-        return merged.groupBy("block").agg(F.collect_list("cells").alias("crowded"))
+        merged = sketches.groupBy("shard").applyInArrow(merge_shard, "block long, places binary")
+        return merged.groupBy("block").agg(F.collect_list("places").alias("crowded"))
 
     def maybe_repeated(self, hashes: np.ndarray, crowded: pa.Array) -> np.ndarray:
         """The places of a block's items whose estimate, the least count over the rows, is above one."""
-        cells = np.sort(unpack_sorted(crowded)[0])
+        cells = self._listed_cells(hashes)[np.sort(unpack_sorted(crowded)[0])]
         above_one = SortedHashes(cells[run_offsets(cells)[:-1]])
         places = np.arange(len(hashes))
         for row in range(self.depth):
             places = places[above_one.find(self._cells(hashes[places], row)) >= 0]
         return places
 
+    def _listed_cells(self, hashes: np.ndarray) -> np.ndarray:
+        """The cells that the items count in, ascending. One that counts more than one is listed twice."""
+        cells = np.concatenate([np.sort(self._cells(hashes, row)) for row in range(self.depth)])
+        return np.delete(cells, np.flatnonzero(cells[2:] == cells[:-2]))
+
     def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
         columns = mix(hashes + odd_multipliers(self.depth, seed=3)[row]) % self.width
         return columns.view(np.int64) + row * self.width

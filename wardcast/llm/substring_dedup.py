@@ -41,8 +41,7 @@ def remove_repeated_windows(
     blocks = blocks.select("block", "content")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _opened(batches, window):
-            yield from counter.sketch(block.number, block.hashes(seed=1))
+        return (counter.sketch(block.number, block.hashes(seed=1)) for block in _opened(batches, window))
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (block.suspects(counter) for block in _opened(batches, window))
@@ -56,6 +55,7 @@ def remove_repeated_windows(
         # A block reports each window once, so even the commonest window makes a small group.
         grouped = suspects.withColumn("owner", F.min("first_rank").over(Window.partitionBy("high", "low")))
         repeats = grouped.where(F.col("again") | (F.col("owner") < F.col("first_rank")))
+        repeats = repeats.select("block", "place", "owner").repartition("block")
         repeats = lasting(repeats.groupBy("block").agg(F.collect_list(F.struct("place", "owner")).alias("repeats")))
     return _beside(blocks, repeats, "left").mapInArrow(cut, _RESULT)
 
@@ -131,7 +131,8 @@ def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
                 writer.write_batch(block)
             yield pa.record_batch({"n_bytes": [block["text"].nbytes], "content": [content.getvalue().to_pybytes()]})
 
-    return rows.mapInArrow(compress, "n_bytes long, content binary").withColumn("block", F.monotonically_increasing_id())
+    blocks = rows.mapInArrow(compress, "n_bytes long, content binary")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def _beside(blocks: DataFrame, findings: DataFrame, how: str) -> DataFrame:
