@@ -86,6 +86,16 @@ def test_an_older_record_that_lands_later_does_not_undo_a_correction(spark, tmp_
     assert trends(store) == [(day(1), 11, 11)]
 
 
+def test_a_job_that_goes_on_lists_first_days_and_still_finds_a_paused_region(spark, tmp_path, landing, start):
+    store = stores.fitted_log(spark, f"{tmp_path}/store")
+    batches = [[], [], [], [("2", 1, 5)], [("1", 1, 10), ("1", 101, 20)], [("1", 201, 60)]]
+    for offset, lines in enumerate(batches):
+        land(landing, "topic_records", [record(offset, report(*lines))])
+        start(fitting.start_trend_append, store).awaitTermination()
+    assert store.knows_first_days()
+    assert trends(store)[-1] == (day(201), 60, 55)
+
+
 def test_the_main_job_refuses_a_store_of_another_schema(spark, tmp_path, start):
     stores.report_log(spark, f"{tmp_path}/store").create()
     with pytest.raises(SchemaMismatch):

@@ -56,16 +56,19 @@ def nearby_history(store: FactStore, arriving: DataFrame, scratch: Scratch, look
 
     For each arriving region these are its rows from its ``first_day`` of arrival on, and at least
     the ``lookback`` latest before that. Most regions find those in the last few weeks. Older days are
-    searched only for the regions that do not, and that the store knows to have older rows.
+    searched only for the regions that do not, unless the store knows that they have none.
     """
     regions, day, span = _regions_of(arriving), F.col("report_date"), 2 * lookback
     recent, horizon = regions.stored_from(store, span), F.date_sub("first_day", span)
-    if not store.may_have_days_before(regions.latest - span):
+    if not store.knows_first_days() and store.look_up().where(_is_before(regions.latest - span)).isEmpty():
         return recent
 
     satisfied = recent.where(day < F.col("first_day")).groupBy("region").count().where(F.col("count") >= lookback)
-    short = regions.rows.join(satisfied, "region", "left_anti").join(store.first_days().read(regions.listed), "region")
-    paused = _Regions(scratch.materialize(short.where(F.col("stored_since") < horizon).drop("stored_since")))
+    short = regions.rows.join(satisfied, "region", "left_anti")
+    if store.knows_first_days():
+        known = short.join(store.first_days().read(regions.listed), "region")
+        short = known.where(F.col("stored_since") < horizon).drop("stored_since")
+    paused = _Regions(scratch.materialize(short))
     if not paused.count:
         return recent
     old = store.look_up(paused.listed).where(_is_before(paused.latest - span))

@@ -13,9 +13,9 @@ _FIRST_DAYS_KNOWN = "_first_days_known"
 
 
 class FactStore(DeclaredTable):
-    """A store that remembers each region's first day, so that nobody searches old days for a new region.
+    """A store that can remember each region's first day, so that nobody searches old days for a new region.
 
-    That list is made when it is first needed. From then on it is updated before any rows are added,
+    That list is made when it is first asked for. From then on it is updated before any rows are added,
     so after a failure it can name too early a day, but never too late a one.
     """
 
@@ -23,22 +23,20 @@ class FactStore(DeclaredTable):
         """The rows of a few regions, or of all, from a day on; days are counted from 1970-01-01."""
         raise NotImplementedError
 
-    def may_have_days_before(self, day: int) -> bool:
-        if (self._root / _FIRST_DAYS_KNOWN).exists():
-            return True
-        return not self.look_up().where(F.col("report_date") < F.date_from_unix_date(F.lit(day))).isEmpty()
+    def knows_first_days(self) -> bool:
+        return (self._root / _FIRST_DAYS_KNOWN).exists()
 
     def first_days(self) -> Table:
         """Each stored ``region`` with a day, ``stored_since``, before which it has no row."""
         ddl = "region string, stored_since date"
         table = Table(self.spark, (self._root / _FIRST_DAYS).path, ddl, cluster_by="region").create()
-        if not (self._root / _FIRST_DAYS_KNOWN).exists() and not self.is_new():
+        if not self.knows_first_days() and not self.is_new():
             table.overwrite(_first_days_of(self.look_up()))
             self._root.write_text(_FIRST_DAYS_KNOWN, "")
         return table
 
     def _before_adding(self, rows: DataFrame) -> None:
-        if not (self._root / _FIRST_DAYS_KNOWN).exists():
+        if not self.knows_first_days():
             return
         table, arriving = self.first_days(), _first_days_of(rows)
         known = table.partitions_of(arriving).toDF("known_region", "known_day")

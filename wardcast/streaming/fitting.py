@@ -30,6 +30,9 @@ from wardcast.streaming.replay import replay
 
 _NEWEST_DAYS_DDL = f"region string, report_date date, row_id bigint, {COUNTS_DDL}"
 
+# A job that has come so far will go on, so it pays to have its store list the regions' first days.
+_BATCHES_BEFORE_LISTING = 3
+
 
 def start_trend_append(
     records: DataFrame,
@@ -57,6 +60,7 @@ def start_trend_append(
         if not store.is_new():
             earlier = batch.scratch.materialize(reachable_history(store, reports, batch.scratch))
         store.append(fit_on_arrival(reports, "origin_id", ["arrival", "line_no"], earlier), batch.token)
+        _prepare_for_more(store, batch)
 
     order = Order("record_offset", batch_limit, strict=True)
     return start_intake(records, order, _topic_reader(freeform_dates), append, quarantine, checkpoint, every, report)
@@ -206,6 +210,12 @@ def _upsert_and_refit(store: FactTable, reports: DataFrame, batch: Batch) -> Non
     else:
         updates = batch.scratch.materialize(last_reports(reports))
         store.upsert(refit_changes(store, updates, batch.scratch), FACT_KEY)
+    _prepare_for_more(store, batch)
+
+
+def _prepare_for_more(store: FactLog | FactTable, batch: Batch) -> None:
+    if batch.number >= _BATCHES_BEFORE_LISTING:
+        store.first_days()
 
 
 def _writing_to(store: FactLog | FactTable, start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
