@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import bytes_of, mix, odd_multipliers, offsets_of
+from wardcast.llm.arrays import RowSets, bytes_of, mix, odd_multipliers, offsets_of
 from wardcast.llm.banding import TILE_TEXTS, similar_groups
 from wardcast.llm.documents import DOCUMENT_KEY, carrying, digest, restored, texts_of
 from wardcast.llm.execution import Workspace, lasting
@@ -41,22 +40,11 @@ class LineSimilarity:
         return mix(weighted.reshape(self.bands, self.rows, -1).sum(axis=1))
 
     def verifier(self, texts: pa.Array) -> Callable[[int, int], bool]:
-        hashes, offsets = self._shingles(texts)
-        numbers = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.int64)
-        highest = np.maximum.reduceat(numbers, offsets[:-1])
-
-        @cache
-        def shingle_set(place: int) -> tuple[int, int]:
-            """A line's shingles as the bits of one integer, and how many they are."""
-            present = np.zeros(highest[place] + 1, bool)
-            present[numbers[offsets[place] : offsets[place + 1]]] = True
-            bits = int.from_bytes(np.packbits(present, bitorder="little"), "little")
-            return bits, bits.bit_count()
+        sets = RowSets(*self._shingles(texts))
 
         def alike(a: int, b: int) -> bool:
-            (first, n_first), (second, n_second) = shingle_set(a), shingle_set(b)
-            common = (first & second).bit_count()
-            return common / (n_first + n_second - common) >= self.threshold
+            common = sets.n_common(a, b)
+            return common / (sets.sizes[a] + sets.sizes[b] - common) >= self.threshold
 
         return alike
 
