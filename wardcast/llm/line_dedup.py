@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.functions.conditions import any_of
 from wardcast.llm.arrays import RowSets, bytes_of, mix, odd_multipliers, offsets_of
 from wardcast.llm.banding import TILE_TEXTS, similar_groups
 from wardcast.llm.documents import DOCUMENT_KEY, carrying, digest, restored, texts_of
 from wardcast.llm.execution import Workspace, lasting
 from wardcast.llm.words import shingles
 
+_SPACES = " \t\v\f\r"
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -103,4 +106,6 @@ def _first_lines(rows: DataFrame, similarity: LineSimilarity, tile_texts: int) -
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r"))
+    """The line without the white space around it. Spark's trim walks the whole line, so it is used only if needed."""
+    is_padded = any_of(line.startswith(space) | line.endswith(space) for space in _SPACES)
+    return F.when(is_padded, F.btrim(line, F.lit(_SPACES))).otherwise(line)
