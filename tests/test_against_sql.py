@@ -20,6 +20,8 @@ WITH_HOT_KEY_PATHS = [
     "viewport_region_counts",
     "viewport_shape_hits",
     "rising_region_clusters",
+    "consolidate_all_sources",
+    "map_tiles_on_demand",
 ]
 
 

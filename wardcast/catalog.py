@@ -6,12 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.plans import (
+    consolidation,
     dashboard,
     estimates,
     file_checks,
     files,
     forecasts,
     history,
+    index_sync,
     ingest,
     maps,
     models,
@@ -22,7 +24,7 @@ from wardcast.plans import (
 )
 from wardcast.streaming import fitting, indexing, landing, monitoring, publishing
 
-_LOADING = (ingest, files, file_checks, store)
+_LOADING = (ingest, files, file_checks, store, consolidation, index_sync)
 _ANALYSIS = (history, trends, forecasts, models, estimates)
 _DASHBOARD = (dashboard, maps, viewports, tiling)
 _STREAMING = (publishing, landing, fitting, indexing, monitoring)

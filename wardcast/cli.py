@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from wardcast.catalog import dataset_jobs
 from wardcast.functions.days import FILE_NAME_FORMAT
 from wardcast.operators.current import current_facts
-from wardcast.plans import dashboard, files, forecasts, ingest, maps, models, tiling
+from wardcast.plans import consolidation, dashboard, files, forecasts, index_sync, ingest, maps, models, tiling
 from wardcast.plans import store as store_jobs
 from wardcast.schema import SchemaMismatch
 from wardcast.session import build_session
@@ -29,6 +29,7 @@ from wardcast.streaming import fitting, indexing, landing, monitoring, publishin
 
 _OPTIONS = {
     "source": {"help": "Parquet file or folder of input rows; streams watch it for new files"},
+    **{name: {"help": f"Parquet file or folder of {name} rows"} for name in consolidation.SOURCES},
     "raw": {"action": "store_true", "help": "the source holds plain CSV, JSON lines or GeoJSON files instead"},
     "topic": {"help": "kafka://HOST:PORT/NAME[?partitions=N], or a folder"},
     "store": {"help": "folder of the fact table"},
@@ -153,6 +154,17 @@ def index_store(spark, *, store, options, quarantine, checkpoint, connector=sear
     indexing.start_indexing(stores.open_fitted(spark, store), *sinks, checkpoint, every).awaitTermination()
 
 
+@_command
+def sync_index(spark, *, store, options, quarantine, checkpoint, connector=search_index.CONNECTOR):
+    """Send the search index the documents of a current table that appeared, changed or went since the last sync."""
+    if connector == "json":
+        index = search_index.DocumentTable(spark, options["path"])
+    else:
+        index = search_index.SearchIndex(options, connector)
+    facts, rejected = stores.fitted_table(spark, store), stores.index_quarantine(spark, quarantine)
+    _deliver(index_sync.IndexSync(facts, index, rejected, checkpoint).run().groupBy("action").count())
+
+
 @_command
 def current_trends(spark, *, source, target, checkpoint, every=None):
     """Follow history rows and emit a region's trend after every message."""
@@ -194,6 +206,29 @@ def rebuild(spark, *, source, store):
     store_jobs.rebuild(read_rows(spark, source, "stats_history"), stores.fitted_table(spark, store))
 
 
+@_command
+def join_sources(
+    spark,
+    *,
+    store,
+    quarantine,
+    stats_history=None,
+    report_lines=None,
+    daily_files=None,
+    topic_records=None,
+    shipper_events=None,
+    weekly_polls=None,
+    freeform_dates=False,
+):
+    """Rebuild the fitted table from any of the six kinds of input, letting the report that came latest win."""
+    paths = stats_history, report_lines, daily_files, topic_records, shipper_events, weekly_polls
+    inputs = {name: read_rows(spark, path, name) for name, path in zip(consolidation.SOURCES, paths) if path}
+    if not inputs:
+        raise SystemExit("wardcast: join-sources needs at least one source")
+    tables = stores.fitted_table(spark, store), stores.text_quarantine(spark, quarantine)
+    _deliver(consolidation.consolidate_sources(inputs, *tables, freeform_dates).groupBy("origin").count())
+
+
 @_command
 def import_history(spark, *, source, store):
     """Fit existing history and put it into the main job's store, so that new reports are fitted against it."""
@@ -312,6 +347,13 @@ def tile_index(spark, *, store, features, target, zooms=tiling.ZOOMS):
     tiling.build_tile_index(_drawn(spark, features), stored, tiling.tile_index_table(spark, target), sorted(set(zooms)))
 
 
+@_command
+def requested_tiles(spark, *, source, features, target):
+    """List the features on each tile that the dashboard views in the source ask for."""
+    views = read_rows(spark, source, "dashboard_views")
+    tiling.serve_tiles(views, _drawn(spark, features), tiling.served_tile_table(spark, target))
+
+
 @_command
 def line_chart(spark, *, store, where="true", target=None):
     """The daily totals of a fitted store."""

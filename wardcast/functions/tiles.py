@@ -5,12 +5,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardcast.functions.geometry import each_edge
+from wardcast.functions.geometry import box, each_edge
+
+# Far more degrees than a projection loses by rounding, and far fewer than the smallest tile has.
+_MARGIN = 1e-9
 
 
 def world_x(lon: Column) -> Column:
-    """How far east of longitude -180 a position lies, from 0 to 1."""
-    return (lon + 180) / 360
+    """How far east of longitude -180 a position lies, from 0 to 1; what is beyond the map lies on its edges."""
+    return _clamp((lon + 180) / 360, 0, 1)
 
 
 def world_y(lat: Column) -> Column:
@@ -28,6 +31,26 @@ def tile_number(world: Column, zoom: Column) -> Column:
     return F.least(F.floor(world * n_tiles), n_tiles - 1).cast("int")
 
 
+def covered_tiles(area: Column, zoom: Column) -> tuple[Column, Column, Column, Column]:
+    """The first and last column, and the first and last row, of the tiles that a box covers."""
+    sides = world_x(area.min_lon), world_x(area.max_lon), world_y(area.max_lat), world_y(area.min_lat)
+    return tuple(tile_number(side, zoom) for side in sides)
+
+
+def tile_box(zoom: Column, x: Column, y: Column) -> Column:
+    """A box around all positions on earth that fall in a tile. The top and bottom rows reach the poles."""
+    n_tiles = tiles_per_side(zoom)
+
+    def lon(column: Column) -> Column:
+        return column / n_tiles * 360 - 180
+
+    def lat(row: Column) -> Column:
+        between_rows = F.degrees(F.atan(F.sinh(math.pi * (1 - 2 * row / n_tiles))))
+        return F.when(row == 0, 90).when(row == n_tiles, -90).otherwise(between_rows)
+
+    return box(lon(x) - _MARGIN, lat(y + 1) - _MARGIN, lon(x + 1) + _MARGIN, lat(y) + _MARGIN)
+
+
 def doubled_area(ring: Column) -> Column:
     """Twice the ring's area; positive if it runs clockwise on the screen."""
     trapezoids = each_edge(ring, lambda a, b: (a[0] - b[0]) * (a[1] + b[1]))

@@ -95,8 +95,9 @@ def refit_changes(store: FactTable, updates: DataFrame, scratch: Scratch, lookba
     """The rows to upsert so that a fitted table stays equal to a full rebuild.
 
     ``updates`` has one report per region and day. It replaces the stored one unless that came from
-    a later position of the same origin. ``change`` is ``inserted``, ``corrected`` (name or counts),
-    ``refitted`` (trend values only) or ``confirmed`` (the same figures from a newer report).
+    a later position of the same origin, or the store has weighed it before. ``change`` is ``inserted``,
+    ``corrected`` (name or counts), ``refitted`` (trend values only) or ``confirmed`` (the same figures
+    from a newer report).
     """
     report, trend = F.struct("epoch_seconds", *FIGURES, *PROVENANCE), F.array(*PREDICTIONS)
     nearby = nearby_history(store, updates, scratch, lookback)
@@ -110,7 +111,11 @@ def refit_changes(store: FactTable, updates: DataFrame, scratch: Scratch, lookba
     )
 
     old, new, kept, replaced = map(F.col, ("old", "new", "kept", "replaced"))
-    is_newer = old.isNull() | (old.origin != new.origin) | (_fields(new, POSITION) > _fields(old, POSITION))
+    is_unseen = F.lit(True)
+    for origin, last_id in store.weighed().items():
+        is_unseen &= (new.origin != origin) | (new.origin_id > last_id)
+    is_later = _fields(new, POSITION) > _fields(old, POSITION)
+    is_newer = old.isNull() | F.when(old.origin == new.origin, is_later).otherwise(is_unseen)
     marked = paired.withColumn("replaced", new.isNotNull() & is_newer).withColumns(
         {
             "affected": F.max(replaced).over(by_day().rowsBetween(-lookback, 0)),

@@ -2,7 +2,7 @@
 
 from wardcast.plans.shared_sql import COUNTS, KEPT, LANDED, REPORT, STORED, TRENDS, each_metric, fitted, last_per_day
 
-_MERGED = f"""{KEPT}, {LANDED}, last_landed AS {last_per_day("landed", "line_id DESC")},
+MERGED = f"""{KEPT}, {LANDED}, last_landed AS {last_per_day("landed", "line_id DESC")},
 merged AS (
     SELECT {REPORT} FROM last_landed
     UNION ALL SELECT {REPORT} FROM kept ANTI JOIN last_landed USING (region, report_date))"""
@@ -16,13 +16,13 @@ SELECT 'history' AS origin, row_id AS origin_id, {REPORT} FROM stored
 UNION ALL SELECT 'new', line_id, {REPORT} FROM landed"""
 
 MERGE_REPORT_LINES = f"""
-WITH {_MERGED}
+WITH {MERGED}
 SELECT a.*, CASE WHEN row_id IS NULL THEN 'inserted' WHEN {_FIGURES_DIFFER} THEN 'updated'
                  ELSE 'unchanged' END AS change
 FROM merged a LEFT JOIN kept b USING (region, report_date)"""
 
 LATE_ROW_REPAIR = f"""
-WITH {_MERGED}
+WITH {MERGED}
 SELECT region, report_date,
        CASE WHEN row_id IS NULL THEN 'inserted' WHEN {_FIGURES_DIFFER} THEN 'corrected'
             WHEN {each_metric("a.predicted_{m} IS DISTINCT FROM b.predicted_{m}", " OR ")} THEN 'refitted'

@@ -2,19 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions.geometry import positions
-from wardcast.functions.tiles import tile_number, world_x, world_y
+from wardcast.functions.geometry import is_proper_box, positions
+from wardcast.functions.tiles import covered_tiles, tile_box
+from wardcast.operators.box_join import join_overlapping
+from wardcast.operators.shaping import evaluate_once
 from wardcast.operators.vector_tiles import TILE_EXTENT, cut_into_tiles
 from wardcast.plans.datasets import features_in, history_in
 from wardcast.plans.maps import TOOLTIP, rows_per_code
+from wardcast.sources.inputs import read_input
 from wardcast.sources.scratch import Scratch
 from wardcast.sources.tables import Table
 
 ZOOMS = (4, 7, 10)
+MAX_ZOOM = 24
+# A view is drawn from at most so many columns and rows of tiles.
+TILES_ACROSS = 4
 
+_TILE = ("zoom", "tile_x", "tile_y")
 _TILE_DDL = "zoom int, tile_x int, tile_y int"
 
 
@@ -25,9 +32,7 @@ def tile_index_table(spark: SparkSession, path: str) -> Table:
 
 def build_tile_index(features: DataFrame, stored: DataFrame, index: Table, zooms: Sequence[int] = ZOOMS) -> None:
     """Store, for each tile, the features whose envelope covers it and their numbers of stored rows."""
-    envelope, zoom = F.col("envelope"), F.col("zoom")
-    west, east = tile_number(world_x(envelope.min_lon), zoom), tile_number(world_x(envelope.max_lon), zoom)
-    north, south = tile_number(world_y(envelope.max_lat), zoom), tile_number(world_y(envelope.min_lat), zoom)
+    west, east, north, south = covered_tiles(F.col("envelope"), F.col("zoom"))
     index.create().replace(
         features.join(rows_per_code(stored), "istat_id", "left")
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
@@ -40,7 +45,7 @@ def build_tile_index(features: DataFrame, stored: DataFrame, index: Table, zooms
 def tile_listings(entries: DataFrame) -> DataFrame:
     """The answers to requests for tiles, from their rows of the index: the sorted codes and the row total."""
     codes = F.sort_array(F.collect_list("istat_id")).alias("istat_ids")
-    return entries.groupBy("zoom", "tile_x", "tile_y").agg(codes, F.sum("n_rows").alias("n_rows"))
+    return entries.groupBy(*_TILE).agg(codes, F.sum("n_rows").alias("n_rows"))
 
 
 def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +55,57 @@ def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return tile_listings(index.read())
 
 
+def requested_tiles(views: DataFrame) -> DataFrame:
+    """Each tile that dashboard views ask for, with ``n_views``.
+
+    A view with a proper extent asks for the tiles that cover it, at the highest zoom at which they are few enough.
+    """
+
+    def is_few(zoom: Column) -> Column:
+        west, east, north, south = (F.floor(side / F.pow(2, MAX_ZOOM - zoom)) for side in map(F.col, finest))
+        return (east - west < TILES_ACROSS) & (south - north < TILES_ACROSS)
+
+    area = F.col("map_buffer")
+    finest = dict(zip(("west", "east", "north", "south"), covered_tiles(area, F.lit(MAX_ZOOM))))
+    west, east, north, south = covered_tiles(area, F.col("zoom"))
+    return (
+        views.where(is_proper_box(area))
+        .transform(evaluate_once, **finest)
+        .withColumn("zoom", F.array_max(F.filter(F.lit(list(range(MAX_ZOOM + 1))), is_few)))
+        .withColumn("tile_x", F.explode(F.sequence(west, east)))
+        .withColumn("tile_y", F.explode(F.sequence(north, south)))
+        .groupBy(*_TILE)
+        .agg(F.count("*").alias("n_views"))
+    )
+
+
+def served_tile_table(spark: SparkSession, path: str) -> Table:
+    """A row for each requested tile and feature on it, stored by zoom."""
+    return Table(spark, path, f"{_TILE_DDL}, istat_id string, label_it string, n_views bigint", "zoom")
+
+
+def serve_tiles(views: DataFrame, features: DataFrame, served: Table) -> None:
+    """Store, for each tile that the views ask for, the features whose envelope covers it.
+
+    At a high zoom one feature covers billions of tiles, so these are never listed. The requested tiles
+    meet the envelopes in a join on boxes, and tile numbers then settle the pairs that merely touch.
+    """
+    zoom, x, y = map(F.col, _TILE)
+    west, east, north, south = covered_tiles(F.col("envelope"), zoom)
+    tiles = requested_tiles(views).select(F.xxhash64(*_TILE).alias("tile"), "*", tile_box(zoom, x, y).alias("bounds"))
+    with Scratch(views.sparkSession, "requests") as scratch:
+        envelopes = scratch.materialize(features.select(*TOOLTIP, "envelope"))
+        near = join_overlapping(scratch.materialize(tiles), "bounds", envelopes, "envelope")
+        served.create().replace(near.where(x.between(west, east) & y.between(north, south)))
+
+
+def map_tiles_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles that dashboard views ask for, at any zoom from 0 to 24, with the regions on each."""
+    served = served_tile_table(spark, Scratch(spark, "tiles").path("served"))
+    serve_tiles(read_input(spark, data_dir, "dashboard_views"), features_in(spark, data_dir), served)
+    return served.read()
+
+
 def vector_tile_table(spark: SparkSession, path: str) -> Table:
     """Each feature's piece of each tile, in units from 0 to ``extent``, stored by zoom."""
     ddl = f"""{_TILE_DDL}, istat_id string, label_it string, extent int,

@@ -1,6 +1,7 @@
 """Stores of rows by region and day, in which a small batch finds what concerns it without a full scan."""
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from wardcast.sources.tables import DeclaredTable, Table
 
 _FIRST_DAYS = "_first_days"
 _FIRST_DAYS_KNOWN = "_first_days_known"
+_WEIGHED = "_weighed"
 
 
 class FactStore(DeclaredTable):
@@ -54,6 +56,18 @@ class FactTable(FactStore, Table):
         rows = self.read(regions)
         return rows if since is None else rows.where(F.col("report_date") >= F.date_from_unix_date(F.lit(since)))
 
+    def replace(self, rows: DataFrame, weighed: Mapping[str, int] | None = None) -> None:
+        """Make ``rows`` the whole content. If they were chosen among several origins, say up to which ids."""
+        super().replace(rows)
+        notes = self._root / _WEIGHED
+        if (weighed or {}) != self.weighed():
+            notes.write_text(str(notes.count("[0-9]*")), json.dumps(weighed or {}))
+
+    def weighed(self) -> dict[str, int]:
+        """Per origin, the id up to which its reports have already been weighed against those of the others."""
+        notes = self._root / _WEIGHED
+        return json.loads(notes.read_text(str(notes.count("[0-9]*") - 1)) or "{}")
+
 
 class FactLog(FactStore, AppendLog):
     """Rows in their order of arrival, any number per region and day."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.conditions import first_match
 from wardcast.schema import COUNTS_DDL, METRICS, PREDICTIONS, PREDICTIONS_DDL
 from wardcast.sources.folders import Draft, Folder
+from wardcast.sources.tables import Table
 
 # The index's fields and their types.
 FIELD_TYPES = {
@@ -62,11 +63,17 @@ class SearchIndex:
     options: Mapping[str, str]
     connector: str = CONNECTOR
 
-    def send(self, documents: DataFrame, token: str) -> None:
+    def send(self, documents: DataFrame, token: str = "") -> None:
         """Write rows of ``as_documents``. The index keeps one document per id, so a retry doubles nothing."""
         settings = {"es.mapping.id": "document_id", "es.mapping.exclude": "document_id", **self.options}
         documents.write.format(self.connector).options(**settings).mode("append").save()
 
+    def apply(self, changes: DataFrame) -> None:
+        """Write rows of ``as_documents``, but remove the documents of those whose ``action`` is ``delete``."""
+        deleting, is_gone = {**self.options, "es.write.operation": "delete"}, F.col("action") == "delete"
+        self.send(changes.where(~is_gone).drop("action"))
+        SearchIndex(deleting, self.connector).send(changes.where(is_gone).select("document_id"))
+
 
 @dataclass(frozen=True)
 class DocumentFolder:
@@ -86,12 +93,29 @@ class DocumentFolder:
         return self.folder.spark.read.json(self.folder.path, DOCUMENT_DDL, recursiveFileLookup=True)
 
 
+class DocumentTable(Table):
+    """Takes the place of an index whose documents change: JSON lines by day, one for each ``document_id``."""
+
+    file_format = "json"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, f"{DOCUMENT_DDL}, day string", "day")
+
+    def apply(self, changes: DataFrame) -> None:
+        """Like ``SearchIndex.apply``. Only the days of the changes are rewritten."""
+        changes = changes.withColumn("day", F.col("date"))
+        days = changes.agg(F.collect_set("day")).first()[0]
+        kept = self.create().read().where(F.col("day").isin(days)).join(changes, "document_id", "left_anti")
+        written = changes.where(F.col("action") != "delete").drop("action")
+        self.upsert(kept.unionByName(written), ["document_id"], replacing=days)
+
+
 Index = SearchIndex | DocumentFolder
 
 
-def as_documents(accepted: DataFrame, key: Sequence[str]) -> DataFrame:
+def as_documents(accepted: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Rows of ``with_index_fields`` as they are sent, with their key as ``document_id``."""
-    return accepted.select(F.concat_ws("/", *key).alias("document_id"), *FIELD_TYPES)
+    return accepted.select(F.concat_ws("/", *key).alias("document_id"), *keep, *FIELD_TYPES)
 
 
 def open_index(spark: SparkSession, options: Mapping[str, str], connector: str = CONNECTOR) -> Index:

@@ -156,6 +156,8 @@ class Table(_ReplaceableTable):
     is fixed when the table is created: ``spark.wardcast.buckets``, or one per 200 shuffle partitions.
     """
 
+    file_format = "parquet"
+
     def __init__(
         self, spark: SparkSession, path: str, ddl: str, partition_by: str | None = None, cluster_by: str | None = None
     ):
@@ -188,6 +190,12 @@ class Table(_ReplaceableTable):
         partition = F.regexp_extract("_metadata.file_path", f".*/{self.partition_by}=([^/]*)/", 1)
         return rows.withColumn(self.partition_by, partition.cast(self.schema[self.partition_by].dataType))
 
+    def partition_versions(self) -> dict[str, int]:
+        """For each partition value, a number that changes whenever its files are rewritten. No file is opened."""
+        files = self.spark.read.load(self._data.path, "binaryFile", recursiveFileLookup=True)
+        partition, file = (F.regexp_extract("path", f".*/{self.partition_by}=([^/]*)/(.*)", part) for part in (1, 2))
+        return dict(files.groupBy(partition).agg(F.bit_xor(F.xxhash64(file))).collect())
+
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders that ``rows`` fall in; these are collected by name."""
         has_several = self.partition_by or self._n_buckets() > 1
@@ -229,7 +237,7 @@ class Table(_ReplaceableTable):
             kept = self._read_folders(touched - replaced).join(rows, list(key), "left_anti")
             self._write(kept.unionByName(rows), "dynamic")
         for folder in replaced - touched:
-            rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet((self._data / folder).path)
+            rows.drop(self.partition_by).limit(0).write.save((self._data / folder).path, self.file_format, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows, names = self._with_bucket(self._typed(rows)), self._folder_columns()
@@ -238,7 +246,7 @@ class Table(_ReplaceableTable):
             rows = rows.hint("rebalance", *names)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*names, self.cluster_by)
-        rows.write.partitionBy(names).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self._data.path)
+        rows.write.save(self._data.path, self.file_format, "overwrite", names, partitionOverwriteMode=mode)
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         return set(self._with_bucket(rows).select(F.collect_set(self._folder())).first()[0])
@@ -252,7 +260,7 @@ class Table(_ReplaceableTable):
 
     def _scan(self) -> DataFrame:
         bucket = [StructField("bucket", IntegerType())] if self._n_buckets() else []
-        return self.spark.read.schema(StructType([*self.schema, *bucket])).parquet(self._data.path)
+        return self.spark.read.load(self._data.path, self.file_format, StructType([*self.schema, *bucket]))
 
     def _folder_columns(self) -> list[str]:
         return [name for name in (self.partition_by, self._n_buckets() and "bucket") if name]
