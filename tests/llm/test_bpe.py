@@ -30,13 +30,21 @@ def library(folder) -> Tokenizer:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(PIECES) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(PIECES) | st.characters(exclude_categories=["Cs"])).map("".join)))
 def test_any_text_is_encoded_as_the_library_does(ours, library, texts):
     encoded = ours.encode(pa.array(texts, pa.string()))
     assert encoded.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert ours.decode(encoded).to_pylist() == texts
 
 
+def test_characters_of_every_age_end_a_piece_where_the_library_ends_it(ours, library):
+    # A contraction stays whole after a letter or digit, but loses its apostrophe to any other sign.
+    texts = [f"{chr(code)}'s" for code in [*range(0xD800), *range(0xE000, 0x40000)]]
+    expected = [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
+    encoded = ours.encode(pa.array(texts)).to_pylist()
+    assert [text for text, found, wanted in zip(texts, encoded, expected) if found != wanted] == []
+
+
 def test_odd_rows_and_pieces_of_every_width_make_the_round_trip(spark, ours, library):
     rows = [(n, prose(n, 80).replace(" ", "")[:n] + " " + "=" * n) for n in range(1, 270)] + odd_rows()
     rows += [(300, prose(300, 5000).replace(" ", ""))]

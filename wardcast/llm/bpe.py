@@ -2,21 +2,26 @@
 
 import json
 import os
+import re
+import sys
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
-from wardcast.llm.arrays import binary_array, bytes_of, items_of, list_array, offsets_of
+from wardcast.llm.arrays import binary_array, bytes_of, items_of, list_array, offsets_of, run_offsets
 from wardcast.llm.documents import texts_of
 from wardcast.llm.execution import map_texts, share
 from wardcast.llm.merge_tree import Merges
 
 # The pieces within which byte-level tokenizers merge: contractions, letters, digits, other signs and spaces.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+# A letter or digit beyond Unicode's basic plane. Texts without one are split by a much faster pattern.
+_RARE = r"[\U00010000-\U0010FFFF](?<=[{L}{N}])"
 
 # Each distinct piece of a slice is merged once, so larger slices repeat less work.
 _SLICE_BYTES = 4 * 2**20
@@ -42,7 +47,8 @@ class ByteBpe:
         self._byte_ids = np.array([ids[sign] for sign in alphabet])
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._basic_piece, self._any_piece, self._rare = _piece_patterns()
 
         byte_of = {sign: byte for byte, sign in enumerate(alphabet)}
         spellings = {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - self._added.keys()}
@@ -66,9 +72,9 @@ class ByteBpe:
         return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
     def _split(self, text: str) -> list[str]:
-        pieces = []
+        pieces, piece = [], self._any_piece if self._rare.search(text) else self._basic_piece
         for place, part in enumerate(self._added_pattern.split(text)):
-            pieces += [part] if place % 2 else _PIECE.findall(part, concurrent=False)
+            pieces += [part] if place % 2 else piece.findall(part)
         return pieces
 
 
@@ -102,6 +108,29 @@ def decode_tokens(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     return encoded.select("doc_id", spell("token_ids").alias("text"))
 
 
+def _piece_patterns() -> list[re.Pattern]:
+    """The pattern of a piece with the classes of the basic plane only, that with the whole classes, and ``_RARE``.
+
+    What counts as a letter or digit changes with the version of Unicode. The classes are therefore listed from
+    the tables of the library that defines the vocabulary's format, which is used for nothing else.
+    """
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+
+    def members(kind: str) -> np.ndarray:
+        found = normalizers.Replace(Regex(f"[^{kind}]+"), "").normalize_str(characters)
+        return np.frombuffer(found.encode("utf-32-le"), "<i4")
+
+    def spelled(codes: np.ndarray) -> str:
+        cuts = run_offsets(codes - np.arange(len(codes)))
+        return "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in zip(codes[cuts[:-1]], codes[cuts[1:] - 1]))
+
+    classes = {name: members(kind) for name, kind in _CLASSES.items()}
+    return [
+        re.compile(pattern.format(**{name: spelled(codes[codes <= last]) for name, codes in classes.items()}))
+        for pattern, last in [(_PIECE, 0xFFFF), (_PIECE, sys.maxunicode), (_RARE, sys.maxunicode)]
+    ]
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if visible, else the next from U+0100 on."""
     spare = map(chr, range(256, 512))
