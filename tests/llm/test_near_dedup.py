@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.checking import in_order, rows_of
 from tests.llm import plain
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
+from wardcast.llm import banding
 from wardcast.llm.alignment import banded_distance, within_edits
 from wardcast.llm.near_dedup import EditSimilarity, drop_near_duplicates, near_duplicate_classes
 
@@ -60,6 +61,22 @@ def test_classes_equal_brute_force_also_when_buckets_are_split(spark, tile_texts
     assert rows_of(classes) == brute_force(rows)
 
 
+def test_texts_that_share_only_a_passage_are_not_compared_each_with_each(spark, monkeypatch):
+    verify, compared = banding._verify, []
+
+    def counting(tiles, *others):
+        compared.append(tiles.select("node").distinct().count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(banding, "_verify", counting)
+    texts = [f"{prose(0, 60)} {prose(n + 1, 24)}" for n in range(300)]
+    # These have 100 shingles, of which 20 are their own, so they are exactly at the threshold.
+    texts += [f"{texts[n]} {prose(500 + n, 20)}" for n in range(5)]
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), tile_texts=4)
+    assert dict(rows_of(classes.select("doc_id", "class_id"))) == {n: n % 300 for n in range(305)}
+    assert compared[0] > 250 and compared[1] == 10
+
+
 def test_sketches_find_pairs_at_the_threshold_and_heed_order_and_repeats():
     def agreement(pairs):
         first, second = (EditSimilarity().buckets(pa.array(side)) for side in zip(*pairs))

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.llm.arrays import binary_array, bytes_of, run_offsets
-from wardcast.llm.execution import Workspace, gathered, look_up, map_groups, slices
+from wardcast.llm.arrays import binary_array, bytes_of, list_array, run_offsets
+from wardcast.llm.execution import Workspace, gathered, look_up, map_groups, map_texts, slices
 from wardcast.llm.union_find import find_roots, with_roots_moved
 from wardcast.operators.skew import shuffle_width
 
@@ -33,6 +33,10 @@ class Similarity(Protocol):
     """What makes two texts alike."""
 
     bands: int
+    threshold: float
+
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes, with offsets per text. Alike texts share at least ``threshold`` of either one's distinct hashes."""
 
     def buckets(self, texts: pa.Array) -> np.ndarray:
         """A 64-bit bucket for each band (row) and text (column). Texts that are alike share one in some band."""
@@ -49,7 +53,8 @@ def similar_groups(
     ``texts`` is a written table of distinct texts, each with its digest as ``node``. No task compares more than a
     few times ``tile_texts`` texts at once. A bucket with more is first cut into random tiles, which across the
     bands is enough to connect a mass of near copies. Whatever then stands outside the bucket's largest group is
-    compared with all the rest of the bucket, tile by tile, so no link is lost.
+    compared with all the rest of the bucket, tile by tile, so no link is lost. Where these strays fill a tile,
+    those that are provably like no other text are left out first.
     """
     members = work.materialize(_members_of_shared_buckets(texts.select("node", "text"), similarity))
     texts = work.materialize(texts.select("node", "text").join(members.select("node").distinct(), "node", "left_semi"))
@@ -66,7 +71,12 @@ def similar_groups(
 
     labelled = look_up(members, crowded, ["bucket"], "size", "inner").join(groups, "node", "left")
     labelled = work.materialize(labelled.select("bucket", "node", F.coalesce("root", "node").alias("root")))
-    links = work.materialize(_verify(_tiles_of_strays(labelled, tile_texts, work), texts, similarity))
+    unsettled = work.materialize(_unsettled_buckets(labelled))
+    swamped = unsettled.where(F.col("size") - F.col("n_core") >= tile_texts)
+    if not swamped.isEmpty():
+        labelled = work.materialize(_without_loners(labelled, swamped, texts, similarity))
+        unsettled = work.materialize(_unsettled_buckets(labelled))
+    links = work.materialize(_verify(_tiles_of_strays(labelled, unsettled, tile_texts), texts, similarity))
     if links.isEmpty():
         return groups
     merged = find_roots(links, work)
@@ -127,14 +137,44 @@ def _part(size: Column | str, tile_texts: int) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.coalesce(size, F.lit(1)) / tile_texts))
 
 
-def _tiles_of_strays(members: DataFrame, tile_texts: int, work: Workspace) -> DataFrame:
-    """Tiles in which each text outside its bucket's largest group meets every other text of the bucket."""
+def _unsettled_buckets(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` of several groups, with its ``size``, and the root ``core`` and ``n_core`` of the largest."""
     groups = members.groupBy("bucket", "root").count().groupBy("bucket")
     buckets = groups.agg(
         F.max_by("root", "count").alias("core"), F.max("count").alias("n_core"), F.sum("count").alias("size")
     )
-    unsettled = work.materialize(buckets.where(F.col("size") > F.col("n_core")))
+    return buckets.where(F.col("size") > F.col("n_core"))
+
+
+def _without_loners(members: DataFrame, buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take from these buckets the texts that have too many features of their own to be like any other in them.
+
+    A common passage or template crowds a bucket with such texts. Counting finds them in linear time.
+    """
+
+    def features(batch: pa.RecordBatch) -> list[pa.Array]:
+        hashes, offsets = similarity.features(batch["text"])
+        return [list_array(hashes.view(np.int64), offsets)]
+
+    inside = look_up(members, buckets, ["bucket"], "size", "inner").select("bucket", "node")
+    compared = texts.join(inside.select("node").distinct(), "node", "left_semi")
+    loners = (
+        map_texts(compared, features, "features array<long>", ["node"])
+        .withColumn("features", F.array_distinct("features"))
+        .withColumn("share", 1 / F.size("features"))
+        .select("node", "share", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("n_texts"), F.any_value("node").alias("node"), F.any_value("share").alias("share"))
+        .where(F.col("n_texts") == 1)
+        .groupBy("node")
+        .agg(F.sum("share").alias("own_share"))
+        .where(F.col("own_share") > 1 - similarity.threshold + 1e-6)
+    )
+    return members.join(inside.join(loners, "node", "left_semi"), ["bucket", "node"], "left_anti")
 
+
+def _tiles_of_strays(members: DataFrame, unsettled: DataFrame, tile_texts: int) -> DataFrame:
+    """Tiles in which each text outside its bucket's largest group meets every other text of the bucket."""
     is_stray, n_strays = F.col("root") != F.col("core"), F.col("size") - F.col("n_core")
     stray_parts, core_parts = F.ceil(n_strays / tile_texts), F.ceil(F.col("n_core") / tile_texts)
     own = F.when(is_stray, _part(n_strays, tile_texts)).otherwise(stray_parts + _part("n_core", tile_texts))

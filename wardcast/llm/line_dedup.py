@@ -33,7 +33,7 @@ class LineSimilarity:
     rows: int = 5
 
     def buckets(self, texts: pa.Array) -> np.ndarray:
-        hashes, offsets = self._shingles(texts)
+        hashes, offsets = self.features(texts)
         hashes = hashes.astype(np.uint32)
         permuted = np.empty_like(hashes)
         signatures = np.empty((self.bands * self.rows, len(texts)), np.uint32)
@@ -43,7 +43,7 @@ class LineSimilarity:
         return mix(weighted.reshape(self.bands, self.rows, -1).sum(axis=1))
 
     def verifier(self, texts: pa.Array) -> Callable[[int, int], bool]:
-        sets = RowSets(*self._shingles(texts))
+        sets = RowSets(*self.features(texts))
 
         def alike(a: int, b: int) -> bool:
             common = sets.n_common(a, b)
@@ -51,7 +51,7 @@ class LineSimilarity:
 
         return alike
 
-    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         characters = np.frombuffer(str(bytes_of(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
         return shingles(characters + np.uint64(1), offsets_of(pc.utf8_length(texts)), self.shingle_chars)
 

@@ -34,6 +34,10 @@ class EditSimilarity:
     bands: int = 32
     picks: int = 4
 
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes, offsets = self._shingles(texts)
+        return _labelled(hashes, offsets), offsets
+
     def buckets(self, texts: pa.Array) -> np.ndarray:
         hashes, offsets = self._shingles(texts)
         # The upper half of a number orders the shingles, and the lower half tells which one came first.
