@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wardcast.llm.arrays import SortedHashes, covered, marked_runs, mix, offsets_of, owners_of, row_sums, tally
 from wardcast.llm.documents import digest, texts_of
-from wardcast.llm.execution import lasting, look_up, map_texts, share
-from wardcast.llm.kneser_ney import KneserNey, count_model
+from wardcast.llm.execution import Workspace, lasting, look_up, map_texts, share
+from wardcast.llm.kneser_ney import WEIGHED, KneserNey, count_model
 from wardcast.llm.words import NOT_SPACE, Words, hash_ranges, hash_windows
 
 _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
@@ -51,17 +51,20 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), model: KneserNe
     A null or empty text has no words and fails. Null is a language of its own; one whose documents all fail has
     no band. Repeated rows count in the model and the bands each, and get equal results.
     """
-    shared = share(docs.sparkSession, model or count_model(docs))
+    model = model or count_model(docs)
+    shared = share(docs.sparkSession, model.common)
 
-    def measure(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [*_measures(Words(batch["text"]), rules.repeat_window), shared.value.log_perplexities(batch["text"])]
+    def measure(batch: pa.RecordBatch) -> list:
+        return [*_measures(Words(batch["text"]), rules.repeat_window), *shared.value.weigh_texts(batch["text"])]
 
     rows = texts_of(docs, F.col("lang").cast("string").alias("lang")).select("doc_id", "lang", "text")
-    measured = map_texts(rows, measure, f"{_MEASURES}, log_perplexity double", keep=["doc_id", "lang"])
+    weighed = map_texts(rows, measure, f"{_MEASURES}, {WEIGHED}", keep=["doc_id", "lang"])
+    with Workspace(docs.sparkSession, "perplexity") as work:
+        measured = lasting(model.with_log_perplexity(weighed, work))
     n_words, score = F.col("n_words"), F.col("log_perplexity")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     language = F.coalesce(digest("lang"), F.lit(b""))
-    measured = lasting(measured).withColumns({"base_failed": failed, "language": language})
+    measured = measured.withColumns({"base_failed": failed, "language": language})
 
     return look_up(measured, lasting(_bands(measured, rules)), ["language"], "n_documents").select(
         "doc_id",
