@@ -1,7 +1,10 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
 import random
 
+import pytest
+
 from tests.checking import in_order, rows_of
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -25,13 +28,28 @@ def test_terms_that_reveal_an_identifier_are_generalised_or_removed(spark, every
     rows += [(n, "Only copies link Wibble with 10.0.0.1") for n in range(210, 220)]
     rows += [(220, "\ufeff\U0001f600 ZORBO left"), (221, "+4111 1111 1111 1111@example.com or +1 555 010 0199.")]
     docs = documents(spark, rows)
-    assert rows_of(revealing_terms(docs).select("term", "replacement")) == [("qux", ""), ("zorbo", "zo*")]
+    removed = "qux z q example only copies link wibble with 10 0 1".split()
+    expected = [("zorbo", "zo*"), ("com", "co*"), *((term, "") for term in removed)]
+    assert rows_of(revealing_terms(docs).select("term", "replacement")) == in_order(expected)
 
     sanitized = sanitize(docs)
     assert not any(word in sanitized._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow"))
     found = {row.doc_id: ([tuple(span) for span in row.spans], row.sanitized_text) for row in sanitized.collect()}
     assert all(found[n] == ([], text) for n, text in rows[:200])
     assert found[200] == ([("term", 18, 23), ("term", 24, 27), ("email", 29, 44)], "case200: write to zo* , [EMAIL]")
-    assert found[210] == ([("ip", 29, 37)], "Only copies link Wibble with [IP]")
+    copied = [("term", *span) for span in [(0, 4), (5, 11), (12, 16), (17, 23), (24, 28)]]
+    assert found[210] == ([*copied, ("ip", 29, 37)], "     [IP]")
     assert found[220] == ([("term", 3, 8)], "\ufeff\U0001f600 zo* left")
     assert found[221][1] == "+[CARD] or [PHONE]."
+
+
+def test_a_name_is_revealing_in_few_documents_and_far_from_its_identifier(spark):
+    filler = prose(1, 60)
+    rows = [(n, filler) for n in range(2000)] + [(2000, f"Once once@example.com {filler} Common")]
+    rows += [(n, f"Twice 10.0.0.2 {filler}") for n in (2001, 2002)]
+    rows += [(n, f"Distant {filler} +1 555 010 0199") for n in range(2003, 2008)] + [(2008, "Common")]
+    found = {row.term: row.disclosure for row in revealing_terms(documents(spark, rows)).collect()}
+    for term, n_documents in [("once", 1), ("twice", 2), ("distant", 5)]:
+        chance = n_documents / (len(rows) + 1)
+        assert found[term] == pytest.approx(1 - math.log((n_documents + chance) / (n_documents + 1), chance))
+    assert not found.keys() & {"common", *filler.split()}

@@ -26,15 +26,15 @@ _SIEVE_SIZE = 2**22
 class Policy:
     """Which terms are sanitised, and how.
 
-    A term occurs with an identifier if it stands within ``context_chars`` of it. It is revealing if it does so in
-    ``min_contexts`` different passages, so that copies prove nothing, and discloses more than ``max_disclosure``
-    of the identifier's information. It is generalised to its first ``stem_chars`` characters and a star if that
-    is sure to disclose no more, and removed otherwise.
+    A term occurs with an identifier if one document has both, however far apart. It is revealing if it discloses
+    more than ``max_disclosure`` of the identifier's information. Scant evidence is smoothed: each term counts as
+    seen in ``prior_documents`` more documents, which have the identifier only by chance. A revealing term is
+    generalised to its first ``stem_chars`` characters and a star if that is sure to disclose no more, and removed
+    otherwise.
     """
 
     kinds: Sequence[Kind] = KINDS
-    context_chars: int = 80
-    min_contexts: int = 3
+    prior_documents: float = 1.0
     max_disclosure: float = 0.9
     stem_chars: int = 2
 
@@ -47,8 +47,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     kind, as in ``[EMAIL]``. A revealing term is replaced in every document, whatever its case, also where its
     identifier is absent. Identifiers may overlap; a term that starts within one is not listed.
 
-    A null text is empty and has no spans. Ids play no part; repeated rows count as documents each, but as one
-    passage, and get equal results.
+    A null text is empty and has no spans. Ids play no part; repeated rows count as documents each, and get
+    equal results.
     """
     rows, text = texts_of(docs), F.col("text")
     with Workspace(docs.sparkSession, "disclosure") as work:
@@ -72,12 +72,14 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _revealing_terms(rows: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
     n_rows = rows.count()
-    terms = rows.select(F.explode(F.array_distinct(_terms_in(F.lower("text")))).alias("term"))
+    terms = rows.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
     terms = work.materialize(terms.groupBy("term").agg(F.count("*").alias("n_documents")))
 
+    chance = F.col("n_mentioning") / (n_rows + 1)
+    smoothed = (F.col("n_together") + policy.prior_documents * chance) / (F.col("n_documents") + policy.prior_documents)
+
     def disclosure(chance_given_term: Column) -> Column:
-        information = F.log((n_rows + 1) / F.col("n_mentioning"))
-        return 1 + F.log(F.least(chance_given_term, F.lit(1.0))) / information
+        return 1 - F.log(F.least(chance_given_term, F.lit(1.0))) / F.log(chance)
 
     # A stem is in at least as many documents as its commonest term, which bounds what it can disclose.
     stem = F.substring("term", 1, policy.stem_chars)
@@ -86,7 +88,7 @@ def _revealing_terms(rows: DataFrame, policy: Policy, work: Workspace) -> DataFr
     paired_terms = work.materialize(terms.join(pairs.select("term").distinct(), "term", "left_semi"))
     risky = (
         look_up(pairs, paired_terms, ["term"], "n_documents", "inner")
-        .withColumns({"disclosure": disclosure(F.col("n_together") / F.col("n_documents")), "stem": stem})
+        .withColumns({"disclosure": disclosure(smoothed), "stem": stem})
         .where(F.col("disclosure") > policy.max_disclosure)
     )
     stem_disclosure = F.max(disclosure(F.col("n_mentioning") / F.col("n_with_stem")))
@@ -97,36 +99,33 @@ def _revealing_terms(rows: DataFrame, policy: Policy, work: Workspace) -> DataFr
 
 
 def _co_occurrences(rows: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
-    """Each ``term`` with an identifier's ``n_mentioning`` documents, of which ``n_together`` have the term nearby."""
+    """Each ``term`` with the most documents, ``n_together``, that it shares with an identifier in ``n_mentioning``."""
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), "text")
-    mentions = work.materialize(numbered.select("row", F.inline(_mentions(F.col("text"), policy))))
-    n_documents, enough = F.count_distinct("row"), F.col("n_contexts") >= policy.min_contexts
-    n_contexts = F.count_distinct("passage").alias("n_contexts")
+    mentioning = work.materialize(numbered.select("row", F.inline(_mentions(F.col("text"), policy))))
+    mentions = mentioning.select("row", F.explode("entities").alias("entity"))
+
+    # Identifiers in the very same documents have the same counts, so one stands for all. A long list of
+    # addresses would otherwise pair each of them with each of its terms.
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2)))
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_mentioning"), fingerprint.alias("documents"))
+    entities = entities.groupBy("n_mentioning", "documents").agg(F.min("entity").alias("entity")).drop("documents")
+    mentions = look_up(mentions, work.materialize(entities), ["entity"], "n_mentioning", "inner")
 
-    mentions = mentions.withColumn("passage", F.xxhash64("context"))
-    entities = mentions.groupBy("entity").agg(n_documents.alias("n_mentioning"), n_contexts)
-    entities = work.materialize(entities.where(enough))
-    nearby = look_up(mentions, entities, ["entity"], "n_mentioning", "inner").withColumn("term", F.explode("context"))
-    pairs = nearby.groupBy("entity", "n_mentioning", "term").agg(n_documents.alias("n_together"), n_contexts)
-    return pairs.where(enough).select("term", "n_mentioning", "n_together")
+    together = mentions.join(mentioning, "row").select("entity", "n_mentioning", F.explode("terms").alias("term"))
+    pairs = together.groupBy("entity", "n_mentioning", "term").count()
+    return pairs.groupBy("term", "n_mentioning").agg(F.max("count").alias("n_together"))
 
 
 def _mentions(text: Column, policy: Policy) -> Column:
-    """For each identifier in a text: a digest of it as ``entity``, and the whole terms around it as ``context``."""
-    reach = policy.context_chars + 1
-
-    def mention(wide_text: Column, span: Column) -> Column:
-        # One character beyond the context shows whether its outermost term goes on; if so, that term is left out.
-        before = between(wide_text, F.greatest(span["start"] - reach, F.lit(0)), span["start"])
-        after = between(wide_text, span["end"], span["end"] + reach)
-        around = F.concat_ws(" ", F.lpad(before, reach, " "), F.rpad(after, reach, " "))
-        context = F.array_distinct(_terms_in(F.lower(F.regexp_replace(around, rf"\A{TERM}|{TERM}\z", ""))))
+    """One item if a text has identifiers: their different digests as ``entities``, and all its ``terms``."""
+
+    def entity(span: Column) -> Column:
         value = F.when(span["kind"].isin("card", "phone"), digits_of(span["value"])).otherwise(F.lower(span["value"]))
-        return F.struct(digest(F.concat_ws(":", span["kind"], value)).alias("entity"), context.alias("context"))
+        return digest(F.concat_ws(":", span["kind"], value))
 
     def mentions(spans: Column) -> Column:
-        found = using(wide(text), lambda wide_text: F.transform(spans, lambda span: mention(wide_text, span)))
-        return F.when(F.size(spans) > 0, found)
+        entities = F.array_distinct(F.transform(spans, entity)).alias("entities")
+        return F.when(F.size(spans) > 0, F.array(F.struct(entities, _distinct_terms(text).alias("terms"))))
 
     return using(find_identifiers(text, policy.kinds), mentions)
 
@@ -175,5 +174,9 @@ def _replaced(text: Column, spans: Column) -> Column:
     return using(running(F.array_prepend(spans["end"], 0), F.greatest), outcome)
 
 
+def _distinct_terms(text: Column) -> Column:
+    return F.array_distinct(_terms_in(F.lower(text)))
+
+
 def _terms_in(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM), 0)
