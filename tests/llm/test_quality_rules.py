@@ -100,6 +100,35 @@ def test_a_rare_word_of_a_large_vocabulary_is_likelier_than_gibberish_with_its_e
     assert real < gibberish
 
 
+def test_pruning_on_request_equals_the_textbook_and_adds_up_to_one(spark, everything_hot):
+    texts = [zipf_text(seed, 200, n_types=60) for seed in range(40)]
+    model = count_model(documents(spark, list(enumerate(texts))), NgramShape(min_count=10, max_broadcast=10))
+    words, offsets = word_keys(pa.array(texts))
+    coded = [own.tolist() for own in np.split(words, offsets[1:-1])]
+    probability = textbook_model(coded, len(set(words)) + 1, min_count=10)
+    logs = [np.log([probability(gram) for gram in plain.windows([0, 0, *text], 3)]) for text in coded]
+    assert perplexities(spark, texts, model) == pytest.approx([np.exp(-own.mean()) for own in logs], rel=1e-6)
+
+    words, context = np.unique(word_keys(pa.array([*texts, "unseen"]))[0]), word_keys(pa.array(["w0 w1"]))[0][:2]
+    continued = np.array([[*context, last] for last in words]).ravel()
+    assert probabilities(model, continued, 3 * np.arange(len(words) + 1))[2::3].sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_by_default_each_half_is_scored_by_all_ngrams_of_the_other(spark):
+    texts = [zipf_text(seed, 20 * seed, n_types=20_000) for seed in range(60)]
+    texts += [*texts[:5], f"{texts[30]} w1", "w0 " * 50]
+    docs = documents(spark, list(enumerate(texts)))
+    halves = dict(docs.selectExpr("doc_id", "pmod(xxhash64(text), 2)").collect())
+    words, offsets = word_keys(pa.array(texts))
+    coded = [own.tolist() for own in np.split(words, offsets[1:-1])]
+    others = [[text for n, text in enumerate(coded) if halves[n] != half] for half in range(2)]
+    judges = [textbook_model(own, len(set().union(*own)) + 1) for own in others]
+    logs = [np.log(list(map(judges[halves[n]], plain.windows([0, 0, *text], 3)))) for n, text in enumerate(coded)]
+
+    found = [row.perplexity for row in sorted(apply_quality_rules(docs).collect())]
+    assert found == pytest.approx([np.exp(-own.mean()) for own in logs], rel=1e-6)
+
+
 def test_measures_equal_brute_force(spark):
     repeats = [(n, f"{prose(1, 5)} {prose(n, n)} {prose(1, 5)}") for n in (39, 40, 41)]
     rows = [(1, prose(1, 9)), (2, prose(2, 10)), (3, "a b\na b\n \n \na b \na b"), *repeats, *odd_rows()]
