@@ -2,13 +2,15 @@
 
 import importlib
 import math
+import uuid
 from collections import defaultdict
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.schema import INPUT_SCHEMAS, METRICS
 
@@ -46,6 +48,25 @@ def data_files(folder: Path) -> set[tuple[Path, int]]:
     return {(file, file.stat().st_mtime_ns) for file in folder.rglob("*.parquet")}
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Do the work, and give the figures of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets the stages that it skipped.
+    return [figures.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

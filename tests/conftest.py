@@ -75,3 +75,10 @@ def everything_hot(setting):
     """Make small tables take the paths meant for hot keys and for sides too large to broadcast."""
     setting(HOT_KEY_ROWS, 4)
     setting(BROADCAST_ROWS, 0)
+
+
+@pytest.fixture
+def no_broadcasts(setting):
+    """Make joins of small tables shuffle as those of large ones do."""
+    setting(BROADCAST_ROWS, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)

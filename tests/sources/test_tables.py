@@ -3,7 +3,7 @@ import shutil
 import pytest
 
 from tests.builders import day, frame, midnight
-from tests.checking import data_files, rows_of
+from tests.checking import data_files, in_order, rows_of, rows_shuffled
 from wardcast.schema import SchemaMismatch
 from wardcast.sources.logs import AppendLog
 from wardcast.sources.tables import BUCKETS, JsonLines, Table
@@ -136,3 +136,24 @@ def test_recent_days_are_read_from_their_loads_alone(spark, tmp_path):
     assert sorted(rows_of(recent)) == [(day(20), 4), (day(21), 7), (day(9000), 1)]
     assert len({file.split("/")[-2] for file in recent.inputFiles()}) == 3
     assert reopened().holds("batch-0") and not reopened().holds("batch-9")
+
+
+@pytest.mark.parametrize("buckets", [1, 2])
+def test_an_upsert_too_large_to_broadcast_shuffles_few_stored_rows(spark, tmp_path, setting, no_broadcasts, buckets):
+    setting(BUCKETS, buckets)
+    stored = [(day(on), str(region), 0) for on in (1, 2) for region in range(2000)] + [(day(1), None, 0)]
+    by_day = Table(spark, str(tmp_path), DDL, "report_date", cluster_by="region" if buckets > 1 else None).create()
+    by_day.replace(frame(DDL, stored))
+    changes = [(day(on), str(region), 1) for on in (1, 2, 3) for region in range(1990, 2010)] + [(day(1), "1999", 2)]
+    assert rows_shuffled(spark, lambda: by_day.upsert(frame(DDL, changes), KEY)) < len(stored) / 4
+
+    changed = {row[:2] for row in changes}
+    assert rows_of(by_day.read()) == in_order([row for row in stored if row[:2] not in changed] + changes)
+
+
+def test_large_upserts_do_not_pile_up_files(spark, tmp_path, no_broadcasts):
+    by_day = Table(spark, str(tmp_path), DDL, "report_date").create()
+    for number in range(6):
+        by_day.upsert(frame(DDL, [(day(1), str(number), number)]), KEY)
+    assert by_day.read().count() == 6
+    assert len(data_files(tmp_path)) <= 4
