@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tests.builders import day, frame, landed_line, stored_row
-from tests.checking import rows_of
+from tests.checking import rows_of, stages_of
 from wardcast.cli import main
 from wardcast.plans.index_sync import IndexSync
 from wardcast.plans.store import rebuild, repair
@@ -74,3 +74,23 @@ def test_a_stopped_sync_is_completed_although_the_table_moved_on(store, sync, mo
         sync()
     rebuild(frame("stats_history", HISTORY[:-1]), store)
     assert sync() == [(f"02/{day(3)}", "delete")]
+
+
+@pytest.mark.parametrize("joins", ["setting", "no_broadcasts"])
+def test_a_day_that_loses_all_its_documents_is_emptied_and_can_come_back(store, sync, request, joins):
+    request.getfixturevalue(joins)
+    sync()
+    rebuild(frame("stats_history", HISTORY[:2] + HISTORY[3:5]), store)
+    assert sync() == [(f"01/{day(3)}", "delete"), (f"02/{day(3)}", "delete")]
+    rebuild(frame("stats_history", HISTORY[:-1]), store)
+    assert sync() == [(f"01/{day(3)}", "create")]
+
+
+def test_syncs_shuffle_few_unchanged_rows_and_write_them_compactly(spark, tmp_path, store, rejected, no_broadcasts):
+    history = [stored_row(number, str(number), 1, number) for number in range(5000)]
+    syncing = IndexSync(store, DocumentTable(spark, f"{tmp_path}/index"), rejected, f"{tmp_path}/checkpoint")
+    for rows in (history, [*history, stored_row(5000, "1", 1, 9)]):
+        rebuild(frame("stats_history", rows), store)
+        stages = stages_of(spark, syncing.run)
+        assert sum(stage.shuffleWriteRecords() for stage in stages) < len(rows) / 2
+        assert sum(stage.outputBytes() for stage in stages) < 100 * len(rows)

@@ -4,31 +4,36 @@ import json
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.conditions import first_match
+from wardcast.operators.sieve import Sieve
 from wardcast.plans.store import rebuilt_store, repair
-from wardcast.schema import FACT_KEY, PREDICTIONS_DDL, PROVENANCE_DDL, REPORT_DDL
+from wardcast.schema import FACT_KEY, FITTED_COLUMNS, PREDICTIONS_DDL, PROVENANCE_DDL, REPORT_DDL
 from wardcast.sources import stores
 from wardcast.sources.facts import FactTable
 from wardcast.sources.folders import Folder
 from wardcast.sources.inputs import read_input
 from wardcast.sources.logs import AppendLog
 from wardcast.sources.scratch import Scratch
-from wardcast.sources.search_index import FIELD_TYPES, DocumentTable, SearchIndex, as_documents, with_index_fields
+from wardcast.sources.search_index import DocumentTable, SearchIndex, as_documents, with_index_fields
 from wardcast.sources.tables import Table
 
-_SEEN_DDL = "region string, report_date date, digest binary, indexed boolean"
-_OUTBOX_DDL = f"{REPORT_DDL}, {PREDICTIONS_DDL}, {PROVENANCE_DDL}, digest binary, indexed boolean, action string"
+_SEEN_DDL = f"{REPORT_DDL}, {PREDICTIONS_DDL}, {PROVENANCE_DDL}, indexed boolean"
+_OUTBOX_DDL = f"{_SEEN_DDL}, action string"
+
+# The rows of a day are first compared in blocks of about so many.
+_BLOCK_ROWS = 8
 
 
 class IndexSync:
     """Keeps an index equal to a full export of a fact table, with one document per region and day.
 
-    The folder ``checkpoint`` holds a digest of each row as it was last seen, and the version of each day.
-    A run compares only the days that were rewritten since. It writes the differences down before it sends
-    them, so a run that was stopped is completed by the next, even if the table has moved on meanwhile.
+    The folder ``checkpoint`` holds each row as it was last seen, and the version of each day. The first run
+    sends that copy. A later one compares only the days that were rewritten since. It writes the differences
+    down before it sends them, so a run that was stopped is completed by the next, even if the table has moved
+    on meanwhile.
     """
 
     def __init__(self, store: FactTable, index: SearchIndex | DocumentTable, rejected: AppendLog, checkpoint: str):
@@ -50,34 +55,47 @@ class IndexSync:
         known, versions = self._note(number - 1)["versions"] if number else {}, self._store.partition_versions()
         days = {day for day, _ in known.items() ^ versions.items()}
         if not days:
-            return self._changes().limit(0)
-        self._outbox.overwrite(self._differences(days))
+            return self._changes(number).limit(0)
+        if number:
+            with Scratch(self._store.spark, "differences") as scratch:
+                self._outbox.overwrite(self._differences(days, scratch))
+        else:
+            self._seen.copy_from(self._current())
         self._begun.write_text(str(number), json.dumps({"token": uuid.uuid4().hex, "versions": versions}))
         self._deliver(number)
-        return self._changes()
+        return self._changes(number)
+
+    def _current(self) -> DataFrame:
+        rows = with_index_fields(self._store.read())
+        return rows.withColumn("indexed", F.isnull("reason")).select(self._seen.columns)
 
-    def _differences(self, days: Collection[str]) -> DataFrame:
+    def _differences(self, days: Collection[str], scratch: Scratch) -> DataFrame:
         on_days = F.col("report_date").cast("string").isin(*days)
-        digest = F.unhex(F.md5(F.to_json(F.struct(*FIELD_TYPES))))
-        now = with_index_fields(self._store.read().where(on_days))
-        now = now.withColumns({"digest": digest, "indexed": F.isnull("reason")})
-        before = self._seen.read().where(on_days).toDF(*FACT_KEY, "old_digest", "was_indexed")
+        now, before = self._current().where(on_days), self._seen.read().where(on_days)
+        now, before = _in_differing_blocks(now, before, len(days), scratch)
         indexed, was_indexed = F.col("indexed"), F.col("was_indexed")
+        before = before.select(*FACT_KEY, _digest().alias("old_digest"), indexed.alias("was_indexed"))
         action = first_match({"replace": indexed & was_indexed, "create": indexed, "delete": was_indexed})
         paired = now.join(before, list(FACT_KEY), "full")
-        return paired.where(~F.equal_null("digest", "old_digest")).withColumn("action", action)
+        return paired.where(indexed.isNull() | ~F.equal_null(_digest(), "old_digest")).withColumn("action", action)
 
     def _deliver(self, number: int) -> None:
-        """Act on the outbox. Each step can be repeated."""
-        outbox, changes = self._outbox.read(), self._changes()
+        """Act on what a run has written down. Each step can be repeated."""
+        pending, changes = self._pending(number), self._changes(number)
         if not changes.isEmpty():
             self._index.apply(changes)
-        self._rejected.append(with_index_fields(outbox.where(~F.col("indexed"))), self._note(number)["token"])
-        self._seen.upsert(outbox, FACT_KEY)
+        self._rejected.append(with_index_fields(pending.where(~F.col("indexed"))), self._note(number)["token"])
+        if number:
+            self._seen.upsert(pending, FACT_KEY, required=["indexed"])
         self._finished.write_text(str(number), "")
 
-    def _changes(self) -> DataFrame:
-        return as_documents(with_index_fields(self._outbox.read().where(F.isnotnull("action"))), FACT_KEY, ["action"])
+    def _pending(self, number: int) -> DataFrame:
+        if number:
+            return self._outbox.read()
+        return self._seen.read().withColumn("action", F.when(F.col("indexed"), "create"))
+
+    def _changes(self, number: int) -> DataFrame:
+        return as_documents(with_index_fields(self._pending(number).where(F.isnotnull("action"))), FACT_KEY, ["action"])
 
     def _note(self, number: int) -> dict:
         return json.loads(self._begun.read_text(str(number)))
@@ -91,3 +109,19 @@ def sync_index_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     sync.run()
     repair(read_input(spark, data_dir, "report_lines"), store, stores.line_quarantine(spark, scratch.path("bad-lines")))
     return sync.run().withColumnRenamed("document_id", "doc_id")
+
+
+def _in_differing_blocks(now: DataFrame, before: DataFrame, n_days: int, scratch: Scratch) -> list[DataFrame]:
+    """Both sides without most blocks of rows in which they agree; the digests of equal rows cancel out."""
+    n_blocks = now.count() // (n_days * _BLOCK_ROWS) + 1
+    now, before = (rows.withColumn("block", F.pmod(F.hash("region"), F.lit(n_blocks))) for rows in (now, before))
+    digests = now.unionByName(before).select("report_date", "block", _digest().alias("digest"))
+    first, second = (F.bit_xor(F.xxhash64(F.lit(seed), "digest")) != 0 for seed in range(2))
+    blocks = digests.groupBy("report_date", "block").agg((first | second).alias("differs"))
+    sieve = Sieve(scratch.materialize(blocks.where("differs").drop("differs")))
+    return [sieve.passing(rows).drop("block") for rows in (now, before)]
+
+
+def _digest() -> Column:
+    """Sixteen bytes that stand for all that a row's document is made of."""
+    return F.unhex(F.md5(F.to_json(F.struct(*FITTED_COLUMNS))))

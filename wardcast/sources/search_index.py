@@ -94,20 +94,21 @@ class DocumentFolder:
 
 
 class DocumentTable(Table):
-    """Takes the place of an index whose documents change: JSON lines by day, one for each ``document_id``."""
+    """Takes the place of an index whose documents change: gzipped JSON lines by day, one per ``document_id``."""
 
     file_format = "json"
+    file_options = {"compression": "gzip"}
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{DOCUMENT_DDL}, day string", "day")
 
     def apply(self, changes: DataFrame) -> None:
         """Like ``SearchIndex.apply``. Only the days of the changes are rewritten."""
-        changes = changes.withColumn("day", F.col("date"))
-        days = changes.agg(F.collect_set("day")).first()[0]
-        kept = self.create().read().where(F.col("day").isin(days)).join(changes, "document_id", "left_anti")
-        written = changes.where(F.col("action") != "delete").drop("action")
-        self.upsert(kept.unionByName(written), ["document_id"], replacing=days)
+        changes, stays = changes.withColumn("day", F.col("date")), F.col("action") != "delete"
+        if self.create().is_new():
+            self.copy_from(changes.where(stays))
+        else:
+            self.upsert(changes.withColumn("date", F.when(stays, F.col("date"))), ["document_id"], required=["date"])
 
 
 Index = SearchIndex | DocumentFolder
