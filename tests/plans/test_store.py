@@ -1,7 +1,7 @@
 import json
 
-from tests.builders import day, frame, landed_line, midnight, stored_row
-from tests.checking import data_files, rows_of
+from tests.builders import day, frame, landed_line, midnight, stored_row, write_table
+from tests.checking import data_files, rows_of, rows_shuffled
 from wardcast.operators.current import current_facts
 from wardcast.operators.rolling import with_predictions
 from wardcast.plans import store as jobs
@@ -44,6 +44,18 @@ def test_a_merge_leaves_days_without_changes_untouched(spark, tmp_path):
     assert data_files(tmp_path) == merged
 
 
+def test_a_merge_shuffles_few_of_the_rows_that_no_line_concerns(spark, tmp_path, no_broadcasts):
+    stored = [(str(region), 1, 5) for region in range(10, 3010)]
+    write_table(tmp_path, "stats_history", [stored_row(number, *report) for number, report in enumerate(stored)])
+    write_table(tmp_path, "report_lines", [landed_line(1, "10", 1, 6), landed_line(2, "10", 2, 7)])
+    merged = []
+    shuffled = rows_shuffled(spark, lambda: merged.extend(jobs.merge_report_lines(spark, str(tmp_path)).collect()))
+
+    assert sorted(row.change for row in merged) == ["inserted", *["unchanged"] * (len(stored) - 1), "updated"]
+    # Building the store takes two shuffles: by region and by day.
+    assert shuffled < 2.2 * len(stored)
+
+
 def test_a_repair_touches_a_late_row_and_the_fourteen_after_it_and_equals_a_rebuild(spark, tmp_path):
     store, rebuilt = (stores.fitted_table(spark, f"{tmp_path}/{name}") for name in ("store", "rebuilt"))
     stored = [("01", on, 100 + on) for on in range(1, 41) if on != 20] + [("02", on, on**2) for on in range(-90, 9, 30)]

@@ -9,6 +9,7 @@ from wardcast.operators.incremental import refit_changes
 from wardcast.operators.reports import as_reports
 from wardcast.operators.rolling import with_predictions
 from wardcast.operators.shaping import last_of
+from wardcast.operators.sieve import Sieve, sparse_left_join
 from wardcast.plans.datasets import facts_in, history_in
 from wardcast.plans.ingest import accept_lines, normalize_lines
 from wardcast.schema import COUNTS_DDL, FACT_KEY, FIGURES, FITTED_COLUMNS, METRICS, PREDICTIONS, REPORT_COLUMNS
@@ -71,7 +72,8 @@ def merge_lines(lines: DataFrame, store: Table, quarantine: AppendLog) -> DataFr
     store.create()
     with Scratch(lines.sparkSession, "merge") as scratch:
         reports = accept_lines(lines, quarantine, scratch)
-        stored = store.partitions_of(reports).select(*FACT_KEY, F.struct(*FIGURES).alias("stored"))
+        stored = Sieve(reports.select(*FACT_KEY)).passing(store.partitions_of(reports))
+        stored = stored.select(*FACT_KEY, F.struct(*FIGURES).alias("stored"))
         changes = materialize(
             last_reports(reports)
             .join(stored, list(FACT_KEY), "left")
@@ -90,7 +92,7 @@ def merge_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = stores.line_quarantine(spark, scratch.path("quarantine"))
     store.create().replace(facts_in(spark, data_dir))
     changes = merge_lines(read_input(spark, data_dir, "report_lines"), store, quarantine)
-    merged = store.read().join(changes.select(*FACT_KEY, "change"), list(FACT_KEY), "left")
+    merged = sparse_left_join(store.read(), changes.select(*FACT_KEY, "change"), FACT_KEY)
     return merged.select(*REPORT_COLUMNS, "change").fillna({"change": "unchanged"})
 
 
