@@ -1,3 +1,4 @@
+import gzip
 import json
 
 from tests.builders import day, frame, landed_line, midnight, stored_row, write_table
@@ -85,3 +86,14 @@ def test_an_export_replaces_the_last_one_and_names_the_field_that_the_index_woul
         "timestamp is out of range",
         "home_isolation is missing",
     ]
+
+
+def test_exported_files_hold_every_document_in_a_fraction_of_its_size(spark, tmp_path):
+    documents = jobs.documents_folder(spark, f"{tmp_path}/documents")
+    fitted = with_predictions(current_facts(history_of([("01", on, on) for on in range(500)])))
+    outcomes = jobs.export_documents(fitted, documents, jobs.rejected_documents_table(spark, f"{tmp_path}/rejected"))
+
+    packed = b"".join(file.read_bytes() for file in (tmp_path / "documents" / "data").glob("part-*"))
+    lines = gzip.decompress(packed).decode().splitlines()
+    assert sorted(lines) == sorted(row.document for row in outcomes.collect())
+    assert len(packed) < sum(map(len, lines)) / 5

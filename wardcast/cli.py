@@ -292,7 +292,7 @@ def compact(spark, *, source, target):
 @_command
 def export(spark, *, store, target, quarantine):
     """Write fitted facts as JSON lines for a bulk load into the search index."""
-    sinks = JsonLines(spark, target), store_jobs.rejected_documents_table(spark, quarantine)
+    sinks = store_jobs.documents_folder(spark, target), store_jobs.rejected_documents_table(spark, quarantine)
     store_jobs.export_documents(stores.open_fitted(spark, store).read(), *sinks)
 
 

@@ -143,6 +143,11 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def documents_folder(spark: SparkSession, path: str) -> JsonLines:
+    """The documents of the last export, gzipped: most of a document is the names of its fields."""
+    return JsonLines(spark, path, compression="gzip")
+
+
 def rejected_documents_table(spark: SparkSession, path: str) -> Table:
     """The facts that the last export left out."""
     return Table(spark, path, "region string, report_date date, reason string")
@@ -162,7 +167,7 @@ def export_documents(fitted: DataFrame, documents: JsonLines, rejected: Table) -
 def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted fact as a document for the search index, unless the index would refuse it."""
     scratch = Scratch(spark, "export")
-    documents = JsonLines(spark, scratch.path("documents"))
+    documents = documents_folder(spark, scratch.path("documents"))
     rejected = rejected_documents_table(spark, scratch.path("rejected"))
     fitted = with_predictions(facts_in(spark, data_dir)).select(*FITTED_COLUMNS)
     outcome = F.when(F.isnull("reason"), "exported").otherwise("rejected")
