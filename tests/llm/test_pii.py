@@ -5,9 +5,9 @@ import random
 
 import pytest
 
-from tests.checking import in_order, rows_of
+from tests.checking import in_order, rows_of, stages_of
 from tests.llm import plain
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from wardcast.llm.pii import Policy, revealing_terms, sanitize
 
 FRAGMENTS = ["ann", "@", "example.com", ".", "1", "25", "256", "007", " ", "-", "+", "(", ")", "_", "é", "\U0001f600"]
@@ -53,3 +53,13 @@ def test_a_name_is_revealing_in_few_documents_and_far_from_its_identifier(spark)
         chance = n_documents / (len(rows) + 1)
         assert found[term] == pytest.approx(1 - math.log((n_documents + chance) / (n_documents + 1), chance))
     assert not found.keys() & {"common", *filler.split()}
+
+
+def test_texts_without_a_revealing_term_are_not_shuffled(spark, no_broadcasts):
+    draw = random.Random(0)
+    rows = [(n, "".join(draw.choices("!#$%&*,/:;<=>?[]", k=2000))) for n in range(500)]
+    rows += [(n, "Zorbo 10.0.0.1") for n in range(500, 510)]
+    sanitized, found = sanitize(table(spark, rows, "doc_id long, text string")), []
+    stages = stages_of(spark, lambda: found.extend(rows_of(sanitized.select("doc_id", "sanitized_text"))))
+    assert found == in_order([*rows[:500], *((n, " [IP]") for n in range(500, 510))])
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 100_000
