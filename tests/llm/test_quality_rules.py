@@ -5,9 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.checking import in_order, rows_of
+from tests.checking import in_order, rows_of, stages_of
 from tests.llm import plain
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from wardcast.llm.arrays import offsets_of, ranges, row_sums
 from wardcast.llm.kneser_ney import WEIGHT_UNIT, KneserNey, NgramShape, count_model, discounts_of, word_keys
 from wardcast.llm.quality_rules import apply_quality_rules
@@ -129,6 +129,20 @@ def test_by_default_each_half_is_scored_by_all_ngrams_of_the_other(spark):
     assert found == pytest.approx([np.exp(-own.mean()) for own in logs], rel=1e-6)
 
 
+def test_scores_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    docs = documents(spark, [(seed, zipf_text(seed, 100)) for seed in range(40)])
+    at_once = rows_of(apply_quality_rules(docs))
+    monkeypatch.setattr("wardcast.llm.cross_scoring._PART_TOKENS", 1500)
+    monkeypatch.setattr("wardcast.llm.cross_scoring.NgramShape", lambda: NgramShape(max_broadcast=20))
+    assert rows_of(apply_quality_rules(docs.coalesce(1))) == at_once
+
+
+def test_scoring_a_corpus_writes_few_bytes_for_each_word(spark):
+    docs = table(spark, [(n, prose(n, 1000), "en") for n in range(200)], "doc_id long, text string, lang string")
+    stages = stages_of(spark, lambda: apply_quality_rules(docs))
+    assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < 80 * 200_000
+
+
 def test_measures_equal_brute_force(spark):
     repeats = [(n, f"{prose(1, 5)} {prose(n, n)} {prose(1, 5)}") for n in (39, 40, 41)]
     rows = [(1, prose(1, 9)), (2, prose(2, 10)), (3, "a b\na b\n \n \na b \na b"), *repeats, *odd_rows()]
