@@ -1,14 +1,17 @@
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.checking import in_order, rows_of, stages_of
+from tests.checking import in_order, rows_of, rows_shuffled, stages_of
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from wardcast.llm.arrays import offsets_of, ranges, row_sums
+from wardcast.llm.cross_scoring import _numbered
+from wardcast.llm.execution import slices
 from wardcast.llm.kneser_ney import WEIGHT_UNIT, KneserNey, NgramShape, count_model, discounts_of, word_keys
 from wardcast.llm.quality_rules import apply_quality_rules
 
@@ -143,6 +146,33 @@ def test_scoring_a_corpus_writes_few_bytes_for_each_word(spark):
     assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < 80 * 200_000
 
 
+def test_shuffled_rows_grow_no_faster_than_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr("wardcast.llm.cross_scoring.slices", partial(slices, slice_bytes=1))
+    monkeypatch.setattr("wardcast.llm.cross_scoring._BLOCK_TOKENS", 300)
+    monkeypatch.setattr("wardcast.llm.cross_scoring._SHARD_TOKENS", 300)
+
+    def n_rows(n_documents: int) -> int:
+        docs = documents(spark, [(seed, zipf_text(seed, 300, n_types=60)) for seed in range(n_documents)])
+        return rows_shuffled(spark, lambda: apply_quality_rules(docs))
+
+    assert n_rows(64) <= 4 * n_rows(16)
+
+
+def test_scores_are_the_same_when_shards_and_blocks_outnumber_the_lanes(spark, monkeypatch):
+    docs = documents(spark, [(seed, zipf_text(seed, 100)) for seed in range(40)])
+    direct = rows_of(apply_quality_rules(docs))
+    monkeypatch.setattr("wardcast.llm.cross_scoring._PART_TOKENS", 3000)
+    monkeypatch.setattr("wardcast.llm.cross_scoring._SHARD_TOKENS", 100)
+    monkeypatch.setattr("wardcast.llm.parcels._MAX_LANES", 2)
+    assert rows_of(apply_quality_rules(docs)) == direct
+
+
+def test_ngram_keys_that_differ_only_in_their_last_bits_are_told_apart():
+    numbers, examples = _numbered(keys := np.array([9, 8, 9, -1, 8, -2, -1]))
+    assert numbers.tolist() == [3, 2, 3, 1, 2, 0, 1]
+    assert keys[examples].tolist() == [-2, -1, 8, 9]
+
+
 def test_measures_equal_brute_force(spark):
     repeats = [(n, f"{prose(1, 5)} {prose(n, n)} {prose(1, 5)}") for n in (39, 40, 41)]
     rows = [(1, prose(1, 9)), (2, prose(2, 10)), (3, "a b\na b\n \n \na b \na b"), *repeats, *odd_rows()]
